@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def date_in_name(name: Column) -> Column:
     return parse_date(F.regexp_extract(name, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0), [YEAR_FIRST])
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """Some days as one array constant."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Calendar days from ``start`` to ``end``."""
     return F.datediff(end, start).cast("long")

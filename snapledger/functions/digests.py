@@ -25,6 +25,14 @@ def short_digest(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
 
 
+def sort_lead(columns: Sequence[str]) -> Column:
+    """A hash to put before a key that Spark groups by sorting.
+
+    Sorts are fast only while the first eight bytes of the first column differ, which those of ids rarely do.
+    """
+    return F.xxhash64(*columns)
+
+
 def bag_digest(columns: Sequence[str]) -> Column:
     """Aggregate: a fingerprint of rows that depends on how often each occurs but not on their order."""
     sums = [F.sum(short_digest(columns, seed).cast("decimal(28,0)")) for seed in (1, 2)]

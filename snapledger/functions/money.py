@@ -42,7 +42,7 @@ def money_sum(amount: Column | str) -> Column:
 
 def in_units(amount: Column, power_of_ten: int, places: int) -> Column:
     """An amount in units of a power of ten, rounded once, halves away from zero."""
-    # Rounding comes first, as dividing a wide decimal would itself round.
+    # Rounding comes first, as dividing a wide decimal would already lose places.
     return (F.round(amount, places - power_of_ten) / 10**power_of_ten).cast(DecimalType(20, places))
 
 

@@ -39,7 +39,8 @@ class Classifier:
         """
         counted = rows.groupBy(F.array(*_terms(features)).alias("terms"), label.cast("long").alias("label")).count()
         # One blank example of each label keeps the fit defined when a label, or all data, is absent.
-        blanks = local_table(rows.sparkSession, ({"terms": [""], "label": side, "count": 1} for side in (0, 1)), _EXAMPLES)
+        blank_rows = ({"terms": [""], "label": side, "count": 1} for side in (0, 1))
+        blanks = local_table(rows.sparkSession, blank_rows, _EXAMPLES)
         # A fixed order makes the floating-point sums, and so the model, repeatable.
         examples = checkpointed(counted.unionByName(blanks).orderBy("terms", "label"))
         vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(examples)

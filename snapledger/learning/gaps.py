@@ -47,24 +47,13 @@ def suggest_entities(history: DataFrame, clues: Sequence[str] = ("client_id", "p
     shares = broadcast_if_small(names.select(name, (F.col("count") / total).alias("share")), entities)
 
     for clue in clues:
-        weight = F.col("count") + _PRIOR_ROWS * F.col("share")
-        best = F.max(record(weight=weight, name=name))
-        proposals = checkpointed(
-            known.groupBy(short_digest([clue]).alias("level"), name)
-            .count()
-            .join(shares, "commercial_name")
-            .groupBy("level")
-            .agg(record(confidence=best["weight"] / (F.sum("count") + _PRIOR_ROWS), name=best["name"]).alias(f"by_{clue}"))
-        )
-        proposals = broadcast_if_small(proposals, proposals.count())
+        proposals = _proposals(known, clue, shares)
         asked = asked.join(proposals, short_digest([clue]) == F.col("level"), "left").drop("level")
 
     confidence, fallback = (commonest[0] / total, commonest[1]) if entities else (None, None)
-    overall = record(confidence=F.lit(confidence).cast("double"), name=F.lit(fallback).cast("string"))
-    choice = F.coalesce(F.array_max(F.array(*(f"by_{clue}" for clue in clues))), overall)
-    return asked.select(
-        "row_hash", "valid_from", name, "role", choice["name"].alias("suggested"), choice["confidence"].alias("confidence")
-    )
+    overall = record(confidence=F.lit(confidence).cast("double"), suggested=F.lit(fallback).cast("string"))
+    chosen = asked.withColumn("choice", F.coalesce(F.array_max(F.array(*(f"by_{clue}" for clue in clues))), overall))
+    return chosen.select("row_hash", "valid_from", name, "role", "choice.suggested", "choice.confidence")
 
 
 def flag_type_contradictions(history: DataFrame, doubt: float = 0.25) -> DataFrame:
@@ -83,6 +72,15 @@ def flag_type_contradictions(history: DataFrame, doubt: float = 0.25) -> DataFra
     )
 
 
+def _proposals(known: DataFrame, clue: str, shares: DataFrame) -> DataFrame:
+    """Per hashed value of a clue, its likeliest entity: by its own counts, smoothed with the overall shares."""
+    counts = known.groupBy(short_digest([clue]).alias("level"), "commercial_name").count()
+    best = F.max(record(weight=F.col("count") + _PRIOR_ROWS * F.col("share"), name=F.col("commercial_name")))
+    proposal = record(confidence=best["weight"] / (F.sum("count") + _PRIOR_ROWS), suggested=best["name"])
+    stored = checkpointed(counts.join(shares, "commercial_name").groupBy("level").agg(proposal.alias(f"by_{clue}")))
+    return broadcast_if_small(stored, stored.count())
+
+
 def _split(history: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """The current rows to learn a column from, and those to predict it for, with their ``role``."""
     latest = history.agg(F.max("valid_from")).first()[0]

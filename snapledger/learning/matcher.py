@@ -44,8 +44,8 @@ def _with_both_rows(pairs: DataFrame, history: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     same = {f"same_{name}": F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in DETAIL_COLUMNS}
     old, new = F.col("old_amount").cast("double"), F.col("new_amount").cast("double")
-    old_words, new_words = (F.split(f"{age}_description", " ") for age in ("old", "new"))
-    shared_words = F.array_size(F.array_intersect(old_words, new_words)) / F.array_size(F.array_union(old_words, new_words))
+    words = [F.split(f"{age}_description", " ") for age in ("old", "new")]
+    shared_words = F.array_size(F.array_intersect(*words)) / F.array_size(F.array_union(*words))
     return {
         **same,
         "agreement": F.struct(*same.values()),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import fan_out, prefixed, record
+from snapledger.functions.columns import fan_out, named, prefixed, record
 from snapledger.functions.digests import content_digest
 from snapledger.matching.nearest import AGREEMENTS, FIELDS
 from snapledger.operators.frames import join_null_safe, stack
@@ -29,8 +29,8 @@ def thin_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     mutual = (F.col("choice") == F.col("other_head")) & (F.col("head") == F.col("other_choice"))
     # Beyond the heads, copies pair up in order only if neither content has an equally good alternative.
     pairs = F.when(F.col("unrivalled") & F.col("other_unrivalled"), F.least("copies", "other_copies")).otherwise(1)
-    settled = choices.join(choices.select(prefixed("other_", ["head", "choice", "copies", "unrivalled"])), mutual, "left")
-    settled = settled.withColumn("pairs", F.when(F.isnull("other_head"), 0).otherwise(pairs))
+    others = choices.select(prefixed("other_", ["head", "choice", "copies", "unrivalled"]))
+    settled = choices.join(others, mutual, "left").withColumn("pairs", F.when(mutual, pairs).otherwise(0))
 
     numbered = checkpointed(_number_copies(join_null_safe(rows.select(*_CONTENT, "row_hash"), settled, _CONTENT)))
     is_paired = F.col("copy_no") <= F.col("pairs")
@@ -43,7 +43,9 @@ def thin_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .select("group", "old_row_hash", "new_row_hash", "equal_fields", "gap")
     )
-    return chosen, numbered.where(~is_paired).select(*_CONTENT, "row_hash")
+    unpaired = numbered.where(~is_paired).select(*_CONTENT, "row_hash")
+    contested = unpaired.groupBy("group").agg((F.min("is_old") != F.max("is_old")).alias("both")).where("both")
+    return chosen, unpaired.join(checkpointed(contested), "group", "left_semi")
 
 
 def _first_choices(contents: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def _nearest_offers(spots: DataFrame) -> DataFrame:
     before = (Window.unboundedPreceding, -1)
     from_other_ranges = (
         ranged.groupBy("shelf", "range_no")
-        .agg(F.min(offer).alias("low"), F.max(offer).alias("high"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(*named(low=F.min(offer), high=F.max(offer), first=F.min("first"), last=F.max("last")))
         .select(
             "shelf",
             "range_no",

@@ -8,31 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import fan_out, none_null, record
+from snapledger.functions.columns import all_of, fan_out, none_null, record
+from snapledger.functions.dates import date_array
+from snapledger.functions.digests import sort_lead
 from snapledger.operators.frames import group_by_each, set_label
 from snapledger.operators.identity import expand_copies
 from snapledger.operators.normalize import normalize
 from snapledger.operators.series import SeriesFile
-from snapledger.schema import (
-    BUSINESS_KEY,
-    COUNT,
-    DATA_COLUMNS,
-    DAY,
-    DELETE,
-    FLAG,
-    INSERT,
-    TEXT,
-    UPDATE,
-    table,
-)
+from snapledger.schema import BUSINESS_KEY, COUNT, DATA_COLUMNS, DAY, DELETE, INSERT, TEXT, UPDATE, table
 from snapledger.sources.tables import local_table
 from snapledger.spec import MOVEMENTS, FeedSpec
 
 APPEARED, VANISHED, UNCHANGED = "appeared", "vanished", "unchanged"
 
+FILES_PER_SPAN = 16
+
 CANDIDATE_BUSINESS_KEYS = {
     "base": ("client_id", "date", "product"),
     "with_fund": ("client_id", "date", "product", "fund"),
@@ -65,22 +58,36 @@ def compare_consecutive(
     series: Sequence[SeriesFile],
     columns: Sequence[str] = DATA_COLUMNS,
     with_first: bool = False,
+    span: int = FILES_PER_SPAN,
 ) -> DataFrame:
     """Per ``snapshot_date`` and content: its ``copies`` in that file and ``copies_before`` in the one before.
 
-    All files are compared in one shuffle. ``with_first`` also compares the first file with nothing.
+    All files are compared in one shuffle. The series is cut into spans, each led by the last file of the
+    span before, and a content has one counter per file of its span. ``with_first`` also compares the first
+    file with nothing.
     """
-    later_files = series if with_first else series[1:]
-    roles = [(file.file_name, file.snapshot_date, True) for file in later_files]
-    roles += [(file.file_name, successor.snapshot_date, False) for file, successor in zip(series, series[1:])]
-    schema = table(file_name=TEXT, snapshot_date=DAY, is_later=FLAG)
+    span = max(1, min(span, len(series)))
+    seats = (
+        {"file_name": file.file_name, "span_start": start, "seat": seat}
+        for start in range(0, len(series), span)
+        for seat, file in enumerate([None, *series][start : start + span + 1])
+        if file
+    )
     # At most two rows per calendar day, which bounds the broadcast.
-    role_table = local_table(rows.sparkSession, (dict(zip(schema.names, role)) for role in roles), schema)
-    return (
+    seating = local_table(rows.sparkSession, seats, table(file_name=TEXT, span_start=COUNT, seat=COUNT))
+    counted = (
         rows.where(F.col("file_name").isin([file.file_name for file in series]))
-        .join(F.broadcast(role_table), "file_name")
-        .groupBy("snapshot_date", *columns)
-        .agg(F.count_if("is_later").alias("copies"), F.count_if(~F.col("is_later")).alias("copies_before"))
+        .join(F.broadcast(seating), "file_name")
+        .groupBy("span_start", *columns)
+        .agg(*(F.count_if(F.col("seat") == seat).alias(f"in_{seat}") for seat in range(span + 1)))
+    )
+    steps = (record(step=n, copies=F.col(f"in_{n + 1}"), copies_before=F.col(f"in_{n}")) for n in range(span))
+    position = F.col("span_start") + F.col("step")
+    snapshot_date = date_array(file.snapshot_date for file in series)[position].alias("snapshot_date")
+    return (
+        counted.select("span_start", *columns, fan_out(steps))
+        .where((F.greatest("copies", "copies_before") > 0) & position.between(0 if with_first else 1, len(series) - 1))
+        .select(snapshot_date, *columns, "copies", "copies_before")
     )
 
 
@@ -112,9 +119,9 @@ def pair_corrections(
         for name in carry
         for age, on_side in sides.items()
     ]
-    one_to_one = (F.count_if(sides["old"]) == 1) & (F.count_if(sides["new"]) == 1)
-    keys = changed.where(none_null(key)).groupBy(*by, *key).agg(*values, one_to_one.alias("paired"))
-    return keys.where("paired").drop("paired")
+    one_to_one = all_of(F.count_if(on_side & none_null(key)) == 1 for on_side in sides.values())
+    keys = changed.groupBy(sort_lead([*by, *key]), *by, *key).agg(*values, one_to_one.alias("paired"))
+    return keys.where("paired").select(keys.columns[1:-1])
 
 
 def classify_changes(
@@ -217,5 +224,5 @@ def _surplus(compared: DataFrame) -> DataFrame:
     )
 
 
-def _side_totals():
+def _side_totals() -> list[Column]:
     return [F.sum(side).alias(side) for side in (APPEARED, VANISHED)]

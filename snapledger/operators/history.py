@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import fan_out, prefixed, record
+from snapledger.functions.dates import date_array
 from snapledger.operators.changes import changed_rows, classify_changes, compare_consecutive, series_table
 from snapledger.operators.frames import broadcast_if_small, stack
 from snapledger.operators.series import SeriesFile
@@ -35,6 +36,11 @@ def is_operation(operation: str) -> Column:
     return F.col("operation") == operation
 
 
+def ended_hash() -> Column:
+    """The hash that a row takes out of current: its own for a DELETE, the corrected one for an UPDATE."""
+    return F.when(is_operation(DELETE), F.col("row_hash")).when(is_operation(UPDATE), F.col("previous_row_hash"))
+
+
 def valid_on(day: Column) -> Column:
     """Whether a row's period of validity covers the day."""
     return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
@@ -57,14 +63,13 @@ def repeated_hashes(current: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
     """The movements as the source reported them on each ``as_of_date``, from one scan without a shuffle."""
+    asked = date_array(sorted(set(days)))
     # The outer bounds reach the Parquet scan, which the exact test on each day cannot.
-    earliest, latest = min(days, default=date.max), max(days, default=date.min)
-    nearby = versions(history).where(
-        (F.col("valid_from") <= latest) & (F.col("valid_to").isNull() | (F.col("valid_to") > earliest))
-    )
-    asked = F.lit(sorted({day.isoformat() for day in days})).cast("array<date>")
     return (
-        nearby.withColumn("as_of_date", F.explode(asked))
+        versions(history)
+        .where(F.col("valid_from") <= F.array_max(asked))
+        .where(F.isnull("valid_to") | (F.col("valid_to") > F.array_min(asked)))
+        .withColumn("as_of_date", F.explode(asked))
         .where(valid_on(F.col("as_of_date")))
         .select("as_of_date", *CURRENT.names)
     )

@@ -45,7 +45,7 @@ def check_columns(deliveries: Mapping[str, DataFrame], spec: FeedSpec = MOVEMENT
 
 
 def tally_rules(clean: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """All that is needed to judge a snapshot, from one aggregate over its cleaned rows, batch or stream.
+    """All that is needed to assess a snapshot, from one aggregate over its cleaned rows, batch or stream.
 
     One row per group, with ``row_count``, ``snapshot_date``, ``unfit_amounts`` and ``row_checks``, an
     array that holds each rule's name, severity, failed rows and total rows.
@@ -72,12 +72,20 @@ def load_checks(last_loaded: Column) -> Column:
     return F.when(empty, file_checks).otherwise(F.concat(file_checks, "row_checks"))
 
 
-def rule_results(tally: DataFrame, keep: Sequence[Column | str], checks: Column | None = None) -> DataFrame:
-    """One row per tally row and check (by default the row rules), with its failure rate and outcome."""
-    failed = F.col("failed_rows")
-    return tally.select(*keep, F.inline("row_checks" if checks is None else checks)).withColumns(
-        {"failed_pct": percent(failed, F.col("total_rows"), places=2), "passed": failed == 0}
-    )
+def with_outcomes(checks: Column) -> Column:
+    """Add to each check its ``failed_pct`` and whether it ``passed``."""
+
+    def complete(check: Column) -> Column:
+        failed = check["failed_rows"]
+        rate = percent(failed, check["total_rows"], places=2)
+        return check.withField("failed_pct", rate).withField("passed", failed == 0)
+
+    return F.transform(checks, complete)
+
+
+def rule_results(tally: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+    """One row per tally row and row rule, with its counts, failure rate and outcome."""
+    return tally.select(*keep, F.inline(with_outcomes(F.col("row_checks"))))
 
 
 def broken_rules(checks: Column, severity: str) -> Column:
@@ -96,7 +104,7 @@ def rejection_causes(last_loaded: Column) -> Column:
 
 
 def dry_run(listing: DataFrame, raw: DataFrame, last_loaded: Column, spec: FeedSpec = MOVEMENTS) -> DataFrame:
-    """Judge every listed snapshot on its own, as a load would, without loading anything."""
+    """Assess every listed snapshot on its own, as a load would, without loading anything."""
     tally = tally_rules(normalize(raw, spec, ["file_name"]), spec.rules, ["file_name"])
     warnings = F.array_size(broken_rules(F.col("row_checks"), WARNING))
     return (
@@ -134,6 +142,13 @@ def triage(raw: DataFrame, spec: FeedSpec = MOVEMENTS, keep: Sequence[str] = ())
     )
 
 
+def unblocked(triaged: DataFrame) -> DataFrame:
+    """The rows of ``triage`` that may be loaded."""
+    # Spark would push a filter below the cleaning and so clean every row twice; it cannot move a generator.
+    kept = triaged.select("*", F.explode(F.when(~F.col("blocked"), F.array("blocked"))).alias("kept"))
+    return kept.drop("blocked", "reasons", "raw", "kept")
+
+
 def rate_drift(results: DataFrame, threshold: Decimal = Decimal("2.00")) -> DataFrame:
     """Follow each rule's ``failed_pct`` over ``snapshot_date`` and alert when a warning rate jumps.
 

@@ -72,11 +72,10 @@ def unloaded_files(listing: DataFrame, audit: DataFrame, spec: FeedSpec = MOVEME
     )
 
 
-def in_load_order(files: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add each file's ``snapshot_date`` and its ``load_order``: by date, undated files last, then by name."""
+def in_load_order(files: DataFrame) -> DataFrame:
+    """Add ``load_order`` to one row per file: by ``snapshot_date``, undated files last, then by name."""
     order = Window.orderBy(F.col("snapshot_date").asc_nulls_last(), "file_name")
-    dated = files.join(dates.select("file_name", "snapshot_date"), "file_name", "left")
-    return dated.withColumn("load_order", F.row_number().over(order).cast("long"))
+    return files.withColumn("load_order", F.row_number().over(order).cast("long"))
 
 
 def declared_dates(listing: DataFrame, raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import fan_out, named, record, sum_or_zero
-from snapledger.operators.history import is_operation, valid_on, versions
+from snapledger.functions.digests import sort_lead
+from snapledger.operators.history import ended_hash, is_operation, valid_on, versions
 from snapledger.schema import COUNT, DAY, DELETE, INSERT, UPDATE, table
 from snapledger.sources.tables import local_table
 
@@ -78,7 +79,7 @@ class Timeline:
             .groupBy(*by, "load_no")
             .agg(*(sum_or_zero(_signed(name)).alias(name) for name in values))
         )
-        in_sequence = Window.partitionBy(*by).orderBy("load_no")
+        in_sequence = Window.partitionBy(*([sort_lead(by), *by] if by else [])).orderBy("load_no")
         so_far = in_sequence.rowsBetween(Window.unboundedPreceding, 0)
         earlier = in_sequence.rowsBetween(Window.unboundedPreceding, -1)
         return changes.select(
@@ -138,11 +139,10 @@ class Timeline:
         ``was_corrected`` is true if an UPDATE of that load replaced the version, and false if only a
         DELETE named it.
         """
-        ended_hash = F.when(is_operation(UPDATE), F.col("previous_row_hash")).otherwise(F.col("row_hash"))
         endings = (
             self.later_rows()
             .where(F.col("operation").isin(UPDATE, DELETE))
-            .groupBy("load_date", ended_hash.alias("row_hash"))
+            .groupBy("load_date", ended_hash().alias("row_hash"))
             .agg(F.max(is_operation(UPDATE)).alias("was_corrected"))
             .join(F.broadcast(self.loads), "load_date")
         )

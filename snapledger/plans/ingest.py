@@ -1,36 +1,44 @@
-"""The daily job: load every pending snapshot, in order, into the store."""
+"""The daily job: load every pending snapshot, in order, into the store.
+
+A snapshot is scanned twice: once, without a shuffle of rows, for its date and its rule violations, and once
+more to be compared with the current table if it is accepted.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.errors import DataQualityError
-from snapledger.functions.columns import named
+from snapledger.functions.dates import date_in_name
+from snapledger.operators import quality
 from snapledger.operators.identity import with_row_hash
 from snapledger.operators.normalize import normalize
-from snapledger.operators.quality import (
-    UNFIT_AMOUNT,
-    load_checks,
-    rejection_causes,
-    rule_results,
-    tally_rules,
-    triage,
-)
-from snapledger.schema import QUALITY
+from snapledger.operators.series import file_dates, in_load_order
+from snapledger.schema import TEXT, table
 from snapledger.sources.inbox import Delivery, Inbox
 from snapledger.sources.store import Attempt, Store
-from snapledger.sources.tables import local_table, read_parquet
+from snapledger.sources.tables import local_table, write_parquet
 from snapledger.spec import MOVEMENTS, FeedSpec
 
 log = logging.getLogger(__name__)
 
 
+class Pending(NamedTuple):
+    """A snapshot that waits to be loaded. It has no date if none of its rows has a readable one."""
+
+    delivery: Delivery
+    snapshot_date: date | None
+    tally: DataFrame
+    quarantine: bool
+
+
 def ingest(
     spark: SparkSession,
     inbox_folder: str,
@@ -43,91 +51,119 @@ def ingest(
     """Load the inbox's pending snapshots into the store, which is created on first use.
 
     Files that are loaded already are skipped, so the job is safe to run again. Each snapshot is compared
-    with the one before, so the first that fails raises and ends the run, and the next run retries it. With
-    ``quarantine``, rows that would reject a snapshot are set aside and the rest is loaded.
+    with the one before, so the first that fails raises and ends the run, and the next run retries it.
+
+    With ``quarantine``, rows that would reject a snapshot are set aside and the rest is loaded. With
+    ``dates_from_names``, a date in a file's name overrides the one that its movements imply.
     """
     inbox = Inbox(spark, inbox_folder, spec)
     store = Store.open(spark, store_folder, create=True)
-    pending = inbox.pending(store.audit(), dates_from_names)
-    log.info("%d snapshots are pending", len(pending))
-    for delivery in pending:
-        attempt, counts = prepare_load(store, inbox, delivery, quarantine)
+    pending = find_pending(inbox, store, quarantine, dates_from_names)
+    log.info("snapshots pending: %d", len(pending))
+    for snapshot in pending:
+        attempt, counts = prepare_load(store, inbox, snapshot)
         store.commit(attempt, counts)
-        log.info("load %d of %s succeeded: %s", attempt.load_id, delivery.file_name, counts)
+        log.info("load %d of %s succeeded: %s", attempt.load_id, attempt.file_name, counts)
     return store
 
 
-def prepare_load(
-    store: Store, inbox: Inbox, delivery: Delivery, quarantine: bool = False
-) -> tuple[Attempt, dict[str, int]]:
-    """Check, apply and reconcile one snapshot. Readers see nothing of it until ``Store.commit``."""
-    with _audited(store, delivery.file_name, delivery.file_checksum, delivery.snapshot_date) as attempt:
+def find_pending(
+    inbox: Inbox, store: Store, quarantine: bool = False, dates_from_names: bool = False
+) -> list[Pending]:
+    """The snapshots that the store lacks, in the order to load them, dated and tallied in one job."""
+    deliveries = {delivery.file_name: delivery for delivery in inbox.unloaded(store.audit())}
+    raw, spec = inbox.rows(list(deliveries.values())), inbox.spec
+    tallies = quality.tally_rules(_loadable(raw, spec, quarantine, ["file_name"]), spec.rules, ["file_name"])
+    if quarantine:
+        # A snapshot is dated by all of its rows, also those that are set aside.
+        dates = file_dates(raw, spec).select("file_name", "snapshot_date")
+        tallies = dates.join(tallies.drop("snapshot_date"), "file_name", "left")
+
+    names = local_table(inbox.spark, ({"file_name": name} for name in deliveries), table(file_name=TEXT))
+    files = names.join(tallies, "file_name", "left").fillna(0, ["row_count"])
+    if dates_from_names:
+        files = files.withColumn("snapshot_date", F.coalesce(date_in_name(names.file_name), "snapshot_date"))
+    return [
+        Pending(
+            deliveries[file.file_name],
+            file.snapshot_date,
+            local_table(inbox.spark, [file.asDict(recursive=True)], files.schema),
+            quarantine,
+        )
+        for file in in_load_order(files).orderBy("load_order").collect()
+    ]
+
+
+def prepare_load(store: Store, inbox: Inbox, snapshot: Pending) -> tuple[Attempt, dict[str, int]]:
+    """Validate, apply and reconcile one snapshot. Readers see nothing of it until ``Store.commit``."""
+    delivery, spec = snapshot.delivery, inbox.spec
+    attempt = store.begin(delivery.file_name, delivery.file_checksum, snapshot.snapshot_date)
+    with _failure_recorded(store, attempt):
         raw = inbox.read(delivery)
-        if quarantine:
-            clean, set_aside = _set_aside(store, attempt, raw, inbox.spec)
-        else:
-            clean, set_aside = normalize(raw, inbox.spec), 0
-        row_count = _validate(store, attempt, clean, inbox.spec)
-        counts = _apply(store, attempt, clean, row_count, inbox.spec)
-    return attempt, {**counts, "rows_read": row_count + set_aside, "rows_quarantined": set_aside}
+        row_count = _validate(store, attempt, snapshot.tally)
+        set_aside = _write_quarantine(store, attempt, raw, spec) if snapshot.quarantine else 0
+        counts = _apply(store, attempt, _loadable(raw, spec, snapshot.quarantine), row_count, spec)
+    return attempt, {"rows_read": row_count + set_aside, "rows_quarantined": set_aside, **counts}
 
 
 def force_load(
-    store: Store, raw: DataFrame, file_name: str, file_checksum: str, snapshot_date: date, spec: FeedSpec = MOVEMENTS
+    store: Store,
+    raw: DataFrame,
+    file_name: str,
+    file_checksum: str,
+    snapshot_date: date,
+    spec: FeedSpec = MOVEMENTS,
 ) -> None:
-    """Load a snapshot that an operator vouches for: audited and reconciled, but past the quality gate."""
-    with _audited(store, file_name, file_checksum, snapshot_date) as attempt:
+    """Load a snapshot that someone vouches for: audited and reconciled, but past the quality gate."""
+    attempt = store.begin(file_name, file_checksum, snapshot_date)
+    with _failure_recorded(store, attempt):
         row_count = raw.count()
         counts = _apply(store, attempt, normalize(raw, spec), row_count, spec)
-    store.commit(attempt, {**counts, "rows_read": row_count, "rows_quarantined": 0})
+    store.commit(attempt, {"rows_read": row_count, "rows_quarantined": 0, **counts})
 
 
 @contextmanager
-def _audited(store: Store, file_name: str, file_checksum: str, snapshot_date: date | None) -> Iterator[Attempt]:
-    """Record an attempt as RUNNING and, if the block raises, as FAILED."""
-    attempt = store.begin(file_name, file_checksum, snapshot_date)
+def _failure_recorded(store: Store, attempt: Attempt) -> Iterator[None]:
     try:
-        yield attempt
+        yield
     except Exception as error:
-        log.error("load %d of %s failed: %s", attempt.load_id, file_name, error)
+        log.error("load %d of %s failed: %s", attempt.load_id, attempt.file_name, error)
         store.fail(attempt, str(error))
         raise
 
 
-def _set_aside(store: Store, attempt: Attempt, raw: DataFrame, spec: FeedSpec) -> tuple[DataFrame, int]:
-    """Write the blocked rows to quarantine; return the other rows, cleaned, and how many were written."""
-    rows = triage(raw, spec)
-    blocked = rows.where("blocked").select("raw.*", "reasons", F.lit(attempt.load_id).cast("long").alias("load_id"))
-    path = store.path("quarantine", attempt.load_id)
-    blocked.write.parquet(path)
-    return rows.where(~F.col("blocked")), read_parquet(store.spark, path, schema=blocked.schema).count()
+def _loadable(raw: DataFrame, spec: FeedSpec, quarantine: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaned rows that make up the snapshot."""
+    if quarantine:
+        return quality.unblocked(quality.triage(raw, spec, keep))
+    return normalize(raw, spec, keep)
 
 
-def _validate(store: Store, attempt: Attempt, clean: DataFrame, spec: FeedSpec) -> int:
-    """Record the snapshot's quality results and return its number of rows; raise if they reject it."""
+def _validate(store: Store, attempt: Attempt, tally: DataFrame) -> int:
+    """Record a snapshot's quality results and return its number of rows; raise if they reject it."""
     last_loaded = F.lit(store.last_snapshot_date).cast("date")
-    judged = (
-        tally_rules(clean, spec.rules)
-        .withColumn("snapshot_date", F.lit(attempt.snapshot_date).cast("date"))
-        .select("row_count", load_checks(last_loaded).alias("checks"), rejection_causes(last_loaded).alias("causes"))
-    )
-    verdict = judged.first()
-    if verdict.causes != UNFIT_AMOUNT:
-        counted = local_table(store.spark, [verdict.asDict(recursive=True)], judged.schema)
-        labels = named(load_id=F.lit(attempt.load_id), file_name=F.lit(attempt.file_name))
-        results = rule_results(counted, labels, F.col("checks"))
-        results.to(QUALITY).write.parquet(store.path("quality", attempt.load_id))
-    for check in verdict.checks:
-        if check.failed_rows:
-            log.info("rule %s (%s) fails on %d of %d", *check)
-    if verdict.causes:
-        raise DataQualityError(f"rules broken: {verdict.causes}")
+    results = quality.with_outcomes(quality.load_checks(last_loaded))
+    row_count, checks, causes = tally.select("row_count", results, quality.rejection_causes(last_loaded)).first()
+    if causes != quality.UNFIT_AMOUNT:
+        store.record_quality(attempt, (check.asDict() for check in checks))
+    for check in checks:
+        if not check.passed:
+            level = logging.getLevelName(check.severity)
+            log.log(level, "rule %s fails on %d of %d", check.rule_name, check.failed_rows, check.total_rows)
+    if causes:
+        raise DataQualityError(f"rules broken: {causes}")
     if attempt.snapshot_date is None:
         raise DataQualityError("no movement has a readable date, so the snapshot cannot be dated")
-    return verdict.row_count
+    return row_count
+
+
+def _write_quarantine(store: Store, attempt: Attempt, raw: DataFrame, spec: FeedSpec) -> int:
+    load_id = F.lit(attempt.load_id).cast("long").alias("load_id")
+    blocked = quality.triage(raw, spec).where("blocked").select("raw.*", "reasons", load_id)
+    return write_parquet(blocked, store.path("quarantine", attempt.load_id)).count()
 
 
-def _apply(store: Store, attempt: Attempt, clean: DataFrame, row_count: int, spec: FeedSpec) -> dict[str, int]:
+def _apply(store: Store, attempt: Attempt, clean: DataFrame, row_count: int, spec: FeedSpec) -> dict:
     _, counts = store.loads.merge(
         with_row_hash(clean),
         store.path("loads", attempt.load_id),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapledger.operators.history import current_rows, repeated_hashes
 from snapledger.operators.identity import with_row_hash
 from snapledger.operators.normalize import normalize
-from snapledger.operators.quality import triage
+from snapledger.operators.quality import triage, unblocked
 from snapledger.schema import DATA_COLUMNS, STAGED
 from snapledger.sources.inbox import require_columns
 from snapledger.sources.tables import read_parquet, write_parquet
@@ -38,7 +38,7 @@ def split_blocked_rows(raw: DataFrame, output: str, spec: FeedSpec = MOVEMENTS)
     """
     rows = triage(raw, spec, ["file_name"])
     blocked = rows.where("blocked").select("file_name", "raw.*", "reasons")
-    passed = rows.where(~F.col("blocked")).select("file_name", *DATA_COLUMNS)
+    passed = unblocked(rows).select("file_name", *DATA_COLUMNS)
     with Versions(raw.sparkSession, output).publishing() as folder:
         return write_parquet(blocked, f"{folder}/quarantine"), write_parquet(passed, f"{folder}/passed")
 

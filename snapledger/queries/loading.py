@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from snapledger.errors import DataQualityError
 from snapledger.plans.backfill import rebuild_store
 from snapledger.plans.close import daily_close
-from snapledger.plans.ingest import force_load, ingest, prepare_load
+from snapledger.plans.ingest import find_pending, force_load, ingest, prepare_load
 from snapledger.queries.deliveries import pending_snapshots
+from snapledger.queries.inputs import raw_rows, stored_history
+from snapledger.session import side_by_side
 from snapledger.sources.inbox import Inbox, unpack_bundle
 from snapledger.sources.loads import LoadCounts
 from snapledger.sources.scratch import scratch_folder
@@ -22,44 +24,42 @@ from snapledger.sources.tables import read_table
 def ingest_pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: load the pending snapshots in order and return the audit of its attempts."""
     attempts = _ingest_and_audit(spark, data_dir, quarantine=False)
-    return attempts.select(
-        "load_id", "file_name", "file_checksum", "snapshot_date", "status", "rows_read", *LoadCounts._fields, "error_message"
-    )
+    counts = ["rows_read", *LoadCounts._fields]
+    return attempts.select("load_id", "file_name", "file_checksum", "snapshot_date", "status", *counts, "error_message")
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run with invalid rows set aside instead of rejecting their snapshot; returns its audit."""
     attempts = _ingest_and_audit(spark, data_dir, quarantine=True)
-    return attempts.select(
-        "load_id", "file_name", "snapshot_date", "status", "rows_read", "rows_quarantined", *LoadCounts._fields
-    )
+    counts = ["rows_read", "rows_quarantined", *LoadCounts._fields]
+    return attempts.select("load_id", "file_name", "snapshot_date", "status", *counts)
 
 
 def ingest_from_empty_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run of an installation: create the store, load the inbox and return the current table."""
-    return _ingest(spark, _new_inbox(spark, data_dir), scratch_folder(spark, "store")).loads.current()
+    return _ingest(_new_inbox(spark, data_dir), scratch_folder(spark, "store")).loads.current()
 
 
 def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest twice, as a scheduler would, and return the quality results of all attempts."""
-    inbox, store = _new_inbox(spark, data_dir), _new_store(spark, data_dir).root
-    _ingest(spark, inbox, store)
-    return _ingest(spark, inbox, store).quality()
+    inbox, store = _install(spark, data_dir)
+    _ingest(inbox, store.root)
+    return _ingest(inbox, store.root).quality()
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a load with its data written but not committed, run again, return the history."""
-    inbox, store = Inbox(spark, _new_inbox(spark, data_dir)), _new_store(spark, data_dir)
-    for delivery in inbox.pending(store.audit())[:1]:
+    inbox, store = _install(spark, data_dir)
+    for snapshot in find_pending(inbox, store)[:1]:
         with suppress(DataQualityError):
-            prepare_load(store, inbox, delivery)
-    return _ingest(spark, inbox.folder, store.root).loads.history()
+            prepare_load(store, inbox, snapshot)
+    return _ingest(inbox, store.root).loads.history()
 
 
 def daily_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox, then publish the flows by product, fund and entity under their snapshot date."""
-    inbox, store = _new_inbox(spark, data_dir), _new_store(spark, data_dir).root
-    return daily_close(spark, inbox, store, scratch_folder(spark, "reports")).report
+    inbox, store = _install(spark, data_dir)
+    return daily_close(spark, inbox.folder, store.root, scratch_folder(spark, "reports")).report
 
 
 def merge_snapshot_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,38 +74,40 @@ def upsert_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill: the history of a store built from all snapshots, starting from nothing."""
-    raw = read_table(spark, data_dir, "snapshot_rows")
-    return rebuild_store(raw, scratch_folder(spark, "store")).loads.history()
+    return rebuild_store(raw_rows(spark, data_dir), scratch_folder(spark, "store")).loads.history()
 
 
-def _new_inbox(spark: SparkSession, data_dir: str) -> str:
+def _new_inbox(spark: SparkSession, data_dir: str) -> Inbox:
     folder = scratch_folder(spark, "inbox")
-    unpack_bundle(read_table(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "snapshot_rows"), folder)
-    return folder
+    unpack_bundle(read_table(spark, data_dir, "snapshot_files"), raw_rows(spark, data_dir), folder)
+    return Inbox(spark, folder)
 
 
 def _new_store(spark: SparkSession, data_dir: str) -> Store:
-    history, audit = read_table(spark, data_dir, "movement_history"), read_table(spark, data_dir, "load_audit")
-    return Store.create(scratch_folder(spark, "store"), history, audit)
+    audit = read_table(spark, data_dir, "load_audit")
+    return Store.create(scratch_folder(spark, "store"), stored_history(spark, data_dir), audit)
 
 
-def _ingest(spark: SparkSession, inbox: str, store: str, quarantine: bool = False) -> Store:
+def _install(spark: SparkSession, data_dir: str) -> tuple[Inbox, Store]:
+    return tuple(side_by_side(spark, lambda: _new_inbox(spark, data_dir), lambda: _new_store(spark, data_dir)))
+
+
+def _ingest(inbox: Inbox, store_folder: str, quarantine: bool = False) -> Store:
     """Run the ingest and open the store afresh. A rejected file is an outcome that the audit reports."""
     with suppress(DataQualityError):
-        ingest(spark, inbox, store, quarantine=quarantine)
-    return Store.open(spark, store)
+        ingest(inbox.spark, inbox.folder, store_folder, quarantine=quarantine)
+    return Store.open(inbox.spark, store_folder)
 
 
 def _ingest_and_audit(spark: SparkSession, data_dir: str, quarantine: bool) -> DataFrame:
-    before = _new_store(spark, data_dir)
-    after = _ingest(spark, _new_inbox(spark, data_dir), before.root, quarantine)
-    return after.audit().where(F.col("load_id") > before.last_load_id)
+    inbox, before = _install(spark, data_dir)
+    return _ingest(inbox, before.root, quarantine).audit().where(F.col("load_id") > before.last_load_id)
 
 
 def _force_next_load(spark: SparkSession, data_dir: str) -> Store:
-    store = _new_store(spark, data_dir)
-    due = pending_snapshots(spark, data_dir).dropna().orderBy("load_order").first()
+    dated = pending_snapshots(spark, data_dir).dropna().orderBy("load_order")
+    due, store = side_by_side(spark, dated.first, lambda: _new_store(spark, data_dir))
     if due is not None:
-        raw = read_table(spark, data_dir, "snapshot_rows").where(F.col("file_name") == due.file_name)
+        raw = raw_rows(spark, data_dir).where(F.col("file_name") == due.file_name)
         force_load(store, raw, due.file_name, due.file_checksum, due.snapshot_date)
     return store

@@ -40,12 +40,19 @@ def _run(attempts: str = _UP_TO_FIRST_REJECTED, loadable: str = "true", skipped_
               if(no_type, 'type_mapped', NULL))) AS errors
     FROM tallied
 ), attempts AS ({attempts}
-), held AS (
+), opening AS (
     SELECT 0 AS step, row_hash, {DATA_COLUMNS} FROM movement_history
     WHERE valid_to IS NULL AND operation <> 'DELETE'
     QUALIFY valid_from = max(valid_from) OVER (PARTITION BY row_hash)
-    UNION ALL
-    SELECT load_order, row_hash, {DATA_COLUMNS} FROM attempts JOIN staged USING (file_name) WHERE accepted
+), delivered AS (
+    SELECT load_order AS step, row_hash, {DATA_COLUMNS},
+           row_hash IN (SELECT row_hash FROM opening)
+           AND row_number() OVER (PARTITION BY row_hash ORDER BY load_order) = load_order AS as_stored
+    FROM attempts JOIN staged USING (file_name) WHERE accepted
+), held AS (
+    FROM opening
+    UNION ALL SELECT d.step, o.* EXCLUDE (step) FROM delivered d JOIN opening o USING (row_hash) WHERE as_stored
+    UNION ALL SELECT * EXCLUDE (as_stored) FROM delivered WHERE NOT as_stored
 ), changed AS (
     SELECT load_id, snapshot_date, step = load_order AS appeared, row_hash, {DATA_COLUMNS}
     FROM attempts JOIN held ON step IN (load_order, load_order - 1) WHERE accepted
@@ -133,7 +140,7 @@ UPSERTED_CURRENT = f"WITH {_run(_FIRST_DATED)} SELECT * FROM final_current"
 REBUILT_HISTORY = f"""
 WITH {CHANGES}
 SELECT d.row_hash, p.old_row_hash AS previous_row_hash,
-       CASE WHEN side = 'vanished' THEN 'DELETE' WHEN p.old_row_hash IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS operation,
+       CASE WHEN side = 'vanished' THEN 'DELETE' WHEN old_row_hash IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS operation,
        d.* EXCLUDE (side, snapshot_date, row_hash), d.snapshot_date AS valid_from,
        (SELECT min(n.snapshot_date) FROM diff n
         WHERE n.row_hash = d.row_hash AND n.snapshot_date > d.snapshot_date) AS valid_to,

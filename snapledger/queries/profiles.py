@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.operators.frames import labelled
 from snapledger.plans.profile import profile_sections
 from snapledger.plans.sections import long_table
-from snapledger.profiling import cleaning, keys, values
+from snapledger.profiling import cleaning, key_search, keys, values
 from snapledger.queries.inputs import RAW_TABLES, clean_rows, raw_rows
 from snapledger.sources.tables import read_table
 
@@ -79,4 +79,4 @@ def entity_dependency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minimal_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest sets of cleaned columns that nearly identify a movement within its file."""
-    return keys.minimal_keys(clean_rows(spark, data_dir))
+    return key_search.minimal_keys(clean_rows(spark, data_dir))

@@ -50,7 +50,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "change_log": HISTORY_CONSTRAINTS,
         "load_audit": AUDIT_CONSTRAINTS,
     }
-    return labelled({name: check_constraints(read_table(spark, data_dir, name), rules) for name, rules in tables.items()})
+    return labelled({name: check_constraints(read_table(spark, data_dir, name), tables[name]) for name in tables})
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

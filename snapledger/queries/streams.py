@@ -54,6 +54,6 @@ def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replica(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Replica:
     replica = Replica(spark, scratch_folder(spark, "replica"), columns)
-    audit = read_table(spark, data_dir, "load_audit")
-    replica.start(stream_table(spark, data_dir, "change_log"), audit).awaitTermination()
+    feed = stream_table(spark, data_dir, "change_log")
+    replica.start(feed, lambda: read_table(spark, data_dir, "load_audit")).awaitTermination()
     return replica

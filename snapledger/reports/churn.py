@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import any_of, sum_or_zero
+from snapledger.functions.columns import any_of, named, sum_or_zero
 from snapledger.functions.dates import days_between
 from snapledger.functions.money import percent
 from snapledger.operators.frames import stack
@@ -98,17 +98,22 @@ def with_churn_rates(loads: DataFrame, threshold: Decimal = Decimal("5.0")) -> D
 
     The alert is raised when the deleted or corrected share moves by ``threshold`` points or more.
     """
-    counts = {"pct_unchanged": _unchanged(), "pct_corrected": F.col("corrected"), "pct_deleted": F.col("deleted")}
-    rates = loads.withColumns({name: percent(count, F.col("previous_rows"), digits=20) for name, count in counts.items()})
-    in_sequence = Window.orderBy("load_date")
-    jumps = (F.abs(F.col(rate) - F.lag(rate).over(in_sequence)) >= threshold for rate in ("pct_corrected", "pct_deleted"))
-    return rates.withColumn("alert", any_of(jumps).eqNullSafe(True))
+    rows = F.col("previous_rows")
+    rates = loads.select(
+        "*",
+        percent(_unchanged(), rows, digits=20).alias("pct_unchanged"),
+        percent(F.col("corrected"), rows, digits=20).alias("pct_corrected"),
+        percent(F.col("deleted"), rows, digits=20).alias("pct_deleted"),
+    )
+    moves = (F.col(rate) - F.lag(rate).over(Window.orderBy("load_date")) for rate in ("pct_corrected", "pct_deleted"))
+    return rates.withColumn("alert", any_of(F.abs(move) >= threshold for move in moves).eqNullSafe(True))
 
 
 def repeated_key_outcomes(timeline: Timeline, key: Sequence[str] = BUSINESS_KEY) -> DataFrame:
     """For keys shared by several movements: how many saw each mix of outcomes at each load."""
     inserts = timeline.later_rows().where(is_operation(INSERT)).select("load_date", *key, F.lit(1).alias("inserted"))
-    per_key = _add_up([_previous_rows(timeline, key, min_rows=2), _endings(timeline, key), inserts], ["load_date", *key])
+    shared = _previous_rows(timeline, key, min_rows=2)
+    per_key = _add_up([shared, _endings(timeline, key), inserts], ["load_date", *key])
     return (
         per_key.where(F.col("previous_rows") > 0)
         .groupBy("load_date", _unchanged().alias("unchanged"), "corrected", "deleted", "inserted")
@@ -123,7 +128,7 @@ def _previous_rows(timeline: Timeline, by: Sequence[str], min_rows: int = 1) ->
 
 def _endings(timeline: Timeline, by: Sequence[str]) -> DataFrame:
     corrected = F.col("was_corrected").cast("int")
-    return timeline.ended_versions().select("load_date", *by, corrected.alias("corrected"), (1 - corrected).alias("deleted"))
+    return timeline.ended_versions().select("load_date", *by, *named(corrected=corrected, deleted=1 - corrected))
 
 
 def _add_up(frames: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:

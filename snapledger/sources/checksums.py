@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
+from urllib.parse import quote
 
+import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +42,12 @@ def combined_checksum(checksum: Column) -> Column:
 
 def _streamed_sha256(path: Column) -> Column:
     def digest(location: str) -> str:
-        import hashlib
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
         # Hadoop and Arrow have different schemes for S3, and Arrow expects an encoded URI.
         system, name = FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
-        sha256 = hashlib.sha256()
         with system.open_input_stream(name, compression=None) as stream:
-            while chunk := stream.read(8 << 20):
-                sha256.update(chunk)
-        return sha256.hexdigest()
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    def digests(locations: pd.Series) -> pd.Series:
+        return locations.map(digest)
 
-    return F.udf(digest, "string")(path)
+    return F.pandas_udf(digests, "string")(path)

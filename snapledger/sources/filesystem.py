@@ -1,8 +1,9 @@
-"""Folder listings and marker files, on any file system that the session can reach."""
+"""Folder listings and small control files, on any file system that the session can reach."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,18 +22,30 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def folders_with_data(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders that hold a committed Parquet file."""
-    system, pattern = _resolve(spark, f"{literal(folder)}/*/*.parquet")
-    return sorted({entry.getPath().getParent().getName() for entry in system.globStatus(pattern) or []})
-
-
 def full_path(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark reports the paths of files."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A full path with its special characters encoded, as in the ``_metadata.file_path`` of a scan."""
+    return _resolve(spark, path)[1].toUri().toString()
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file so that it appears whole or not at all."""
+    system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"cannot create {path}")
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file and its folders; false if the file was there already."""
     system, location = _resolve(spark, path)

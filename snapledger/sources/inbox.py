@@ -2,28 +2,29 @@
 
 Deliveries are found by name and recognised by the SHA-256 of their bytes. A sender that computes checksums
 itself can add ``manifest.parquet`` with ``file_name``, ``file_checksum`` and optionally ``location``, the
-delivery's path within the inbox. That table then is the listing, and no file has to be hashed.
+delivery's name in the folder. That table then is the listing, and no file has to be hashed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapledger.errors import DataQualityError
-from snapledger.functions.dates import date_in_name
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import broadcast_if_small, stack
 from snapledger.operators.quality import missing_columns
-from snapledger.operators.series import file_dates, in_load_order, is_snapshot, unloaded_files
+from snapledger.operators.series import is_snapshot, unloaded_files
 from snapledger.schema import TEXT, table
+from snapledger.session import side_by_side
 from snapledger.sources import filesystem
 from snapledger.sources.checksums import combined_checksum, fingerprint_files
 from snapledger.sources.tables import local_table, read_parquet
@@ -34,16 +35,15 @@ _LISTING = table(file_name=TEXT, file_checksum=TEXT, location=TEXT)
 
 
 class Delivery(NamedTuple):
-    """A snapshot in the inbox. It has no date if it is empty or unreadable, or none of its dates is."""
+    """A snapshot in the inbox, and the entry of the inbox folder that holds it."""
 
     file_name: str
     file_checksum: str
-    snapshot_date: date | None
     location: str
 
 
 class Inbox:
-    """The snapshots in one folder. Only their names, checksums and dates ever leave the executors."""
+    """The snapshots in one folder. Only their listing ever leaves the executors."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeedSpec = MOVEMENTS) -> None:
         if not filesystem.exists(spark, folder):
@@ -51,81 +51,90 @@ class Inbox:
         self.spark = spark
         self.folder = filesystem.full_path(spark, folder)
         self.spec = spec
-        self._opened: dict[str, DataFrame | None] = {}
+        self._names = filesystem.names_in(spark, folder)
+        self._open = cache(self._try_open)
 
     def listing(self) -> DataFrame:
         """``file_name``, ``file_checksum`` and ``location`` of every snapshot."""
         entries = self._entries()
-        if "file_checksum" in entries.columns:
+        if MANIFEST in self._names or entries.isEmpty():
             return entries
-        paths = [f"{self.folder}/{entry.location}" for entry in entries.collect()]
-        if not paths:
-            return entries.to(_LISTING)
         location = F.substring_index(F.substr("path", F.lit(len(self.folder) + 2)), "/", 1)
         checksums = (
-            fingerprint_files(self.spark, paths)
+            fingerprint_files(self.spark, [self._path(entry) for entry in entries.collect()])
             .groupBy(location.alias("location"))
             .agg(combined_checksum(F.col("file_checksum")).alias("file_checksum"))
         )
-        no_bytes = hashlib.sha256().hexdigest()
-        return entries.join(checksums, "location", "left").fillna(no_bytes, ["file_checksum"])
+        hashed = entries.drop("file_checksum").join(checksums, "location", "left")
+        return hashed.fillna(hashlib.sha256(b"").hexdigest(), ["file_checksum"]).select(*_LISTING.names)
 
-    def pending(self, audit: DataFrame, dates_from_names: bool = False) -> list[Delivery]:
-        """The snapshots that still need loading, in the order to load them.
-
-        With ``dates_from_names``, a date in a file's name overrides the one its movements imply.
-        """
-        unloaded = unloaded_files(self.listing(), audit, self.spec).collect()
-        dates = file_dates(self._stacked(unloaded, [self.spec.source_columns["date"]], as_text=True), self.spec)
-        files = local_table(self.spark, (entry.asDict() for entry in unloaded), _LISTING)
-        if dates_from_names:
-            declared = F.coalesce(date_in_name(F.col("file_name")), "snapshot_date")
-            dates = files.join(dates, "file_name", "left").withColumn("snapshot_date", declared)
-        ordered = in_load_order(files, dates).orderBy("load_order")
-        return [Delivery(*row) for row in ordered.select(*Delivery._fields).collect()]
+    def unloaded(self, audit: DataFrame) -> list[Delivery]:
+        """The snapshots that have not been loaded, under any name."""
+        return [Delivery(*entry) for entry in unloaded_files(self.listing(), audit, self.spec).collect()]
 
     def read(self, delivery: Delivery) -> DataFrame:
         """One snapshot with the schema it carries. Raises ``DataQualityError`` if a column is missing."""
-        raw = self._open(delivery.location)
-        if raw is None:
-            raise DataQualityError(f"{delivery.file_name} cannot be read as Parquet")
+        raw = self._open(self._path(delivery))
+        if isinstance(raw, Exception):
+            raise DataQualityError(f"{delivery.file_name} cannot be read as Parquet") from raw
         return require_columns(raw, delivery.file_name, self.spec)
 
     def rows(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
-        """The raw rows, with ``file_name``, of all or the given snapshots that have the required columns."""
-        entries = self._entries().collect() if deliveries is None else deliveries
-        return self._stacked(entries, self.spec.required_columns)
+        """The raw rows of all or the given snapshots, with ``file_name``, in one scan per layout.
+
+        This is for looking at deliveries: a column that one lacks is null, and an unreadable one has no rows.
+        """
+        if deliveries is None:
+            deliveries = [Delivery(*entry) for entry in self._entries().collect()]
+        opened = side_by_side(self.spark, *(partial(self._open, self._path(file)) for file in deliveries))
+        by_layout = defaultdict(list)
+        for delivery, raw in zip(deliveries, opened):
+            if isinstance(raw, DataFrame):
+                by_layout[raw.schema].append(delivery)
+        if not by_layout:
+            columns = dict.fromkeys(["file_name", *self.spec.required_columns], TEXT)
+            return local_table(self.spark, [], table(**columns))
+        return stack(self._scan(group, layout, len(by_layout) > 1) for layout, group in by_layout.items())
+
+    def _scan(self, deliveries: Sequence[Delivery], layout: StructType, as_text: bool) -> DataFrame:
+        """Deliveries of one layout. As text, their values can share a column with those of any other."""
+        prefix = len(filesystem.as_uri(self.spark, self.folder)) + 1
+        entries = (
+            {"entry": filesystem.as_uri(self.spark, self._path(delivery))[prefix:], "file_name": delivery.file_name}
+            for delivery in deliveries
+        )
+        names = local_table(self.spark, entries, table(entry=TEXT, file_name=TEXT))
+
+        def value(name: str) -> Column:
+            if name not in layout.names:
+                return F.lit(None).cast(TEXT).alias(name)
+            return F.col(name).cast(TEXT) if as_text else F.col(name)
+
+        entry = F.substring_index(F.substr("_metadata.file_path", F.lit(prefix + 1)), "/", 1).alias("entry")
+        return (
+            read_parquet(self.spark, *set(map(self._path, deliveries)), schema=layout)
+            .select(entry, *map(value, self.spec.required_columns))
+            .join(broadcast_if_small(names, len(deliveries)), "entry")
+            .select("file_name", *self.spec.required_columns)
+        )
 
     def _entries(self) -> DataFrame:
-        names = filesystem.names_in(self.spark, self.folder)
-        if MANIFEST in names:
+        if MANIFEST in self._names:
             entries = read_parquet(self.spark, f"{self.folder}/{MANIFEST}", schema=_LISTING)
         else:
-            found = ({"file_name": name} for name in names)
-            entries = local_table(self.spark, found, table(file_name=TEXT, location=TEXT))
-        return entries.where(is_snapshot(self.spec)).withColumn("location", F.coalesce("location", "file_name"))
-
-    def _stacked(
-        self, entries: Sequence[Delivery | Row], columns: Iterable[str], as_text: bool = False
-    ) -> DataFrame:
-        with ThreadPoolExecutor() as pool:
-            opened = list(pool.map(self._open, (entry.location for entry in entries)))
-        wanted = [F.col(name).cast("string") if as_text else F.col(name) for name in columns]
-        frames = [
-            raw.select(F.lit(entry.file_name).alias("file_name"), *wanted)
-            for entry, raw in zip(entries, opened)
-            if raw is not None and set(columns) <= set(raw.columns)
-        ]
-        no_rows = local_table(self.spark, [], table(file_name=TEXT, **dict.fromkeys(columns, TEXT)))
-        return stack(frames or [no_rows])
-
-    def _open(self, location: str) -> DataFrame | None:
-        if location not in self._opened:
-            try:
-                self._opened[location] = read_parquet(self.spark, f"{self.folder}/{location}")
-            except (PySparkException, Py4JJavaError):
-                self._opened[location] = None
-        return self._opened[location]
+            entries = local_table(self.spark, ({"file_name": name} for name in self._names), _LISTING)
+        snapshots = entries.where(is_snapshot(self.spec))
+        return snapshots.withColumn("location", F.coalesce("location", "file_name"))
+
+    def _path(self, delivery: Delivery) -> str:
+        return f"{self.folder}/{delivery.location}"
+
+    def _try_open(self, path: str) -> DataFrame | Exception:
+        """A broken delivery must fail in its own turn, with an audit record, and not while listing."""
+        try:
+            return read_parquet(self.spark, path)
+        except (PySparkException, Py4JJavaError) as error:
+            return error
 
 
 def require_columns(raw: DataFrame, name: str, spec: FeedSpec = MOVEMENTS) -> DataFrame:

@@ -13,6 +13,7 @@ next version of the root.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
@@ -23,13 +24,12 @@ from pyspark.sql.types import StructType
 from snapledger.errors import ConcurrentLoadError
 from snapledger.operators.history import current_rows
 from snapledger.schema import AUDIT, COUNT, FAILED, HISTORY, QUALITY, RAW, RUNNING, SUCCESS, TEXT, table
+from snapledger.session import side_by_side
 from snapledger.sources import filesystem
 from snapledger.sources.loads import Loads
-from snapledger.sources.tables import local_table, read_parquet
+from snapledger.sources.tables import local_table, read_parquet, write_records
 from snapledger.sources.versions import Versions
 
-_OPENING = "opening"
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -82,9 +82,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.folder = folder
-        self._records = self._complete("audit")
-        outcomes = (name.rpartition("-") for name in self._records)
-        self._completed_ids = sorted(int(load_id) for load_id, _, status in outcomes if status == SUCCESS)
+        self._audit_names = self._names("audit")
         succeeded = F.when(F.col("status") == SUCCESS, F.col("snapshot_date"))
         last = self._audit_records().agg(F.max("load_id"), F.max(succeeded)).first()
         self.last_load_id: int = last[0] or 0
@@ -92,7 +90,7 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, create: bool = False) -> Store:
-        """Open the store at ``root``; with ``create``, start an empty one if there is none."""
+        """Open the store at ``root``; with ``create``, start one with four empty tables if there is none."""
         folder = Versions(spark, root).latest()
         if folder is not None:
             return cls(spark, root, folder)
@@ -110,16 +108,19 @@ class Store:
         """
         spark = history.sparkSession
         with Versions(spark, root).publishing() as folder:
-            Loads.opening(history.to(HISTORY), f"{folder}/{_OPENING}", last_snapshot)
-            audit.to(AUDIT).write.parquet(f"{folder}/audit/{_OPENING}")
-            local_table(spark, [], QUALITY).write.parquet(f"{folder}/quality/{_OPENING}")
+            side_by_side(
+                spark,
+                lambda: Loads.opening(history.to(HISTORY), f"{folder}/opening", last_snapshot),
+                lambda: audit.to(AUDIT).write.parquet(f"{folder}/audit/opening.parquet"),
+                lambda: write_records(spark, [], QUALITY, f"{folder}/quality/opening.parquet"),
+            )
         return cls(spark, root, folder)
 
     @property
     def loads(self) -> Loads:
         """Current and history after all completed loads."""
-        folders = [self.path("loads", load_id) for load_id in self._completed_ids]
-        return Loads(self.spark, (f"{self.folder}/{_OPENING}", *folders))
+        folders = [self.path("loads", load_id) for load_id in self._completed_ids()]
+        return Loads(self.spark, [f"{self.folder}/opening", *folders])
 
     def tables(self) -> Tables:
         """All four tables, for reading."""
@@ -134,17 +135,26 @@ class Store:
 
     def quality(self) -> DataFrame:
         """The rule results of every attempt, rejected ones included."""
-        paths = [f"{self.folder}/quality/{name}" for name in self._complete("quality")]
+        paths = [f"{self.folder}/quality/{name}" for name in self._names("quality")]
         return read_parquet(self.spark, *paths, schema=QUALITY).where(F.col("load_id") <= self.last_load_id)
 
     def quarantine(self, raw_schema: StructType = RAW) -> DataFrame:
         """The rows that completed loads set aside, as delivered, with ``reasons`` and ``load_id``."""
-        written = {int(name) for name in self._complete("quarantine")}
-        paths = [self.path("quarantine", load_id) for load_id in self._completed_ids if load_id in written]
-        return read_parquet(self.spark, *paths, schema=table(raw_schema, reasons=TEXT, load_id=COUNT))
+        paths = [self.path("quarantine", load_id) for load_id in self._completed_ids()]
+        written = [path for path in paths if filesystem.exists(self.spark, path)]
+        return read_parquet(self.spark, *written, schema=table(raw_schema, reasons=TEXT, load_id=COUNT))
+
+    def spent_folders(self) -> list[str]:
+        """Folders that no table reads any more: superseded current rows and the leftovers of earlier attempts.
+
+        They can be removed once no reader holds an older view of the store.
+        """
+        written = {int(name) for name in filesystem.names_in(self.spark, f"{self.folder}/loads")}
+        abandoned = sorted(load_id for load_id in written - {*self._completed_ids()} if load_id < self.last_load_id)
+        return self.loads.spent_folders() + [self.path("loads", load_id) for load_id in abandoned]
 
     def path(self, table_name: str, load_id: int) -> str:
-        """The folder in which an attempt writes its share of ``loads``, ``quality`` or ``quarantine``."""
+        """Where an attempt writes its share of a table."""
         return f"{self.folder}/{table_name}/{load_id:06d}"
 
     def begin(self, file_name: str, file_checksum: str, snapshot_date: date | None) -> Attempt:
@@ -154,10 +164,14 @@ class Store:
         self.last_load_id = attempt.load_id
         return attempt
 
-    def commit(self, attempt: Attempt, counts: dict[str, int]) -> None:
+    def record_quality(self, attempt: Attempt, results: Iterable[Mapping]) -> None:
+        """Keep an attempt's rule results, whatever becomes of the attempt."""
+        rows = ({**asdict(attempt), **result} for result in results)
+        write_records(self.spark, rows, QUALITY, f"{self.path('quality', attempt.load_id)}.parquet")
+
+    def commit(self, attempt: Attempt, counts: Mapping[str, int]) -> None:
         """Record SUCCESS, which makes everything that the attempt wrote visible at once."""
         self._record(attempt, SUCCESS, finished_at=datetime.now(), **counts)
-        self._completed_ids.append(attempt.load_id)
         self.last_snapshot_date = max(attempt.snapshot_date, self.last_snapshot_date or date.min)
 
     def fail(self, attempt: Attempt, message: str) -> None:
@@ -165,17 +179,21 @@ class Store:
         self._record(attempt, FAILED, finished_at=datetime.now(), error_message=message)
 
     def _record(self, attempt: Attempt, status: str, **details: object) -> None:
-        if status != FAILED and self._complete("audit") != self._records:
+        if status != FAILED and self._names("audit") != self._audit_names:
             raise ConcurrentLoadError("another job has written to the store since it was opened")
-        name = f"{attempt.load_id:06d}-{status}"
-        row = local_table(self.spark, [{**asdict(attempt), "status": status, **details}], AUDIT)
-        row.write.parquet(f"{self.folder}/audit/{name}")
-        self._records = sorted([*self._records, name])
+        path = f"{self.path('audit', attempt.load_id)}-{status}.parquet"
+        write_records(self.spark, [{**asdict(attempt), "status": status, **details}], AUDIT, path)
+        self._audit_names.add(path.rpartition("/")[2])
+
+    def _completed_ids(self) -> list[int]:
+        """The successful loads since the opening."""
+        suffix = f"-{SUCCESS}.parquet"
+        return sorted(int(name.removesuffix(suffix)) for name in self._audit_names if name.endswith(suffix))
 
     def _audit_records(self) -> DataFrame:
-        paths = [f"{self.folder}/audit/{name}" for name in self._records]
+        paths = [f"{self.folder}/audit/{name}" for name in self._audit_names]
         return read_parquet(self.spark, *paths, schema=AUDIT)
 
-    def _complete(self, table_name: str) -> list[str]:
-        """The names of a table's folders whose write has finished."""
-        return filesystem.folders_with_data(self.spark, f"{self.folder}/{table_name}")
+    def _names(self, table_name: str) -> set[str]:
+        names = filesystem.names_in(self.spark, f"{self.folder}/{table_name}")
+        return {name for name in names if name.endswith(".parquet")}

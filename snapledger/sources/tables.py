@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapledger.schema import AUDIT, CHANGE_LOG, HISTORY, PAIR_REVIEWS, SNAPSHOT_FILES, SNAPSHOT_ROWS
-from snapledger.sources.filesystem import literal
+from snapledger.sources.filesystem import literal, write_file
 
 DECLARED_SCHEMAS = {
     "snapshot_rows": SNAPSHOT_ROWS,
@@ -61,4 +62,18 @@ def stream_table(
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A small table of control data. Through Arrow, Spark knows its size and needs no Python workers."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def write_records(spark: SparkSession, rows: Iterable[Mapping], schema: StructType, path: str) -> None:
+    """Write a few control records as one new Parquet file.
+
+    No Spark job is involved, so a failure can still be recorded when all executors are gone.
+    """
+    content = pa.BufferOutputStream()
+    parquet.write_table(_arrow_table(rows, schema), content)
+    write_file(spark, path, content.getvalue().to_pybytes())
+
+
+def _arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

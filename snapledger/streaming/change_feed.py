@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.functions.columns import sum_or_zero
 from snapledger.functions.money import net_amount
-from snapledger.operators.history import is_operation, usable_records, versions
+from snapledger.operators.history import ended_hash, usable_records, versions
 from snapledger.operators.timeline import operation_counts
-from snapledger.schema import COUNT, CURRENT, DAY, DELETE, MONEY_TOTAL, OPERATIONS, TEXT, UPDATE, table
+from snapledger.schema import (
+    CHANGE_LOG,
+    COUNT,
+    CURRENT,
+    DAY,
+    FAILED,
+    MONEY_TOTAL,
+    OPERATIONS,
+    SUCCESS,
+    TEXT,
+    table,
+)
+from snapledger.session import side_by_side
 from snapledger.sources.tables import read_parquet, write_parquet
 from snapledger.sources.versions import Versions
 from snapledger.streaming.sinks import start, start_publishing
@@ -39,9 +51,9 @@ class Replica:
         self.columns = list(columns)
         self._versions = Versions(spark, folder)
 
-    def start(self, feed: DataFrame, audit: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a feed, using only the records of loads that ``audit`` lists as successful."""
-        writer = feed.writeStream.foreachBatch(lambda batch, _: self.merge(usable_records(batch, audit)))
+    def start(self, feed: DataFrame, read_audit: Callable[[], DataFrame], every: str | None = None) -> StreamingQuery:
+        """Follow a feed. ``read_audit`` is called for every batch, since loads complete while the job runs."""
+        writer = feed.writeStream.foreachBatch(lambda batch, _: self.merge(batch, read_audit()))
         return start(writer, self.folder, every)
 
     def current(self) -> DataFrame:
@@ -52,24 +64,31 @@ class Replica:
         """Rows and net flow of the live rows per movement date."""
         return self._versions.read("daily_flow", DAILY_FLOW)
 
-    def merge(self, records: DataFrame) -> None:
-        """Apply a batch of usable records."""
-        ended_hash = F.when(is_operation(DELETE), F.col("row_hash")).when(is_operation(UPDATE), F.col("previous_row_hash"))
-        new_endings = records.groupBy(ended_hash.alias("ended_hash")).agg(F.max("load_id").alias("ended_by")).dropna()
-        started = versions(records).select(self.columns).distinct()
-        newest = F.row_number().over(Window.partitionBy("row_hash").orderBy(F.desc("load_id")))
-        candidates = self.current().unionByName(started).withColumn("rank", newest).where(F.col("rank") == 1)
-        is_ended = (F.col("row_hash") == F.col("ended_hash")) & (F.col("ended_by") >= F.col("load_id"))
-
-        earlier = list(self._versions.published())
+    def merge(self, batch: DataFrame, audit: DataFrame) -> None:
+        """Apply the records of successful loads. Those of loads without an outcome wait for a later batch."""
+        records = batch.unionByName(self._versions.read("waiting", CHANGE_LOG))
+        decided = audit.where(F.col("status").isin(SUCCESS, FAILED))
+        usable, earlier = usable_records(records, audit), list(self._versions.published())
         with self._versions.publishing() as folder:
-            new_endings.write.parquet(f"{folder}/endings")
+            side_by_side(
+                self.spark,
+                lambda: records.join(decided, "load_id", "left_anti").write.parquet(f"{folder}/waiting"),
+                lambda: _endings(usable).write.parquet(f"{folder}/endings"),
+            )
             endings = read_parquet(self.spark, *(f"{past}/endings" for past in [*earlier, folder]), schema=_ENDINGS)
-            live = write_parquet(candidates.join(endings, is_ended, "left_anti").drop("rank"), f"{folder}/current")
+            live = write_parquet(self._survivors(usable, endings), f"{folder}/current")
             net = sum_or_zero(net_amount()).cast(MONEY_TOTAL)
             flow = live.groupBy("date").agg(F.count("*").alias("row_count"), net.alias("net"))
             flow.write.parquet(f"{folder}/daily_flow")
 
+    def _survivors(self, usable: DataFrame, endings: DataFrame) -> DataFrame:
+        """Each hash's start by the highest load, unless that load or a higher one ended the hash."""
+        starts = self.current().unionByName(versions(usable).select(self.columns).distinct())
+        rank = F.row_number().over(Window.partitionBy("row_hash").orderBy(F.desc("load_id")))
+        latest = starts.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+        is_ended = (F.col("row_hash") == F.col("ended_hash")) & (F.col("ended_by") >= F.col("load_id"))
+        return latest.join(endings, is_ended, "left_anti")
+
 
 def start_change_windows(
     feed: DataFrame, folder: str, length: str = "10 minutes", every: str | None = None
@@ -82,4 +101,10 @@ def start_change_windows(
     records = feed.select("row_hash", "load_id", "operation", "logged_at").dropDuplicates(["row_hash", "load_id"])
     invalid = F.count_if(~F.col("operation").isin(*OPERATIONS) | F.isnull("operation")).alias("invalid")
     counts = records.groupBy(F.window("logged_at", length), "load_id").agg(*operation_counts(), invalid)
-    return start_publishing(counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:]), folder, every)
+    by_start = counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    return start_publishing(by_start, folder, every)
+
+
+def _endings(usable: DataFrame) -> DataFrame:
+    """The highest load that ends each hash."""
+    return usable.groupBy(ended_hash().alias("ended_hash")).agg(F.max("load_id").alias("ended_by")).dropna()

@@ -21,7 +21,7 @@ from snapledger.operators.series import SeriesFile, series_of
 from snapledger.plans.backfill import last_snapshot
 from snapledger.schema import COUNT, DATA, DAY, FLAG, TEXT, table
 from snapledger.sources.loads import Loads
-from snapledger.sources.tables import local_table, read_parquet, write_parquet
+from snapledger.sources.tables import read_parquet, write_parquet, write_records
 from snapledger.sources.versions import Versions
 from snapledger.spec import MOVEMENTS, FeedSpec
 from snapledger.streaming.sinks import start
@@ -65,7 +65,7 @@ class StreamedStore:
             )
             received = write_parquet(earlier.unionByName(brought), f"{folder}/received")
             applied = [{**file._asdict(), "folder": load} for file, load in self._catch_up(received, folder).items()]
-            local_table(self.spark, applied, _APPLIED).write.parquet(f"{folder}/applied")
+            write_records(self.spark, applied, _APPLIED, f"{folder}/applied")
 
     def _catch_up(self, received: DataFrame, folder: str) -> dict[SeriesFile, str]:
         """Apply the series from its first new or grown file on; return the load folder of every file."""
