@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import none_null
 from snapledger.functions.money import from_cents, to_cents
-from snapledger.matching.nearest import match_groups
+from snapledger.matching.nearest import UNKNOWN_GAP, match_blocks
 from snapledger.matching.thinning import thin_out
 from snapledger.matching.unpaired import contested_rows
 from snapledger.operators.frames import stack
@@ -15,7 +15,7 @@ from snapledger.operators.history import is_operation
 from snapledger.schema import BUSINESS_KEY, DELETE
 from snapledger.sources.scratch import checkpointed
 
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 200_000
 
 
 def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -38,17 +38,19 @@ def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     rows, fitting, certain = checkpointed(rows), [], []
     while not (oversized := _oversized_groups(rows, rows_per_task)).isEmpty():
         fitting.append(rows.join(oversized, "group", "left_anti"))
-        pairs, rows = thin_out(rows.join(oversized, "group", "left_semi"))
+        pairs, rows = thin_out(rows.join(oversized, "group", "left_semi"), rows_per_task, len(certain))
         certain.append(pairs)
 
+    whole_group = {"block": F.lit(0), "min_equal": F.lit(1), "reach": F.lit(UNKNOWN_GAP)}
+    matched = match_blocks(stack([*fitting, rows]).withColumns(whole_group))
     group = F.from_json("group", "valid_from date, client_id string")
-    return stack([match_groups(stack([*fitting, rows])), *certain]).select(
+    return stack([matched, *certain]).select(
         group["valid_from"].alias("load_date"),
         "old_row_hash",
         "new_row_hash",
         group["client_id"].alias("client_id"),
         "equal_fields",
-        from_cents(F.col("gap")).alias("amount_gap"),
+        from_cents(F.nullif("gap", F.lit(UNKNOWN_GAP))).alias("amount_gap"),
     )
 
 

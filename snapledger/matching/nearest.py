@@ -1,8 +1,8 @@
-"""Best-first matching of groups that fit in a task.
+"""Best-first matching of blocks of rows that fit in a task.
 
 A deleted and an inserted row that are each other's first choice belong to the result whatever happens to the
-other rows. Following first choices leads to such a pair within a few steps, and a first choice is found by
-binary search on shelves of rows that agree in some fields, so candidate pairs are never listed.
+other rows. Following first choices leads to such a pair, and a first choice is found by binary search on
+shelves of rows that agree in some fields, so candidate pairs are never listed.
 """
 
 from __future__ import annotations
@@ -10,82 +10,114 @@ from __future__ import annotations
 import sys
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import combinations, groupby, islice
+from collections.abc import Iterator, Sequence
+from itertools import batched, combinations, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # What is compared, and the ways to agree in three, two or one of those fields.
 FIELDS = ("cents", "description", "entity")
 AGREEMENTS = {size: list(combinations(FIELDS, size)) for size in (3, 2, 1)}
+# The gap of a pair in which an amount is missing; it ranks after every real one.
+UNKNOWN_GAP = 2**63 - 1
 
-_PAIRS = "group string, old_row_hash string, new_row_hash string, equal_fields long, gap long"
+_PAIRS = pa.schema(
+    {"group": "string", "old_row_hash": "string", "new_row_hash": "string", "equal_fields": "int64", "gap": "int64"}
+)
+# A row's position on the line of amounts, and its hash.
+Spot = tuple[int, str]
 
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def match_groups(rows: DataFrame) -> DataFrame:
-    """The chosen pairs of each ``group``. A task holds one group at a time, so groups must be bounded."""
-    compact = rows.select("group", "is_old", "row_hash", *FIELDS)
-    return compact.repartition("group").sortWithinPartitions("group").mapInArrow(_match_partition, _PAIRS)
+def match_blocks(rows: DataFrame) -> DataFrame:
+    """The chosen pairs within each ``block`` of each ``group``. A task holds one block at a time.
+
+    A block that is only part of its group can vouch only for pairs that no outside row could beat: those with
+    at least ``min_equal`` equal fields and a gap within the ``reach`` of both rows.
+    """
+    compact = rows.select("group", "block", "min_equal", "reach", "is_old", "row_hash", *FIELDS)
+    blocks = compact.repartition("group", "block").sortWithinPartitions("group", "block")
+    return blocks.mapInArrow(_match_partition, from_arrow_schema(_PAIRS))
 
 
 def _match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    pairs = (pair for _, members in groupby(rows, itemgetter("group")) for pair in match_group(list(members)))
-    types = [pa.string()] * 3 + [pa.int64()] * 2
-    while chunk := list(islice(pairs, 10_000)):
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
-        yield pa.record_batch(columns, names=[field.split()[0] for field in _PAIRS.split(",")])
+    blocks = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("group", "block"))
+    pairs = (pair for _, rows in blocks for pair in match_block(list(rows)))
+    for chunk in batched(pairs, 10_000):
+        yield pa.record_batch(list(zip(*chunk)), schema=_PAIRS)
 
 
-def match_group(rows: list[dict]) -> Iterator[tuple]:
-    """The chosen pairs of one group: more equal fields first, then known gaps before unknown ones."""
+def match_block(rows: Sequence[dict]) -> Iterator[tuple]:
+    """The chosen pairs of one block: more equal fields first, and known gaps before unknown ones."""
     free = {row["row_hash"]: row for row in rows}
     for equal_fields, agreements in AGREEMENTS.items():
         for by_amount in (True, False):
-            spots = [(row["cents"] if by_amount else 0, name) for name, row in free.items()]
-            for old, new in _mutual_choices(sorted(spot for spot in spots if spot[0] is not None), free, agreements):
-                gap = abs(old["cents"] - new["cents"]) if by_amount else None
-                yield old["group"], old["row_hash"], new["row_hash"], equal_fields, gap
-
-
-def _mutual_choices(spots: list[tuple[int, str]], free: dict[str, dict], agreements: list) -> Iterator[list[dict]]:
-    """Take pairs out of ``free``, by distance and then hash. A spot is a row's position and hash."""
-    shelves, own, facing = defaultdict(list), defaultdict(list), defaultdict(list)
-    for spot in spots:
-        row = free[spot[1]]
-        for fields in agreements:
-            label = fields, itemgetter(*fields)(row)
-            shelves[row["is_old"], label].append(spot)
-            own[spot].append(shelves[row["is_old"], label])
-            facing[spot].append(shelves[not row["is_old"], label])
-
-    def first_choice(spot: tuple[int, str]) -> tuple[int, str] | None:
+            taking_part = {
+                (row["cents"] if by_amount else 0, name): row
+                for name, row in free.items()
+                if row["min_equal"] <= equal_fields
+                and (row["cents"] is not None if by_amount else row["reach"] == UNKNOWN_GAP)
+            }
+            for old, new, gap in _mutual_choices(taking_part, agreements):
+                del free[old["row_hash"]], free[new["row_hash"]]
+                yield old["group"], old["row_hash"], new["row_hash"], equal_fields, gap if by_amount else UNKNOWN_GAP
+
+
+def _mutual_choices(rows: dict[Spot, dict], agreements: Sequence[tuple]) -> Iterator[tuple[dict, dict, int]]:
+    """Old row, new row and their distance, for the pairs that are chosen by distance and then by hash."""
+    if len({row["is_old"] for row in rows.values()}) < 2:
+        return
+    shelves, visited = _Shelves(rows, agreements), set()
+    for start in rows:
+        trail = [] if start in visited else [start]
+        while trail:
+            spot = trail[-1]
+            visited.add(spot)
+            choice = shelves.first_choice(spot)
+            if choice is not None and choice not in visited:
+                trail.append(choice)
+            elif trail[-2:-1] == [choice] and _distance(spot, choice) <= min(rows[s]["reach"] for s in trail[-2:]):
+                new, old = sorted((shelves.take(trail.pop()), shelves.take(trail.pop())), key=itemgetter("is_old"))
+                yield old, new, _distance(spot, choice)
+            else:
+                # No candidate is left, or the choice hangs on rows outside the block, and so does the trail.
+                break
+
+
+class _Shelves:
+    """The free rows of each side, sorted by spot on one shelf per way to agree and per value."""
+
+    def __init__(self, rows: dict[Spot, dict], agreements: Sequence[tuple]) -> None:
+        self.rows, self.own, self.facing = rows, {}, {}
+        shelves = defaultdict(list)
+        for spot in sorted(rows):
+            row = rows[spot]
+            labels = [(fields, itemgetter(*fields)(row)) for fields in agreements]
+            self.own[spot] = [shelves[row["is_old"], label] for label in labels]
+            self.facing[spot] = [shelves[not row["is_old"], label] for label in labels]
+            for shelf in self.own[spot]:
+                shelf.append(spot)
+
+    def first_choice(self, spot: Spot) -> Spot | None:
         offers = []
-        for shelf in filter(None, facing[spot]):
+        for shelf in filter(None, self.facing[spot]):
             above = bisect_left(shelf, spot[:1])
             offers += shelf[above : above + 1]
             if above:
                 offers.append(shelf[bisect_left(shelf, shelf[above - 1][:1])])
-        return min(offers, key=lambda offer: (abs(offer[0] - spot[0]), offer[1]), default=None)
+        return min(offers, key=lambda offer: (_distance(spot, offer), offer[1]), default=None)
 
-    def take(spot: tuple[int, str]) -> dict:
-        for shelf in own[spot]:
+    def take(self, spot: Spot) -> dict:
+        for shelf in self.own[spot]:
             del shelf[bisect_left(shelf, spot)]
-        return free.pop(spot[1])
+        return self.rows[spot]
 
-    for start in spots:
-        trail = [start] if start[1] in free else []
-        while trail:
-            choice = first_choice(trail[-1])
-            if choice is None:
-                trail.pop()
-            elif trail[-2:-1] == [choice]:
-                yield sorted([take(trail.pop()), take(trail.pop())], key=itemgetter("is_old"), reverse=True)
-            else:
-                trail.append(choice)
+
+def _distance(one: Spot, other: Spot) -> int:
+    return abs(one[0] - other[0])

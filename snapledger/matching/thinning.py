@@ -1,125 +1,78 @@
 """Best-first matching of groups too large for a task, one distributed pass at a time.
 
-A pass finds every row's first choice by sorting, and takes the pairs whose choices are mutual. These always
-include the best remaining pair and never change what the other rows end up with. Identical rows are handled
-as one content, so any number of copies is paired off in a single pass.
+A pass takes only pairs that are certain to be in the result, which leaves the outcome for all other rows as it
+was. It finds them in three ways:
+
+- Contents that are each other's first choice. This pairs off any number of copies at once, and always includes
+  the best remaining pair, so every pass makes progress.
+- Blocks of neighbouring amounts, each matched in a task as far as its edges allow. This settles most rows
+  whose amounts are spread out.
+- The first rows by hash among those that tie for the best score, matched in a task. This works through ties.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import fan_out, named, prefixed, record
-from snapledger.functions.digests import content_digest
-from snapledger.matching.nearest import AGREEMENTS, FIELDS
+from snapledger.functions.columns import prefixed, record
+from snapledger.matching.first_choices import first_choices
+from snapledger.matching.nearest import FIELDS, UNKNOWN_GAP, match_blocks
 from snapledger.operators.frames import join_null_safe, stack
-from snapledger.session import task_count
-from snapledger.sources.scratch import checkpointed
+from snapledger.operators.ranges import number_rows
+from snapledger.sources.scratch import checkpointed, stored
 
 _CONTENT = ("group", "is_old", *FIELDS)
-_UNKNOWN_GAP = 2**63 - 1
 
 
-def thin_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One pass: the pairs that are certain, and the other rows that still have a candidate."""
-    # A content goes by its head, the smallest hash among its copies, which is the copy that ranks first.
-    contents = checkpointed(rows.groupBy(*_CONTENT).agg(F.min("row_hash").alias("head"), F.count("*").alias("copies")))
-    choices = checkpointed(contents.join(_first_choices(contents), "head"))
-    mutual = (F.col("choice") == F.col("other_head")) & (F.col("head") == F.col("other_choice"))
-    # Beyond the heads, copies pair up in order only if neither content has an equally good alternative.
-    pairs = F.when(F.col("unrivalled") & F.col("other_unrivalled"), F.least("copies", "other_copies")).otherwise(1)
-    others = choices.select(prefixed("other_", ["head", "choice", "copies", "unrivalled"]))
-    settled = choices.join(others, mutual, "left").withColumn("pairs", F.when(mutual, pairs).otherwise(0))
-
-    numbered = checkpointed(_number_copies(join_null_safe(rows.select(*_CONTENT, "row_hash"), settled, _CONTENT)))
-    is_paired = F.col("copy_no") <= F.col("pairs")
-    chosen = (
-        numbered.where(is_paired)
-        .groupBy("group", F.least("head", "choice"), "copy_no", "equal_fields", "gap")
-        .agg(
-            F.max_by("row_hash", "is_old").alias("old_row_hash"),
-            F.min_by("row_hash", "is_old").alias("new_row_hash"),
-        )
-        .select("group", "old_row_hash", "new_row_hash", "equal_fields", "gap")
-    )
-    unpaired = numbered.where(~is_paired).select(*_CONTENT, "row_hash")
-    contested = unpaired.groupBy("group").agg((F.min("is_old") != F.max("is_old")).alias("both")).where("both")
-    return chosen, unpaired.join(checkpointed(contested), "group", "left_semi")
+def thin_out(rows: DataFrame, block_rows: int, pass_no: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the pairs that are certain, and the other rows that may still be paired."""
+    # A content goes by its head: the smallest hash among its copies, which is the copy that ranks first.
+    head = F.concat(F.md5("group"), F.min("row_hash")).alias("head")
+    contents = checkpointed(rows.groupBy(*_CONTENT).agg(head, F.count("*").alias("copies")))
+    choices = stored(contents.join(first_choices(contents), "head"))
+    score = record(unequal=-F.col("equal_fields"), gap=F.col("gap"))
+    best_scores = checkpointed(choices.groupBy("group").agg(F.min(score).alias("best")))
+    scored = checkpointed(join_null_safe(rows, choices, _CONTENT).join(best_scores, "group"))
 
+    # Only rows with a candidate of the group's highest agreement compete for such pairs.
+    leading = scored.where(score["unequal"] == F.col("best.unequal")).withColumnRenamed("equal_fields", "min_equal")
+    blocks = stack([_amount_blocks(leading, block_rows, pass_no), _front_of_ties(leading, block_rows)])
+    pairs = stored(stack([_mutual_contents(scored, choices), match_blocks(blocks)]).distinct())
 
-def _first_choices(contents: DataFrame) -> DataFrame:
-    """Per ``head``: the head of its best candidate, that pair's score, and whether no other content ties."""
+    taken = pairs.select("group", F.explode(F.array("old_row_hash", "new_row_hash")).alias("row_hash"))
+    unpaired = stored(scored.join(taken, ["group", "row_hash"], "left_anti").select(*rows.columns))
+    contested = unpaired.groupBy("group").agg((F.min("is_old") != F.max("is_old")).alias("both")).where("both")
+    return pairs, unpaired.join(checkpointed(contested), "group", "left_semi")
 
-    def on_shelves(side: Column) -> DataFrame:
-        shelves = (
-            record(equal_fields=F.lit(size).cast("long"), shelf=content_digest(["group", "side", *fields]))
-            for size, agreements in AGREEMENTS.items()
-            for fields in agreements
-        )
-        return contents.withColumn("side", side).select("head", "cents", fan_out(shelves))
 
-    offered, seeking = on_shelves(F.col("is_old")), on_shelves(~F.col("is_old"))
-    spots = (
-        stack([offered, seeking.drop("head")])
-        .groupBy("shelf", "cents")
-        .agg(F.min("head").alias("first"), F.max("head").alias("last"))
-    )
-    equal, gap = F.col("equal_fields"), F.coalesce(F.abs(F.col("cents") - F.col("offer.cents")), F.lit(_UNKNOWN_GAP))
-    best = F.min(record(unequal=-equal, gap=gap, head=F.col("offer.first")))
-    last_tied = F.max(record(equal=equal, nearness=-gap, head=F.col("offer.last")))
+def _mutual_contents(scored: DataFrame, choices: DataFrame) -> DataFrame:
+    others = choices.select(prefixed("other_", ["head", "choice", "copies", "unrivalled"]))
+    mutual = (F.col("choice") == F.col("other_head")) & (F.col("head") == F.col("other_choice"))
+    # Beyond the heads, copies pair up in order only if neither content has an equally good alternative.
+    certain = F.when(F.col("unrivalled") & F.col("other_unrivalled"), F.least("copies", "other_copies")).otherwise(1)
     return (
-        join_null_safe(seeking, _nearest_offers(spots), ["shelf", "cents"])
-        .withColumn("offer", F.explode("offers"))
-        .where(F.col("offer.first").isNotNull())
-        .groupBy("head")
-        .agg(
-            best["head"].alias("choice"),
-            (-best["unequal"]).alias("equal_fields"),
-            F.when(best["gap"] < _UNKNOWN_GAP, best["gap"]).alias("gap"),
-            (best["head"] == last_tied["head"]).alias("unrivalled"),
-        )
-    )
-
-
-def _nearest_offers(spots: DataFrame) -> DataFrame:
-    """Per shelf and amount, three ``offers``: the nearest at or below, at or above, and any on the shelf."""
-    ranged = _in_ranges(spots, "shelf", "cents")
-    offer = F.when(F.isnotnull("first") & F.isnotnull("cents"), F.struct("cents", "first", "last"))
-    shelf, part = Window.partitionBy("shelf"), Window.partitionBy("shelf", "range_no")
-    before = (Window.unboundedPreceding, -1)
-    from_other_ranges = (
-        ranged.groupBy("shelf", "range_no")
-        .agg(*named(low=F.min(offer), high=F.max(offer), first=F.min("first"), last=F.max("last")))
-        .select(
-            "shelf",
-            "range_no",
-            F.max("high").over(shelf.orderBy("range_no").rowsBetween(*before)).alias("below"),
-            F.min("low").over(shelf.orderBy(F.desc("range_no")).rowsBetween(*before)).alias("above"),
-            record(
-                cents=F.lit(None).cast("long"), first=F.min("first").over(shelf), last=F.max("last").over(shelf)
-            ).alias("anywhere"),
-        )
-    )
-    offers = F.array(
-        F.coalesce(F.max(offer).over(part.orderBy("cents")), "below"),
-        F.coalesce(F.min(offer).over(part.orderBy(F.desc("cents"))), "above"),
-        "anywhere",
+        number_rows(scored.join(others, mutual), by=["head"], order=["row_hash"])
+        .where(F.col("place") <= certain)
+        .groupBy("group", F.least("head", "choice"), "place", "equal_fields", "gap")
+        .agg(F.max_by("row_hash", "is_old").alias("old_row_hash"), F.min_by("row_hash", "is_old").alias("new_row_hash"))
+        .select("group", "old_row_hash", "new_row_hash", "equal_fields", "gap")
     )
-    return ranged.join(from_other_ranges, ["shelf", "range_no"]).select("shelf", "cents", offers.alias("offers"))
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy_no``, a row's place by hash among those with its ``head``."""
-    ranged = _in_ranges(rows, "head", "row_hash")
-    earlier = Window.partitionBy("head").orderBy("range_no")
-    sizes = ranged.groupBy("head", "range_no").count()
-    offsets = sizes.select("head", "range_no", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("head", "range_no").orderBy("row_hash"))
-    return ranged.join(offsets, ["head", "range_no"]).withColumn("copy_no", F.col("offset") + place)
+def _amount_blocks(leading: DataFrame, block_rows: int, pass_no: int) -> DataFrame:
+    """Cut the rows with a known gap into blocks by amount. A row's reach ends short of the next block."""
+    ordered = number_rows(leading.where(F.col("gap") < UNKNOWN_GAP), by=["group"], order=["cents", "row_hash"])
+    # The cuts move from pass to pass, so that rows which lay at an edge come to lie in the middle.
+    shift = F.when(F.col("places") > block_rows, pass_no % 2 * (block_rows // 2)).otherwise(0)
+    block, cents = Window.partitionBy("group", "block"), F.col("cents")
+    to_lower_edge = F.when(F.min("place").over(block) > 1, cents - F.min(cents).over(block))
+    to_upper_edge = F.when(F.max("place").over(block) < F.col("places"), F.max(cents).over(block) - cents)
+    reach = F.coalesce(F.least(to_lower_edge, to_upper_edge) - 1, F.lit(UNKNOWN_GAP - 1))
+    return ordered.withColumn("block", F.floor((F.col("place") - 1 + shift) / block_rows)).withColumn("reach", reach)
 
 
-def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``range_no``, which cuts the sorted rows into even stretches that windows can work on one by one."""
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return checkpointed(ranged.withColumn("range_no", F.spark_partition_id()))
+def _front_of_ties(leading: DataFrame, block_rows: int) -> DataFrame:
+    """One more block: each side's first rows by hash among those with the best score. No later row can outrank them."""
+    tied = number_rows(leading.where(F.col("gap") == F.col("best.gap")), by=["group", "is_old"], order=["row_hash"])
+    return tied.where(F.col("place") <= block_rows // 2).withColumns({"block": F.lit(-1), "reach": F.col("gap")})

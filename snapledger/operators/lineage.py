@@ -9,7 +9,7 @@ from snapledger.functions.columns import prefixed, record
 from snapledger.functions.dates import days_between
 from snapledger.operators.history import corrections, is_operation, versions
 from snapledger.schema import DELETE, MONEY_GAP
-from snapledger.sources.scratch import checkpointed
+from snapledger.sources.scratch import stored
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     cycle. Every pass lets a row take over its target's link, which doubles the distance covered, so a chain
     of n links takes about log2(n) passes. Other columns are kept.
     """
-    reached = checkpointed(links.withColumns({"depth": F.lit(1).cast("long"), "at_end": F.lit(False)}))
+    reached = stored(links.withColumns({"depth": F.lit(1).cast("long"), "at_end": F.lit(False)}))
     while not reached.where(~F.col("at_end")).isEmpty():
         onward = reached.select(F.col("source").alias("target"), *prefixed("next_", ["target", "depth", "at_end"]))
         advanced = (
@@ -33,7 +33,7 @@ def follow_links(links: DataFrame) -> DataFrame:
                 }
             )
         )
-        reached = checkpointed(reached.where("at_end").unionByName(advanced.select(*reached.columns)))
+        reached = stored(reached.where("at_end").unionByName(advanced.select(*reached.columns)))
     return reached.drop("at_end")
 
 

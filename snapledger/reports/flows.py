@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.dates import days_between
+from snapledger.functions.digests import sort_lead
 from snapledger.functions.money import amount_of, billions, in_units, money_sum, net_amount, percent
 from snapledger.operators.frames import group_by_each, join_null_safe, set_label, stack
 from snapledger.schema import INFLOW, OUTFLOW
@@ -117,17 +118,17 @@ def negative_amount_reversals(current: DataFrame) -> DataFrame:
     key = ["client_id", "product", "fund", "type", "size"]
     sized = current.withColumn("size", F.abs("amount"))
     negative = sized.where(F.col("amount") < 0)
-    so_far = Window.partitionBy(*key).orderBy("date")
+    so_far = Window.partitionBy(sort_lead(key), *key).orderBy("date")
     undone = (
-        join_null_safe(sized.where(F.col("date").isNotNull()), negative.select(*key).distinct(), key, "left_semi")
+        sized.where(F.col("date").isNotNull() & (F.col("amount") != 0))
         .groupBy(*key, "date")
-        .agg(F.count_if(F.col("amount") > 0).alias("positives"))
+        .agg(F.count_if(F.col("amount") > 0).alias("positives"), F.bool_or(F.col("amount") < 0).alias("asked"))
         .select(
-            *key,
-            "date",
+            "*",
             F.sum("positives").over(so_far).alias("originals"),
             F.max(F.when(F.col("positives") > 0, F.col("date"))).over(so_far).alias("original_date"),
         )
+        .where(F.col("asked") & (F.col("originals") > 0))
     )
     return join_null_safe(negative, undone, [*key, "date"], "left").select(
         "row_hash",

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A load writes a few partitions at once; with a writer for each, the rows need not be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Successive loads generate the same code, but more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -27,12 +29,15 @@ SETTINGS = {
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine, where inputs are small and should still be spread over all cores."""
+    """Settings for one machine, where inputs are small and planning takes as long as computing."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
 

@@ -11,7 +11,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.session import task_count
 from snapledger.sources.filesystem import literal
 
 WHOLE_FILE_BYTES = 256 * 1024 * 1024
@@ -30,8 +29,10 @@ def fingerprint_files(
     size = F.col("length").alias("size_bytes")
     fits = F.col("length") <= whole_file_bytes
     small = files.where(fits).select("path", size, F.sha2("content", 256).alias("file_checksum"))
-    large = files.where(~fits).select("path", size).repartition(task_count(spark), "path")
-    return small.unionByName(large.withColumn("file_checksum", _streamed_sha256(F.col("path"))))
+    large = files.where(~fits).select("path", size)
+    if not (large_count := large.count()):
+        return small
+    return small.unionByName(large.repartition(large_count).withColumn("file_checksum", _streamed_sha256(large.path)))
 
 
 def combined_checksum(checksum: Column) -> Column:

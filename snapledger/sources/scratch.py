@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.sources.tables import write_parquet
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -31,3 +33,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and cut its lineage."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a frame as a table in the shared folder and return it as read back.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies, until the
+    arithmetic on those estimates takes longer than the work.
+    """
+    return write_parquet(frame, scratch_folder(frame.sparkSession, "step"))

@@ -1,6 +1,7 @@
 """Linking of ambiguous deletes and inserts, against ranking all candidate pairs."""
 
 import random
+from datetime import timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -9,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from snapledger.matching import ambiguous
-from snapledger.matching.nearest import match_group
+from snapledger.matching.nearest import UNKNOWN_GAP, match_block
 from snapledger.queries.history import resolve_ambiguous_corrections
 from snapledger.queries.inputs import stored_history
 from snapledger.schema import BUSINESS_KEY, DETAIL_COLUMNS, HISTORY
 from snapledger.sources.tables import local_table
-from tests.support import bag, version
+from tests.support import bag, march, version
 
 
 def best_first(history):
@@ -57,12 +58,14 @@ def one_key(details):
 )
 def test_matching_in_a_task_is_best_first(details):
     history = one_key(details)
+    whole_group = {"group": "", "min_equal": 1, "reach": UNKNOWN_GAP}
     rows = [
-        {**row, "group": "", "is_old": operation == "DELETE", "cents": amount, "entity": entity}
+        {**row, **whole_group, "is_old": operation == "DELETE", "cents": amount, "entity": entity}
         for row, (operation, amount, _, entity) in zip(history, details)
     ]
-    expected = [("", old, new, equal, gap) for _, old, new, _, equal, gap in best_first(history)]
-    assert bag(match_group(rows)) == bag(expected)
+    assert bag(match_block(rows)) == bag(
+        ("", old, new, equal, UNKNOWN_GAP if gap is None else gap) for _, old, new, _, equal, gap in best_first(history)
+    )
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -72,23 +75,32 @@ def test_the_query_is_best_first(spark, request, tables):
     assert bag(resolve_ambiguous_corrections(spark, data_dir)) == bag(expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [0, 8])
-def test_groups_too_large_for_a_task_get_the_same_pairs(spark, rows_per_task):
+@pytest.mark.parametrize(("rows_per_task", "largest_group"), [(1, 8), (12, 50)])
+def test_groups_too_large_for_a_task_get_the_same_pairs(spark, rows_per_task, largest_group):
     rng = random.Random(rows_per_task)
-    pools = (["DELETE", "INSERT"], [None, 1, 1, 2, 3, 5, 8], [None, "a", "b"], [None, "a"])
-    history = [
-        {**row, "client_id": str(client), "row_hash": f"{row['row_hash']}/{client}"}
-        for client in range(60)
-        for row in one_key([[rng.choice(pool) for pool in pools] for _ in range(rng.randint(2, 11))])
-    ]
+    history = []
+    # Every load has the same hashes, as happens when rows leave and return.
+    for load in range(150):
+        amounts = rng.choice([[None, 1, 1, 2, 3, 5, 8], [None, *range(200)], [4, 6], [None, None, 9]])
+        pools = (["DELETE", "INSERT"], amounts, [None, *"abcdef"][: rng.randint(1, 7)], [None, "a", "b"])
+        details = [[rng.choice(pool) for pool in pools] for _ in range(rng.randint(2, largest_group))]
+        history += [row | {"valid_from": march(1) + timedelta(load)} for row in one_key(details)]
     linked = ambiguous.link_ambiguous(local_table(spark, history, HISTORY), rows_per_task)
     assert bag(linked) == bag(best_first(history))
 
 
-def test_any_number_of_copies_is_paired_in_one_pass(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("details", "most_passes"),
+    [
+        ([("DELETE", Decimal("1.50"), "a", "b")] * 500 + [("INSERT", 2, "a", "b")] * 300, 1),
+        ([(("DELETE", "INSERT")[n % 2], n**3 % 7919, "a", "b") for n in range(800)], 3),
+    ],
+    ids=["copies", "spread amounts"],
+)
+def test_a_hot_key_takes_few_passes(spark, monkeypatch, details, most_passes):
     passes, thin_out = [], ambiguous.thin_out
-    monkeypatch.setattr(ambiguous, "thin_out", lambda rows: passes.append(1) or thin_out(rows))
-    history = one_key([("DELETE", Decimal("1.50"), "a", "b")] * 300 + [("INSERT", 2, "a", "b")] * 200)
-    linked = ambiguous.link_ambiguous(local_table(spark, history, HISTORY), rows_per_task=10)
+    monkeypatch.setattr(ambiguous, "thin_out", lambda *args: passes.append(args) or thin_out(*args))
+    history = one_key(details)
+    linked = ambiguous.link_ambiguous(local_table(spark, history, HISTORY), rows_per_task=100)
     assert bag(linked) == bag(best_first(history))
-    assert len(passes) == 1
+    assert 1 <= len(passes) <= most_passes
