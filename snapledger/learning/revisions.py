@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.dates import days_between
+from snapledger.functions.money import money_sum
 from snapledger.learning.classifier import Classifier
 from snapledger.operators.timeline import Timeline
 
@@ -22,6 +23,17 @@ def revision_risk(timeline: Timeline, loads_back: int = 1) -> DataFrame:
     return rows.where(F.col("load_no") == scored_load).withColumn("risk", model.probability(_features()))
 
 
+def unsettled_flows(timeline: Timeline, by: str = "product") -> DataFrame:
+    """Per group of the latest state: its rows and volume, and how much of each the next load should revise."""
+    volume = F.abs("amount")
+    return revision_risk(timeline, loads_back=0).groupBy(by).agg(
+        F.count("*").alias("row_count"),
+        money_sum(volume).alias("volume"),
+        F.sum("risk").alias("rows_at_risk"),
+        F.sum(F.col("risk") * volume).alias("volume_at_risk"),
+    )
+
+
 def _features() -> dict[str, Column]:
     """What is known about a row on ``load_date``. Young, freshly changed and odd rows tend to change again."""
     return {

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import fan_out, prefixed, record
 from snapledger.functions.dates import date_array
-from snapledger.operators.changes import changed_rows, classify_changes, compare_consecutive, series_table
+from snapledger.operators.changes import (
+    APPEARED,
+    VANISHED,
+    changed_rows,
+    classify_changes,
+    compare_consecutive,
+    series_table,
+)
 from snapledger.operators.frames import broadcast_if_small, stack
 from snapledger.operators.series import SeriesFile
 from snapledger.schema import (
@@ -75,6 +82,17 @@ def as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
+def changes_between(history: DataFrame, earlier: date, later: date) -> DataFrame:
+    """The rows by which the states on two days differ, each with its ``side``: appeared or vanished.
+
+    Rows that came and went in between, or left and returned, do not show.
+    """
+    before, after = valid_on(F.lit(earlier)), valid_on(F.lit(later))
+    same_hash = Window.partitionBy("row_hash")
+    side = F.when(~F.bool_or(before).over(same_hash), APPEARED).when(~F.bool_or(after).over(same_hash), VANISHED)
+    return versions(history).where(before | after).select(side.alias("side"), *CURRENT.names).dropna(subset="side")
+
+
 def corrections(history: DataFrame) -> DataFrame:
     """Each UPDATE that has a predecessor, once, with the predecessor's values as ``old_<column>``.
 

@@ -11,20 +11,20 @@ from snapledger.functions.digests import content_digest, copy_digest
 from snapledger.schema import DATA_COLUMNS
 from snapledger.session import task_count
 
-COPIES_PER_BLOCK = 20_000
+COPIES_PER_BLOCK = 50_000
 
 
-def with_row_hash(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_row_hash(clean: DataFrame, by: Sequence[str] = (), max_copies: int | None = None) -> DataFrame:
     """Give every cleaned row ``content_hash``, ``copy_no`` and a ``row_hash`` that is unique within ``by``.
 
     Identical rows are counted and dealt out again instead of being ranked in a window, so a content with
     any number of copies crosses the shuffle as one row per input partition. Among copies, those whose
-    amount was unfit come last.
+    amount was unfit come last. ``max_copies`` is a known bound on them, such as the number of rows.
     """
     contents = clean.groupBy(*by, *DATA_COLUMNS).agg(
         F.count("*").alias("copies"), F.count_if(~F.col("amount_unfit")).alias("fit_copies")
     )
-    return expand_copies(contents, F.lit(1), F.col("copies")).select(
+    return expand_copies(contents, F.lit(1), F.col("copies"), max_copies).select(
         *by,
         *DATA_COLUMNS,
         (F.col("copy_no") > F.col("fit_copies")).alias("amount_unfit"),
@@ -35,24 +35,25 @@ def with_row_hash(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def expand_copies(
-    contents: DataFrame, first: Column, last: Column, block: int = COPIES_PER_BLOCK
+    contents: DataFrame, first: Column, last: Column, max_copies: int | None = None, block: int = COPIES_PER_BLOCK
 ) -> DataFrame:
     """One identified row for each copy number from ``first`` to ``last`` of every content.
 
-    A range longer than ``block`` is cut into blocks that are spread over the cluster first.
+    A range longer than ``block`` is cut into blocks that are spread over the cluster first, unless
+    ``max_copies`` shows that there is none.
     """
-    hashed = contents.withColumn("content_hash", content_digest(DATA_COLUMNS))
-    fits = last - first < block
-    in_place = hashed.where(fits).withColumn("block_start", first)
-    spread = (
-        hashed.where(~fits)
-        .withColumn("block_start", F.explode(F.sequence(first, last, F.lit(block))))
-        .repartition(task_count(contents.sparkSession), "content_hash", "block_start")
-    )
+    blocks = contents.withColumns({"content_hash": content_digest(DATA_COLUMNS), "block_start": first})
+    if max_copies is None or max_copies > block:
+        fits = last - first < block
+        spread = (
+            blocks.where(~fits)
+            .withColumn("block_start", F.explode(F.sequence(first, last, F.lit(block))))
+            .repartition(task_count(contents.sparkSession), "content_hash", "block_start")
+        )
+        blocks = blocks.where(fits).unionByName(spread)
     start = F.col("block_start")
     return (
-        in_place.unionByName(spread)
-        .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + block - 1, last))))
+        blocks.withColumn("copy_no", F.explode(F.sequence(start, F.least(start + block - 1, last))))
         .withColumn("row_hash", copy_digest(F.col("content_hash"), F.col("copy_no")))
         .drop("block_start")
     )

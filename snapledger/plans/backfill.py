@@ -14,14 +14,20 @@ from snapledger.operators.normalize import normalize
 from snapledger.operators.series import SeriesFile, file_dates, series_of
 from snapledger.schema import SUCCESS
 from snapledger.sources.inbox import Inbox
-from snapledger.sources.store import Store
+from snapledger.sources.store import Store, checksum_folder
 from snapledger.spec import MOVEMENTS, FeedSpec
 
 
 def backfill(spark: SparkSession, inbox_folder: str, store_folder: str, spec: FeedSpec = MOVEMENTS) -> Store:
-    """Replace the store by one built from all snapshots in the inbox; the daily ingest continues from it."""
+    """Replace the store by one built from all snapshots in the inbox; the daily ingest continues from it.
+
+    Raises ``DataQualityError`` if a delivery is unreadable or lacks a column.
+    """
     inbox = Inbox(spark, inbox_folder, spec)
-    return rebuild_store(inbox.rows(), store_folder, spec, inbox.listing())
+    raw = inbox.rows()
+    for delivery in inbox.deliveries():
+        inbox.read(delivery)
+    return rebuild_store(raw, store_folder, spec, inbox.listing(checksum_folder(store_folder)))
 
 
 def rebuild_store(
@@ -53,4 +59,5 @@ def rebuild_store(
 
 def last_snapshot(clean: DataFrame, series: Sequence[SeriesFile]) -> DataFrame:
     """The last file of a series, staged; no rows if the series is empty."""
-    return with_row_hash(clean.where(F.col("file_name").isin([file.file_name for file in series[-1:]])))
+    rows = clean.where(F.col("file_name").isin([file.file_name for file in series[-1:]]))
+    return with_row_hash(rows, max_copies=sum(file.row_count for file in series[-1:]))

@@ -20,10 +20,10 @@ from snapledger.functions.dates import date_in_name
 from snapledger.operators import quality
 from snapledger.operators.identity import with_row_hash
 from snapledger.operators.normalize import normalize
-from snapledger.operators.series import file_dates, in_load_order
+from snapledger.operators.series import file_dates, in_load_order, unloaded_files
 from snapledger.schema import TEXT, table
 from snapledger.sources.inbox import Delivery, Inbox
-from snapledger.sources.store import Attempt, Store
+from snapledger.sources.store import Attempt, Store, checksum_folder
 from snapledger.sources.tables import local_table, write_parquet
 from snapledger.spec import MOVEMENTS, FeedSpec
 
@@ -71,8 +71,10 @@ def find_pending(
     inbox: Inbox, store: Store, quarantine: bool = False, dates_from_names: bool = False
 ) -> list[Pending]:
     """The snapshots that the store lacks, in the order to load them, dated and tallied in one job."""
-    deliveries = {delivery.file_name: delivery for delivery in inbox.unloaded(store.audit())}
-    raw, spec = inbox.rows(list(deliveries.values())), inbox.spec
+    spec = inbox.spec
+    unloaded = unloaded_files(inbox.listing(checksum_folder(store.root)), store.audit(), spec)
+    deliveries = {delivery.file_name: delivery for delivery in inbox.deliveries(unloaded)}
+    raw = inbox.rows(list(deliveries.values()))
     tallies = quality.tally_rules(_loadable(raw, spec, quarantine, ["file_name"]), spec.rules, ["file_name"])
     if quarantine:
         # A snapshot is dated by all of its rows, also those that are set aside.
@@ -165,7 +167,7 @@ def _write_quarantine(store: Store, attempt: Attempt, raw: DataFrame, spec: Feed
 
 def _apply(store: Store, attempt: Attempt, clean: DataFrame, row_count: int, spec: FeedSpec) -> dict:
     _, counts = store.loads.merge(
-        with_row_hash(clean),
+        with_row_hash(clean, max_copies=row_count),
         store.path("loads", attempt.load_id),
         snapshot_date=attempt.snapshot_date,
         load_id=attempt.load_id,

@@ -57,7 +57,7 @@ def entity_null_rate(raw: DataFrame, by: str = "product") -> DataFrame:
 
 def amount_signs(raw: DataFrame) -> DataFrame:
     """Per file and cleaned type, unrounded amounts by sign: whether the sign is a convention. NaN is null."""
-    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    amount = F.nanvl(F.col("amount").try_cast("double"), F.lit(None))
     return _with_clean_type(raw).groupBy("file_name", "type").agg(
         F.count_if(amount < 0).alias("negative_rows"),
         F.count_if(amount == 0).alias("zero_rows"),

@@ -10,15 +10,15 @@ from snapledger.operators.frames import labelled
 from snapledger.operators.quality import check_columns
 from snapledger.profiling.keys import content_fingerprints
 from snapledger.queries.inputs import RAW_TABLES, clean_rows, raw_rows
-from snapledger.sources.checksums import fingerprint_files
+from snapledger.sources.checksums import data_files, with_checksums
 from snapledger.sources.tables import read_parquet, read_table, table_path
 
 
 def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and SHA-256 of every data file of the raw tables."""
-    files = labelled({name: fingerprint_files(spark, [table_path(data_dir, name)]) for name in RAW_TABLES})
+    files = labelled({name: data_files(spark, [table_path(data_dir, name)]) for name in RAW_TABLES})
     file_name = F.substring_index("path", "/", -1).alias("file_name")
-    return files.select("table_name", file_name, "size_bytes", "file_checksum")
+    return with_checksums(files).select("table_name", file_name, "size_bytes", "file_checksum")
 
 
 def snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:

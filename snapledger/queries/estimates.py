@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.learning import gaps
-from snapledger.learning.matcher import train_matcher
-from snapledger.learning.revisions import revision_risk
+from snapledger.learning.matcher import score_pairs, train_matcher
+from snapledger.learning.revisions import revision_risk, unsettled_flows
+from snapledger.matching.ambiguous import link_ambiguous
 from snapledger.operators.history import corrections
 from snapledger.profiling import sketches
 from snapledger.queries.inputs import clean_rows, raw_rows, stored_history, stored_timeline
@@ -46,6 +47,17 @@ def learned_correction_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_matcher(reviews, stored_history(spark, data_dir), scratch_folder(spark, "matcher"))
 
 
+def scored_ambiguous_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list for analysts: the links by similarity that have no verdict yet, scored by the saved model."""
+    reviews, history = read_table(spark, data_dir, "pair_reviews"), stored_history(spark, data_dir)
+    model_folder = scratch_folder(spark, "matcher")
+    train_matcher(reviews, history, model_folder)
+    links = link_ambiguous(history).withColumnRenamed("load_date", "snapshot_date")
+    decided = reviews.dropna(subset="same_movement")
+    undecided = links.join(decided, ["snapshot_date", "old_row_hash", "new_row_hash"], "left_anti")
+    return score_pairs(undecided, history, model_folder)
+
+
 def learned_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for missing amounts, and for the latest load's known ones as a check."""
     return gaps.estimate_missing_amounts(stored_history(spark, data_dir))
@@ -64,3 +76,8 @@ def learned_type_contradictions(spark: SparkSession, data_dir: str) -> DataFrame
 def learned_revision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast for the second-latest state, beside what the latest load really revised."""
     return revision_risk(stored_timeline(spark, data_dir)).select("row_hash", "valid_from", "revised", "risk")
+
+
+def unsettled_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the rows and volume that the next snapshot is expected to correct or delete."""
+    return unsettled_flows(stored_timeline(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.matching import key_edits
 from snapledger.matching.ambiguous import link_ambiguous
 from snapledger.operators import lineage
-from snapledger.operators.history import as_of, usable_records, with_validity
+from snapledger.operators.history import as_of, changes_between, usable_records, with_validity
 from snapledger.plans.staging import restore_current
 from snapledger.queries.inputs import stored_history
 from snapledger.sources.scratch import scratch_folder
@@ -61,6 +61,11 @@ def state_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = REPOR
     return as_of(stored_history(spark, data_dir), days)
 
 
+def state_changes_between(spark: SparkSession, data_dir: str, days: tuple[date, date] = REPORTING_DAYS) -> DataFrame:
+    """The movements that make a report on one past day differ from the same report on a later one."""
+    return changes_between(stored_history(spark, data_dir), *days)
+
+
 def reappeared_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted movements that came back, and after how long."""
     return lineage.reappearances(stored_history(spark, data_dir))

@@ -26,6 +26,11 @@ SELECT as_of_date, row_hash, {DATA_COLUMNS}, valid_from
 FROM (VALUES (DATE '2024-02-25'), (DATE '2024-02-29')) asked(as_of_date)
 JOIN movement_history ON operation <> 'DELETE' AND valid_from <= as_of_date AND coalesce(valid_to > as_of_date, true)"""
 
+STATE_CHANGES = f"""
+WITH asked AS ({STATES_AS_OF})
+SELECT if(as_of_date = DATE '2024-02-29', 'appeared', 'vanished') AS side, * EXCLUDE (as_of_date) FROM asked a
+WHERE NOT EXISTS (FROM asked b WHERE b.row_hash = a.row_hash AND b.as_of_date <> a.as_of_date)"""
+
 REAPPEARANCES = f"""
 WITH {HISTORY}
 SELECT d.row_hash, d.valid_from AS deleted_on, min(v.valid_from) AS returned_on,

@@ -77,6 +77,27 @@ def billions(amount: str, places: int) -> str:
     return ratio(f"({amount}) * 100", str(10**11), 20, places)
 
 
+def churn_rates(counts: str) -> str:
+    """Percentages and an alert for one row of counts per load."""
+    return f"""
+SELECT *, coalesce(greatest(abs(pct_corrected - lag(pct_corrected) OVER by_date),
+                            abs(pct_deleted - lag(pct_deleted) OVER by_date)) >= 5, false) AS alert
+FROM (SELECT *, {percent("previous_rows - corrected - deleted", "previous_rows", 20)} AS pct_unchanged,
+             {percent("corrected", "previous_rows", 20)} AS pct_corrected,
+             {percent("deleted", "previous_rows", 20)} AS pct_deleted
+      FROM {counts})
+WINDOW by_date AS (ORDER BY load_date)"""
+
+
+def rate_drift(results: str) -> str:
+    """Each rule's change of failure rate, and an alert, for dated rule results."""
+    return f"""
+SELECT snapshot_date, file_name, rule_name, severity, failed_pct, previous_pct,
+       (failed_pct - previous_pct)::DECIMAL(5, 2) AS change_points,
+       coalesce(severity = 'WARNING' AND abs(change_points) >= 2, false) AS alert
+FROM (SELECT *, lag(failed_pct) OVER (PARTITION BY rule_name ORDER BY snapshot_date) AS previous_pct FROM {results})"""
+
+
 def long_table(**sections: tuple[str, ...]) -> str:
     """One row of text per cell of several statements, each given with its key columns."""
 

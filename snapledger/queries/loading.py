@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from snapledger.errors import DataQualityError
 from snapledger.plans.backfill import rebuild_store
 from snapledger.plans.close import daily_close
+from snapledger.plans.health import monitoring_sections
 from snapledger.plans.ingest import find_pending, force_load, ingest, prepare_load
+from snapledger.plans.sections import long_table
 from snapledger.queries.deliveries import pending_snapshots
 from snapledger.queries.inputs import raw_rows, stored_history
 from snapledger.session import side_by_side
@@ -62,6 +64,12 @@ def daily_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_close(spark, inbox.folder, store.root, scratch_folder(spark, "reports")).report
 
 
+def load_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox, then follow churn and rule failures over those loads from the audit and quality tables."""
+    inbox, store = _install(spark, data_dir)
+    return long_table(monitoring_sections(_ingest(inbox, store.root).tables()))
+
+
 def merge_snapshot_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the next pending snapshot, whatever its quality."""
     return _force_next_load(spark, data_dir).loads.history()

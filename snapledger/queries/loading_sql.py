@@ -9,7 +9,10 @@ from snapledger.queries.inputs_sql import (
     REASONS,
     RULE_OUTCOME,
     RULE_RESULTS,
+    churn_rates,
     hashed,
+    long_table,
+    rate_drift,
 )
 
 _UP_TO_FIRST_REJECTED = """
@@ -133,6 +136,18 @@ FROM final_current GROUP BY ({column})"""
     for column in ("", "product", "fund", "commercial_name")
 )
 
+_LOADED = f"(FROM ({INGEST_AUDIT}) WHERE status = 'SUCCESS')"
+_LOAD_COUNTS = f"""(
+SELECT snapshot_date AS load_date, rows_read - rows_inserted + rows_deleted AS previous_rows,
+       rows_inserted AS inserted, rows_updated AS corrected, rows_deleted AS deleted
+FROM {_LOADED})"""
+_LOAD_RESULTS = f"({QUALITY_AFTER_RERUN}) JOIN {_LOADED} USING (load_id, file_name)"
+
+MONITORING_REPORT = long_table(
+    load_churn=(churn_rates(_LOAD_COUNTS), "load_date"),
+    rule_failures=(rate_drift(_LOAD_RESULTS), "rule_name", "snapshot_date"),
+)
+
 MERGED_HISTORY = f"WITH {_run(_FIRST_DATED)} SELECT * FROM final"
 
 UPSERTED_CURRENT = f"WITH {_run(_FIRST_DATED)} SELECT * FROM final_current"

@@ -9,6 +9,7 @@ from snapledger.queries.inputs_sql import (
     RULE_OUTCOME,
     RULE_RESULTS,
     SERIES,
+    rate_drift,
 )
 
 QUALITY_RESULTS = f"WITH {CLEAN}, {RULE_RESULTS} SELECT *, {RULE_OUTCOME} FROM rule_results"
@@ -35,14 +36,7 @@ QUARANTINED_ROWS = f"""
 WITH {CLEAN} SELECT raw.*, {REASONS} AS reasons FROM clean WHERE reasons IS NOT NULL"""
 
 QUALITY_DRIFT = f"""
-WITH {CLEAN}, {SERIES}, {RULE_RESULTS}, rates AS (
-    SELECT *, lag(failed_pct) OVER (PARTITION BY rule_name ORDER BY series_no) AS previous_pct
-    FROM (SELECT *, {RULE_OUTCOME} FROM rule_results) JOIN series USING (file_name)
-)
-SELECT snapshot_date, file_name, rule_name, severity, failed_pct, previous_pct,
-       (failed_pct - previous_pct)::DECIMAL(5, 2) AS change_points,
-       coalesce(severity = 'WARNING' AND abs(change_points) >= 2, false) AS alert
-FROM rates"""
+WITH {CLEAN}, {SERIES} {rate_drift(f"({QUALITY_RESULTS}) JOIN series USING (file_name)")}"""
 
 
 def _violations(table: str, mandatory: str, limited: str, values: str, key: str) -> str:

@@ -112,6 +112,11 @@ def restatement_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restatement(stored_timeline(spark, data_dir), "date")
 
 
+def restatement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each load restated the rows and net flow of the whole book."""
+    return restatements.restatement(stored_timeline(spark, data_dir))
+
+
 def net_flow_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the net flow moved with each load: new, corrected and deleted movements."""
     return restatements.net_flow_bridge(stored_timeline(spark, data_dir))

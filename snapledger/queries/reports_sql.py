@@ -1,6 +1,6 @@
 """DuckDB SQL for the reports on the stored history."""
 
-from snapledger.queries.inputs_sql import BUSINESS_KEY, HISTORY, billions, long_table, percent, ratio
+from snapledger.queries.inputs_sql import BUSINESS_KEY, HISTORY, billions, churn_rates, long_table, percent, ratio
 
 _INFLOW = "sum(if(type = 'entrada', amount, NULL))"
 _OUTFLOW = "sum(if(type = 'salida', amount, NULL))"
@@ -100,15 +100,7 @@ WITH {HISTORY}, counts AS (
     SELECT load_date, (SELECT count(*) FROM previous_states s WHERE s.load_date = a.load_date) AS previous_rows,
            {_INSERTED}, {_CORRECTED}, {_DELETED}
     FROM added a GROUP BY load_date
-), rates AS (
-    SELECT *, {percent("previous_rows - corrected - deleted", "previous_rows", 20)} AS pct_unchanged,
-           {percent("corrected", "previous_rows", 20)} AS pct_corrected,
-           {percent("deleted", "previous_rows", 20)} AS pct_deleted
-    FROM counts
-)
-SELECT *, coalesce(greatest(abs(pct_corrected - lag(pct_corrected) OVER by_date),
-                            abs(pct_deleted - lag(pct_deleted) OVER by_date)) >= 5, false) AS alert
-FROM rates WINDOW by_date AS (ORDER BY load_date)"""
+){churn_rates("counts")}"""
 
 REPEATED_KEY_OUTCOMES = f"""
 WITH {HISTORY}, mixes AS (
@@ -168,6 +160,10 @@ SELECT load_date, date, count(*) FILTER (NOT is_after) AS rows_before, count(*)
        coalesce(sum(net) FILTER (is_after), 0) AS net_after, net_after - net_before AS net_change
 FROM sides GROUP BY load_date, date"""
 
+RESTATEMENT_TOTALS = f"""
+SELECT load_date, sum(COLUMNS('rows_.*'))::BIGINT, sum(COLUMNS('net_.*'))
+FROM ({RESTATEMENT_BY_DATE}) GROUP BY load_date"""
+
 NET_FLOW_BRIDGE = f"""
 WITH {HISTORY}, bridge AS (
     SELECT load_date,

@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 
 from snapledger.sources.filesystem import literal
 
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
 
-def fingerprint_files(
-    spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``path``, ``size_bytes`` and ``file_checksum`` of every data file at or under the paths.
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``size_bytes``, ``modified_at`` and ``content`` of the files at or under the paths.
 
-    Files are hashed in parallel on the executors. One of up to ``whole_file_bytes`` is read as a single
-    value; a larger one is streamed, so that no task holds more than that in memory.
+    Names that start with a dot or an underscore are not data. A file is only opened if ``content`` is used.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([literal(path) for path in paths])
-    size = F.col("length").alias("size_bytes")
-    fits = F.col("length") <= whole_file_bytes
-    small = files.where(fits).select("path", size, F.sha2("content", 256).alias("file_checksum"))
-    large = files.where(~fits).select("path", size)
+    files = reader.load([literal(path) for path in paths]).where(~F.col("path").rlike(r"/[._][^/]*\z"))
+    return files.withColumnsRenamed({"length": "size_bytes", "modificationTime": "modified_at"})
+
+
+def with_checksums(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Replace the ``content`` of data files by its ``file_checksum``, computed in parallel on the executors.
+
+    A file of up to ``whole_file_bytes`` is read as one value; a larger one is streamed by a task of its own.
+    """
+    fits = F.col("size_bytes") <= whole_file_bytes
+    small = files.where(fits).withColumn("file_checksum", F.sha2("content", 256)).drop("content")
+    large = files.where(~fits).drop("content")
     if not (large_count := large.count()):
         return small
     return small.unionByName(large.repartition(large_count).withColumn("file_checksum", _streamed_sha256(large.path)))

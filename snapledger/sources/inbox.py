@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.errors import DataQualityError
+from snapledger.functions.digests import bag_digest
 from snapledger.operators.frames import broadcast_if_small, stack
 from snapledger.operators.quality import missing_columns
-from snapledger.operators.series import is_snapshot, unloaded_files
+from snapledger.operators.series import is_snapshot
 from snapledger.schema import TEXT, table
 from snapledger.session import side_by_side
 from snapledger.sources import filesystem
-from snapledger.sources.checksums import combined_checksum, fingerprint_files
+from snapledger.sources.checksums import combined_checksum, data_files, with_checksums
 from snapledger.sources.tables import local_table, read_parquet
+from snapledger.sources.versions import publish_table, read_published
 from snapledger.spec import MOVEMENTS, FeedSpec
 
 MANIFEST = "manifest.parquet"
 _LISTING = table(file_name=TEXT, file_checksum=TEXT, location=TEXT)
+_CHECKSUMS = table(location=TEXT, stamp=TEXT, file_checksum=TEXT)
 
 
 class Delivery(NamedTuple):
@@ -54,23 +57,21 @@ class Inbox:
         self._names = filesystem.names_in(spark, folder)
         self._open = cache(self._try_open)
 
-    def listing(self) -> DataFrame:
-        """``file_name``, ``file_checksum`` and ``location`` of every snapshot."""
+    def listing(self, checksum_folder: str) -> DataFrame:
+        """``file_name``, ``file_checksum`` and ``location`` of every snapshot.
+
+        Computed checksums are remembered in ``checksum_folder``, so a delivery is only read for it again when
+        the names, sizes or times of its files change.
+        """
         entries = self._entries()
         if MANIFEST in self._names or entries.isEmpty():
             return entries
-        location = F.substring_index(F.substr("path", F.lit(len(self.folder) + 2)), "/", 1)
-        checksums = (
-            fingerprint_files(self.spark, [self._path(entry) for entry in entries.collect()])
-            .groupBy(location.alias("location"))
-            .agg(combined_checksum(F.col("file_checksum")).alias("file_checksum"))
-        )
-        hashed = entries.drop("file_checksum").join(checksums, "location", "left")
+        hashed = entries.drop("file_checksum").join(self._checksums(checksum_folder), "location", "left")
         return hashed.fillna(hashlib.sha256(b"").hexdigest(), ["file_checksum"]).select(*_LISTING.names)
 
-    def unloaded(self, audit: DataFrame) -> list[Delivery]:
-        """The snapshots that have not been loaded, under any name."""
-        return [Delivery(*entry) for entry in unloaded_files(self.listing(), audit, self.spec).collect()]
+    def deliveries(self, listing: DataFrame | None = None) -> list[Delivery]:
+        """The snapshots of a listing or, without checksums unless there is a manifest, all of them."""
+        return [Delivery(*entry) for entry in (self._entries() if listing is None else listing).collect()]
 
     def read(self, delivery: Delivery) -> DataFrame:
         """One snapshot with the schema it carries. Raises ``DataQualityError`` if a column is missing."""
@@ -84,8 +85,7 @@ class Inbox:
 
         This is for looking at deliveries: a column that one lacks is null, and an unreadable one has no rows.
         """
-        if deliveries is None:
-            deliveries = [Delivery(*entry) for entry in self._entries().collect()]
+        deliveries = self.deliveries() if deliveries is None else deliveries
         opened = side_by_side(self.spark, *(partial(self._open, self._path(file)) for file in deliveries))
         by_layout = defaultdict(list)
         for delivery, raw in zip(deliveries, opened):
@@ -96,8 +96,8 @@ class Inbox:
             return local_table(self.spark, [], table(**columns))
         return stack(self._scan(group, layout, len(by_layout) > 1) for layout, group in by_layout.items())
 
-    def _scan(self, deliveries: Sequence[Delivery], layout: StructType, as_text: bool) -> DataFrame:
-        """Deliveries of one layout. As text, their values can share a column with those of any other."""
+    def _scan(self, deliveries: Sequence[Delivery], layout: StructType, mixed: bool) -> DataFrame:
+        """Deliveries of one layout as text; amounts keep their type unless they are mixed with other layouts."""
         prefix = len(filesystem.as_uri(self.spark, self.folder)) + 1
         entries = (
             {"entry": filesystem.as_uri(self.spark, self._path(delivery))[prefix:], "file_name": delivery.file_name}
@@ -108,7 +108,7 @@ class Inbox:
         def value(name: str) -> Column:
             if name not in layout.names:
                 return F.lit(None).cast(TEXT).alias(name)
-            return F.col(name).cast(TEXT) if as_text else F.col(name)
+            return F.col(name).cast(TEXT) if mixed or name != self.spec.source_columns.get("amount") else F.col(name)
 
         entry = F.substring_index(F.substr("_metadata.file_path", F.lit(prefix + 1)), "/", 1).alias("entry")
         return (
@@ -118,6 +118,22 @@ class Inbox:
             .select("file_name", *self.spec.required_columns)
         )
 
+    def _checksums(self, checksum_folder: str) -> DataFrame:
+        location = F.substring_index(F.substr("path", F.lit(len(self.folder) + 2)), "/", 1).alias("location")
+        stamp = bag_digest(["path", "size_bytes", "modified_at"]).alias("stamp")
+        known = (
+            data_files(self.spark, [self._path(delivery) for delivery in self.deliveries()])
+            .groupBy(location)
+            .agg(stamp)
+            .join(read_published(self.spark, checksum_folder, _CHECKSUMS), ["location", "stamp"], "left")
+        )
+        unknown = [self._path(entry) for entry in known.where(F.isnull("file_checksum")).collect()]
+        if not unknown:
+            return known
+        parts = with_checksums(data_files(self.spark, unknown))
+        fresh = parts.groupBy(location).agg(stamp, combined_checksum(parts.file_checksum).alias("file_checksum"))
+        return publish_table(known.dropna().unionByName(fresh), checksum_folder)
+
     def _entries(self) -> DataFrame:
         if MANIFEST in self._names:
             entries = read_parquet(self.spark, f"{self.folder}/{MANIFEST}", schema=_LISTING)

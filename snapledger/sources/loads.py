@@ -20,7 +20,7 @@ from datetime import date
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapledger.errors import ReconciliationError
@@ -28,6 +28,7 @@ from snapledger.operators.changes import APPEARED, UNCHANGED, VANISHED, classify
 from snapledger.operators.frames import stack
 from snapledger.operators.history import is_operation
 from snapledger.schema import BUSINESS_KEY, CURRENT, DELETE, HISTORY, INSERT, TEXT, UPDATE, table
+from snapledger.session import side_by_side
 from snapledger.sources import filesystem
 from snapledger.sources.tables import read_parquet
 
@@ -62,18 +63,20 @@ class Loads:
         Current is reconciled with the staged ``last_snapshot``. A history that comes without one may have
         several open versions of a hash, and only the latest becomes current.
         """
-        closed = F.col("valid_to").isNotNull()
-        part = F.when(closed, _CLOSED).when(is_operation(DELETE), _DELETED).otherwise(_KEPT)
-        parts = history.withColumn("part", part)
+        spark = history.sparkSession
+        loads, part = cls(spark, [folder]), F.col("part")
+        parts = history.withColumn(
+            "part", F.when(F.isnotnull("valid_to"), _CLOSED).when(is_operation(DELETE), _DELETED).otherwise(_KEPT)
+        )
         if last_snapshot is None:
-            is_open = ~closed & ~is_operation(DELETE)
             recency = F.row_number().over(Window.partitionBy("row_hash").orderBy(F.desc("valid_from")))
-            ranked = parts.where(is_open).withColumn("part", F.when(recency == 1, _KEPT).otherwise(_SHADOWED))
-            parts = parts.where(~is_open).unionByName(ranked)
-        _writer(parts).parquet(folder)
-        loads = cls(history.sparkSession, [folder])
-        if last_snapshot is not None:
-            loads.require_current(last_snapshot)
+            ranked = parts.where(part == _KEPT).withColumn("part", F.when(recency == 1, _KEPT).otherwise(_SHADOWED))
+            _writer(parts.where(part != _KEPT).unionByName(ranked)).parquet(folder)
+            return loads
+
+        _, expected = side_by_side(spark, lambda: _writer(parts).parquet(folder), lambda: _census(last_snapshot))
+        if (found := _census(loads.current())) != expected:
+            raise ReconciliationError(f"current ({found.rows} rows) is not the last snapshot ({expected.rows} rows)")
         return loads
 
     def current(self) -> DataFrame:
@@ -147,12 +150,6 @@ class Loads:
         _writer(recorded.withColumns(stamp)).mode("append").parquet(folder)
         return merged, merged._reconcile(row_count)
 
-    def require_current(self, staged: DataFrame) -> None:
-        """Raise unless the current table holds exactly the rows of a staged snapshot."""
-        expected, found = (rows.agg(F.count("*"), _hash_sum()).first() for rows in (staged, self._live()))
-        if found != expected:
-            raise ReconciliationError(f"current ({found[0]} rows) is not the snapshot ({expected[0]} rows)")
-
     def spent_folders(self) -> list[str]:
         """Folders that neither table reads any more, for a retention job to remove."""
         return self._paths(self.folders[:-1], [_KEPT]) + self._paths(self.folders, [_UNPAIRED])
@@ -196,6 +193,10 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.select(*HISTORY.names, "part").write.partitionBy("part")
 
 
+def _census(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*").alias("rows"), _hash_sum()).first()
+
+
 def _hash_sum(included: Column | bool = True) -> Column:
     """Aggregate: a checksum of the set of row hashes."""
     return F.bit_xor(F.when(F.lit(included), F.xxhash64("row_hash"))).alias("hash_sum")

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.sources.filesystem import full_path
 from snapledger.sources.tables import write_parquet
 
 
@@ -16,11 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.split("[")[0] != "local":
+    shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and not (in_use or "").startswith(full_path(spark, shared)):
+        context.setCheckpointDir(shared)
+    elif in_use is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="snapledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="snapledger-"))
     return context.getCheckpointDir()
 
 

@@ -5,6 +5,7 @@
                    quarantine/<id>      the rows it set aside
                    quality/<id>         its rule results
                    audit/<id>-<status>  one record when it starts and one when it ends
+    <root>/checksums                    checksums of the inbox's files, kept so that each is hashed once
 
 Data is written first and the SUCCESS record last, and readers use only the loads that have one. A load that
 fails or is killed leaves files that nobody reads and an id that is not used again. A backfill starts the
@@ -75,6 +76,11 @@ class Attempt:
     started_at: datetime
 
 
+def checksum_folder(root: str) -> str:
+    """Where the store at ``root`` remembers the checksums of delivered files."""
+    return f"{root}/checksums"
+
+
 class Store:
     """A store as it was when opened, plus what was loaded through this object. One job writes at a time."""
 

@@ -46,9 +46,11 @@ class Versions:
         yield self._folder(number)
         filesystem.create_marker(self.spark, f"{self._folder(number)}/{_PUBLISHED}")
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """One table of the version in force; empty before anything is published."""
+    def read(self, name: str, schema: StructType | None) -> DataFrame:
+        """One table of the version in force; with a schema, empty before anything is published."""
         folder = self.latest()
+        if folder is None and schema is None:
+            raise FileNotFoundError(f"nothing has been published in {self.root}")
         return read_parquet(self.spark, *([f"{folder}/{name}"] if folder else []), schema=schema)
 
     def _numbers(self) -> list[int]:
@@ -65,9 +67,6 @@ def publish_table(frame: DataFrame, root: str) -> DataFrame:
         return write_parquet(frame, f"{folder}/rows")
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """The version in force of a table written by ``publish_table``."""
-    folder = Versions(spark, root).latest()
-    if folder is None:
-        raise FileNotFoundError(f"nothing has been published in {root}")
-    return read_parquet(spark, f"{folder}/rows")
+def read_published(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The version in force of a table written by ``publish_table``; with a schema, empty if there is none."""
+    return Versions(spark, root).read("rows", schema)

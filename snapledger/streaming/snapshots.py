@@ -75,12 +75,14 @@ class StreamedStore:
         applied = {file: before[file] for file in takewhile(before.__contains__, series)}
         undone = {load for file, load in before.items() if file not in applied}
 
-        # The files of the opening share one folder, so they can only be redone together.
+        # The files of the opening share one folder, so they can only be redone together. When that happens the
+        # newest file stays out of it, being the likeliest to grow again.
         if not applied or undone & set(applied.values()):
-            clean = self._rows(received, series)
-            history = history_of_series(clean, series, self.spec.business_key)
-            Loads.opening(history, f"{folder}/opening", last_snapshot(clean, series))
-            return dict.fromkeys(series, f"{folder}/opening")
+            opening = series[:-1] if before and len(series) > 1 else series
+            clean = self._rows(received, opening)
+            history = history_of_series(clean, opening, self.spec.business_key)
+            Loads.opening(history, f"{folder}/opening", last_snapshot(clean, opening))
+            applied = dict.fromkeys(opening, f"{folder}/opening")
 
         for file in series[len(applied) :]:
             load = f"{folder}/load-{file.series_no}"

@@ -33,6 +33,7 @@ STATEMENTS = {
     loading.ingest_rerun: loading_sql.QUALITY_AFTER_RERUN,
     loading.ingest_restart_after_stop: loading_sql.HISTORY_AFTER_RESTART,
     loading.daily_close_report: loading_sql.CLOSING_REPORT,
+    loading.load_monitoring_report: loading_sql.MONITORING_REPORT,
     loading.merge_snapshot_into_history: loading_sql.MERGED_HISTORY,
     loading.upsert_current_table: loading_sql.UPSERTED_CURRENT,
     loading.rebuild_history: loading_sql.REBUILT_HISTORY,
@@ -60,6 +61,7 @@ STATEMENTS = {
     history.validity_from_change_log: history_sql.VALIDITY_PERIODS,
     history.current_from_history: history_sql.CURRENT_ROWS,
     history.state_as_of: history_sql.STATES_AS_OF,
+    history.state_changes_between: history_sql.STATE_CHANGES,
     history.reappeared_movements: history_sql.REAPPEARANCES,
     history.correction_lineage: history_sql.CORRECTION_CHAINS,
     history.missing_amount_fill_delay: history_sql.AMOUNT_FILL_DELAYS,
@@ -98,6 +100,7 @@ STATEMENTS = {
     reports.corrected_fields: reports_sql.CORRECTED_FIELDS,
     reports.snapshot_totals: reports_sql.SNAPSHOT_TOTALS,
     reports.restatement_by_date: reports_sql.RESTATEMENT_BY_DATE,
+    reports.restatement_totals: reports_sql.RESTATEMENT_TOTALS,
     reports.net_flow_bridge: reports_sql.NET_FLOW_BRIDGE,
     reports.monthly_report_vintages: reports_sql.MONTHLY_VINTAGES,
     reports.client_balance_volatility: reports_sql.CLIENT_VOLATILITY,

@@ -15,6 +15,8 @@ from snapledger.plans.backfill import backfill
 from snapledger.plans.close import daily_close
 from snapledger.plans.health import health_checks, monitoring_sections
 from snapledger.plans.ingest import find_pending, ingest, prepare_load
+from snapledger.plans.profile import profile_sections
+from snapledger.plans.sections import long_table
 from snapledger.plans.staging import stage_snapshot
 from snapledger.schema import AUDIT, CURRENT, DAY, HISTORY, MONEY, QUALITY, RAW, TEXT, table
 from snapledger.sources import loads
@@ -146,6 +148,19 @@ def test_a_backfill_equals_the_daily_loads_and_they_continue_from_it(spark, load
     assert data_of(spark, store) == data_of(spark, loaded[1].root)
 
 
+def test_a_file_is_hashed_only_once(spark, loaded, monkeypatch):
+    inbox, store = loaded
+    monkeypatch.delattr("snapledger.sources.inbox.with_checksums")
+    assert find_pending(Inbox(spark, str(inbox)), store) == []
+
+
+def test_a_backfill_refuses_a_file_that_lacks_a_column(spark, site):
+    deliver(site[0], 2, snapshot(2), without("fund"))
+    with pytest.raises(DataQualityError, match="fund"):
+        backfill(spark, *site)
+    assert outcomes(spark, site[1]) == ["SUCCESS"]
+
+
 def test_loaded_bytes_are_skipped_under_any_name(spark, site):
     inbox, store = site
     shutil.copy(f"{inbox}/movimientos_dia_1.parquet", f"{inbox}/movimientos_dia_1_again.parquet")
@@ -265,6 +280,7 @@ def test_deliveries_may_differ_in_types_columns_and_parts(spark, loaded, site):
     typed = table(branch=TEXT, **{field.name: field.dataType for field in RAW} | {"date": DAY, "amount": MONEY})
     rows = [row | {"date": march(int(row["date"][-2:])), "amount": Decimal(row["amount"])} for row in snapshot(3)]
     deliver(inbox, 3, rows, typed)
+    assert long_table(profile_sections(Inbox(spark, inbox).rows())).where("value = '2024-03-03'").count() == 1
     ingest(spark, inbox, store)
     assert data_of(spark, store) == data_of(spark, loaded[1].root)
 

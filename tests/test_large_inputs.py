@@ -23,7 +23,7 @@ from snapledger.profiling.key_search import minimal_keys
 from snapledger.queries import deliveries, reports
 from snapledger.queries.inputs import RAW_TABLES, clean_rows, snapshot_series, stored_history
 from snapledger.schema import COUNT, HISTORY, RAW, TEXT, table
-from snapledger.sources.checksums import fingerprint_files
+from snapledger.sources.checksums import data_files, with_checksums
 from snapledger.sources.loads import Loads
 from snapledger.sources.tables import local_table
 from tests.support import bag, march, movement, physical_plan, version
@@ -86,9 +86,9 @@ def test_checksums_are_those_of_the_bytes(spark, awkward_dir):
 
 def test_large_files_are_streamed_and_hidden_ones_ignored(spark, tmp_path):
     contents = {"small": b"ab", "large é %41.gz": b"abc" * 4_000_000}
-    for name, content in {**contents, "_SUCCESS": b"x", ".hidden": b"x"}.items():
+    for name, content in {**contents, "_a=b": b"x", ".hidden": b"x"}.items():
         (tmp_path / name).write_bytes(content)
-    files = fingerprint_files(spark, [str(tmp_path)], whole_file_bytes=100).collect()
+    files = with_checksums(data_files(spark, [str(tmp_path)]), whole_file_bytes=100).collect()
     expected = {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()}
     assert {Path(file.path).name: file.file_checksum for file in files} == expected
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from snapledger.learning import gaps
 from snapledger.learning.matcher import score_pairs, train_matcher
 from snapledger.learning.revisions import revision_risk
+from snapledger.matching.ambiguous import link_ambiguous
 from snapledger.operators.timeline import Timeline
 from snapledger.queries import estimates
 from snapledger.queries.inputs import stored_history
 from snapledger.queries.inputs_sql import HISTORY
 from snapledger.sources.tables import read_table
-from tests.support import duck
+from tests.support import bag, duck
 
 SPLIT = f"""{HISTORY},
 earlier AS (FROM live WHERE valid_from < (SELECT max(valid_from) FROM history)),
@@ -138,6 +139,27 @@ def test_the_matcher_is_accurate_blind_to_held_out_verdicts_and_reusable(spark,
     assert {row.review_id: row.score for row in later.collect()} == pytest.approx(expected)
 
 
+def test_the_work_list_has_exactly_the_links_without_a_verdict(spark, medium_dir, history):
+    reviews = read_table(spark, medium_dir, "pair_reviews").where("same_movement IS NOT NULL")
+    pair = ["snapshot_date", "old_row_hash", "new_row_hash"]
+    open_links = {link[:3] for link in link_ambiguous(history).collect()} - set(bag(reviews.select(pair)))
+    work = estimates.scored_ambiguous_links(spark, medium_dir).toPandas()
+    assert bag(work[pair].values) == bag(open_links)
+    assert work.score.between(0, 1).all()
+    assert work[work.equal_fields == 2].score.mean() > 0.5
+
+
+def test_the_forecast_covers_the_current_rows_at_about_the_usual_rate(spark, medium_dir):
+    [(rows, forecast_rate, current_rows, usual_rate)] = measure(
+        medium_dir,
+        estimates.unsettled_flow_forecast(spark, medium_dir),
+        """SELECT sum(row_count), sum(rows_at_risk) / sum(row_count), (SELECT count(*) FROM live),
+                  (SELECT avg((fate <> 'unchanged')::INT) FROM fates) FROM result""",
+    )
+    assert rows == current_rows
+    assert forecast_rate == pytest.approx(usual_rate, abs=0.03)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "output", "highest"),
