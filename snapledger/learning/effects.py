@@ -6,37 +6,43 @@ aggregation and applied by joins, so their size is not limited by the memory of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import named
 from snapledger.functions.digests import short_digest
 from snapledger.operators.frames import broadcast_if_small
 from snapledger.sources.scratch import checkpointed
 
+# However many rows share all their values, they weigh no more than this many, so that a pooled account or a run
+# of copies does not set the effects of everything it happens to be combined with.
+_MAX_CELL_WEIGHT = 25
+
 
 @dataclass(frozen=True)
 class EffectsModel:
     """The mean of the target and, per column, a table of ``level`` (a hashed value) and ``effect``."""
 
     mean: float
-    effects: dict[str, DataFrame] = field(default_factory=dict)
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, rows: DataFrame, target: Column, columns: Sequence[str], default: float) -> EffectsModel:
         """Fit each column in turn to what the earlier ones leave unexplained. Without rows, predict ``default``."""
-        examples = rows.select(*columns, target.alias("target"))
-        model = cls(examples.agg(F.coalesce(F.avg("target"), F.lit(default))).first()[0])
-        residual = F.col("target") - F.col("prediction")
+        weight = F.least(F.count("*"), F.lit(_MAX_CELL_WEIGHT))
+        figures = named(weight=weight, mean=F.avg(target), spread=F.var_pop(target))
+        cells = checkpointed(rows.groupBy(*columns).agg(*figures))
+        model = cls(cells.agg(F.coalesce(_average(F.col("mean")), F.lit(default))).first()[0], {})
+
+        residual = F.col("mean") - F.col("prediction")
+        spread = _average(F.col("spread") + residual**2) - _average(residual) ** 2
         for column in columns:
-            levels = (
-                model.predict(examples)
-                .groupBy(short_digest([column]).alias("level"))
-                .agg(F.count("*").alias("rows"), F.avg(residual).alias("mean"), F.var_pop(residual).alias("spread"))
-            )
-            model.effects[column] = _shrunken(checkpointed(levels))
+            by_level = model.predict(cells).groupBy(short_digest([column]).alias("level"))
+            levels = by_level.agg(*named(weight=F.sum("weight"), mean=_average(residual), spread=spread))
+            model = cls(model.mean, {**model.effects, column: _shrunken(checkpointed(levels))})
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -51,19 +57,23 @@ class EffectsModel:
         return predicted
 
 
+def _average(value: Column) -> Column:
+    return F.sum(F.col("weight") * value) / F.sum("weight")
+
+
 def _shrunken(levels: DataFrame) -> DataFrame:
     """Pull each level's mean towards 0 by as much as it could be noise.
 
     Noise and signal are the variances within and between levels, estimated as in a one-way analysis of
     variance, so a column that tells nothing gets no effects and there is no setting to tune.
     """
-    rows, mean = F.col("rows").cast("double"), F.col("mean")
+    rows, mean = F.col("weight").cast("double"), F.col("mean")
     count, total, squares, within, between = levels.agg(
         F.count("*"), F.sum(rows), F.sum(rows * rows), F.sum(rows * F.col("spread")), F.sum(rows * mean * mean)
     ).first()
     trust = F.lit(0.0)
     if 1 < count < total:
-        noise = within / (total - count)
+        noise = max(within, 0) / (total - count)
         signal = (between - (count - 1) * noise) / (total - squares / total)
         if signal > 0:
             trust = rows / (rows + noise / signal)

@@ -6,6 +6,7 @@ scored too, so every result shows how far its estimates can be trusted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,15 +31,19 @@ def estimate_missing_amounts(history: DataFrame) -> DataFrame:
     thus a typical amount, which the long tail does not inflate as it does a mean.
     """
     known, asked = _split(history, "amount")
-    model = EffectsModel.fit(known.where(F.col("amount") != 0), F.log1p(F.abs("amount")), ["product", "client_id"], 0.0)
-    estimate = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("estimate")
+    size = F.abs("amount").cast("double")
+    # Amounts far below the usual size are all as good as zero, and must not weigh as outliers on the log scale.
+    usual = known.agg(F.percentile_approx(size, 0.75)).first()[0] or 1
+    unit = 2.0 ** math.floor(math.log2(usual / 16))
+    model = EffectsModel.fit(known, F.log1p(size / unit), ["product", "client_id"], default=0.0)
+    estimate = F.greatest(unit * F.expm1("prediction"), F.lit(0.0)).alias("estimate")
     return model.predict(asked).select("row_hash", "valid_from", "amount", "role", estimate)
 
 
 def suggest_entities(history: DataFrame, clues: Sequence[str] = ("client_id", "product")) -> DataFrame:
     """Suggest an entity for rows that lack one (``role`` missing) and for held-out rows (test).
 
-    Each clue proposes the likeliest entity among the rows that share its value, and the surest one wins.
+    Each clue proposes the likeliest entity among the rows that share its value, and the first that can decides.
     """
     known, asked = _split(history, "commercial_name")
     name = F.col("commercial_name")
@@ -52,7 +57,7 @@ def suggest_entities(history: DataFrame, clues: Sequence[str] = ("client_id", "p
 
     confidence, fallback = (commonest[0] / total, commonest[1]) if entities else (None, None)
     overall = record(confidence=F.lit(confidence).cast("double"), suggested=F.lit(fallback).cast("string"))
-    chosen = asked.withColumn("choice", F.coalesce(F.array_max(F.array(*(f"by_{clue}" for clue in clues))), overall))
+    chosen = asked.withColumn("choice", F.coalesce(*(f"by_{clue}" for clue in clues), overall))
     return chosen.select("row_hash", "valid_from", name, "role", "choice.suggested", "choice.confidence")
 
 

@@ -75,7 +75,8 @@ def change_rates_by_age(timeline: Timeline) -> DataFrame:
         for frame in (_previous_rows(timeline, ["date"]), changes_by_date(timeline))
     ]
     exposed = F.col("previous_rows")
-    return _add_up(by_age, ["age_days"]).select(
+    ages = _add_up(by_age, ["age_days"]).where(F.greatest(exposed, "corrected", "deleted", "inserted") > 0)
+    return ages.select(
         "age_days",
         exposed.alias("exposed_rows"),
         "corrected",

@@ -54,7 +54,7 @@ def create_marker(spark: SparkSession, path: str) -> bool:
 
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which take every path for a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -109,6 +109,20 @@ def test_held_out_values_do_not_influence_predictions(history, latest, model, ta
     assert by_row(model(altered), output) == pytest.approx(by_row(model(history), output))
 
 
+def test_an_account_with_a_third_of_the_rows_does_not_distort_the_others(history):
+    copies = history.where("row_hash < '8'").withColumns(
+        {
+            "row_hash": F.md5("row_hash"),
+            "client_id": F.lit("pooled"),
+            "product": F.lit(history.agg(F.mode("product")).first()[0]),
+            "amount": F.lit(5),
+        }
+    )
+    alone = by_row(gaps.estimate_missing_amounts(history), "estimate")
+    beside = by_row(gaps.estimate_missing_amounts(history.unionByName(copies)), "estimate")
+    assert sum(abs(beside[row] - estimate) for row, estimate in alone.items()) < 0.1 * sum(alone.values())
+
+
 def test_the_backtest_is_the_forecast_made_before_the_latest_load(history, latest):
     as_it_was = history.where(F.col("valid_from") < latest).withColumn("valid_to", F.nullif("valid_to", F.lit(latest)))
     forecast = revision_risk(Timeline(as_it_was), loads_back=0)
