@@ -13,7 +13,7 @@ from snapledger.matching.unpaired import contested_rows
 from snapledger.operators.frames import stack
 from snapledger.operators.history import is_operation
 from snapledger.schema import BUSINESS_KEY, DELETE
-from snapledger.sources.scratch import checkpointed
+from snapledger.sources.scratch import checkpointed, stored
 
 ROWS_PER_TASK = 200_000
 
@@ -27,7 +27,7 @@ def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     Groups are counted first. Those of up to ``rows_per_task`` rows are matched inside tasks; larger ones are
     thinned out by distributed passes until they fit. The result is exact and does not depend on that limit.
     """
-    rows = contested_rows(history.where(none_null(BUSINESS_KEY)), BUSINESS_KEY).select(
+    compact = contested_rows(history.where(none_null(BUSINESS_KEY)), BUSINESS_KEY).select(
         F.to_json(F.struct("valid_from", *BUSINESS_KEY)).alias("group"),
         is_operation(DELETE).alias("is_old"),
         "row_hash",
@@ -35,7 +35,7 @@ def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
         F.md5("description").alias("description"),
         F.md5("commercial_name").alias("entity"),
     )
-    rows, fitting, certain = checkpointed(rows), [], []
+    rows, fitting, certain = checkpointed(compact), [], []
     while not (oversized := _oversized_groups(rows, rows_per_task)).isEmpty():
         fitting.append(rows.join(oversized, "group", "left_anti"))
         pairs, rows = thin_out(rows.join(oversized, "group", "left_semi"), rows_per_task, len(certain))
@@ -55,4 +55,4 @@ def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
 
 
 def _oversized_groups(rows: DataFrame, limit: int) -> DataFrame:
-    return checkpointed(rows.groupBy("group").count().where(F.col("count") > limit))
+    return stored(rows.groupBy("group").count().where(F.col("count") > limit))

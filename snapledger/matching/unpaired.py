@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.history import is_operation
 from snapledger.schema import DELETE, INSERT
-from snapledger.sources.scratch import checkpointed
+from snapledger.sources.scratch import stored
 
 
 def contested_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,6 +20,6 @@ def contested_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     unpaired = history.where(F.col("operation").isin(INSERT, DELETE))
     lead = F.xxhash64("valid_from", *columns)
     both = F.bool_or(is_operation(DELETE)) & F.bool_or(is_operation(INSERT))
-    # Stored, the leads join as a plain table, so adaptive execution can split a hot one.
-    leads = checkpointed(unpaired.groupBy(lead.alias("lead")).agg(both.alias("both")).where("both"))
+    # Stored, the leads are broadcast if they turn out small; otherwise adaptive execution splits a hot one.
+    leads = stored(unpaired.groupBy(lead.alias("lead")).agg(both.alias("both")).where("both"))
     return unpaired.join(leads, lead == F.col("lead"), "left_semi")

@@ -11,7 +11,7 @@ from snapledger.functions.digests import content_digest, copy_digest
 from snapledger.schema import DATA_COLUMNS
 from snapledger.session import task_count
 
-COPIES_PER_BLOCK = 50_000
+COPIES_IN_PLACE = 50_000
 
 
 def with_row_hash(clean: DataFrame, by: Sequence[str] = (), max_copies: int | None = None) -> DataFrame:
@@ -35,25 +35,25 @@ def with_row_hash(clean: DataFrame, by: Sequence[str] = (), max_copies: int | No
 
 
 def expand_copies(
-    contents: DataFrame, first: Column, last: Column, max_copies: int | None = None, block: int = COPIES_PER_BLOCK
+    contents: DataFrame, first: Column, last: Column, max_copies: int | None = None, in_place: int = COPIES_IN_PLACE
 ) -> DataFrame:
     """One identified row for each copy number from ``first`` to ``last`` of every content.
 
-    A range longer than ``block`` is cut into blocks that are spread over the cluster first, unless
+    A range longer than ``in_place`` is cut into blocks that are spread over the cluster first, unless
     ``max_copies`` shows that there is none.
     """
-    blocks = contents.withColumns({"content_hash": content_digest(DATA_COLUMNS), "block_start": first})
-    if max_copies is None or max_copies > block:
-        fits = last - first < block
+    ranges = contents.withColumns({"content_hash": content_digest(DATA_COLUMNS), "start": first, "end": last})
+    if max_copies is None or max_copies > in_place:
+        fits, block = last - first < in_place, max(in_place // 10, 1)
         spread = (
-            blocks.where(~fits)
-            .withColumn("block_start", F.explode(F.sequence(first, last, F.lit(block))))
-            .repartition(task_count(contents.sparkSession), "content_hash", "block_start")
+            ranges.where(~fits)
+            .withColumn("start", F.explode(F.sequence(first, last, F.lit(block))))
+            .withColumn("end", F.least(F.col("start") + block - 1, last))
+            .repartition(task_count(contents.sparkSession))
         )
-        blocks = blocks.where(fits).unionByName(spread)
-    start = F.col("block_start")
+        ranges = ranges.where(fits).unionByName(spread)
     return (
-        blocks.withColumn("copy_no", F.explode(F.sequence(start, F.least(start + block - 1, last))))
+        ranges.withColumn("copy_no", F.explode(F.sequence("start", "end")))
         .withColumn("row_hash", copy_digest(F.col("content_hash"), F.col("copy_no")))
-        .drop("block_start")
+        .drop("start", "end")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.digests import short_digest
 from snapledger.schema import COUNT, DATA_COLUMNS, TEXT, table
 from snapledger.session import task_count
-from snapledger.sources.scratch import checkpointed
+from snapledger.sources.scratch import checkpointed, stored
 from snapledger.sources.tables import local_table
 
 ROWS_PER_TASK = 250_000
@@ -62,7 +62,7 @@ def minimal_keys(
 def _distinct_counts(rows: DataFrame, fixed: list[str], free: list[str], limit: int) -> Counter[frozenset[str]]:
     """Distinct values within files of ``fixed`` plus each subset of ``free``. The rows must be distinct."""
     grouped = rows.select("file_name", *fixed, *free, short_digest(["file_name", *fixed]).alias("group"))
-    crowded = checkpointed(grouped.groupBy("group").count().where(F.col("count") > limit))
+    crowded = stored(grouped.groupBy("group").count().where(F.col("count") > limit))
     if not free or crowded.isEmpty():
         return _count_in_tasks(grouped, fixed, free, rows.count() // limit)
 

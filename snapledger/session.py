@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -43,9 +43,17 @@ def local_settings(cores: int) -> dict[str, str]:
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on ``local_cores`` local threads or, without them, wherever spark-submit points."""
-    chosen = {**SETTINGS, **(local_settings(local_cores) if local_cores else {}), **(settings or {})}
-    return SparkSession.builder.appName("snapledger").config(map=chosen).getOrCreate()
+    """Start a session on ``local_cores`` local threads or, without them, wherever spark-submit points.
+
+    ``settings``, and those given to spark-submit, take precedence over the ones chosen here.
+    """
+    if local_cores:
+        defaults = SETTINGS | local_settings(local_cores)
+    else:
+        # The submitted settings can only be read once the JVM is attached.
+        SparkContext._ensure_initialized()
+        defaults = {key: value for key, value in SETTINGS.items() if not SparkConf().contains(key)}
+    return SparkSession.builder.appName("snapledger").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

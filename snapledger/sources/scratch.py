@@ -41,7 +41,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame as a table in the shared folder and return it as read back.
 
-    Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies, until the
-    arithmetic on those estimates takes longer than the work.
+    Spark then plans with its true size, while a checkpoint inherits an estimate. That matters for the small side
+    of a join, and in loops, where joins multiply the estimates until computing them takes longer than the work.
     """
     return write_parquet(frame, scratch_folder(frame.sparkSession, "step"))

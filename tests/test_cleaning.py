@@ -104,8 +104,8 @@ def test_null_differs_from_text_and_fields_cannot_shift(spark):
     assert with_row_hash(normalize(local_table(spark, raw, RAW))).select("content_hash").distinct().count() == 5
 
 
-def test_many_copies_are_dealt_out_by_several_tasks(spark):
+def test_many_copies_are_dealt_out_evenly(spark):
     content = normalize(local_table(spark, [movement("A", 1.0)], RAW))
-    dealt = expand_copies(content, F.lit(3), F.lit(1000), block=7).select("copy_no", F.spark_partition_id()).collect()
-    assert sorted(row[0] for row in dealt) == list(range(3, 1001))
-    assert max(bag([row[1:] for row in dealt]).values()) < 400
+    dealt = expand_copies(content, F.lit(3), F.lit(1000), in_place=70)
+    assert sorted(row.copy_no for row in dealt.collect()) == list(range(3, 1001))
+    assert max(bag(dealt.select(F.spark_partition_id())).values()) < 150
