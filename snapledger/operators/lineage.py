@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import prefixed, record
 from snapledger.functions.dates import days_between
+from snapledger.operators.frames import stack
 from snapledger.operators.history import corrections, is_operation, versions
 from snapledger.schema import DELETE, MONEY_GAP
 from snapledger.sources.scratch import stored
@@ -19,22 +20,19 @@ def follow_links(links: DataFrame) -> DataFrame:
     cycle. Every pass lets a row take over its target's link, which doubles the distance covered, so a chain
     of n links takes about log2(n) passes. Other columns are kept.
     """
-    reached = stored(links.withColumns({"depth": F.lit(1).cast("long"), "at_end": F.lit(False)}))
-    while not reached.where(~F.col("at_end")).isEmpty():
-        onward = reached.select(F.col("source").alias("target"), *prefixed("next_", ["target", "depth", "at_end"]))
-        advanced = (
-            reached.where(~F.col("at_end"))
-            .join(onward, "target", "left")
-            .withColumns(
-                {
-                    "target": F.coalesce("next_target", "target"),
-                    "depth": F.col("depth") + F.coalesce("next_depth", F.lit(0)),
-                    "at_end": F.coalesce("next_at_end", F.lit(True)),
-                }
-            )
-        )
-        reached = stored(reached.where("at_end").unionByName(advanced.select(*reached.columns)))
-    return reached.drop("at_end")
+    moving = stored(links.withColumns({"depth": F.lit(1).cast("long"), "at_end": F.lit(False)}))
+    arrived = []
+    step = {
+        "target": F.coalesce("next_target", "target"),
+        "depth": F.col("depth") + F.coalesce("next_depth", F.lit(0)),
+        "at_end": F.coalesce("next_at_end", F.lit(True)),
+    }
+    while not moving.isEmpty():
+        onward = stack([moving, *arrived]).select(F.col("source").alias("target"), *prefixed("next_", step))
+        advanced = stored(moving.join(onward, "target", "left").withColumns(step).select(*moving.columns))
+        arrived.append(advanced.where("at_end"))
+        moving = advanced.where(~F.col("at_end"))
+    return stack([moving, *arrived]).drop("at_end")
 
 
 def correction_chains(history: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from snapledger.functions.columns import any_of, record
 from snapledger.functions.money import percent
 from snapledger.operators.frames import labelled
 from snapledger.operators.normalize import normalize
-from snapledger.operators.series import is_snapshot, number_series
+from snapledger.operators.series import is_snapshot, series_files
 from snapledger.schema import DATA_COLUMNS, ERROR, WARNING
 from snapledger.spec import MOVEMENTS, FeedSpec, Rule
 
@@ -170,8 +170,8 @@ def rate_drift(results: DataFrame, threshold: Decimal = Decimal("2.00")) -> Data
 
 def series_results(raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     """The results of the row rules for the one file that stands for each snapshot date."""
-    tally = number_series(tally_rules(normalize(raw, spec, ["file_name"]), spec.rules, ["file_name"]))
-    return rule_results(tally.where(F.col("series_no").isNotNull()), ["snapshot_date", "file_name"])
+    tally = tally_rules(normalize(raw, spec, ["file_name"]), spec.rules, ["file_name"])
+    return rule_results(series_files(tally), ["snapshot_date", "file_name"])
 
 
 def _check(name: str, severity: str, failed: Column, total: Column) -> Column:

@@ -42,21 +42,21 @@ def file_dates(raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     )
 
 
-def number_series(files: DataFrame) -> DataFrame:
-    """Add ``series_no``: dated files in date order, counting only the smallest name of each date.
-
-    The windows see one row per file.
-    """
-    day = F.col("snapshot_date")
-    leads = day.isNotNull() & (F.col("file_name") == F.min("file_name").over(Window.partitionBy(day)))
-    ranked = files.withColumn("series_no", F.dense_rank().over(Window.orderBy(day.asc_nulls_last())))
-    return ranked.withColumn("series_no", F.when(leads, F.col("series_no").cast("long")))
+def series_files(files: DataFrame) -> DataFrame:
+    """Of one row per file, those of the series: for each snapshot date, the file with the smallest name."""
+    return files.withColumn("leads", _leads_its_date()).where("leads").drop("leads")
 
 
 def series_of(files: DataFrame) -> list[SeriesFile]:
     """The series as a list. It has at most one entry per calendar day, however large the files are."""
-    series = number_series(files).where(F.col("series_no").isNotNull()).select(*SeriesFile._fields)
-    return sorted(SeriesFile(*row) for row in series.collect())
+    members = sorted(series_files(files).select("snapshot_date", "file_name", "row_count").collect())
+    return [SeriesFile(number, *member) for number, member in enumerate(members, start=1)]
+
+
+def number_series(files: DataFrame) -> DataFrame:
+    """Add ``series_no`` to one row per file; it is null for files outside the series."""
+    date_no = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("snapshot_date")))
+    return files.withColumn("series_no", F.when(_leads_its_date(), date_no.cast("long")))
 
 
 def unloaded_files(listing: DataFrame, audit: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
@@ -72,10 +72,16 @@ def unloaded_files(listing: DataFrame, audit: DataFrame, spec: FeedSpec = MOVEME
     )
 
 
-def in_load_order(files: DataFrame) -> DataFrame:
-    """Add ``load_order`` to one row per file: by ``snapshot_date``, undated files last, then by name."""
-    order = Window.orderBy(F.col("snapshot_date").asc_nulls_last(), "file_name")
-    return files.withColumn("load_order", F.row_number().over(order).cast("long"))
+def load_order() -> list[Column]:
+    """The order in which files are loaded: by ``snapshot_date``, undated files last, then by name."""
+    return [F.asc_nulls_last("snapshot_date"), F.asc("file_name")]
+
+
+def pending_files(listing: DataFrame, audit: DataFrame, raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """The listed snapshots that still need loading, with their ``snapshot_date`` and ``load_order``."""
+    dated = unloaded_files(listing, audit, spec).join(file_dates(raw, spec), "file_name", "left")
+    place = F.row_number().over(Window.orderBy(*load_order())).cast("long")
+    return dated.select("file_name", "file_checksum", "snapshot_date", place.alias("load_order"))
 
 
 def declared_dates(listing: DataFrame, raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
@@ -99,5 +105,10 @@ def declared_dates(listing: DataFrame, raw: DataFrame, spec: FeedSpec = MOVEMENT
     )
 
 
+def _leads_its_date() -> Column:
+    smallest_name = F.min("file_name").over(Window.partitionBy("snapshot_date"))
+    return F.isnotnull("snapshot_date") & (F.col("file_name") == smallest_name)
+
+
 def _movement_dates(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return raw.select("file_name", cleaned_columns(spec)["date"].alias("date"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.columns import fan_out, named, record, sum_or_zero
 from snapledger.functions.digests import sort_lead
 from snapledger.operators.history import ended_hash, is_operation, valid_on, versions
-from snapledger.schema import COUNT, DAY, DELETE, INSERT, UPDATE, table
+from snapledger.schema import COUNT, DAY, DELETE, UPDATE, table
 from snapledger.sources.tables import local_table
 
 
@@ -157,11 +157,5 @@ class Timeline:
         return combined
 
 
-def operation_counts() -> list[Column]:
-    """Aggregates ``inserted``, ``corrected`` and ``deleted``: the rows of each operation."""
-    labels = {"inserted": INSERT, "corrected": UPDATE, "deleted": DELETE}
-    return [F.count_if(is_operation(operation)).alias(label) for label, operation in labels.items()]
-
-
 def _signed(name: str) -> Column:
     return F.when(F.col("opens"), F.col(name)).otherwise(-F.col(name))

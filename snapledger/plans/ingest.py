@@ -20,7 +20,7 @@ from snapledger.functions.dates import date_in_name
 from snapledger.operators import quality
 from snapledger.operators.identity import with_row_hash
 from snapledger.operators.normalize import normalize
-from snapledger.operators.series import file_dates, in_load_order, unloaded_files
+from snapledger.operators.series import file_dates, load_order, unloaded_files
 from snapledger.schema import TEXT, table
 from snapledger.sources.inbox import Delivery, Inbox
 from snapledger.sources.store import Attempt, Store, checksum_folder
@@ -92,7 +92,7 @@ def find_pending(
             local_table(inbox.spark, [file.asDict(recursive=True)], files.schema),
             quarantine,
         )
-        for file in in_load_order(files).orderBy("load_order").collect()
+        for file in files.orderBy(*load_order()).collect()
     ]
 
 

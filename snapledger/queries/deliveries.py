@@ -28,10 +28,8 @@ def snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed snapshots that still need loading, with their order."""
-    listing = read_table(spark, data_dir, "snapshot_files").select("file_name", "file_checksum")
-    unloaded = series.unloaded_files(listing, read_table(spark, data_dir, "load_audit"))
-    dates = series.file_dates(raw_rows(spark, data_dir)).select("file_name", "snapshot_date")
-    return series.in_load_order(unloaded.join(dates, "file_name", "left"))
+    listing, audit = read_table(spark, data_dir, "snapshot_files"), read_table(spark, data_dir, "load_audit")
+    return series.pending_files(listing, audit, raw_rows(spark, data_dir))
 
 
 def declared_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:

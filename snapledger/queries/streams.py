@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.sources.scratch import scratch_folder
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.sources.versions import read_published
-from snapledger.streaming.change_feed import FLOW_COLUMNS, LIVE, Replica, start_change_windows
+from snapledger.streaming.change_feed import start_change_windows
 from snapledger.streaming.deliveries import read_routed, start_quality_counters, start_routing
+from snapledger.streaming.replica import FLOW_COLUMNS, LIVE_COLUMNS, Replica
 from snapledger.streaming.snapshots import StreamedStore
 
 
@@ -37,7 +38,7 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table that the change feed leads to."""
-    return _replica(spark, data_dir, LIVE.names).current()
+    return _replica(spark, data_dir, LIVE_COLUMNS).current()
 
 
 def stream_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:

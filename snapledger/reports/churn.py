@@ -12,8 +12,8 @@ from snapledger.functions.columns import any_of, named, sum_or_zero
 from snapledger.functions.dates import days_between
 from snapledger.functions.money import percent
 from snapledger.operators.frames import stack
-from snapledger.operators.history import is_operation
-from snapledger.operators.timeline import Timeline, operation_counts
+from snapledger.operators.history import is_operation, operation_counts
+from snapledger.operators.timeline import Timeline
 from snapledger.schema import BUSINESS_KEY, INSERT
 
 

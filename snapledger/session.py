@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A load writes a few partitions at once; with a writer for each, the rows need not be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Successive loads generate the same code, but more of it than the default cache holds.

@@ -1,93 +1,14 @@
-"""Consumers of a change feed whose records come late, out of order and more than once."""
+"""Watching loads as they run, on a change feed whose records come late, out of order and more than once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.functions.columns import sum_or_zero
-from snapledger.functions.money import net_amount
-from snapledger.operators.history import ended_hash, usable_records, versions
-from snapledger.operators.timeline import operation_counts
-from snapledger.schema import (
-    CHANGE_LOG,
-    COUNT,
-    CURRENT,
-    DAY,
-    FAILED,
-    MONEY_TOTAL,
-    OPERATIONS,
-    SUCCESS,
-    TEXT,
-    table,
-)
-from snapledger.session import side_by_side
-from snapledger.sources.tables import read_parquet, write_parquet
-from snapledger.sources.versions import Versions
-from snapledger.streaming.sinks import start, start_publishing
-
-LIVE = table(CURRENT, load_id=COUNT)
-DAILY_FLOW = table(date=DAY, row_count=COUNT, net=MONEY_TOTAL)
-FLOW_COLUMNS = ("row_hash", "load_id", "date", "type", "amount")
-_ENDINGS = table(ended_hash=TEXT, ended_by=COUNT)
-
-
-class Replica:
-    """A current table and its daily flow, kept up to date from a change feed.
-
-    For each hash the highest load decides, and ends it if it both starts and ends it. That does not depend
-    on order or repeats, so a batch that is delivered again after a stop changes nothing. Each batch publishes
-    the table, the report and its own endings together; endings are kept so that a late record cannot revive
-    a row, and are never rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = LIVE.names) -> None:
-        """``columns`` may be narrowed down to ``FLOW_COLUMNS`` when only the report is wanted."""
-        self.spark = spark
-        self.folder = folder
-        self.columns = list(columns)
-        self._versions = Versions(spark, folder)
-
-    def start(self, feed: DataFrame, read_audit: Callable[[], DataFrame], every: str | None = None) -> StreamingQuery:
-        """Follow a feed. ``read_audit`` is called for every batch, since loads complete while the job runs."""
-        writer = feed.writeStream.foreachBatch(lambda batch, _: self.merge(batch, read_audit()))
-        return start(writer, self.folder, every)
-
-    def current(self) -> DataFrame:
-        """The live rows, each as its deciding record gave it."""
-        return self._versions.read("current", LIVE).select(self.columns)
-
-    def daily_flow(self) -> DataFrame:
-        """Rows and net flow of the live rows per movement date."""
-        return self._versions.read("daily_flow", DAILY_FLOW)
-
-    def merge(self, batch: DataFrame, audit: DataFrame) -> None:
-        """Apply the records of successful loads. Those of loads without an outcome wait for a later batch."""
-        records = batch.unionByName(self._versions.read("waiting", CHANGE_LOG))
-        decided = audit.where(F.col("status").isin(SUCCESS, FAILED))
-        usable, earlier = usable_records(records, audit), list(self._versions.published())
-        with self._versions.publishing() as folder:
-            side_by_side(
-                self.spark,
-                lambda: records.join(decided, "load_id", "left_anti").write.parquet(f"{folder}/waiting"),
-                lambda: _endings(usable).write.parquet(f"{folder}/endings"),
-            )
-            endings = read_parquet(self.spark, *(f"{past}/endings" for past in [*earlier, folder]), schema=_ENDINGS)
-            live = write_parquet(self._survivors(usable, endings), f"{folder}/current")
-            net = sum_or_zero(net_amount()).cast(MONEY_TOTAL)
-            flow = live.groupBy("date").agg(F.count("*").alias("row_count"), net.alias("net"))
-            flow.write.parquet(f"{folder}/daily_flow")
-
-    def _survivors(self, usable: DataFrame, endings: DataFrame) -> DataFrame:
-        """Each hash's start by the highest load, unless that load or a higher one ended the hash."""
-        starts = self.current().unionByName(versions(usable).select(self.columns).distinct())
-        rank = F.row_number().over(Window.partitionBy("row_hash").orderBy(F.desc("load_id")))
-        latest = starts.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
-        is_ended = (F.col("row_hash") == F.col("ended_hash")) & (F.col("ended_by") >= F.col("load_id"))
-        return latest.join(endings, is_ended, "left_anti")
+from snapledger.operators.history import operation_counts
+from snapledger.schema import OPERATIONS
+from snapledger.streaming.sinks import start_publishing
 
 
 def start_change_windows(
@@ -95,16 +16,11 @@ def start_change_windows(
 ) -> StreamingQuery:
     """Publish the distinct records that each attempt wrote per window of ``logged_at``, by operation.
 
-    A repeat may come at any distance and no late record may be lost, so there is no watermark: the state
-    keeps one small key per record, spread by hash. On a long feed use Spark's RocksDB state store.
+    A repeat may come at any distance and no late record may be lost, so there is no watermark. The state keeps
+    one small key per record, spread by hash, which ``build_session`` has Spark hold on disk.
     """
     records = feed.select("row_hash", "load_id", "operation", "logged_at").dropDuplicates(["row_hash", "load_id"])
     invalid = F.count_if(~F.col("operation").isin(*OPERATIONS) | F.isnull("operation")).alias("invalid")
     counts = records.groupBy(F.window("logged_at", length), "load_id").agg(*operation_counts(), invalid)
     by_start = counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
     return start_publishing(by_start, folder, every)
-
-
-def _endings(usable: DataFrame) -> DataFrame:
-    """The highest load that ends each hash."""
-    return usable.groupBy(ended_hash().alias("ended_hash")).agg(F.max("load_id").alias("ended_by")).dropna()

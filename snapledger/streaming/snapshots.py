@@ -34,7 +34,11 @@ _APPLIED = table(series_no=COUNT, snapshot_date=DAY, file_name=TEXT, row_count=C
 
 
 class StreamedStore:
-    """The tables in one output folder. Each batch publishes its rows and its loads in one step."""
+    """The tables in one output folder.
+
+    Each batch publishes its rows and its loads in one step. Later batches build on them, so no version of this
+    folder may be expired.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeedSpec = MOVEMENTS) -> None:
         self.spark = spark

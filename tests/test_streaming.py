@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snapledger.queries import loading_sql, streams_sql
-from snapledger.schema import SNAPSHOT_ROWS
-from snapledger.sources.tables import read_table, stream_table
+from snapledger.schema import AUDIT, CHANGE_LOG, SNAPSHOT_ROWS
+from snapledger.sources.tables import local_table, read_table, stream_table
 from snapledger.sources.versions import read_published
-from snapledger.streaming.change_feed import Replica, start_change_windows
+from snapledger.streaming.change_feed import start_change_windows
 from snapledger.streaming.deliveries import read_routed, start_quality_counters, start_routing
+from snapledger.streaming.replica import Replica
 from snapledger.streaming.snapshots import StreamedStore
-from tests.support import bag, duck, movement, write_rows
+from tests.support import bag, duck, march, movement, version, write_rows
 
 
 def in_two_sittings(spark, awkward_dir, folder, name, start):
@@ -77,6 +78,24 @@ def test_a_replica_survives_disorder_and_a_repeated_batch(spark, awkward_dir, tm
     assert bag(replica.daily_flow()) == expected(awkward_dir, streams_sql.REPLICATED_DAILY_FLOW)
 
 
+def test_a_replica_waits_for_running_loads_and_remembers_endings_across_a_rewrite(spark, tmp_path):
+    replica = Replica(spark, str(tmp_path), rewrite_after=2)
+
+    def merge(third_load, *records):
+        statuses = enumerate(["SUCCESS", "SUCCESS", third_load], start=1)
+        audit = local_table(spark, [{"load_id": load_id, "status": status} for load_id, status in statuses], AUDIT)
+        replica.merge(local_table(spark, records, CHANGE_LOG), audit)
+        return {row.row_hash for row in replica.current().collect()}, bag(replica.daily_flow())
+
+    correction = version("c", "UPDATE", 3, amount=7, previous_row_hash="b", date=march(2))
+    only_b, only_c = ({"b"}, bag([(march(1), 1, 5)])), ({"c"}, bag([(march(2), 1, 7)]))
+    assert merge("RUNNING", version("a", "DELETE", 2), version("b", "INSERT", 1, amount=5)) == only_b
+    assert merge("RUNNING", correction) == only_b
+    assert merge("SUCCESS") == only_c
+    assert merge("SUCCESS", version("a", "INSERT", 1), version("b", "INSERT", 1, amount=5)) == only_c
+    assert len(list(tmp_path.glob("*/all_hashes"))) == 1
+
+
 def test_a_streamed_store_always_equals_a_backfill_of_what_has_arrived(spark, tmp_path, monkeypatch):
     def rows(name, day, *amounts):
         return [{**movement(f"client {amount // 10}", amount, day), "file_name": name} for amount in amounts]
