@@ -43,7 +43,7 @@ def estimate_missing_amounts(history: DataFrame) -> DataFrame:
 def suggest_entities(history: DataFrame, clues: Sequence[str] = ("client_id", "product")) -> DataFrame:
     """Suggest an entity for rows that lack one (``role`` missing) and for held-out rows (test).
 
-    Each clue proposes the likeliest entity among the rows that share its value, and the first that can decides.
+    The suggestion is the likeliest entity among the rows that share the first clue whose value has been seen.
     """
     known, asked = _split(history, "commercial_name")
     name = F.col("commercial_name")
@@ -82,8 +82,8 @@ def _proposals(known: DataFrame, clue: str, shares: DataFrame) -> DataFrame:
     counts = known.groupBy(short_digest([clue]).alias("level"), "commercial_name").count()
     best = F.max(record(weight=F.col("count") + _PRIOR_ROWS * F.col("share"), name=F.col("commercial_name")))
     proposal = record(confidence=best["weight"] / (F.sum("count") + _PRIOR_ROWS), suggested=best["name"])
-    stored = checkpointed(counts.join(shares, "commercial_name").groupBy("level").agg(proposal.alias(f"by_{clue}")))
-    return broadcast_if_small(stored, stored.count())
+    levels = checkpointed(counts.join(shares, "commercial_name").groupBy("level").agg(proposal.alias(f"by_{clue}")))
+    return broadcast_if_small(levels, levels.count())
 
 
 def _split(history: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:

@@ -13,11 +13,10 @@ from snapledger.operators.ranges import in_ranges
 
 
 def first_choices(contents: DataFrame) -> DataFrame:
-    """Per ``head`` that has a candidate: the head of its ``choice``, that pair's ``equal_fields`` and ``gap``,
-    and whether the choice is ``unrivalled`` by any other content with the same score.
+    """Per ``head`` that has a candidate: the head of its ``choice``, and that pair's ``equal_fields`` and ``gap``.
 
-    A content is offered on one shelf for each way to agree with it, and looks for the nearest amounts on the
-    matching shelves of the other side.
+    The choice is ``unrivalled`` if no other content has the same score. A content is offered on one shelf for each
+    way to agree with it, and looks for the nearest amounts on the matching shelves of the other side.
     """
     offered, seeking = _on_shelves(contents, F.col("is_old")), _on_shelves(contents, ~F.col("is_old"))
     spots = (

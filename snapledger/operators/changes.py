@@ -120,8 +120,8 @@ def pair_corrections(
         for age, on_side in sides.items()
     ]
     one_to_one = all_of(F.count_if(on_side & none_null(key)) == 1 for on_side in sides.values())
-    keys = changed.groupBy(sort_lead([*by, *key]), *by, *key).agg(*values, one_to_one.alias("paired"))
-    return keys.where("paired").select(keys.columns[1:-1])
+    keys = changed.groupBy(sort_lead([*by, *key]).alias("lead"), *by, *key).agg(*values, one_to_one.alias("paired"))
+    return keys.where("paired").drop("lead", "paired")
 
 
 def classify_changes(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import all_of
+from snapledger.functions.columns import all_of, sum_or_zero
 
 BROADCAST_ROWS = 100_000
 
@@ -23,6 +23,12 @@ def labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -> Data
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def add_up(frames: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Sum the count columns of several frames per group: an outer join that adds up before it shuffles."""
+    counts = stack(frames)
+    return counts.groupBy(*by).agg(*(sum_or_zero(name).alias(name) for name in counts.columns if name not in by))
+
+
 def broadcast_if_small(frame: DataFrame, row_count: int) -> DataFrame:
     """Mark a frame of short rows for broadcast if its counted rows are few.
 

@@ -65,9 +65,14 @@ def versions(history: DataFrame) -> DataFrame:
     return history.where(~is_operation(DELETE))
 
 
+def open_versions(history: DataFrame) -> DataFrame:
+    """The versions that no load has ended."""
+    return versions(history).where(F.col("valid_to").isNull())
+
+
 def current_rows(history: DataFrame) -> DataFrame:
-    """The current table as the history implies it: the versions that are still open."""
-    return versions(history).where(F.col("valid_to").isNull()).select(*CURRENT.names)
+    """The current table as the history implies it."""
+    return open_versions(history).select(*CURRENT.names)
 
 
 def repeated_hashes(current: DataFrame) -> DataFrame:
@@ -139,11 +144,16 @@ def history_of_series(
     )
 
 
+def loads_with_status(audit: DataFrame, *statuses: str) -> DataFrame:
+    """The ``load_id`` of the attempts that have one of the statuses, ready to be joined to their many records."""
+    loads = audit.where(F.col("status").isin(*statuses)).select("load_id")
+    return broadcast_if_small(loads, loads.count())
+
+
 def usable_records(log: DataFrame, audit: DataFrame) -> DataFrame:
     """The records of a change feed, batch or stream, that are dated, well-formed and of a completed load."""
-    completed = audit.where(F.col("status") == SUCCESS).select("load_id")
     well_formed = log.where(F.col("valid_from").isNotNull() & F.col("operation").isin(*OPERATIONS))
-    return well_formed.join(completed, "load_id", "left_semi")
+    return well_formed.join(loads_with_status(audit, SUCCESS), "load_id", "left_semi")
 
 
 def with_validity(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.digests import short_digest
 from snapledger.schema import COUNT, DATA_COLUMNS, TEXT, table
 from snapledger.session import task_count
-from snapledger.sources.scratch import checkpointed, stored
+from snapledger.sources.scratch import stored
 from snapledger.sources.tables import local_table
 
 ROWS_PER_TASK = 250_000
@@ -36,10 +36,11 @@ def minimal_keys(
     tolerance: Fraction = Fraction(5, 100),
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """The sets of columns that leave at most ``tolerance`` of the rows repeated within their file, while no
-    smaller part of them does. Null equals null.
+    """The smallest sets of columns that leave at most ``tolerance`` of the rows repeated within their file.
+
+    A set is reported if no part of it qualifies too. Null equals null.
     """
-    rows = checkpointed(clean.groupBy("file_name", *columns).count())
+    rows = stored(clean.groupBy("file_name", *columns).count())
     total, *variety = rows.agg(F.sum("count"), *(F.approx_count_distinct(name, 0.2) for name in columns)).first()
     remaining = [name for _, name in sorted(zip(variety, columns), reverse=True)]
 
@@ -48,7 +49,7 @@ def minimal_keys(
     while remaining and total and total - rows.count() <= tolerance * total:
         pivot, *remaining = remaining
         distinct += _distinct_counts(rows, [pivot], remaining, rows_per_task)
-        rows = checkpointed(rows.select("file_name", *remaining).distinct())
+        rows = stored(rows.select("file_name", *remaining).distinct())
 
     keys = {key: total - count for key, count in distinct.items() if total - count <= tolerance * total}
     minimal = (
@@ -63,14 +64,15 @@ def _distinct_counts(rows: DataFrame, fixed: list[str], free: list[str], limit:
     """Distinct values within files of ``fixed`` plus each subset of ``free``. The rows must be distinct."""
     grouped = rows.select("file_name", *fixed, *free, short_digest(["file_name", *fixed]).alias("group"))
     crowded = stored(grouped.groupBy("group").count().where(F.col("count") > limit))
+    shares = rows.count() // limit
     if not free or crowded.isEmpty():
-        return _count_in_tasks(grouped, fixed, free, rows.count() // limit)
+        return _count_in_tasks(grouped, fixed, free, shares)
 
-    rest = checkpointed(grouped.join(crowded, "group", "left_semi"))
+    rest = stored(grouped.join(crowded, "group", "left_semi"))
     pivot, *others = free
-    without_pivot = checkpointed(rest.select("file_name", *fixed, *others).distinct())
+    without_pivot = stored(rest.select("file_name", *fixed, *others).distinct())
     return (
-        _count_in_tasks(grouped.join(crowded, "group", "left_anti"), fixed, free, rows.count() // limit)
+        _count_in_tasks(grouped.join(crowded, "group", "left_anti"), fixed, free, shares)
         + _distinct_counts(rest, [*fixed, pivot], others, limit)
         + _distinct_counts(without_pivot, fixed, others, limit)
     )
@@ -88,8 +90,9 @@ def _count_in_tasks(grouped: DataFrame, fixed: list[str], free: list[str], share
         found = list(_repeats(fixed, free, members, classes, codes))
         return pa.table({"key": [key for key, _ in found], "count": [len(share) - repeats for _, repeats in found]})
 
-    tasks = task_count(grouped.sparkSession)
-    shared_out = grouped.withColumn("share", F.pmod("group", F.lit(max(shares, tasks))))
+    # Several shares per task even out the chance by which they are assigned.
+    shares = max(shares, 4 * task_count(grouped.sparkSession))
+    shared_out = grouped.withColumn("share", F.pmod("group", F.lit(shares)))
     counts = shared_out.groupBy("share").applyInArrow(count_share, "key array<string>, count long")
     return Counter({frozenset(key): count for key, count in counts.groupBy("key").sum("count").collect()})
 

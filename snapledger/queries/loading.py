@@ -7,7 +7,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.errors import DataQualityError
+from snapledger.errors import DataQualityError, ReconciliationError
+from snapledger.operators.history import open_versions
 from snapledger.plans.backfill import rebuild_store
 from snapledger.plans.close import daily_close
 from snapledger.plans.health import monitoring_sections
@@ -52,9 +53,12 @@ def ingest_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a load with its data written but not committed, run again, return the history."""
     inbox, store = _install(spark, data_dir)
-    for snapshot in find_pending(inbox, store)[:1]:
+    visible = store.loads.folders
+    if pending := find_pending(inbox, store):
         with suppress(DataQualityError):
-            prepare_load(store, inbox, snapshot)
+            prepare_load(store, inbox, pending[0])
+    if Store.open(spark, store.root).loads.folders != visible:
+        raise ReconciliationError("readers see a load that was never committed")
     return _ingest(inbox, store.root).loads.history()
 
 
@@ -72,12 +76,12 @@ def load_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_snapshot_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the next pending snapshot, whatever its quality."""
-    return _force_next_load(spark, data_dir).loads.history()
+    return _force_next_load(spark, data_dir, stored_history(spark, data_dir)).loads.history()
 
 
 def upsert_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after merging the next pending snapshot, whatever its quality."""
-    return _force_next_load(spark, data_dir).loads.current()
+    return _force_next_load(spark, data_dir, open_versions(stored_history(spark, data_dir))).loads.current()
 
 
 def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +95,14 @@ def _new_inbox(spark: SparkSession, data_dir: str) -> Inbox:
     return Inbox(spark, folder)
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> Store:
+def _new_store(spark: SparkSession, data_dir: str, history: DataFrame) -> Store:
     audit = read_table(spark, data_dir, "load_audit")
-    return Store.create(scratch_folder(spark, "store"), stored_history(spark, data_dir), audit)
+    return Store.create(scratch_folder(spark, "store"), history, audit)
 
 
 def _install(spark: SparkSession, data_dir: str) -> tuple[Inbox, Store]:
-    return tuple(side_by_side(spark, lambda: _new_inbox(spark, data_dir), lambda: _new_store(spark, data_dir)))
+    history = stored_history(spark, data_dir)
+    return side_by_side(spark, lambda: _new_inbox(spark, data_dir), lambda: _new_store(spark, data_dir, history))
 
 
 def _ingest(inbox: Inbox, store_folder: str, quarantine: bool = False) -> Store:
@@ -112,9 +117,9 @@ def _ingest_and_audit(spark: SparkSession, data_dir: str, quarantine: bool) -> D
     return _ingest(inbox, before.root, quarantine).audit().where(F.col("load_id") > before.last_load_id)
 
 
-def _force_next_load(spark: SparkSession, data_dir: str) -> Store:
+def _force_next_load(spark: SparkSession, data_dir: str, history: DataFrame) -> Store:
     dated = pending_snapshots(spark, data_dir).dropna().orderBy("load_order")
-    due, store = side_by_side(spark, dated.first, lambda: _new_store(spark, data_dir))
+    due, store = side_by_side(spark, dated.first, lambda: _new_store(spark, data_dir, history))
     if due is not None:
         raw = raw_rows(spark, data_dir).where(F.col("file_name") == due.file_name)
         force_load(store, raw, due.file_name, due.file_checksum, due.snapshot_date)

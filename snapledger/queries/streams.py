@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.sources.scratch import scratch_folder
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.sources.versions import read_published
-from snapledger.streaming.change_feed import start_change_windows
+from snapledger.streaming.change_feed import read_change_windows, start_change_windows
 from snapledger.streaming.deliveries import read_routed, start_quality_counters, start_routing
 from snapledger.streaming.replica import FLOW_COLUMNS, LIVE_COLUMNS, Replica
 from snapledger.streaming.snapshots import StreamedStore
@@ -50,7 +50,7 @@ def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records that each attempt wrote, per ten minutes and operation."""
     folder = scratch_folder(spark, "windows")
     start_change_windows(stream_table(spark, data_dir, "change_log"), folder).awaitTermination()
-    return read_published(spark, folder)
+    return read_change_windows(spark, folder)
 
 
 def _replica(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Replica:

@@ -8,10 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import any_of, named, sum_or_zero
+from snapledger.functions.columns import any_of, named
 from snapledger.functions.dates import days_between
 from snapledger.functions.money import percent
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import add_up
 from snapledger.operators.history import is_operation, operation_counts
 from snapledger.operators.timeline import Timeline
 from snapledger.schema import BUSINESS_KEY, INSERT
@@ -55,7 +55,7 @@ def late_arrivals(timeline: Timeline) -> DataFrame:
 def change_rates(timeline: Timeline, by: str) -> DataFrame:
     """Per load and value of a column: the shares of the previous snapshot kept, corrected and deleted."""
     found = _previous_rows(timeline, [by])
-    outcomes = _add_up([found, _endings(timeline, [by])], ["load_date", by])
+    outcomes = add_up([found, _endings(timeline, [by])], ["load_date", by])
     rows = F.col("previous_rows")
     return outcomes.select(
         "load_date",
@@ -75,7 +75,7 @@ def change_rates_by_age(timeline: Timeline) -> DataFrame:
         for frame in (_previous_rows(timeline, ["date"]), changes_by_date(timeline))
     ]
     exposed = F.col("previous_rows")
-    ages = _add_up(by_age, ["age_days"]).where(F.greatest(exposed, "corrected", "deleted", "inserted") > 0)
+    ages = add_up(by_age, ["age_days"]).where(F.greatest(exposed, "corrected", "deleted", "inserted") > 0)
     return ages.select(
         "age_days",
         exposed.alias("exposed_rows"),
@@ -114,7 +114,7 @@ def repeated_key_outcomes(timeline: Timeline, key: Sequence[str] = BUSINESS_KEY)
     """For keys shared by several movements: how many saw each mix of outcomes at each load."""
     inserts = timeline.later_rows().where(is_operation(INSERT)).select("load_date", *key, F.lit(1).alias("inserted"))
     shared = _previous_rows(timeline, key, min_rows=2)
-    per_key = _add_up([shared, _endings(timeline, key), inserts], ["load_date", *key])
+    per_key = add_up([shared, _endings(timeline, key), inserts], ["load_date", *key])
     return (
         per_key.where(F.col("previous_rows") > 0)
         .groupBy("load_date", _unchanged().alias("unchanged"), "corrected", "deleted", "inserted")
@@ -132,11 +132,5 @@ def _endings(timeline: Timeline, by: Sequence[str]) -> DataFrame:
     return timeline.ended_versions().select("load_date", *by, *named(corrected=corrected, deleted=1 - corrected))
 
 
-def _add_up(frames: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
-    """Sum the count columns of several frames per group: an outer join that adds up before it shuffles."""
-    counts = stack(frames)
-    return counts.groupBy(*by).agg(*(sum_or_zero(name).alias(name) for name in counts.columns if name not in by))
-
-
 def _unchanged() -> Column:
     return F.col("previous_rows") - F.col("corrected") - F.col("deleted")

@@ -59,11 +59,11 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("snapledger").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+    return tuple(step.result() for step in running)
 
 
 def task_count(spark: SparkSession) -> int:

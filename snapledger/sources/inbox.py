@@ -167,7 +167,9 @@ def unpack_bundle(listing: DataFrame, rows: DataFrame, folder: str) -> None:
     Each snapshot becomes a Parquet delivery of its own; one that is listed without rows is empty.
     """
     # Folders are named by a hash, since a file name may hold characters that a path cannot.
-    rows.withColumn("delivery", F.md5("file_name")).drop("file_name").write.partitionBy("delivery").parquet(folder)
+    writer = rows.withColumn("delivery", F.md5("file_name")).drop("file_name").write.partitionBy("delivery")
+    # A row group is cleaned by one task, and these rows compress so well that a default one holds millions.
+    writer.option("parquet.block.row.count.limit", 50_000).parquet(folder)
     rows.drop("file_name").limit(0).write.parquet(f"{folder}/delivery=empty")
     location = F.concat(F.lit("delivery="), F.md5("file_name"))
     written = location.isin(filesystem.names_in(rows.sparkSession, folder))

@@ -2,25 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapledger.operators.frames import add_up
 from snapledger.operators.history import operation_counts
-from snapledger.schema import OPERATIONS
-from snapledger.streaming.sinks import start_publishing
+from snapledger.schema import CLOCK, COUNT, OPERATIONS, table
+from snapledger.sources import filesystem
+from snapledger.sources.versions import Versions
+from snapledger.streaming.sinks import start
+
+_COUNTS = table(window_start=CLOCK, load_id=COUNT, inserted=COUNT, corrected=COUNT, deleted=COUNT, invalid=COUNT)
 
 
 def start_change_windows(
     feed: DataFrame, folder: str, length: str = "10 minutes", every: str | None = None
 ) -> StreamingQuery:
-    """Publish the distinct records that each attempt wrote per window of ``logged_at``, by operation.
+    """Publish the distinct records that each attempt wrote per window of ``logged_at``, by operation."""
+    spark, versions = feed.sparkSession, Versions(feed.sparkSession, folder)
+
+    def count(records: DataFrame, batch_id: int) -> None:
+        if (latest := versions.latest()) and filesystem.exists(spark, f"{latest}/_BATCH_{batch_id}"):
+            # The batch was counted before a stop, but it has to be read for Spark to save its state.
+            records.write.format("noop").mode("append").save()
+            return
+        window_start = F.window("logged_at", length)["start"].alias("window_start")
+        invalid = F.count_if(~F.col("operation").isin(*OPERATIONS) | F.isnull("operation")).alias("invalid")
+        added = records.groupBy(window_start, "load_id").agg(*operation_counts(), invalid)
+        totals = add_up([read_change_windows(spark, folder), added], ["window_start", "load_id"])
+        with versions.publishing() as version:
+            totals.write.parquet(f"{version}/counts")
+            filesystem.create_marker(spark, f"{version}/_BATCH_{batch_id}")
+
+    records = _first_sightings(feed.select("row_hash", "load_id", "operation", "logged_at"))
+    return start(records.writeStream.outputMode("update").foreachBatch(count), folder, every)
+
+
+def read_change_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts after the last completed batch."""
+    return Versions(spark, folder).read("counts", _COUNTS)
+
+
+def _first_sightings(records: DataFrame) -> DataFrame:
+    """In update mode: each distinct record once, in the batch in which it first occurs.
 
-    A repeat may come at any distance and no late record may be lost, so there is no watermark. The state keeps
-    one small key per record, spread by hash, which ``build_session`` has Spark hold on disk.
+    Unlike ``dropDuplicates``, an aggregate merges repeats before the shuffle. A repeat may come at any distance,
+    so there is no watermark; the state has one small entry per record, and ``build_session`` keeps it on disk.
     """
-    records = feed.select("row_hash", "load_id", "operation", "logged_at").dropDuplicates(["row_hash", "load_id"])
-    invalid = F.count_if(~F.col("operation").isin(*OPERATIONS) | F.isnull("operation")).alias("invalid")
-    counts = records.groupBy(F.window("logged_at", length), "load_id").agg(*operation_counts(), invalid)
-    by_start = counts.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return start_publishing(by_start, folder, every)
+    # In a stream the current time is that of the batch, and stays the same when the batch is run again.
+    sightings = records.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return sightings.groupBy(*records.columns).agg(is_new).where("is_new").drop("is_new")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapledger.functions.columns import sum_or_zero
 from snapledger.functions.money import net_amount
 from snapledger.operators.frames import stack
-from snapledger.operators.history import ended_hash, usable_records, versions
+from snapledger.operators.history import ended_hash, loads_with_status, usable_records, versions
 from snapledger.schema import CHANGE_LOG, COUNT, CURRENT, DAY, FAILED, FLAG, MONEY_TOTAL, SUCCESS, table
 from snapledger.sources import filesystem
 from snapledger.sources.scratch import checkpointed
@@ -70,7 +70,7 @@ class Replica:
     def merge(self, batch: DataFrame, audit: DataFrame) -> None:
         """Apply the records of successful loads. Those of loads without an outcome wait for a later batch."""
         records = batch.unionByName(self._versions.read("waiting", CHANGE_LOG))
-        waiting = records.join(audit.where(F.col("status").isin(SUCCESS, FAILED)), "load_id", "left_anti")
+        waiting = records.join(loads_with_status(audit, SUCCESS, FAILED), "load_id", "left_anti")
         events, paths = self._events(usable_records(records, audit)), self._paths()
         before = checkpointed(_deciding(self._read(paths).join(events, "row_hash", "left_semi")))
 

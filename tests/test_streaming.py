@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from snapledger.queries import loading_sql, streams_sql
 from snapledger.schema import AUDIT, CHANGE_LOG, SNAPSHOT_ROWS
+from snapledger.sources import filesystem
 from snapledger.sources.tables import local_table, read_table, stream_table
 from snapledger.sources.versions import read_published
-from snapledger.streaming.change_feed import start_change_windows
+from snapledger.streaming.change_feed import read_change_windows, start_change_windows
 from snapledger.streaming.deliveries import read_routed, start_quality_counters, start_routing
 from snapledger.streaming.replica import Replica
 from snapledger.streaming.snapshots import StreamedStore
@@ -49,18 +50,29 @@ def test_each_row_is_routed_once(spark, awkward_dir, tmp_path):
     assert routed.where("sink = 'quarantine' AND raw.date = 's/f'").count() == 1
 
 
-@pytest.mark.parametrize(
-    ("name", "start", "statement"),
-    [
-        ("snapshot_rows", start_quality_counters, streams_sql.QUALITY_COUNTERS),
-        ("change_log", start_change_windows, streams_sql.CHANGE_WINDOWS),
-    ],
-    ids=["quality", "windows"],
-)
-def test_counters_carry_on_after_a_stop(spark, awkward_dir, tmp_path, name, start, statement):
+def test_quality_counters_carry_on_after_a_stop(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "out")
-    in_two_sittings(spark, awkward_dir, tmp_path, name, lambda stream: start(stream, out))
-    assert bag(read_published(spark, out)) == expected(awkward_dir, statement)
+    in_two_sittings(spark, awkward_dir, tmp_path, "snapshot_rows", lambda raw: start_quality_counters(raw, out))
+    assert bag(read_published(spark, out)) == expected(awkward_dir, streams_sql.QUALITY_COUNTERS)
+
+
+@pytest.mark.parametrize("published", [True, False])
+def test_windows_count_a_record_once_across_batches_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, published):
+    feed, create_marker = stream_table(spark, awkward_dir, "change_log", files_per_batch=1), filesystem.create_marker
+
+    def stop_around_publishing(session, path):
+        if not path.endswith("_PUBLISHED"):
+            return create_marker(session, path)
+        monkeypatch.undo()
+        if published:
+            create_marker(session, path)
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(filesystem, "create_marker", stop_around_publishing)
+    with pytest.raises(StreamingQueryException):
+        start_change_windows(feed, str(tmp_path)).awaitTermination()
+    start_change_windows(feed, str(tmp_path)).awaitTermination()
+    assert bag(read_change_windows(spark, str(tmp_path))) == expected(awkward_dir, streams_sql.CHANGE_WINDOWS)
 
 
 def test_a_replica_survives_disorder_and_a_repeated_batch(spark, awkward_dir, tmp_path, monkeypatch):
