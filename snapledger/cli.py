@@ -20,6 +20,7 @@ from snapledger.queries.catalog import all_queries
 from snapledger.session import build_session
 from snapledger.sources.inbox import Inbox
 from snapledger.sources.store import Store
+from snapledger.sources.tables import read_parquet
 from snapledger.sources.versions import publish_table
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 _ARGUMENTS = {
     "inbox": "folder that the snapshots are delivered to",
     "store": "folder of the current, history, audit and quality tables",
+    "history": "Parquet table with the columns of transaction_h",
+    "audit": "Parquet table with the columns of load_audit",
     "reports": "folder to publish reports in",
     "tables": "folder of named Parquet tables",
     "statement": "SQL on transaction_c, transaction_h, load_audit and dq_result",
@@ -61,6 +64,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(spark, args.inbox, args.store)
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Replace the store by a history and its audit that were exported from elsewhere."""
+    Store.create(args.store, read_parquet(spark, args.history), read_parquet(spark, args.audit))
+
+
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Profile the raw snapshots."""
     _deliver_sections(profile_sections(Inbox(spark, args.inbox).rows()), args)
@@ -137,6 +145,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--dates-from-names", action="store_true", help="trust a yyyy-mm-dd date in a file's name")
     add(_close, "inbox", "store", "reports")
     add(_backfill, "inbox", "store")
+    add(_adopt, "history", "audit", "store")
     add(_profile, "inbox", has_result=True)
     add(_report, "store", has_result=True)
     add(_monitor, "store", has_result=True)

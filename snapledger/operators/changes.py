@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import all_of, fan_out, none_null, record
 from snapledger.functions.dates import date_array
 from snapledger.functions.digests import sort_lead
-from snapledger.operators.frames import group_by_each, set_label
+from snapledger.operators.frames import group_by_each, set_label, stack
 from snapledger.operators.identity import expand_copies
 from snapledger.operators.normalize import normalize
 from snapledger.operators.series import SeriesFile
@@ -139,8 +139,12 @@ def classify_changes(
     )
     appeared, paired = F.col("side") == APPEARED, F.col("partner").isNotNull()
     operation = F.when(appeared & paired, UPDATE).when(appeared, INSERT).when(~paired, DELETE)
+    # Unlike a join, this leaves the rows partitioned by hash alone, ready for windows across snapshots.
     return (
-        changed.join(partners, [*by, "row_hash"], "left")
+        stack([changed, partners])
+        .repartition("row_hash")
+        .withColumn("partner", F.max("partner").over(Window.partitionBy("row_hash", *by)))
+        .where(F.col("side").isNotNull())
         .withColumns({"operation": operation, "previous_row_hash": F.when(appeared, F.col("partner"))})
         .drop("partner")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from snapledger.operators.changes import series_table
 from snapledger.operators.history import history_of_series
 from snapledger.operators.identity import with_row_hash
 from snapledger.operators.normalize import normalize
-from snapledger.operators.series import SeriesFile, file_dates, series_of
+from snapledger.operators.series import SeriesFile, file_dates, series_of, unloaded_files
 from snapledger.schema import SUCCESS
 from snapledger.sources.inbox import Inbox
 from snapledger.sources.store import Store, checksum_folder
 from snapledger.spec import MOVEMENTS, FeedSpec
 
+log = logging.getLogger(__name__)
+
 
 def backfill(spark: SparkSession, inbox_folder: str, store_folder: str, spec: FeedSpec = MOVEMENTS) -> Store:
     """Replace the store by one built from all snapshots in the inbox; the daily ingest continues from it.
@@ -27,7 +30,11 @@ def backfill(spark: SparkSession, inbox_folder: str, store_folder: str, spec: Fe
     raw = inbox.rows()
     for delivery in inbox.deliveries():
         inbox.read(delivery)
-    return rebuild_store(raw, store_folder, spec, inbox.listing(checksum_folder(store_folder)))
+    listing = inbox.listing(checksum_folder(store_folder))
+    store = rebuild_store(raw, store_folder, spec, listing)
+    for delivery in inbox.deliveries(unloaded_files(listing, store.audit(), spec)):
+        log.warning("%s has no date of its own; it was left out and the ingest will reject it", delivery.file_name)
+    return store
 
 
 def rebuild_store(

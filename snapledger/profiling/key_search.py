@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.digests import short_digest
 from snapledger.schema import COUNT, DATA_COLUMNS, TEXT, table
-from snapledger.session import task_count
 from snapledger.sources.scratch import stored
 from snapledger.sources.tables import local_table
 
@@ -64,7 +63,8 @@ def _distinct_counts(rows: DataFrame, fixed: list[str], free: list[str], limit:
     """Distinct values within files of ``fixed`` plus each subset of ``free``. The rows must be distinct."""
     grouped = rows.select("file_name", *fixed, *free, short_digest(["file_name", *fixed]).alias("group"))
     crowded = stored(grouped.groupBy("group").count().where(F.col("count") > limit))
-    shares = rows.count() // limit
+    # Shares are much smaller than a task could hold, so that they spread evenly.
+    shares = 10 * rows.count() // limit + 1
     if not free or crowded.isEmpty():
         return _count_in_tasks(grouped, fixed, free, shares)
 
@@ -90,8 +90,6 @@ def _count_in_tasks(grouped: DataFrame, fixed: list[str], free: list[str], share
         found = list(_repeats(fixed, free, members, classes, codes))
         return pa.table({"key": [key for key, _ in found], "count": [len(share) - repeats for _, repeats in found]})
 
-    # Several shares per task even out the chance by which they are assigned.
-    shares = max(shares, 4 * task_count(grouped.sparkSession))
     shared_out = grouped.withColumn("share", F.pmod("group", F.lit(shares)))
     counts = shared_out.groupBy("share").applyInArrow(count_share, "key array<string>, count long")
     return Counter({frozenset(key): count for key, count in counts.groupBy("key").sum("count").collect()})

@@ -112,11 +112,11 @@ class Store:
 
         If the staged ``last_snapshot`` is given and current differs from it, the old store stays in force.
         """
-        spark = history.sparkSession
+        spark, history = history.sparkSession, history.select(HISTORY.names).to(HISTORY)
         with Versions(spark, root).publishing() as folder:
             side_by_side(
                 spark,
-                lambda: Loads.opening(history.to(HISTORY), f"{folder}/opening", last_snapshot),
+                lambda: Loads.opening(history, f"{folder}/opening", last_snapshot),
                 lambda: audit.to(AUDIT).write.parquet(f"{folder}/audit/opening.parquet"),
                 lambda: write_records(spark, [], QUALITY, f"{folder}/quality/opening.parquet"),
             )

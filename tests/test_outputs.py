@@ -1,5 +1,6 @@
 """Publishing outputs, scratch space, and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -72,3 +73,27 @@ def test_a_day_on_the_command_line(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "9999-99-99" in printed
     assert "rules broken: client_id_not_null" in printed
+
+
+def test_moving_to_a_new_store_on_the_command_line(spark, tmp_path, caplog):
+    inbox, old, new, reports = (str(tmp_path / name) for name in ("inbox", "old", "new", "reports"))
+    write_rows(tmp_path / "inbox" / "movimientos_dia_1.parquet", [movement("A", 1.0)])
+    write_rows(tmp_path / "inbox" / "movimientos_dia_2.parquet", [movement("A", 2.0)])
+    assert main(["backfill", inbox, old]) == 0
+    assert "movimientos_dia_2.parquet has no date of its own" in caplog.text
+
+    exports = [str(tmp_path / name) for name in ("transaction_h", "load_audit")]
+    for export in exports:
+        assert main(["sql", old, f"SELECT * FROM {Path(export).name}", "--output", export]) == 0
+    assert main(["adopt", *(f"{export}/v000001/rows" for export in exports), new]) == 0
+
+    write_rows(tmp_path / "inbox" / "movimientos_dia_2.parquet", [movement("A", 2.0), movement("B", 5.0, day=2)])
+    assert main(["close", inbox, new, reports]) == 0
+    assert read_published(spark, f"{reports}/2024-03-02").where("dimension = 'total'").first().net == 7
+    history = Store.open(spark, new).loads.history()
+    assert bag(history.select("load_id", "operation")) == bag([(1, "INSERT"), (2, "UPDATE"), (2, "INSERT")])
+
+
+def test_a_ready_made_query_on_the_command_line(spark, small_dir, capsys):
+    assert main(["query", small_dir, "volume_by_entity"]) == 0
+    assert "(no informado)" in capsys.readouterr().out
