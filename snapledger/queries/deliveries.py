@@ -38,7 +38,7 @@ def declared_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which required columns each raw table lacks, judged by the schema in its files."""
+    """Which required columns each raw table lacks, going by the schema in its files."""
     return check_columns({name: read_parquet(spark, table_path(data_dir, name)) for name in RAW_TABLES})
 
 

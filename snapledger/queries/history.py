@@ -25,7 +25,7 @@ WITH written AS (
     SELECT load_id, count(*) AS history_rows FROM transaction_h GROUP BY load_id
 ), surviving AS (
     SELECT valid_from, count(*) AS current_rows FROM transaction_c GROUP BY valid_from
-), judged AS (
+), assessed AS (
     SELECT load_id, count(*) AS failed_rules FROM dq_result WHERE NOT passed GROUP BY load_id
 )
 SELECT a.load_id, a.snapshot_date, a.file_name, a.status,
@@ -35,7 +35,7 @@ SELECT a.load_id, a.snapshot_date, a.file_name, a.status,
 FROM load_audit a
 LEFT JOIN written w ON w.load_id = a.load_id
 LEFT JOIN surviving s ON s.valid_from = a.snapshot_date AND a.status = 'SUCCESS'
-LEFT JOIN judged j ON j.load_id = a.load_id
+LEFT JOIN assessed j ON j.load_id = a.load_id
 """
 
 

@@ -16,9 +16,9 @@ from snapledger.queries.inputs_sql import (
 )
 
 _UP_TO_FIRST_REJECTED = """
-    SELECT *, errors = '' AS accepted FROM judged
-    WHERE load_order <= ALL (SELECT load_order FROM judged WHERE errors <> '')"""
-_FIRST_DATED = "SELECT *, true AS accepted FROM judged WHERE load_order = 1 AND snapshot_date IS NOT NULL"
+    SELECT *, errors = '' AS accepted FROM assessed
+    WHERE load_order <= ALL (SELECT load_order FROM assessed WHERE errors <> '')"""
+_FIRST_DATED = "SELECT *, true AS accepted FROM assessed WHERE load_order = 1 AND snapshot_date IS NOT NULL"
 
 
 def _run(attempts: str = _UP_TO_FIRST_REJECTED, loadable: str = "true", skipped_ids: int = 0) -> str:
@@ -35,7 +35,7 @@ def _run(attempts: str = _UP_TO_FIRST_REJECTED, loadable: str = "true", skipped_
                bool_or(type IS NULL) AS no_type
         FROM staged GROUP BY file_name
     ) USING (file_name)
-), judged AS (
+), assessed AS (
     SELECT *, last_loaded IS NOT NULL AND coalesce(snapshot_date <= last_loaded, true) AS stale,
            if(unfit, 'amount_unfit', concat_ws(',',
               if(no_client, 'client_id_not_null', NULL), if(no_date, 'date_parsed', NULL),
@@ -111,16 +111,21 @@ SELECT * FROM (
     SELECT * FROM final_current
 )"""
 
+_RECORDED_RESULTS = f"""
+SELECT *, {RULE_OUTCOME} FROM (
+    SELECT load_id, snapshot_date, r.* FROM validated JOIN rule_results r USING (file_name)
+    UNION ALL
+    SELECT load_id, snapshot_date, file_name, unnest(['file_not_empty', 'snapshot_after_last_load']), 'ERROR',
+           unnest([row_count = 0, stale])::BIGINT, 1
+    FROM validated
+)"""
+
 QUALITY_AFTER_RERUN = f"""
-WITH {_run()}, {RULE_RESULTS}, both_runs AS (
+WITH {_run()}, {RULE_RESULTS}, validated AS (
     SELECT * FROM (FROM attempts UNION ALL SELECT * REPLACE (load_id + 1 AS load_id) FROM attempts WHERE NOT accepted)
     WHERE errors <> 'amount_unfit'
 )
-SELECT *, {RULE_OUTCOME} FROM (
-    SELECT load_id, r.* FROM both_runs JOIN rule_results r USING (file_name)
-    UNION ALL SELECT load_id, file_name, 'file_not_empty', 'ERROR', (row_count = 0)::BIGINT, 1 FROM both_runs
-    UNION ALL SELECT load_id, file_name, 'snapshot_after_last_load', 'ERROR', stale::BIGINT, 1 FROM both_runs
-)"""
+SELECT * EXCLUDE (snapshot_date) FROM ({_RECORDED_RESULTS})"""
 
 HISTORY_AFTER_RESTART = f"WITH {_run(skipped_ids=1)} SELECT * FROM final"
 
@@ -136,16 +141,14 @@ FROM final_current GROUP BY ({column})"""
     for column in ("", "product", "fund", "commercial_name")
 )
 
-_LOADED = f"(FROM ({INGEST_AUDIT}) WHERE status = 'SUCCESS')"
-_LOAD_COUNTS = f"""(
-SELECT snapshot_date AS load_date, rows_read - rows_inserted + rows_deleted AS previous_rows,
-       rows_inserted AS inserted, rows_updated AS corrected, rows_deleted AS deleted
-FROM {_LOADED})"""
-_LOAD_RESULTS = f"({QUALITY_AFTER_RERUN}) JOIN {_LOADED} USING (load_id, file_name)"
-
-MONITORING_REPORT = long_table(
-    load_churn=(churn_rates(_LOAD_COUNTS), "load_date"),
-    rule_failures=(rate_drift(_LOAD_RESULTS), "rule_name", "snapshot_date"),
+MONITORING_REPORT = f"""
+WITH {_run()}, {RULE_RESULTS}, validated AS (FROM attempts WHERE accepted), load_counts AS (
+    SELECT snapshot_date AS load_date, rows_read - rows_inserted + rows_deleted AS previous_rows,
+           rows_inserted AS inserted, rows_updated AS corrected, rows_deleted AS deleted
+    FROM validated JOIN counts USING (load_id)
+)""" + long_table(
+    load_churn=(churn_rates("load_counts"), "load_date"),
+    rule_failures=(rate_drift(f"({_RECORDED_RESULTS})"), "rule_name", "snapshot_date"),
 )
 
 MERGED_HISTORY = f"WITH {_run(_FIRST_DATED)} SELECT * FROM final"

@@ -70,7 +70,7 @@ WITH used AS (
     FROM (SELECT table_name, row_hash AS hash, valid_from, operation = 'DELETE' AS ends FROM used
           UNION ALL SELECT table_name, previous_row_hash, valid_from, true FROM used WHERE operation = 'UPDATE')
     GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT *,
            (SELECT arg_max(live, e.valid_from) FROM events e WHERE e.table_name = u.table_name
                AND e.hash = u.row_hash AND e.valid_from < u.valid_from) IS TRUE AS own_live,
@@ -82,7 +82,7 @@ SELECT table_name, valid_from AS load_date, count(*) AS records,
        count(*) FILTER (operation <> 'DELETE' AND own_live) AS double_starts,
        count(*) FILTER (operation = 'DELETE' AND NOT own_live) AS orphan_deletes,
        count(*) FILTER (operation = 'UPDATE' AND NOT previous_live) AS dangling_updates
-FROM judged GROUP BY ALL"""
+FROM assessed GROUP BY ALL"""
 
 FILE_RECONCILIATION = f"""
 WITH {CLEAN}, {SERIES}, stored AS (

@@ -22,6 +22,8 @@ def bag(rows):
 def duck(data_dir):
     """A DuckDB connection with a view for each table in a data folder."""
     connection = duckdb.connect()
+    # With caching operators, DuckDB 2.0 ends the longest statement with an internal error once in some hundred runs.
+    connection.execute("SET enable_caching_operators = false")
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

@@ -1,4 +1,4 @@
-"""The models on held-out rows: they must do as well as simple rules, and never see what they are judged on."""
+"""The models on held-out rows: they must do as well as simple rules, and never see what they are scored on."""
 
 import math
 
