@@ -24,8 +24,8 @@ def parse_date(text: Column, formats: Sequence[str]) -> Column:
     """The day that the whole text names in the first format that reads it, else null.
 
     A format is made of ``yyyy``, ``M`` or ``MM``, ``d`` or ``dd``, and separators. Matching the shape and
-    casting is over twice as fast as ``try_to_date``, which throws internally on every miss, and
-    does not depend on the session's parser policy.
+    casting is over twice as fast as ``try_to_date``, which throws internally on every miss, and does not
+    depend on the session's parser policy.
     """
     return F.coalesce(*(_read(F.trim(text), date_format) for date_format in formats))
 

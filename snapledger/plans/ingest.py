@@ -36,7 +36,7 @@ class Pending(NamedTuple):
     delivery: Delivery
     snapshot_date: date | None
     tally: DataFrame
-    quarantine: bool
+    rows_to_quarantine: int
 
 
 def ingest(
@@ -78,11 +78,11 @@ def find_pending(
     tallies = quality.tally_rules(_loadable(raw, spec, quarantine, ["file_name"]), spec.rules, ["file_name"])
     if quarantine:
         # A snapshot is dated by all of its rows, also those that are set aside.
-        dates = file_dates(raw, spec).select("file_name", "snapshot_date")
-        tallies = dates.join(tallies.drop("snapshot_date"), "file_name", "left")
+        whole = file_dates(raw, spec).select("file_name", "snapshot_date", F.col("row_count").alias("delivered"))
+        tallies = whole.join(tallies.drop("snapshot_date"), "file_name", "left")
 
     names = local_table(inbox.spark, ({"file_name": name} for name in deliveries), table(file_name=TEXT))
-    files = names.join(tallies, "file_name", "left").fillna(0, ["row_count"])
+    files = names.join(tallies, "file_name", "left").fillna(0)
     if dates_from_names:
         files = files.withColumn("snapshot_date", F.coalesce(date_in_name(names.file_name), "snapshot_date"))
     return [
@@ -90,7 +90,7 @@ def find_pending(
             deliveries[file.file_name],
             file.snapshot_date,
             local_table(inbox.spark, [file.asDict(recursive=True)], files.schema),
-            quarantine,
+            file.delivered - file.row_count if quarantine else 0,
         )
         for file in files.orderBy(*load_order()).collect()
     ]
@@ -103,8 +103,8 @@ def prepare_load(store: Store, inbox: Inbox, snapshot: Pending) -> tuple[Attempt
     with _failure_recorded(store, attempt):
         raw = inbox.read(delivery)
         row_count = _validate(store, attempt, snapshot.tally)
-        set_aside = _write_quarantine(store, attempt, raw, spec) if snapshot.quarantine else 0
-        counts = _apply(store, attempt, _loadable(raw, spec, snapshot.quarantine), row_count, spec)
+        set_aside = _write_quarantine(store, attempt, raw, spec) if snapshot.rows_to_quarantine else 0
+        counts = _apply(store, attempt, _loadable(raw, spec, quarantine=set_aside > 0), row_count, spec)
     return attempt, {"rows_read": row_count + set_aside, "rows_quarantined": set_aside, **counts}
 
 
