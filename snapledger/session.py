@@ -35,6 +35,7 @@ def local_settings(cores: int) -> dict[str, str]:
     """Settings for one machine, where inputs are small and planning takes as long as computing."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
