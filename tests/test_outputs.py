@@ -75,7 +75,7 @@ def test_a_day_on_the_command_line(spark, tmp_path, capsys):
     assert "rules broken: client_id_not_null" in printed
 
 
-def test_moving_to_a_new_store_on_the_command_line(spark, tmp_path, caplog):
+def test_moving_to_a_new_store_on_the_command_line(spark, tmp_path, caplog, capsys):
     inbox, old, new, reports = (str(tmp_path / name) for name in ("inbox", "old", "new", "reports"))
     write_rows(tmp_path / "inbox" / "movimientos_dia_1.parquet", [movement("A", 1.0)])
     write_rows(tmp_path / "inbox" / "movimientos_dia_2.parquet", [movement("A", 2.0)])
@@ -92,6 +92,8 @@ def test_moving_to_a_new_store_on_the_command_line(spark, tmp_path, caplog):
     assert read_published(spark, f"{reports}/2024-03-02").where("dimension = 'total'").first().net == 7
     history = Store.open(spark, new).loads.history()
     assert bag(history.select("load_id", "operation")) == bag([(1, "INSERT"), (2, "UPDATE"), (2, "INSERT")])
+    assert main(["spent", new]) == 0
+    assert "opening/part=current_kept" in capsys.readouterr().out
 
 
 def test_a_ready_made_query_on_the_command_line(spark, small_dir, capsys):

@@ -56,6 +56,22 @@ def test_quality_counters_carry_on_after_a_stop(spark, awkward_dir, tmp_path):
     assert bag(read_published(spark, out)) == expected(awkward_dir, streams_sql.QUALITY_COUNTERS)
 
 
+def test_a_job_that_keeps_running_publishes_after_every_batch(spark, tmp_path):
+    out = str(tmp_path / "out")
+    (tmp_path / "snapshot_rows.parquet").mkdir()
+    job = start_quality_counters(stream_table(spark, str(tmp_path), "snapshot_rows"), out, every="200 milliseconds")
+    try:
+        for rows, client in enumerate(["A", None], start=1):
+            draft = write_rows(tmp_path / "draft", [movement(client, 1) | {"file_name": "a"}], SNAPSHOT_ROWS)
+            Path(draft).rename(tmp_path / "snapshot_rows.parquet" / f"{rows}.parquet")
+            # The first call may be answered by a look at the folder from just before the file arrived.
+            job.processAllAvailable()
+            job.processAllAvailable()
+            assert set(bag(read_published(spark, out).select("total_rows", "file_blocked"))) == {(rows, not client)}
+    finally:
+        job.stop()
+
+
 @pytest.mark.parametrize("published", [True, False])
 def test_windows_count_a_record_once_across_batches_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch, published):
     feed, create_marker = stream_table(spark, awkward_dir, "change_log", files_per_batch=1), filesystem.create_marker
