@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.curriculum import plan_curriculum, rotating_schedules
+from snapledger.llm.embedding_dedup import embedding_duplicates
 from snapledger.llm.exact_dedup import exact_duplicates
+from snapledger.llm.language import identify_languages
+from snapledger.llm.language_model import train_language_model
+from snapledger.llm.near_dedup import near_duplicates
 from snapledger.llm.piece_coding import encode_pieces
 from snapledger.llm.piece_model import read_model
 from snapledger.llm.secret_scan import SHAPE_KINDS, scan_secrets
 from snapledger.llm.substring_dedup import remove_repeated_passages
 from snapledger.llm.suffix_dedup import remove_repeated_bytes
+from snapledger.llm.toxicity import held_out, score_toxicity, train_toxicity
 from snapledger.sources.tables import read_table
 
 _UNUSUAL_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -43,6 +48,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity under a model that has not seen the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its ids under the default SentencePiece model, checked for parity and decoded again."""
     return encode_pieces(read_table(spark, data_dir, "documents"), read_model(spark))
@@ -56,6 +69,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(*columns).orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group under links between texts that share 85 % of their three-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of 20 that occur earlier, and a digest of the other words."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=20)
@@ -73,3 +91,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("content", 256).alias("kept_sha256"),
         "repeats",
     )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its language by text, markup and address, with the text model learnt from the documents."""
+    model = train_language_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its links to others of its label at a cosine of 0.98 or more, and the group that they form."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
