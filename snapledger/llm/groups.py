@@ -13,6 +13,8 @@ from snapledger.sources.scratch import stored
 
 Fold = Callable[[Column | str], Column]
 
+_FILTER_WORDS = 1 << 21
+
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], member: Column | str, **totals: tuple[Fold, Column | str]
@@ -38,6 +40,23 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, member: Column | str, h
     return salted.join(spread, [key, "_salt"], how).drop("_salt")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is wanted, and a few others, without a shuffle of rows. Use it before the exact join.
+
+    This is a Bloom filter of at most ``_FILTER_WORDS`` 64-bit words, which bounds its broadcast. Beyond some tens
+    of millions of keys it fills up and lets most rows pass.
+    """
+    word, hashed = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)), F.xxhash64(key, F.lit(1))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    present = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), present, "left_semi")
+
+
 def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
     """Add ``rank``, a row's place from 0 in a total order, by numbering ranges of rows side by side."""
     dealt = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

@@ -22,7 +22,7 @@ from snapledger.llm.batches import numbers, run_bounds, text_portions, whole_gro
 from snapledger.llm.chosen_path import Forest, signatures, suspect_clusters
 from snapledger.llm.components import connected_components, smallest_reachable
 from snapledger.llm.corpus import first_per_id, identified_texts
-from snapledger.llm.groups import into_tiles, look_up, sorted_by, with_group_totals
+from snapledger.llm.groups import into_tiles, look_up, probably_among, sorted_by, with_group_totals
 from snapledger.llm.shingles import overlaps, shingle_sets
 from snapledger.operators.frames import stack
 from snapledger.sources.scratch import stored
@@ -80,7 +80,8 @@ def _places() -> Column:
 def _confirmed_components(suspects: DataFrame, rows: DataFrame, check: _Check) -> DataFrame:
     """Overlapping clusters form a group, to which each text is sent once. Most groups fit one tile and are done."""
     groups = connected_components(suspects.select("doc_id", "anchor")).toDF("doc_id", "group")
-    members = stored(first_per_id(rows.join(groups, "doc_id"), "text_hash").select("doc_id", "group", "text"))
+    fetched = probably_among(rows, groups, "doc_id").join(groups, "doc_id")
+    members = stored(first_per_id(fetched, "text_hash").select("doc_id", "group", "text"))
 
     # A larger group is dealt into blocks. The hubs found there meet in the next round, which at least halves them.
     links, delegates, in_large_groups = [], members, None
