@@ -48,3 +48,8 @@ def fan_out(records: Iterable[Column]) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def rows_where(condition: Column | bool, copies: Column | int) -> Column:
+    """Aggregate: how many rows meet a condition, when each row stands for so many ``copies``."""
+    return sum_or_zero(F.when(F.lit(condition), copies))

@@ -7,10 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from snapledger.functions.columns import all_of, sum_or_zero
+from snapledger.session import task_count
+from snapledger.sources.scratch import checkpointed
 
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 << 20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +48,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], member: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table that has one row per key, however many rows share a key. Null equals null.
+
+    The table is broadcast if its rows and bytes are few. Otherwise this is a ``salted_join``.
+    """
+    if _fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), on, how)
+    return salted_join(rows, table, on, member, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], member: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A null-safe join in which any number of ``rows`` may share a key, while ``table`` has few per key.
+
+    Keys are salted by the rows' ``member``, and an entry of the table is copied only to the salts that ask for it.
+    """
+    salted = with_salt(rows, member)
+    spread = join_null_safe(salted.select(*on, "_salt").distinct(), table, on)
+    return join_null_safe(salted, spread, [*on, "_salt"], how).drop("_salt")
+
+
+def with_salt(rows: DataFrame, member: Column | str) -> DataFrame:
+    """Add ``_salt``, which spreads the members of any group over all tasks."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(task_count(rows.sparkSession))))
+
+
 def group_by_each(
     rows: DataFrame, column_sets: Sequence[Sequence[str]], *aggregates: Column, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -59,6 +92,20 @@ def group_by_each(
     return rows.groupingSets(sets, *columns).agg(set_no.alias("set_no"), *aggregates)
 
 
+def condense(rows: DataFrame, column_sets: Mapping[str, Sequence[str]], *aggregates: Column) -> dict[str, DataFrame]:
+    """Run ``group_by_each`` once and keep the result: per named set, its groups with their rows as ``copies``."""
+    groups = checkpointed(group_by_each(rows, list(column_sets.values()), F.count("*").alias("copies"), *aggregates))
+    return {name: groups.where(F.col("set_no") == number) for number, name in enumerate(column_sets)}
+
+
 def set_label(labels: Iterable[str]) -> Column:
     """The label of the column set that a row of ``group_by_each`` belongs to."""
     return F.lit(list(labels))[F.col("set_no")]
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    if table.count() > BROADCAST_ROWS:
+        return False
+    if all(isinstance(field.dataType, NumericType) for field in table.schema):
+        return True
+    return table.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= BROADCAST_BYTES
