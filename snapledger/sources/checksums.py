@@ -1,58 +1,105 @@
-"""SHA-256 checksums of files, so that a delivery is recognised again under any name."""
+"""SHA-256 checksums of files, so that a delivery is recognised again under any name.
+
+Files are read by Spark itself, with the session's file systems and credentials. Its binary reader holds a whole
+file in one value, so the text reader is used instead: it hands over the bytes in pieces, which one task per file
+feeds to the hash in constant memory.
+"""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.schema import TEXT, table
 from snapledger.sources.filesystem import literal
+from snapledger.sources.tables import local_table
+
+EMPTY_CHECKSUM = hashlib.sha256(b"").hexdigest()
 
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# Every Parquet page starts with this byte, so no piece is longer than a page.
+_SEPARATOR = b"\x15"
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+# The text reader unpacks files with these endings.
+_PACKED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``size_bytes``, ``modified_at`` and ``content`` of the files at or under the paths.
+    """``path``, ``size_bytes`` and ``modified_at`` of the files at or under the paths. No file is opened.
 
-    Names that start with a dot or an underscore are not data. A file is only opened if ``content`` is used.
+    Names that start with a dot or an underscore are not data. An empty file is, but it has no time.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([literal(path) for path in paths]).where(~F.col("path").rlike(r"/[._][^/]*\z"))
-    return files.withColumnsRenamed({"length": "size_bytes", "modificationTime": "modified_at"})
+    scan = _binary_reader(spark).load([literal(path) for path in paths])
+    # A scan has no row for an empty file, while its listing names all.
+    listed = local_table(spark, ({"uri": uri} for uri in scan.inputFiles()), table(uri=TEXT))
+    sized = scan.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    files = listed.select(_decoded("uri").alias("path")).where(~F.col("path").rlike(r"/[._][^/]*\z"))
+    return files.join(sized, "path", "left").fillna(0, ["size_bytes"])
 
 
-def with_checksums(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Replace the ``content`` of data files by its ``file_checksum``, computed in parallel on the executors.
+def with_checksums(files: DataFrame) -> DataFrame:
+    """Add the ``file_checksum`` to rows of ``data_files``, computed on the executors for files of any size.
 
-    A file of up to ``whole_file_bytes`` is read as one value; a larger one is streamed by a task of its own.
+    The exceptions are files that the text reader would alter, by unpacking them or dropping a byte order mark.
+    Those are read in one value, which Spark refuses beyond 2 GB.
     """
-    fits = F.col("size_bytes") <= whole_file_bytes
-    small = files.where(fits).withColumn("file_checksum", F.sha2("content", 256)).drop("content")
-    large = files.where(~fits).drop("content")
-    if not (large_count := large.count()):
-        return small
-    return small.unionByName(large.repartition(large_count).withColumn("file_checksum", _streamed_sha256(large.path)))
+    spark = files.sparkSession
+    sizes = dict(files.where("size_bytes > 0").select("path", "size_bytes").collect())
+    streamed = _streamed(spark, [path for path in sizes if not path.lower().endswith(_PACKED)])
+    # The reader does not say whether a file ends with the separator, but the size does.
+    checksums = {path: checksum for path, size, checksum in streamed if size == sizes[path]}
+    if altered := [literal(path) for path in sizes if path not in checksums]:
+        checksums.update(_binary_reader(spark).load(altered).select("path", F.sha2("content", 256)).collect())
+    rows = ({"path": path, "file_checksum": checksum} for path, checksum in checksums.items())
+    known = local_table(spark, rows, table(path=TEXT, file_checksum=TEXT))
+    return files.join(known, "path", "left").fillna(EMPTY_CHECKSUM, ["file_checksum"])
 
 
 def combined_checksum(checksum: Column) -> Column:
-    """Aggregate: one checksum for a delivery in parts, whatever their names. One part keeps its own."""
-    parts = F.sort_array(F.collect_list(checksum))
-    return F.when(F.size(parts) == 1, parts[0]).otherwise(F.sha2(F.concat_ws("", parts), 256))
-
-
-def _streamed_sha256(path: Column) -> Column:
-    def digest(location: str) -> str:
-        # Hadoop and Arrow have different schemes for S3, and Arrow expects an encoded URI.
-        system, name = FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
-        with system.open_input_stream(name, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
-
-    def digests(locations: pd.Series) -> pd.Series:
-        return locations.map(digest)
-
-    return F.pandas_udf(digests, "string")(path)
+    """Aggregate: one checksum for a delivery in parts, whatever their names and order. One part keeps its own."""
+    quarters = (F.conv(F.substring(checksum, start, 16), 16, 10).cast("decimal(28,0)") for start in (1, 17, 33, 49))
+    added_up = F.sha2(F.concat_ws(":", *map(F.sum, quarters)), 256)
+    return F.when(F.count("*") == 1, F.max(checksum)).otherwise(added_up)
+
+
+def _binary_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True)
+
+
+def _decoded(uri: str) -> Column:
+    """A file's URI spelled as the binary reader spells its path."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^:/]+):///", "$1:/")
+
+
+def _streamed(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, str]]:
+    """For each file, its path, size and checksum twice: without and with a separator at the end."""
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, sizes = defaultdict(hashlib.sha256), Counter()
+        for batch in batches:
+            files = pc.run_end_encode(batch["uri"])
+            pieces = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["piece"])
+            for uri, joined in zip(files.values.to_pylist(), pc.binary_join(pieces, _SEPARATOR).to_pylist()):
+                content = _SEPARATOR + joined if uri in hashes else joined
+                hashes[uri].update(content)
+                sizes[uri] += len(content)
+        for uri, running in hashes.items():
+            for ending in (b"", _SEPARATOR):
+                running.update(ending)
+                yield pa.record_batch({"uri": [uri], "size": [sizes[uri] + len(ending)], "sha": [running.hexdigest()]})
+
+    if not paths:
+        return []
+    # A session of its own keeps files from being split without changing how the caller's jobs read.
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _ONE_TASK_PER_FILE).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    text = session.read.text([literal(path) for path in paths], lineSep=_SEPARATOR.decode(), recursiveFileLookup=True)
+    pieces = text.select(F.col("_metadata.file_path").alias("uri"), F.col("value").cast("binary").alias("piece"))
+    digests = pieces.mapInArrow(digest, "uri string, size long, sha string")
+    return digests.select(_decoded("uri"), "size", "sha").collect()
