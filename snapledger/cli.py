@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.errors import LoadError
 from snapledger.plans.backfill import backfill
@@ -16,12 +19,14 @@ from snapledger.plans.ingest import ingest
 from snapledger.plans.insights import insight_sections
 from snapledger.plans.profile import profile_sections
 from snapledger.plans.sections import Section, long_table
+from snapledger.plans.upkeep import compact, migrate, recover_records, roll_back
 from snapledger.queries.catalog import all_queries
 from snapledger.session import build_session
 from snapledger.sources.inbox import Inbox
 from snapledger.sources.store import Store
 from snapledger.sources.tables import read_parquet
 from snapledger.sources.versions import publish_table
+from snapledger.spec import MOVEMENTS, FeedSpec
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +37,7 @@ _ARGUMENTS = {
     "audit": "Parquet table with the columns of load_audit",
     "reports": "folder to publish reports in",
     "tables": "folder of named Parquet tables",
-    "statement": "SQL on transaction_c, transaction_h, load_audit and dq_result",
+    "statement": "query on transaction_c, transaction_h, load_audit and dq_result",
 }
 
 
@@ -51,22 +56,43 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the pending snapshots into the store."""
-    ingest(spark, args.inbox, args.store, quarantine=args.quarantine, dates_from_names=args.dates_from_names)
+    spec = _spec(args)
+    ingest(spark, args.inbox, args.store, spec, quarantine=args.quarantine, dates_from_names=args.dates_from_names)
 
 
 def _close(spark: SparkSession, args: Namespace) -> int:
     """Load the pending snapshots, then publish the closing figures."""
-    return int(daily_close(spark, args.inbox, args.store, args.reports).rejection is not None)
+    return int(daily_close(spark, args.inbox, args.store, args.reports, _spec(args)).rejection is not None)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace the store by one built from all snapshots in the inbox."""
-    backfill(spark, args.inbox, args.store)
+    backfill(spark, args.inbox, args.store, _spec(args))
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Replace the store by a history and its audit that were exported from elsewhere."""
-    Store.create(args.store, read_parquet(spark, args.history), read_parquet(spark, args.audit))
+    recover_records(Store.create(args.store, read_parquet(spark, args.history), read_parquet(spark, args.audit)))
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Work out missing counts and quality results of successful loads from the history."""
+    recover_records(Store.open(spark, args.store))
+
+
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Take back all loads after a date."""
+    roll_back(spark, args.store, args.target)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Carry the history over to a further cleaning rule, which later loads must be given too."""
+    migrate(spark, args.store, _spec(args))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write the store again in few files, without old copies of current and leftovers of failed loads."""
+    compact(spark, args.store)
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
@@ -105,10 +131,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _spent(spark: SparkSession, args: Namespace) -> None:
     """List the store's folders that no table reads any more, for a retention job."""
-    for folder in Store.open(spark, args.store).spent_folders():
+    for folder in Store.open(spark, args.store).spent_folders(args.keep_copies):
         print(folder)
 
 
+def _spec(args: Namespace) -> FeedSpec:
+    return replace(MOVEMENTS, refinements=dict.fromkeys(args.lower_case, F.lower))
+
+
 def _deliver_sections(sections: Sequence[Section], args: Namespace) -> None:
     if args.output:
         publish_table(long_table(sections), args.output)
@@ -143,9 +173,13 @@ def _parser() -> ArgumentParser:
     loading = add(_ingest, "inbox", "store")
     loading.add_argument("--quarantine", action="store_true", help="set invalid rows aside and load the rest")
     loading.add_argument("--dates-from-names", action="store_true", help="trust a yyyy-mm-dd date in a file's name")
-    add(_close, "inbox", "store", "reports")
-    add(_backfill, "inbox", "store")
+    cleaning = [loading, add(_close, "inbox", "store", "reports"), add(_backfill, "inbox", "store")]
+    for sub in [*cleaning, add(_migrate, "store")]:
+        sub.add_argument("--lower-case", nargs="+", default=[], metavar="COLUMN", help="also lower-case these columns")
     add(_adopt, "history", "audit", "store")
+    add(_recover, "store")
+    add(_rollback, "store").add_argument("target", type=date.fromisoformat, help="last snapshot date to keep")
+    add(_compact, "store")
     add(_profile, "inbox", has_result=True)
     add(_report, "store", has_result=True)
     add(_monitor, "store", has_result=True)
@@ -153,5 +187,5 @@ def _parser() -> ArgumentParser:
     add(_sql, "store", "statement", has_result=True)
     ready_made = add(_query, "tables", has_result=True)
     ready_made.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
-    add(_spent, "store")
+    add(_spent, "store").add_argument("--keep-copies", type=int, default=1, help="copies of current to retain")
     return parser

@@ -7,13 +7,13 @@ load, which bounds every window over ``row_hash``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import fan_out, prefixed, record
+from snapledger.functions.columns import fan_out, named, prefixed, record
 from snapledger.functions.dates import date_array
 from snapledger.operators.changes import (
     APPEARED,
@@ -88,12 +88,28 @@ def as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
         versions(history)
         .where(F.col("valid_from") <= F.array_max(asked))
         .where(F.isnull("valid_to") | (F.col("valid_to") > F.array_min(asked)))
-        .withColumn("as_of_date", F.explode(asked))
-        .where(valid_on(F.col("as_of_date")))
+        .withColumn("as_of_date", F.explode(F.filter(asked, valid_on)))
         .select("as_of_date", *CURRENT.names)
     )
 
 
+def totals_as_of(
+    history: DataFrame, asked: DataFrame, day: str, measures: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add to each asked row the ``row_count`` of the state on its ``day``, and the sum of each measure there.
+
+    A version adds its values where it starts and takes them back where it ends. One scan thus serves any number
+    of days, and the running sums see one row per calendar day.
+    """
+    values = {"row_count": F.lit(1), **(measures or {})}
+    edges = [record(**{day: F.col("valid_from")}, sign=1), record(**{day: F.col("valid_to")}, sign=-1)]
+    ever_valid = versions(history).where(F.isnull("valid_to") | (F.col("valid_to") > F.col("valid_from")))
+    periods = ever_valid.groupBy("valid_from", "valid_to").agg(*named(**{n: F.sum(v) for n, v in values.items()}))
+    moves = stack([periods.select(*values, fan_out(edges)).dropna(subset=day), asked.select(day)])
+    so_far = {name: F.sum(F.sum(F.col("sign") * F.col(name))).over(Window.orderBy(day)) for name in values}
+    return asked.join(F.broadcast(moves.groupBy(day).agg(*named(**so_far))), day).fillna(0, list(values))
+
+
 def changes_between(history: DataFrame, earlier: date, later: date) -> DataFrame:
     """The rows by which the states on two days differ, each with its ``side``: appeared or vanished.
 
@@ -131,15 +147,19 @@ def history_of_series(
     A load's changes depend only on its own file and the one before, so all loads are worked out together
     in a fixed number of shuffles. Each row then ends at the next change of its hash.
     """
-    changed = checkpointed(changed_rows(compare_consecutive(clean, series, with_first=True)))
-    load_ids = series_table(clean.sparkSession, series).select("snapshot_date", "series_no")
+    load_ids = series_table(clean.sparkSession, series).select("snapshot_date", F.col("series_no").alias("load_id"))
+    return history_of_changes(changed_rows(compare_consecutive(clean, series, with_first=True)), load_ids, key)
+
+
+def history_of_changes(changed: DataFrame, load_ids: DataFrame, key: Sequence[str] = BUSINESS_KEY) -> DataFrame:
+    """The history of the rows that appeared and vanished on each ``snapshot_date``, given each date's ``load_id``."""
     next_change = F.lead("snapshot_date").over(Window.partitionBy("row_hash").orderBy("snapshot_date"))
     return (
-        classify_changes(changed, key, by=["snapshot_date"])
+        classify_changes(checkpointed(changed), key, by=["snapshot_date"])
         .withColumn("valid_to", next_change)
         .where(F.col("operation").isNotNull())
         .join(F.broadcast(load_ids), "snapshot_date")
-        .withColumnsRenamed({"snapshot_date": "valid_from", "series_no": "load_id"})
+        .withColumnRenamed("snapshot_date", "valid_from")
         .select(*HISTORY.names)
     )
 

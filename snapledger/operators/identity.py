@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.digests import content_digest, copy_digest
+from snapledger.operators.frames import stack
 from snapledger.schema import DATA_COLUMNS
 from snapledger.session import task_count
 
@@ -34,6 +35,21 @@ def with_row_hash(clean: DataFrame, by: Sequence[str] = (), max_copies: int | No
     )
 
 
+def staged_by_hash(clean: DataFrame, max_copies: int | None = None) -> DataFrame:
+    """One snapshot's data columns with the ``row_hash`` of ``with_row_hash``, and partitioned by it.
+
+    A first copy's hash is that of its content, so the shuffle that counts the copies already puts it where a join
+    on ``row_hash`` needs it. Only further copies move again.
+    """
+    hashed = clean.select(content_digest(DATA_COLUMNS).alias("row_hash"), F.struct(*DATA_COLUMNS).alias("values"))
+    contents = hashed.groupBy("row_hash").agg(F.count("*").alias("copies"), F.any_value("values").alias("values"))
+    contents = contents.select("row_hash", F.col("row_hash").alias("content_hash"), "copies", "values.*")
+    further = expand_copies(contents.where("copies > 1"), F.lit(2), F.col("copies"), max_copies)
+    # Both branches read the count, which keeps their shuffles equal, so that Spark runs only one.
+    parts = (contents.where("copies > 0"), further.repartition("row_hash"))
+    return stack(part.select("row_hash", *DATA_COLUMNS) for part in parts)
+
+
 def expand_copies(
     contents: DataFrame, first: Column, last: Column, max_copies: int | None = None, in_place: int = COPIES_IN_PLACE
 ) -> DataFrame:
@@ -42,7 +58,9 @@ def expand_copies(
     A range longer than ``in_place`` is cut into blocks that are spread over the cluster first, unless
     ``max_copies`` shows that there is none.
     """
-    ranges = contents.withColumns({"content_hash": content_digest(DATA_COLUMNS), "start": first, "end": last})
+    ranges = contents.withColumns({"start": first, "end": last})
+    if "content_hash" not in ranges.columns:
+        ranges = ranges.withColumn("content_hash", content_digest(DATA_COLUMNS))
     if max_copies is None or max_copies > in_place:
         fits, block = last - first < in_place, max(in_place // 10, 1)
         spread = (

@@ -30,13 +30,18 @@ def clean_value(column: str, raw: Column, spec: FeedSpec = MOVEMENTS) -> Column:
     return tidy_text(text)
 
 
+def refined(values: Mapping[str, Column], spec: FeedSpec) -> dict[str, Column]:
+    """Cleaned values by data column, with the spec's refinements applied."""
+    return {**values, **{name: refine(values[name]) for name, refine in spec.refinements.items()}}
+
+
 @lru_cache(maxsize=16)
 def cleaned_columns(spec: FeedSpec) -> Mapping[str, Column]:
     """Expressions over a raw file for the data columns and ``amount_unfit``, built once per spec."""
     sources = spec.source_columns
     raw = {name: F.col(sources[name]) if name in sources else F.lit(None) for name in DATA_COLUMNS}
     clean = {name: clean_value(name, value, spec) for name, value in raw.items()}
-    return {**clean, "amount_unfit": raw["amount"].isNotNull() & clean["amount"].isNull()}
+    return {**refined(clean, spec), "amount_unfit": raw["amount"].isNotNull() & clean["amount"].isNull()}
 
 
 def normalize(raw: DataFrame, spec: FeedSpec = MOVEMENTS, keep: Sequence[Column | str] = ()) -> DataFrame:

@@ -51,15 +51,19 @@ def tally_rules(clean: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     array that holds each rule's name, severity, failed rows and total rows.
     """
     rows = F.count("*")
-    checks = [_check(rule.name, rule.severity, F.count_if(F.expr(rule.fails_when)), rows) for rule in rules]
     return clean.groupBy(*by).agg(
         rows.alias("row_count"),
         F.max("date").alias("snapshot_date"),
         F.count_if("amount_unfit").alias("unfit_amounts"),
-        F.array(*checks).alias("row_checks"),
+        row_checks(rules, (F.count_if(F.expr(rule.fails_when)) for rule in rules), rows).alias("row_checks"),
     )
 
 
+def row_checks(rules: Sequence[Rule], failed_rows: Iterable[Column], total_rows: Column) -> Column:
+    """The array of a tally, from the number of rows that fail each rule."""
+    return F.array(*(_check(rule.name, rule.severity, failed, total_rows) for rule, failed in zip(rules, failed_rows)))
+
+
 def load_checks(last_loaded: Column) -> Column:
     """On a tally: the two rules on the file as a whole and, unless it is empty, the row rules."""
     empty = F.col("row_count") == 0

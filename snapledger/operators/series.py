@@ -13,6 +13,10 @@ from snapledger.operators.normalize import cleaned_columns
 from snapledger.schema import SUCCESS
 from snapledger.spec import MOVEMENTS, FeedSpec
 
+# What becomes of a file in the inbox.
+IGNORED, ALREADY_LOADED, DUPLICATE = "ignored", "already_loaded", "duplicate"
+WAITING, LOADED, REJECTED = "waiting", "loaded", "rejected"
+
 
 class SeriesFile(NamedTuple):
     """The file that stands for one snapshot date."""
@@ -59,17 +63,28 @@ def number_series(files: DataFrame) -> DataFrame:
     return files.withColumn("series_no", F.when(_leads_its_date(), date_no.cast("long")))
 
 
+def file_standings(listing: DataFrame, audit: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """Add to every listed file its ``outcome`` so far: ignored, already_loaded, duplicate or waiting.
+
+    For a file whose bytes were loaded, ``load_id`` and ``same_as`` give the first such load and its file. Of equal
+    files that were not, the smallest name waits and is what the duplicates are the ``same_as``.
+    """
+    first_load = F.min(F.struct("load_id", "file_name")).alias("loaded")
+    loaded = audit.where(F.col("status") == SUCCESS).groupBy("file_checksum").agg(first_load)
+    snapshot, name = is_snapshot(spec), F.col("file_name")
+    first_name = F.min(F.when(snapshot, name)).over(Window.partitionBy("file_checksum"))
+    outcome = F.when(~snapshot, IGNORED).when(F.isnotnull("loaded"), ALREADY_LOADED).when(name != first_name, DUPLICATE)
+    return listing.join(loaded, "file_checksum", "left").select(
+        *listing.columns,
+        outcome.otherwise(WAITING).alias("outcome"),
+        F.when(snapshot, F.col("loaded.load_id")).alias("load_id"),
+        F.when(snapshot, F.coalesce("loaded.file_name", F.when(name != first_name, first_name))).alias("same_as"),
+    )
+
+
 def unloaded_files(listing: DataFrame, audit: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     """Listed snapshots whose checksum was never loaded successfully; of equal files, the smallest name."""
-    loaded = audit.where(F.col("status") == SUCCESS).select("file_checksum")
-    first_name = F.min("file_name").over(Window.partitionBy("file_checksum"))
-    return (
-        listing.where(is_snapshot(spec))
-        .join(loaded, "file_checksum", "left_anti")
-        .withColumn("first_name", first_name)
-        .where(F.col("file_name") == F.col("first_name"))
-        .select(*listing.columns)
-    )
+    return file_standings(listing, audit, spec).where(F.col("outcome") == WAITING).select(*listing.columns)
 
 
 def load_order() -> list[Column]:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.changes import series_table
 from snapledger.operators.history import history_of_series
-from snapledger.operators.identity import with_row_hash
+from snapledger.operators.identity import staged_by_hash
 from snapledger.operators.normalize import normalize
 from snapledger.operators.series import SeriesFile, file_dates, series_of, unloaded_files
+from snapledger.plans.upkeep import recover_records
 from snapledger.schema import SUCCESS
 from snapledger.sources.inbox import Inbox
 from snapledger.sources.store import Store, checksum_folder
@@ -43,7 +44,8 @@ def rebuild_store(
     """Build a store from raw rows with a ``file_name``: one load per snapshot date, with no quality gate.
 
     The new store replaces an existing one only once it is complete and reconciled with the last file. The
-    audit takes checksums from ``listing`` and leaves them empty without one.
+    audit takes checksums from ``listing`` and leaves them empty without one. Every load gets the counts and
+    quality results that the daily ingest would have recorded.
     """
     series = series_of(file_dates(raw, spec))
     clean = normalize(raw, spec, ["file_name"])
@@ -55,16 +57,17 @@ def rebuild_store(
         F.localtimestamp().alias("finished_at"),
         F.lit(SUCCESS).alias("status"),
         F.col("row_count").alias("rows_read"),
+        F.lit(0).cast("long").alias("rows_quarantined"),
     )
     if listing is None:
         audit = audit.withColumn("file_checksum", F.lit(""))
     else:
         audit = audit.join(listing.select("file_name", "file_checksum"), "file_name", "left")
     history = history_of_series(clean, series, spec.business_key)
-    return Store.create(store_folder, history, audit, last_snapshot(clean, series))
+    return recover_records(Store.create(store_folder, history, audit, last_snapshot(clean, series)), spec)
 
 
 def last_snapshot(clean: DataFrame, series: Sequence[SeriesFile]) -> DataFrame:
     """The last file of a series, staged; no rows if the series is empty."""
     rows = clean.where(F.col("file_name").isin([file.file_name for file in series[-1:]]))
-    return with_row_hash(rows, max_copies=sum(file.row_count for file in series[-1:]))
+    return staged_by_hash(rows, max_copies=sum(file.row_count for file in series[-1:]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import fan_out, record, sum_or_zero
@@ -36,9 +36,15 @@ def health_checks(tables: Tables) -> DataFrame:
 
 
 def monitoring_sections(tables: Tables) -> list[Section]:
-    """Churn and rule failures from load to load, with alerts. Only the two control tables are read."""
-    loads = tables.audit.where(F.col("status") == SUCCESS)
-    counts = loads.where(F.isnotnull("rows_unchanged")).select(
+    """Churn and rule failures from load to load, with alerts. Only the two control tables are read.
+
+    A date that was loaded twice shows its latest load. A load without counts shows nulls, which
+    ``upkeep.recover_records`` fills in.
+    """
+    dated = tables.audit.where((F.col("status") == SUCCESS) & F.isnotnull("snapshot_date"))
+    is_latest = F.col("load_id") == F.max("load_id").over(Window.partitionBy("snapshot_date"))
+    loads = dated.withColumn("is_latest", is_latest).where("is_latest")
+    counts = loads.select(
         F.col("snapshot_date").alias("load_date"),
         (F.col("rows_unchanged") + F.col("rows_updated") + F.col("rows_deleted")).alias("previous_rows"),
         F.col("rows_inserted").alias("inserted"),

@@ -1,7 +1,7 @@
 """The daily job: load every pending snapshot, in order, into the store.
 
-A snapshot is scanned twice: once, without a shuffle of rows, for its date and its rule violations, and once
-more to be compared with the current table if it is accepted.
+A snapshot is scanned for its date and its rule violations. If it is accepted, it is scanned to be compared with the
+current table, the only time that its values are shuffled, and once more for the hashes that the result must have.
 """
 
 from __future__ import annotations
@@ -18,10 +18,20 @@ from pyspark.sql import functions as F
 from snapledger.errors import DataQualityError
 from snapledger.functions.dates import date_in_name
 from snapledger.operators import quality
-from snapledger.operators.identity import with_row_hash
+from snapledger.operators.identity import staged_by_hash
 from snapledger.operators.normalize import normalize
-from snapledger.operators.series import file_dates, load_order, unloaded_files
-from snapledger.schema import TEXT, table
+from snapledger.operators.series import (
+    ALREADY_LOADED,
+    DUPLICATE,
+    IGNORED,
+    LOADED,
+    REJECTED,
+    WAITING,
+    file_dates,
+    file_standings,
+    load_order,
+)
+from snapledger.schema import FAILED, SUCCESS, TEXT, table
 from snapledger.sources.inbox import Delivery, Inbox
 from snapledger.sources.store import Attempt, Store, checksum_folder
 from snapledger.sources.tables import local_table, write_parquet
@@ -29,6 +39,13 @@ from snapledger.spec import MOVEMENTS, FeedSpec
 
 log = logging.getLogger(__name__)
 
+_RULES_BROKEN = "rules broken: "
+_WHY_SKIPPED = {
+    IGNORED: "its name is not that of a snapshot",
+    ALREADY_LOADED: "load {load_id} took the same bytes from {same_as}",
+    DUPLICATE: "{same_as} has the same bytes",
+}
+
 
 class Pending(NamedTuple):
     """A snapshot that waits to be loaded. It has no date if none of its rows has a readable one."""
@@ -51,7 +68,8 @@ def ingest(
     """Load the inbox's pending snapshots into the store, which is created on first use.
 
     Files that are loaded already are skipped, so the job is safe to run again. Each snapshot is compared
-    with the one before, so the first that fails raises and ends the run, and the next run retries it.
+    with the one before, so the first that fails raises and ends the run, and the next run retries it. A file
+    that cannot be opened might belong anywhere in the order, so it fails before any other is loaded.
 
     With ``quarantine``, rows that would reject a snapshot are set aside and the rest is loaded. With
     ``dates_from_names``, a date in a file's name overrides the one that its movements imply.
@@ -59,7 +77,7 @@ def ingest(
     inbox = Inbox(spark, inbox_folder, spec)
     store = Store.open(spark, store_folder, create=True)
     pending = find_pending(inbox, store, quarantine, dates_from_names)
-    log.info("snapshots pending: %d", len(pending))
+    log.info("snapshots pending: %s", len(pending) or "none, so there is nothing to load")
     for snapshot in pending:
         attempt, counts = prepare_load(store, inbox, snapshot)
         store.commit(attempt, counts)
@@ -72,9 +90,9 @@ def find_pending(
 ) -> list[Pending]:
     """The snapshots that the store lacks, in the order to load them, dated and tallied in one job."""
     spec = inbox.spec
-    unloaded = unloaded_files(inbox.listing(checksum_folder(store.root)), store.audit(), spec)
-    deliveries = {delivery.file_name: delivery for delivery in inbox.deliveries(unloaded)}
-    raw = inbox.rows(list(deliveries.values()))
+    deliveries = {delivery.file_name: delivery for delivery in _unloaded(inbox, store)}
+    unreadable = {delivery.file_name for delivery in inbox.unreadable(list(deliveries.values()))}
+    raw = inbox.rows([delivery for name, delivery in deliveries.items() if name not in unreadable])
     tallies = quality.tally_rules(_loadable(raw, spec, quarantine, ["file_name"]), spec.rules, ["file_name"])
     if quarantine:
         # A snapshot is dated by all of its rows, also those that are set aside.
@@ -92,10 +110,35 @@ def find_pending(
             local_table(inbox.spark, [file.asDict(recursive=True)], files.schema),
             file.delivered - file.row_count if quarantine else 0,
         )
-        for file in files.orderBy(*load_order()).collect()
+        for file in files.orderBy(~F.col("file_name").isin(unreadable), *load_order()).collect()
     ]
 
 
+def run_log(inbox: Inbox, before: Store, after: Store) -> DataFrame:
+    """What became of every file in the inbox between two views of a store, and why.
+
+    The ``outcome`` is ignored, already_loaded, duplicate, loaded, rejected with its ``errors``, or waiting behind a
+    rejected file.
+    """
+    status, waited = F.col("status"), F.col("outcome") == WAITING
+    attempts = (
+        after.audit()
+        .where((F.col("load_id") > before.last_load_id) & status.isin(SUCCESS, FAILED))
+        .groupBy("file_name")
+        .agg(F.max(F.struct("load_id", "status", "error_message")).alias("attempt"))
+    )
+    standings = file_standings(inbox.listing(checksum_folder(after.root)), before.audit(), inbox.spec)
+    attempt = F.when(waited, F.col("attempt"))
+    ending = F.when(attempt["status"] == SUCCESS, LOADED).when(attempt["status"] == FAILED, REJECTED)
+    return standings.join(attempts, "file_name", "left").select(
+        "file_name",
+        F.coalesce(ending, "outcome").alias("outcome"),
+        F.coalesce(attempt["load_id"], "load_id").alias("load_id"),
+        "same_as",
+        F.regexp_replace(attempt["error_message"], f"^{_RULES_BROKEN}", "").alias("errors"),
+    )
+
+
 def prepare_load(store: Store, inbox: Inbox, snapshot: Pending) -> tuple[Attempt, dict[str, int]]:
     """Validate, apply and reconcile one snapshot. Readers see nothing of it until ``Store.commit``."""
     delivery, spec = snapshot.delivery, inbox.spec
@@ -124,8 +167,19 @@ def force_load(
     store.commit(attempt, {"rows_read": row_count, "rows_quarantined": 0, **counts})
 
 
+def _unloaded(inbox: Inbox, store: Store) -> Iterator[Delivery]:
+    """The deliveries that wait to be loaded. Every other file is logged with the reason for skipping it."""
+    standings = file_standings(inbox.listing(checksum_folder(store.root)), store.audit(), inbox.spec)
+    for file in sorted(standings.collect(), key=lambda file: file.file_name):
+        if file.outcome == WAITING:
+            yield Delivery(file.file_name, file.file_checksum, file.location)
+        else:
+            log.info("skipping %s: %s", file.file_name, _WHY_SKIPPED[file.outcome].format(**file.asDict()))
+
+
 @contextmanager
 def _failure_recorded(store: Store, attempt: Attempt) -> Iterator[None]:
+    log.info("load %d of %s started at %s", attempt.load_id, attempt.file_name, attempt.started_at)
     try:
         yield
     except Exception as error:
@@ -150,10 +204,10 @@ def _validate(store: Store, attempt: Attempt, tally: DataFrame) -> int:
         store.record_quality(attempt, (check.asDict() for check in checks))
     for check in checks:
         if not check.passed:
-            level = logging.getLevelName(check.severity)
-            log.log(level, "rule %s fails on %d of %d", check.rule_name, check.failed_rows, check.total_rows)
+            message = "%(severity)s rule %(rule_name)s fails on %(failed_rows)d of %(total_rows)d"
+            log.log(logging.getLevelName(check.severity), message, check.asDict())
     if causes:
-        raise DataQualityError(f"rules broken: {causes}")
+        raise DataQualityError(_RULES_BROKEN + causes)
     if attempt.snapshot_date is None:
         raise DataQualityError("no movement has a readable date, so the snapshot cannot be dated")
     return row_count
@@ -167,7 +221,7 @@ def _write_quarantine(store: Store, attempt: Attempt, raw: DataFrame, spec: Feed
 
 def _apply(store: Store, attempt: Attempt, clean: DataFrame, row_count: int, spec: FeedSpec) -> dict:
     _, counts = store.loads.merge(
-        with_row_hash(clean, max_copies=row_count),
+        staged_by_hash(clean, max_copies=row_count),
         store.path("loads", attempt.load_id),
         snapshot_date=attempt.snapshot_date,
         load_id=attempt.load_id,

@@ -26,12 +26,12 @@ WITH written AS (
 ), surviving AS (
     SELECT valid_from, count(*) AS current_rows FROM transaction_c GROUP BY valid_from
 ), assessed AS (
-    SELECT load_id, count(*) AS failed_rules FROM dq_result WHERE NOT passed GROUP BY load_id
+    SELECT load_id, count_if(NOT passed) AS failed_rules FROM dq_result GROUP BY load_id
 )
 SELECT a.load_id, a.snapshot_date, a.file_name, a.status,
        coalesce(w.history_rows, 0) AS history_rows,
        coalesce(s.current_rows, 0) AS current_rows,
-       coalesce(j.failed_rules, 0) AS failed_rules
+       j.failed_rules
 FROM load_audit a
 LEFT JOIN written w ON w.load_id = a.load_id
 LEFT JOIN surviving s ON s.valid_from = a.snapshot_date AND a.status = 'SUCCESS'
@@ -40,7 +40,10 @@ LEFT JOIN assessed j ON j.load_id = a.load_id
 
 
 def store_ad_hoc_sql(spark: SparkSession, data_dir: str, query: str = LOAD_FOOTPRINT) -> DataFrame:
-    """Run SQL on the four tables. By default: what each attempt wrote and how much of it is still current."""
+    """Run a query on the four tables.
+
+    By default: what each attempt wrote, how much of it is still current, and its failed rules, null if unknown.
+    """
     return Tables.from_history(stored_history(spark, data_dir), read_table(spark, data_dir, "load_audit")).sql(query)
 
 

@@ -7,7 +7,7 @@ WITH {HISTORY}
 SELECT load_id, snapshot_date, file_name, status,
        (SELECT count(*) FROM history h WHERE h.load_id = a.load_id) AS history_rows,
        (SELECT count(*) FROM live WHERE valid_from = snapshot_date AND status = 'SUCCESS') AS current_rows,
-       0::BIGINT AS failed_rules
+       NULL::BIGINT AS failed_rules
 FROM load_audit a"""
 
 VALIDITY_PERIODS = f"""

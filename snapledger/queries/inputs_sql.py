@@ -98,6 +98,27 @@ SELECT snapshot_date, file_name, rule_name, severity, failed_pct, previous_pct,
 FROM (SELECT *, lag(failed_pct) OVER (PARTITION BY rule_name ORDER BY snapshot_date) AS previous_pct FROM {results})"""
 
 
+def row_rule_results(source: str, by: str = "file_name") -> str:
+    """The failed and total rows of every row rule, per group of cleaned rows."""
+    return f"""
+    SELECT {by}, rule_name,
+           if(rule_name IN ('client_id_not_null', 'date_parsed', 'type_mapped'), 'ERROR', 'WARNING') AS severity,
+           failed_rows, total_rows
+    FROM (SELECT {by}, count(*) AS total_rows,
+                 count(*) - count(client_id) AS client_id_not_null,
+                 count(*) - count(date) AS date_parsed,
+                 count(*) - count(type) AS type_mapped,
+                 count(*) - count(product) AS product_not_null,
+                 count(*) - count(fund) AS fund_not_null,
+                 count(*) - count(amount) AS amount_not_null,
+                 count(*) FILTER (amount < 0) AS amount_not_negative,
+                 count(*) FILTER (amount = 0) AS amount_not_zero,
+                 count(*) - count(description) AS description_not_null,
+                 count(*) - count(commercial_name) AS commercial_name_not_null
+          FROM {source} GROUP BY {by})
+    UNPIVOT (failed_rows FOR rule_name IN (COLUMNS(* EXCLUDE ({by}, total_rows))))"""
+
+
 def long_table(**sections: tuple[str, ...]) -> str:
     """One row of text per cell of several statements, each given with its key columns."""
 
@@ -136,25 +157,7 @@ pending AS (
     LEFT JOIN (SELECT file_name, max(date) AS snapshot_date FROM clean GROUP BY 1) USING (file_name)
 )"""
 
-RULE_RESULTS = """
-rule_results AS (
-    SELECT file_name, rule_name,
-           if(rule_name IN ('client_id_not_null', 'date_parsed', 'type_mapped'), 'ERROR', 'WARNING') AS severity,
-           failed_rows, total_rows
-    FROM (SELECT file_name, count(*) AS total_rows,
-                 count(*) - count(client_id) AS client_id_not_null,
-                 count(*) - count(date) AS date_parsed,
-                 count(*) - count(type) AS type_mapped,
-                 count(*) - count(product) AS product_not_null,
-                 count(*) - count(fund) AS fund_not_null,
-                 count(*) - count(amount) AS amount_not_null,
-                 count(*) FILTER (amount < 0) AS amount_not_negative,
-                 count(*) FILTER (amount = 0) AS amount_not_zero,
-                 count(*) - count(description) AS description_not_null,
-                 count(*) - count(commercial_name) AS commercial_name_not_null
-          FROM clean GROUP BY file_name)
-    UNPIVOT (failed_rows FOR rule_name IN (COLUMNS(* EXCLUDE (file_name, total_rows))))
-)"""
+RULE_RESULTS = f"rule_results AS ({row_rule_results('clean')})"
 RULE_OUTCOME = f"{percent('failed_rows', 'total_rows', 5, 2)} AS failed_pct, failed_rows = 0 AS passed"
 
 REASONS = """nullif(concat_ws(',', if(amount_unfit, 'amount_unfit', NULL),

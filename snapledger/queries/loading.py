@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.errors import DataQualityError, ReconciliationError
+from snapledger.functions.digests import bag_digest
+from snapledger.operators.frames import labelled
 from snapledger.operators.history import open_versions
 from snapledger.plans.backfill import rebuild_store
 from snapledger.plans.close import daily_close
 from snapledger.plans.health import monitoring_sections
-from snapledger.plans.ingest import find_pending, force_load, ingest, prepare_load
+from snapledger.plans.ingest import find_pending, force_load, ingest, prepare_load, run_log
 from snapledger.plans.sections import long_table
+from snapledger.plans.upkeep import COUNT_COLUMNS, compact, migrate, recover_records, roll_back
 from snapledger.queries.deliveries import pending_snapshots
 from snapledger.queries.inputs import raw_rows, stored_history
+from snapledger.schema import AUDIT
 from snapledger.session import side_by_side
 from snapledger.sources.inbox import Inbox, unpack_bundle
 from snapledger.sources.loads import LoadCounts
 from snapledger.sources.scratch import scratch_folder
 from snapledger.sources.store import Store
-from snapledger.sources.tables import read_table
+from snapledger.sources.tables import local_table, read_table
+from snapledger.spec import MOVEMENTS, FeedSpec
+
+LAST_GOOD_DAY = date(2024, 2, 28)
+LOWER_CASE_NAMES = replace(MOVEMENTS, refinements={"product": F.lower, "commercial_name": F.lower})
 
 
 def ingest_pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +72,12 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(inbox, store.root).loads.history()
 
 
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run, accounting for every file in the inbox: loaded, rejected, held back or skipped, and why."""
+    inbox, before = _install(spark, data_dir)
+    return run_log(inbox, before, _ingest(inbox, before.root))
+
+
 def daily_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox, then publish the flows by product, fund and entity under their snapshot date."""
     inbox, store = _install(spark, data_dir)
@@ -69,9 +85,9 @@ def daily_close_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the inbox, then follow churn and rule failures over those loads from the audit and quality tables."""
+    """Load the inbox, then follow churn and rule failures over the stored and the new loads."""
     inbox, store = _install(spark, data_dir)
-    return long_table(monitoring_sections(_ingest(inbox, store.root).tables()))
+    return long_table(monitoring_sections(_ingest(inbox, recover_records(store).root).tables()))
 
 
 def merge_snapshot_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +105,47 @@ def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_store(raw_rows(spark, data_dir), scratch_folder(spark, "store")).loads.history()
 
 
+def recover_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and rule results of an adopted store's loads, worked out from its history and read back."""
+    store = recover_records(_new_store(spark, data_dir, stored_history(spark, data_dir)))
+    counts = store.audit().select("load_id", "snapshot_date", *COUNT_COLUMNS)
+    return counts.join(store.quality().drop("file_name"), "load_id")
+
+
+def roll_back_loads(spark: SparkSession, data_dir: str, target: date = LAST_GOOD_DAY) -> DataFrame:
+    """Take back the loads after a date, carry on from the inbox, and return the history."""
+    inbox, store = _install(spark, data_dir)
+    roll_back(spark, store.root, target)
+    return _ingest(inbox, store.root).loads.history()
+
+
+def migrate_stored_history(spark: SparkSession, data_dir: str, spec: FeedSpec = LOWER_CASE_NAMES) -> DataFrame:
+    """The history carried over to a further cleaning rule; by default, products and entities in lower case."""
+    store = Store.create(scratch_folder(spark, "store"), stored_history(spark, data_dir), local_table(spark, [], AUDIT))
+    return migrate(spark, store.root, spec).loads.history()
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox and compact the store. Per table: its rows, its files before and after, and that it is equal."""
+    inbox, store = _install(spark, data_dir)
+
+    def describe(view: Store, when: str) -> DataFrame:
+        return labelled(
+            {
+                name: rows.select(
+                    F.count("*").alias(f"rows_{when}"),
+                    F.lit(len(rows.inputFiles())).cast("long").alias(f"files_{when}"),
+                    bag_digest(rows.columns).alias(when),
+                )
+                for name, rows in view.tables().by_name().items()
+            }
+        )
+
+    loaded = describe(_ingest(inbox, store.root), "before")
+    both = loaded.join(describe(compact(spark, store.root), "after"), "table_name")
+    return both.withColumn("reads_the_same", F.col("before") == F.col("after")).drop("before", "after")
+
+
 def _new_inbox(spark: SparkSession, data_dir: str) -> Inbox:
     folder = scratch_folder(spark, "inbox")
     unpack_bundle(read_table(spark, data_dir, "snapshot_files"), raw_rows(spark, data_dir), folder)

@@ -5,6 +5,7 @@ from snapledger.queries.inputs_sql import (
     BUSINESS_KEY,
     CLEAN,
     DATA_COLUMNS,
+    IS_SNAPSHOT,
     PENDING,
     REASONS,
     RULE_OUTCOME,
@@ -13,6 +14,7 @@ from snapledger.queries.inputs_sql import (
     hashed,
     long_table,
     rate_drift,
+    row_rule_results,
 )
 
 _UP_TO_FIRST_REJECTED = """
@@ -141,15 +143,105 @@ FROM final_current GROUP BY ({column})"""
     for column in ("", "product", "fund", "commercial_name")
 )
 
+RUN_LOG = f"""
+WITH {_run()}, earlier AS (
+    SELECT file_checksum, min(load_id) AS load_id, arg_min(file_name, load_id) AS file_name
+    FROM load_audit WHERE status = 'SUCCESS' GROUP BY file_checksum
+)
+SELECT f.file_name,
+       CASE WHEN NOT fits THEN 'ignored' WHEN e.load_id IS NOT NULL THEN 'already_loaded'
+            WHEN p.file_name <> f.file_name THEN 'duplicate'
+            WHEN a.accepted THEN 'loaded' WHEN NOT a.accepted THEN 'rejected' ELSE 'waiting' END AS outcome,
+       coalesce(e.load_id, a.load_id) AS load_id, coalesce(e.file_name, nullif(p.file_name, f.file_name)) AS same_as,
+       nullif(a.errors, '') AS errors
+FROM (SELECT *, {IS_SNAPSHOT} AS fits FROM snapshot_files) f
+LEFT JOIN earlier e ON fits AND e.file_checksum = f.file_checksum
+LEFT JOIN pending p ON fits AND p.file_checksum = f.file_checksum
+LEFT JOIN attempts a ON a.file_name = f.file_name"""
+
+# The counts and rule results of the stored loads, from the history's state on their dates.
+_RECOVERED = f"""
+stored_loads AS (
+    FROM load_audit WHERE status = 'SUCCESS' AND snapshot_date IS NOT NULL
+), stored_states AS (
+    SELECT l.load_id, {DATA_COLUMNS} FROM stored_loads l JOIN movement_history
+    ON operation <> 'DELETE' AND valid_from <= snapshot_date AND coalesce(valid_to > snapshot_date, true)
+), stored_counts AS (
+    SELECT load_id, snapshot_date, rows_read,
+           count(*) FILTER (operation = 'INSERT') AS rows_inserted,
+           count(*) FILTER (operation = 'UPDATE') AS rows_updated,
+           count(*) FILTER (operation = 'DELETE') AS rows_deleted,
+           rows_read - rows_inserted - rows_updated AS rows_unchanged
+    FROM (SELECT *, (SELECT count(*) FROM stored_states s WHERE s.load_id = l.load_id) AS rows_read FROM stored_loads l)
+    LEFT JOIN movement_history USING (load_id) GROUP BY load_id, snapshot_date, rows_read
+), stored_results AS (
+    SELECT *, {RULE_OUTCOME} FROM (
+        {row_rule_results("stored_states", "load_id")}
+        UNION ALL SELECT load_id, 'file_not_empty', 'ERROR', (rows_read = 0)::BIGINT, 1 FROM stored_counts
+        UNION ALL
+        SELECT load_id, 'snapshot_after_last_load', 'ERROR',
+               (EXISTS (FROM stored_loads e
+                        WHERE e.load_id < l.load_id AND e.snapshot_date >= l.snapshot_date))::BIGINT, 1
+        FROM stored_loads l)
+)"""
+
+RECOVERED_RECORDS = f"WITH {_RECOVERED} SELECT * FROM stored_counts JOIN stored_results USING (load_id)"
+
 MONITORING_REPORT = f"""
-WITH {_run()}, {RULE_RESULTS}, validated AS (FROM attempts WHERE accepted), load_counts AS (
-    SELECT snapshot_date AS load_date, rows_read - rows_inserted + rows_deleted AS previous_rows,
+WITH {_run()}, {RULE_RESULTS}, {_RECOVERED}, validated AS (FROM attempts WHERE accepted), watched AS (
+    SELECT load_id, snapshot_date, file_name FROM (FROM stored_loads UNION ALL BY NAME FROM validated)
+    QUALIFY load_id = max(load_id) OVER (PARTITION BY snapshot_date)
+), load_counts AS (
+    SELECT w.snapshot_date AS load_date, rows_read - rows_inserted + rows_deleted AS previous_rows,
            rows_inserted AS inserted, rows_updated AS corrected, rows_deleted AS deleted
-    FROM validated JOIN counts USING (load_id)
+    FROM watched w JOIN (FROM counts UNION ALL BY NAME FROM stored_counts) USING (load_id)
+), load_results AS (
+    SELECT w.*, rule_name, severity, failed_pct
+    FROM watched w JOIN ({_RECORDED_RESULTS} UNION ALL BY NAME FROM stored_results) USING (load_id)
 )""" + long_table(
     load_churn=(churn_rates("load_counts"), "load_date"),
-    rule_failures=(rate_drift(f"({_RECORDED_RESULTS})"), "rule_name", "snapshot_date"),
+    rule_failures=(rate_drift("load_results"), "rule_name", "snapshot_date"),
+)
+
+HISTORY_AFTER_ROLLBACK = f"""
+WITH kept_history AS (
+    SELECT * REPLACE (if(valid_to > '2024-02-28', NULL, valid_to) AS valid_to)
+    FROM movement_history WHERE valid_from <= '2024-02-28'
+), kept_audit AS (
+    SELECT * REPLACE (if(status = 'SUCCESS' AND snapshot_date > '2024-02-28', 'FAILED', status) AS status)
+    FROM load_audit
+)
+SELECT * FROM (
+    WITH movement_history AS (FROM kept_history), load_audit AS (FROM kept_audit), {_run()}
+    SELECT * FROM final
+)"""
+
+MIGRATED_HISTORY = f"""
+WITH loads AS (
+    SELECT valid_from AS load_date, max(load_id) AS load_id, row_number() OVER (ORDER BY valid_from) AS step
+    FROM movement_history GROUP BY valid_from
+), states AS (
+    SELECT step AS file_name, false AS amount_unfit,
+           h.* REPLACE (lower(product) AS product, lower(commercial_name) AS commercial_name)
+    FROM loads JOIN movement_history h
+    ON operation <> 'DELETE' AND valid_from <= load_date AND coalesce(valid_to > load_date, true)
+), changed AS (
+    SELECT load_id, load_date, file_name = step AS appeared, row_hash, {DATA_COLUMNS}
+    FROM loads JOIN (SELECT * EXCLUDE (load_id) FROM ({hashed("(SELECT * EXCLUDE (row_hash) FROM states)")}))
+    ON file_name IN (step, step - 1)
+    QUALIFY count(*) OVER (PARTITION BY step, row_hash) = 1
+), alone AS (
+    SELECT * FROM changed QUALIFY count(*) OVER (PARTITION BY load_date, appeared, {BUSINESS_KEY}) = 1
+), partners AS (
+    SELECT load_date, a.row_hash, b.row_hash AS partner
+    FROM alone a JOIN alone b USING (load_date, {BUSINESS_KEY}) WHERE a.appeared <> b.appeared
 )
+SELECT row_hash, partner AS previous_row_hash,
+       CASE WHEN NOT appeared THEN 'DELETE' WHEN partner IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS operation,
+       {DATA_COLUMNS}, load_date AS valid_from,
+       (SELECT min(n.load_date) FROM changed n WHERE n.row_hash = c.row_hash AND n.load_date > c.load_date) AS valid_to,
+       load_id
+FROM changed c LEFT JOIN partners USING (load_date, row_hash) WHERE appeared OR partner IS NULL"""
 
 MERGED_HISTORY = f"WITH {_run(_FIRST_DATED)} SELECT * FROM final"
 

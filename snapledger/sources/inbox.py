@@ -7,7 +7,6 @@ delivery's name in the folder. That table then is the listing, and no file has t
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache, partial
@@ -27,7 +26,7 @@ from snapledger.operators.series import is_snapshot
 from snapledger.schema import TEXT, table
 from snapledger.session import side_by_side
 from snapledger.sources import filesystem
-from snapledger.sources.checksums import combined_checksum, data_files, with_checksums
+from snapledger.sources.checksums import EMPTY_CHECKSUM, combined_checksum, data_files, with_checksums
 from snapledger.sources.tables import local_table, read_parquet
 from snapledger.sources.versions import publish_table, read_published
 from snapledger.spec import MOVEMENTS, FeedSpec
@@ -58,39 +57,43 @@ class Inbox:
         self._open = cache(self._try_open)
 
     def listing(self, checksum_folder: str) -> DataFrame:
-        """``file_name``, ``file_checksum`` and ``location`` of every snapshot.
+        """``file_name``, ``file_checksum`` and ``location`` of every entry. Only snapshots are hashed.
 
         Computed checksums are remembered in ``checksum_folder``, so a delivery is only read for it again when
         the names, sizes or times of its files change.
         """
         entries = self._entries()
-        if MANIFEST in self._names or entries.isEmpty():
+        if MANIFEST in self._names or not self.deliveries():
             return entries
         hashed = entries.drop("file_checksum").join(self._checksums(checksum_folder), "location", "left")
-        return hashed.fillna(hashlib.sha256(b"").hexdigest(), ["file_checksum"]).select(*_LISTING.names)
+        checksum = F.when(is_snapshot(self.spec), F.coalesce("file_checksum", F.lit(EMPTY_CHECKSUM)))
+        return hashed.withColumn("file_checksum", checksum).select(*_LISTING.names)
 
     def deliveries(self, listing: DataFrame | None = None) -> list[Delivery]:
         """The snapshots of a listing or, without checksums unless there is a manifest, all of them."""
-        return [Delivery(*entry) for entry in (self._entries() if listing is None else listing).collect()]
+        entries = self._entries() if listing is None else listing
+        return [Delivery(*entry) for entry in entries.where(is_snapshot(self.spec)).collect()]
+
+    def unreadable(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
+        """Those of the deliveries that cannot be opened just now, for whatever reason."""
+        opened = side_by_side(self.spark, *(partial(self._open, self._path(file)) for file in deliveries))
+        return [delivery for delivery, raw in zip(deliveries, opened) if isinstance(raw, Exception)]
 
     def read(self, delivery: Delivery) -> DataFrame:
         """One snapshot with the schema it carries. Raises ``DataQualityError`` if a column is missing."""
-        raw = self._open(self._path(delivery))
-        if isinstance(raw, Exception):
-            raise DataQualityError(f"{delivery.file_name} cannot be read as Parquet") from raw
-        return require_columns(raw, delivery.file_name, self.spec)
+        return require_columns(self._opened(delivery), delivery.file_name, self.spec)
 
     def rows(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
         """The raw rows of all or the given snapshots, with ``file_name``, in one scan per layout.
 
-        This is for looking at deliveries: a column that one lacks is null, and an unreadable one has no rows.
+        This is for looking at deliveries, so a column that one lacks is null. None is ever left out: one that
+        cannot be opened raises ``DataQualityError``.
         """
         deliveries = self.deliveries() if deliveries is None else deliveries
-        opened = side_by_side(self.spark, *(partial(self._open, self._path(file)) for file in deliveries))
+        opened = side_by_side(self.spark, *(partial(self._opened, delivery) for delivery in deliveries))
         by_layout = defaultdict(list)
         for delivery, raw in zip(deliveries, opened):
-            if isinstance(raw, DataFrame):
-                by_layout[raw.schema].append(delivery)
+            by_layout[raw.schema].append(delivery)
         if not by_layout:
             columns = dict.fromkeys(["file_name", *self.spec.required_columns], TEXT)
             return local_table(self.spark, [], table(**columns))
@@ -139,14 +142,19 @@ class Inbox:
             entries = read_parquet(self.spark, f"{self.folder}/{MANIFEST}", schema=_LISTING)
         else:
             entries = local_table(self.spark, ({"file_name": name} for name in self._names), _LISTING)
-        snapshots = entries.where(is_snapshot(self.spec))
-        return snapshots.withColumn("location", F.coalesce("location", "file_name"))
+        return entries.withColumn("location", F.coalesce("location", "file_name"))
 
     def _path(self, delivery: Delivery) -> str:
         return f"{self.folder}/{delivery.location}"
 
+    def _opened(self, delivery: Delivery) -> DataFrame:
+        raw = self._open(self._path(delivery))
+        if isinstance(raw, Exception):
+            raise DataQualityError(f"{delivery.file_name} cannot be read as Parquet") from raw
+        return raw
+
     def _try_open(self, path: str) -> DataFrame | Exception:
-        """A broken delivery must fail in its own turn, with an audit record, and not while listing."""
+        """The error is kept, so that a delivery fails the same way in its attempt as when it was listed."""
         try:
             return read_parquet(self.spark, path)
         except (PySparkException, Py4JJavaError) as error:

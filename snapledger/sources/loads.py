@@ -1,16 +1,17 @@
 """The current and history tables, kept as one folder of Parquet files per load.
 
 Parquet cannot be updated, so a load never touches what earlier loads wrote. Its folder has these parts, all
-with the columns of the history:
+with the columns of the history and partitioned by ``valid_to``:
 
     current_kept      versions that stay current
     current_added     versions that the load inserted or corrected
-    history_closed    versions that it ended, with their ``valid_to``
+    history_closed    versions that it ended
     history_deleted   the tombstones that it added
+    history_endings   the keys of earlier tombstones that it ended, because their hash came back
 
 The current table is the two current parts of the last load. The history is that, plus the history parts of
-all loads. A load therefore costs one snapshot however long the history is, and versions are read without a
-shuffle. Only the end of a tombstone is looked up on reading, and only by queries that ask for it.
+all loads. Versions are read without a shuffle, and a past state skips all that had ended before it. Only
+tombstones are joined to their endings, and only by queries that ask for them.
 """
 
 from __future__ import annotations
@@ -25,18 +26,20 @@ from pyspark.sql import functions as F
 
 from snapledger.errors import ReconciliationError
 from snapledger.operators.changes import APPEARED, UNCHANGED, VANISHED, classify_changes, compare_with_current
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import join_null_safe, stack
 from snapledger.operators.history import is_operation
 from snapledger.schema import BUSINESS_KEY, CURRENT, DELETE, HISTORY, INSERT, TEXT, UPDATE, table
 from snapledger.session import side_by_side
 from snapledger.sources import filesystem
-from snapledger.sources.tables import read_parquet
+from snapledger.sources.tables import local_table, read_parquet
 
-_KEPT, _ADDED, _CLOSED, _DELETED = "current_kept", "current_added", "history_closed", "history_deleted"
+_KEPT, _ADDED = "current_kept", "current_added"
+_CLOSED, _DELETED, _ENDINGS = "history_closed", "history_deleted", "history_endings"
 # Appeared rows as they were before pairing; only the load that wrote them reads them.
 _UNPAIRED = "unpaired"
 # Open versions of an imported history that a later open version of the same hash hides from current.
 _SHADOWED = "history_shadowed"
+_ROW_KEY = ("row_hash", "valid_from", "load_id", "operation")
 
 
 class LoadCounts(NamedTuple):
@@ -85,35 +88,17 @@ class Loads:
 
     def history(self) -> DataFrame:
         """Every version and tombstone with its period of validity."""
-        opening, later = self.folders[:1], self.folders[1:]
-        settled = self._live().unionByName(self._read(self.folders, _CLOSED))
-        if not later:
-            return settled.unionByName(self._read(opening, _DELETED, _SHADOWED))
-
-        # Open rows outside the current table end when a later load next adds or removes their hash.
-        start = F.lit(date.min.isoformat()).cast("date")
-        added = self._read(later, _ADDED).select("row_hash", F.col("valid_from").alias("day"))
-        removed = self._read(later, _CLOSED).select("row_hash", F.col("valid_to").alias("day"))
-        previous_day = F.lag("day").over(Window.partitionBy("row_hash").orderBy("day"))
-        next_change = (
-            added.unionByName(removed)
-            .withColumn("since", F.coalesce(previous_day, start))
-            .groupBy("row_hash", "since")
-            .agg(F.min("day").alias("valid_to"))
-        )
+        settled = [*self._paths(self.folders[-1:], [_KEPT, _ADDED]), *self._paths(self.folders, [_CLOSED])]
+        if not self._paths(self.folders, [_ENDINGS]):
+            return self._scan([*settled, *self._paths(self.folders, [_DELETED, _SHADOWED])])
 
-        def ended(rows: DataFrame) -> DataFrame:
-            return rows.drop("valid_to").join(next_change, ["row_hash", "since"], "left").drop("since")
+        def ended(part: str, belongs: Column) -> DataFrame:
+            endings = self._read(self.folders, _ENDINGS).where(belongs).select(*_ROW_KEY, "valid_to")
+            return join_null_safe(self._read(self.folders, part).drop("valid_to"), endings, _ROW_KEY, "left")
 
-        tombstones = stack(
-            [
-                self._read(opening, _DELETED).withColumn("since", start),
-                self._read(later, _DELETED).withColumn("since", F.col("valid_from")),
-            ]
-        )
-        shadowed = self._read(opening, _SHADOWED).withColumn("since", start)
-        # As a constant, the operation lets Spark drop this branch from every query on versions.
-        return stack([settled, ended(tombstones).withColumn("operation", F.lit(DELETE)), ended(shadowed)])
+        # As a constant, the operation lets Spark drop the tombstones' branch from every query on versions.
+        tombstones = ended(_DELETED, is_operation(DELETE)).withColumn("operation", F.lit(DELETE))
+        return stack([self._scan(settled), tombstones, ended(_SHADOWED, ~is_operation(DELETE))])
 
     def merge(
         self,
@@ -127,35 +112,48 @@ class Loads:
     ) -> tuple[Loads, LoadCounts]:
         """Write the load that brings the tables up to a staged snapshot of ``row_count`` rows.
 
-        Returns the tables with that load, after reconciling what was written. This object and its files
-        stay as they are, so it is for the caller to make the load visible.
+        Returns the tables with that load, after reconciling what was written with hashes that are taken from the
+        snapshot separately. This object and its files stay as they are, so it is for the caller to make the load
+        visible.
         """
+        write = partial(self._write_load, staged, folder, F.lit(snapshot_date), F.lit(load_id).cast("long"), key)
+        _, delivered = side_by_side(self.spark, write, partial(_census, staged))
+        if delivered.rows != row_count:
+            raise ReconciliationError(f"the snapshot had {row_count} rows when it was assessed, now {delivered.rows}")
         merged = Loads(self.spark, (*self.folders, folder))
+        return merged, merged._reconcile(delivered)
+
+    def spent_folders(self, keep_copies: int = 1) -> list[str]:
+        """Folders that neither table reads any more, sparing the latest ``keep_copies`` copies of current."""
+        return self._paths(self.folders[: -max(keep_copies, 1)], [_KEPT]) + self._paths(self.folders, [_UNPAIRED])
+
+    def _write_load(self, staged: DataFrame, folder: str, day: Column, load_id: Column, key: Sequence[str]) -> None:
         side = F.col("side")
         compared = compare_with_current(staged, self._live())
         part = F.when(side == UNCHANGED, _KEPT).when(side == VANISHED, _CLOSED).otherwise(_UNPAIRED)
-        valid_to = F.when(side == VANISHED, F.lit(snapshot_date))
-        _writer(compared.withColumns({"part": part, "valid_to": valid_to})).parquet(folder)
+        _writer(compared.withColumns({"part": part, "valid_to": F.when(side == VANISHED, day)})).parquet(folder)
 
         changed = self._read([folder], _UNPAIRED, _CLOSED).withColumn(
             "side", F.when(F.col("valid_to").isNull(), APPEARED).otherwise(VANISHED)
         )
         stamp = {
             "part": F.when(side == APPEARED, _ADDED).otherwise(_DELETED),
-            "valid_from": F.lit(snapshot_date),
+            "valid_from": day,
             "valid_to": F.lit(None).cast("date"),
-            "load_id": F.lit(load_id).cast("long"),
+            "load_id": load_id,
         }
-        recorded = classify_changes(changed, key).where(F.col("operation").isNotNull())
-        _writer(recorded.withColumns(stamp)).mode("append").parquet(folder)
-        return merged, merged._reconcile(row_count)
-
-    def spent_folders(self) -> list[str]:
-        """Folders that neither table reads any more, for a retention job to remove."""
-        return self._paths(self.folders[:-1], [_KEPT]) + self._paths(self.folders, [_UNPAIRED])
-
-    def _reconcile(self, row_count: int) -> LoadCounts:
-        """Read the last load back: current must have the snapshot's rows, and every change its record."""
+        recorded = classify_changes(changed, key).where(F.col("operation").isNotNull()).withColumns(stamp)
+        endings = self._dormant(changed).withColumns({"part": F.lit(_ENDINGS), "valid_to": day})
+        _writer(stack([recorded, endings])).mode("append").parquet(folder)
+
+    def _dormant(self, changed: DataFrame) -> DataFrame:
+        """The keys of the open rows outside the current table that have the hash of a changed row."""
+        marks = self._read(self.folders, _DELETED, _SHADOWED, _ENDINGS).select(*_ROW_KEY, "valid_to")
+        touched = marks.join(changed.select("row_hash"), "row_hash", "left_semi")
+        return touched.groupBy(*_ROW_KEY).agg(F.max("valid_to").alias("valid_to")).where(F.isnull("valid_to"))
+
+    def _reconcile(self, delivered: Row) -> LoadCounts:
+        """Read the last load back: current must have the snapshot's hashes, and every change its record."""
         written = read_parquet(self.spark, self.folders[-1], schema=table(HISTORY, part=TEXT))
         part = F.col("part")
         found = written.agg(
@@ -164,10 +162,10 @@ class Loads:
             F.count_if(part == _DELETED).alias("deleted"),
             F.count_if(part == _KEPT).alias("unchanged"),
             F.count_if(part == _CLOSED).alias("closed"),
-            _hash_sum(part == _ADDED).eqNullSafe(_hash_sum(part == _UNPAIRED)).alias("all_added"),
+            _hash_sum(part.isin(_KEPT, _ADDED)),
         ).first()
-        if found.inserted + found.updated + found.unchanged != row_count or not found.all_added:
-            raise ReconciliationError(f"current does not hold the snapshot's {row_count} rows: {found}")
+        if (found.inserted + found.updated + found.unchanged, found.hash_sum) != delivered:
+            raise ReconciliationError(f"current does not hold the snapshot's {delivered.rows} rows: {found}")
         if found.closed != found.updated + found.deleted:
             raise ReconciliationError(f"closed versions do not match corrections and deletes: {found}")
         return LoadCounts(found.inserted, found.updated, found.deleted, found.unchanged)
@@ -176,7 +174,14 @@ class Loads:
         return self._read(self.folders[-1:], _KEPT, _ADDED)
 
     def _read(self, folders: Sequence[str], *parts: str) -> DataFrame:
-        return read_parquet(self.spark, *self._paths(folders, parts), schema=HISTORY)
+        return self._scan(self._paths(folders, parts))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return local_table(self.spark, [], HISTORY)
+        # The option lets one scan find partitions under several folders.
+        reader = self.spark.read.schema(HISTORY).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*map(filesystem.literal, paths)).select(*HISTORY.names)
 
     def _paths(self, folders: Sequence[str], parts: Sequence[str]) -> list[str]:
         """Where the parts lie. A part without rows has no folder, but a load always has one."""
@@ -190,7 +195,7 @@ class Loads:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.select(*HISTORY.names, "part").write.partitionBy("part")
+    return rows.select(*HISTORY.names, "part").write.partitionBy("part", "valid_to")
 
 
 def _census(rows: DataFrame) -> Row:

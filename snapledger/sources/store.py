@@ -1,6 +1,7 @@
 """The store: current, history, audit and quality tables, and the rule that makes a load all or nothing.
 
     <root>/v000001/opening              the history that the store started with
+                   records              the audit and quality results of that history's loads
                    loads/<id>           what each attempt wrote to current and history
                    quarantine/<id>      the rows it set aside
                    quality/<id>         its rule results
@@ -8,13 +9,13 @@
     <root>/checksums                    checksums of the inbox's files, kept so that each is hashed once
 
 Data is written first and the SUCCESS record last, and readers use only the loads that have one. A load that
-fails or is killed leaves files that nobody reads and an id that is not used again. A backfill starts the
-next version of the root.
+fails or is killed leaves files that nobody reads and an id that is not used again. A backfill, rollback,
+migration or compaction starts the next version of the root.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.errors import ConcurrentLoadError
-from snapledger.operators.history import current_rows
+from snapledger.operators.frames import stack
+from snapledger.operators.history import current_rows, loads_with_status
 from snapledger.schema import AUDIT, COUNT, FAILED, HISTORY, QUALITY, RAW, RUNNING, SUCCESS, TEXT, table
 from snapledger.session import side_by_side
 from snapledger.sources import filesystem
@@ -58,11 +60,12 @@ class Tables:
         }
 
     def sql(self, query: str) -> DataFrame:
-        """Register the tables as read-only temporary views and run a query on them."""
+        """Register the tables as temporary views and run a query. Any other statement raises ``ParseException``."""
         for name, frame in self.by_name().items():
             # Spark refuses to insert into a projection, while a bare scan would be writable.
             frame.select(*frame.columns).createOrReplaceTempView(name)
-        return self.current.sparkSession.sql(query)
+        # In Spark's grammar nothing but a query can begin with a parenthesis.
+        return self.current.sparkSession.sql(f"({query.strip().removesuffix(';')}\n)")
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,7 @@ class Store:
         self.root = root
         self.folder = folder
         self._audit_names = self._names("audit")
+        self._opening_records = Versions(spark, f"{folder}/records").latest()
         succeeded = F.when(F.col("status") == SUCCESS, F.col("snapshot_date"))
         last = self._audit_records().agg(F.max("load_id"), F.max(succeeded)).first()
         self.last_load_id: int = last[0] or 0
@@ -112,16 +116,37 @@ class Store:
 
         If the staged ``last_snapshot`` is given and current differs from it, the old store stays in force.
         """
-        spark, history = history.sparkSession, history.select(HISTORY.names).to(HISTORY)
+        spark = history.sparkSession
         with Versions(spark, root).publishing() as folder:
-            side_by_side(
-                spark,
-                lambda: Loads.opening(history, f"{folder}/opening", last_snapshot),
-                lambda: audit.to(AUDIT).write.parquet(f"{folder}/audit/opening.parquet"),
-                lambda: write_records(spark, [], QUALITY, f"{folder}/quality/opening.parquet"),
-            )
+            _write_opening(folder, history, audit, None, last_snapshot)
         return cls(spark, root, folder)
 
+    def succeed(
+        self, history: DataFrame, audit: DataFrame, verify: Callable[[DataFrame], None] | None = None
+    ) -> Store:
+        """Replace this store by one with another history and audit; quality results and set-aside rows move along.
+
+        ``verify`` gets the history as written. If it raises, or another job has written meanwhile, this store
+        stays in force.
+        """
+        with Versions(self.spark, self.root).publishing() as folder:
+            written = _write_opening(folder, history, audit, self.quality())
+            if paths := self._quarantine_paths():
+                set_aside = stack(read_parquet(self.spark, path) for path in paths)
+                still_loaded = set_aside.join(loads_with_status(audit, SUCCESS), "load_id", "left_semi")
+                still_loaded.write.parquet(f"{folder}/quarantine/opening")
+            if verify:
+                verify(written.history())
+            self._require_unchanged()
+        return Store(self.spark, self.root, folder)
+
+    def amend_records(self, attempts: DataFrame, results: DataFrame) -> Store:
+        """Replace the audit rows of some attempts of the opening and add quality results, both in one step."""
+        others = self._of_opening("audit", AUDIT).join(attempts, "load_id", "left_anti")
+        audit, quality = stack([others, attempts]), stack([self._of_opening("quality", QUALITY), results])
+        _publish_records(self.folder, audit, quality)
+        return Store(self.spark, self.root, self.folder)
+
     @property
     def loads(self) -> Loads:
         """Current and history after all completed loads."""
@@ -141,23 +166,25 @@ class Store:
 
     def quality(self) -> DataFrame:
         """The rule results of every attempt, rejected ones included."""
-        paths = [f"{self.folder}/quality/{name}" for name in self._names("quality")]
+        paths = [f"{self._opening_records}/quality", *(f"{self.folder}/quality/{n}" for n in self._names("quality"))]
         return read_parquet(self.spark, *paths, schema=QUALITY).where(F.col("load_id") <= self.last_load_id)
 
     def quarantine(self, raw_schema: StructType = RAW) -> DataFrame:
         """The rows that completed loads set aside, as delivered, with ``reasons`` and ``load_id``."""
-        paths = [self.path("quarantine", load_id) for load_id in self._completed_ids()]
-        written = [path for path in paths if filesystem.exists(self.spark, path)]
-        return read_parquet(self.spark, *written, schema=table(raw_schema, reasons=TEXT, load_id=COUNT))
+        schema = table(raw_schema, reasons=TEXT, load_id=COUNT)
+        return read_parquet(self.spark, *self._quarantine_paths(), schema=schema)
 
-    def spent_folders(self) -> list[str]:
-        """Folders that no table reads any more: superseded current rows and the leftovers of earlier attempts.
+    def spent_folders(self, keep_copies: int = 1) -> list[str]:
+        """Folders that no table reads any more: older versions, copies of current and leftovers of attempts.
 
-        They can be removed once no reader holds an older view of the store.
+        The latest ``keep_copies`` copies of current are spared, so a reader may outlast that many loads less one.
+        An older version of the store counts as the copy before this version's first.
         """
+        completed = self._completed_ids()
         written = {int(name) for name in filesystem.names_in(self.spark, f"{self.folder}/loads")}
-        abandoned = sorted(load_id for load_id in written - {*self._completed_ids()} if load_id < self.last_load_id)
-        return self.loads.spent_folders() + [self.path("loads", load_id) for load_id in abandoned]
+        abandoned = sorted(load_id for load_id in written - {*completed} if load_id < self.last_load_id)
+        replaced = Versions(self.spark, self.root).superseded() if len(completed) + 1 >= keep_copies else []
+        return replaced + self.loads.spent_folders(keep_copies) + [self.path("loads", load_id) for load_id in abandoned]
 
     def path(self, table_name: str, load_id: int) -> str:
         """Where an attempt writes its share of a table."""
@@ -185,12 +212,23 @@ class Store:
         self._record(attempt, FAILED, finished_at=datetime.now(), error_message=message)
 
     def _record(self, attempt: Attempt, status: str, **details: object) -> None:
-        if status != FAILED and self._names("audit") != self._audit_names:
-            raise ConcurrentLoadError("another job has written to the store since it was opened")
+        if status != FAILED:
+            self._require_unchanged()
         path = f"{self.path('audit', attempt.load_id)}-{status}.parquet"
         write_records(self.spark, [{**asdict(attempt), "status": status, **details}], AUDIT, path)
         self._audit_names.add(path.rpartition("/")[2])
 
+    def _require_unchanged(self) -> None:
+        if self._names("audit") != self._audit_names or Versions(self.spark, self.root).latest() != self.folder:
+            raise ConcurrentLoadError("another job has written to the store since it was opened")
+
+    def _of_opening(self, table_name: str, schema: StructType) -> DataFrame:
+        return read_parquet(self.spark, f"{self._opening_records}/{table_name}", schema=schema)
+
+    def _quarantine_paths(self) -> list[str]:
+        paths = [f"{self.folder}/quarantine/opening", *(self.path("quarantine", n) for n in self._completed_ids())]
+        return [path for path in paths if filesystem.exists(self.spark, path)]
+
     def _completed_ids(self) -> list[int]:
         """The successful loads since the opening."""
         suffix = f"-{SUCCESS}.parquet"
@@ -198,8 +236,30 @@ class Store:
 
     def _audit_records(self) -> DataFrame:
         paths = [f"{self.folder}/audit/{name}" for name in self._audit_names]
-        return read_parquet(self.spark, *paths, schema=AUDIT)
+        return read_parquet(self.spark, f"{self._opening_records}/audit", *paths, schema=AUDIT)
 
     def _names(self, table_name: str) -> set[str]:
         names = filesystem.names_in(self.spark, f"{self.folder}/{table_name}")
         return {name for name in names if name.endswith(".parquet")}
+
+
+def _write_opening(
+    folder: str, history: DataFrame, audit: DataFrame, quality: DataFrame | None, last_snapshot: DataFrame | None = None
+) -> Loads:
+    rows = history.select(HISTORY.names).to(HISTORY)
+    loads, _ = side_by_side(
+        history.sparkSession,
+        lambda: Loads.opening(rows, f"{folder}/opening", last_snapshot),
+        lambda: _publish_records(folder, audit, quality),
+    )
+    return loads
+
+
+def _publish_records(folder: str, audit: DataFrame, quality: DataFrame | None) -> None:
+    spark = audit.sparkSession
+    with Versions(spark, f"{folder}/records").publishing() as records:
+        audit.to(AUDIT).hint("rebalance").write.parquet(f"{records}/audit")
+        if quality is None:
+            write_records(spark, [], QUALITY, f"{records}/quality")
+        else:
+            quality.to(QUALITY).hint("rebalance").write.parquet(f"{records}/quality")

@@ -37,6 +37,11 @@ class Versions:
         """The folder of the version in force, if there is one."""
         return next(self.published(), None)
 
+    def superseded(self) -> list[str]:
+        """The folders, complete or not, that are older than the version in force."""
+        latest = self.latest() or ""
+        return [folder for folder in map(self._folder, sorted(self._numbers())) if folder < latest]
+
     @contextmanager
     def publishing(self) -> Iterator[str]:
         """Give a new folder to fill, and put it in force if the block ends without an error."""

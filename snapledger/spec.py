@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column
 
 from snapledger.schema import (
     BUSINESS_KEY,
@@ -39,8 +41,9 @@ class FeedSpec:
     """Describes one source of snapshots. Derive variants with ``dataclasses.replace(MOVEMENTS, ...)``.
 
     ``source_columns`` maps each data column to its name in the delivered files; a data column that is
-    left out is loaded as null. Changing how values are cleaned changes row hashes, so it calls for a
-    backfill of the store.
+    left out is loaded as null. ``refinements`` maps data columns to further cleaning of their values, such as
+    ``F.lower``. Changing how values are cleaned changes row hashes, so it calls for a backfill of the store
+    or, for a new refinement, a migration.
     """
 
     file_prefix: str
@@ -50,9 +53,10 @@ class FeedSpec:
     type_synonyms: Mapping[str, str]
     business_key: Sequence[str]
     rules: Sequence[Rule]
+    refinements: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        unknown = sorted({*self.source_columns, *self.business_key} - set(DATA_COLUMNS))
+        unknown = sorted({*self.source_columns, *self.business_key, *self.refinements} - set(DATA_COLUMNS))
         if unknown:
             raise ValueError(f"not data columns: {', '.join(unknown)}")
         if len({rule.name for rule in self.rules}) < len(self.rules):

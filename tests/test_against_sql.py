@@ -37,6 +37,10 @@ STATEMENTS = {
     loading.merge_snapshot_into_history: loading_sql.MERGED_HISTORY,
     loading.upsert_current_table: loading_sql.UPSERTED_CURRENT,
     loading.rebuild_history: loading_sql.REBUILT_HISTORY,
+    loading.ingest_run_log: loading_sql.RUN_LOG,
+    loading.recover_load_records: loading_sql.RECOVERED_RECORDS,
+    loading.roll_back_loads: loading_sql.HISTORY_AFTER_ROLLBACK,
+    loading.migrate_stored_history: loading_sql.MIGRATED_HISTORY,
     deliveries.snapshot_dates: deliveries_sql.SNAPSHOT_DATES,
     deliveries.pending_snapshots: deliveries_sql.PENDING_SNAPSHOTS,
     deliveries.declared_snapshot_dates: deliveries_sql.DECLARED_DATES,

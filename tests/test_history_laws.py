@@ -42,7 +42,7 @@ def merged_one_by_one(spark, clean, series):
     return loads
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.lists(movements, min_size=6, max_size=12), min_size=4, max_size=4))
 def test_the_history_reproduces_every_snapshot(spark, snapshots):
     clean, series = cleaned_series(spark, snapshots)

@@ -7,21 +7,24 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.sql import functions as F
 
 from snapledger.errors import ConcurrentLoadError, DataQualityError, ReconciliationError
 from snapledger.operators.history import current_rows
 from snapledger.plans.backfill import backfill
 from snapledger.plans.close import daily_close
 from snapledger.plans.health import health_checks, monitoring_sections
-from snapledger.plans.ingest import find_pending, ingest, prepare_load
+from snapledger.plans.ingest import find_pending, ingest, prepare_load, run_log
 from snapledger.plans.profile import profile_sections
 from snapledger.plans.sections import long_table
 from snapledger.plans.staging import stage_snapshot
+from snapledger.plans.upkeep import COUNT_COLUMNS, compact, migrate, recover_records, roll_back
 from snapledger.schema import AUDIT, CURRENT, DAY, HISTORY, MONEY, QUALITY, RAW, TEXT, table
 from snapledger.sources import loads
 from snapledger.sources.inbox import Inbox
 from snapledger.sources.store import Store
+from snapledger.sources.tables import read_parquet
 from snapledger.sources.versions import read_published
 from snapledger.spec import MOVEMENTS, Rule
 from tests.support import bag, march, movement, write_rows
@@ -64,6 +67,12 @@ def data_of(spark, root):
     return bag(tables.current), bag(tables.history)
 
 
+def records_of(spark, root):
+    tables = Store.open(spark, root).tables()
+    counts = tables.audit.select("load_id", "snapshot_date", *(name for name in AUDIT.names if "rows" in name))
+    return bag(counts), bag(tables.quality.drop("file_name"))
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     """An inbox whose names are in the reverse of date order, and the store that it was loaded into."""
@@ -138,6 +147,24 @@ def test_sql_can_read_but_not_write(spark, first_day, name):
         tables.sql(f"INSERT INTO {name} SELECT * FROM {name}")
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT 1",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT * FROM one",
+        "CREATE TABLE copied USING parquet LOCATION '{folder}' AS SELECT 1",
+        "DROP VIEW load_audit",
+        "SET spark.sql.ansi.enabled = false",
+    ],
+)
+def test_sql_refuses_all_but_queries(loaded, tmp_path, statement):
+    tables = loaded[1].tables()
+    with pytest.raises(ParseException):
+        tables.sql(statement.format(folder=tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    assert [row.load_id for row in tables.sql("SELECT load_id FROM load_audit ORDER BY 1 DESC;").collect()] == [3, 2, 1]
+
+
 def test_a_backfill_equals_the_daily_loads_and_they_continue_from_it(spark, loaded, site):
     inbox, store = site
     deliver(inbox, 2, snapshot(2))
@@ -146,6 +173,7 @@ def test_a_backfill_equals_the_daily_loads_and_they_continue_from_it(spark, load
     ingest(spark, inbox, store)
     assert outcomes(spark, store) == ["SUCCESS"] * 3
     assert data_of(spark, store) == data_of(spark, loaded[1].root)
+    assert records_of(spark, store) == records_of(spark, loaded[1].root)
 
 
 def test_a_file_is_hashed_only_once(spark, loaded, monkeypatch):
@@ -205,6 +233,53 @@ def test_an_unreadable_file_fails_in_its_turn(spark, site, content):
     assert outcomes(spark, store) == ["SUCCESS", "FAILED"]
 
 
+def test_nothing_is_loaded_past_a_file_that_could_not_be_opened(spark, loaded, tmp_path, monkeypatch):
+    inbox, store = str(loaded[0]), str(tmp_path / "store")
+
+    def flaky(session, *paths, **options):
+        if any(path.endswith("b é.parquet") for path in paths):
+            raise PySparkException("made up for the test")
+        return read_parquet(session, *paths, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("snapledger.sources.inbox.read_parquet", flaky)
+        for job in (lambda: ingest(spark, inbox, store), Inbox(spark, inbox).rows):
+            with pytest.raises(DataQualityError, match="b é.parquet cannot be read"):
+                job()
+    assert outcomes(spark, store) == ["FAILED"]
+    audit = ingest(spark, inbox, store).audit().where("status = 'SUCCESS'")
+    assert bag(audit.select("load_id", "snapshot_date")) == bag((day + 1, march(day)) for day in (1, 2, 3))
+
+
+def test_every_file_is_accounted_for(spark, site, caplog):
+    inbox, root = site
+    before = Store.open(spark, root)
+    shutil.copy(deliver(inbox, 2, snapshot(2)), f"{inbox}/movimientos_dia_2_again.parquet")
+    deliver(inbox, 3, [movement(None, 1, 3)])
+    deliver(inbox, 4, [movement("A", 1, 4)])
+    Path(inbox, "aviso.txt").write_text("no snapshot")
+    with caplog.at_level("INFO", "snapledger"), pytest.raises(DataQualityError):
+        ingest(spark, inbox, root)
+    assert bag(run_log(Inbox(spark, inbox), before, Store.open(spark, root))) == bag(
+        [
+            ("aviso.txt", "ignored", None, None, None),
+            ("movimientos_dia_1.parquet", "already_loaded", 1, "movimientos_dia_1.parquet", None),
+            ("movimientos_dia_2.parquet", "loaded", 2, None, None),
+            ("movimientos_dia_2_again.parquet", "duplicate", None, "movimientos_dia_2.parquet", None),
+            ("movimientos_dia_3.parquet", "rejected", 3, None, "client_id_not_null"),
+            ("movimientos_dia_4.parquet", "waiting", None, None, None),
+        ]
+    )
+    for line in (
+        "skipping aviso.txt: its name",
+        "skipping movimientos_dia_1.parquet: load 1 took",
+        "skipping movimientos_dia_2_again.parquet: movimientos_dia_2.parquet has",
+        "load 2 of movimientos_dia_2.parquet started",
+        "ERROR rule client_id_not_null fails on 1 of 1",
+    ):
+        assert line in caplog.text
+
+
 def test_a_rejected_file_holds_back_later_ones_but_not_the_report(spark, site, tmp_path):
     inbox, store = site
     deliver(inbox, 2, [movement(None, 1, 2)])
@@ -246,7 +321,7 @@ def test_a_load_that_stops_between_its_writes_is_never_seen(spark, site, monkeyp
 def test_the_tables_do_not_need_the_spent_folders(spark, loaded, tmp_path):
     store = loaded[1]
     spent = set(store.spent_folders())
-    assert len(spent) == 4
+    assert (len(spent), len(store.spent_folders(keep_copies=2))) == (4, 3)
     shutil.copytree(store.root, tmp_path / "lean", ignore=lambda at, names: [n for n in names if f"{at}/{n}" in spent])
     assert data_of(spark, str(tmp_path / "lean")) == data_of(spark, store.root)
 
@@ -262,6 +337,83 @@ def test_a_load_that_does_not_reconcile_is_undone(spark, site, monkeypatch):
     assert data_of(spark, store) == before
 
 
+def test_a_load_with_the_right_counts_and_one_wrong_hash_is_undone(spark, site, monkeypatch):
+    inbox, store = site
+    before = data_of(spark, store)
+    deliver(inbox, 2, snapshot(2))
+    compare, damaged = loads.compare_with_current, F.expr("if(client_id = 'respelled', md5(row_hash), row_hash)")
+    monkeypatch.setattr(loads, "compare_with_current", lambda *args: compare(*args).withColumn("row_hash", damaged))
+    with pytest.raises(ReconciliationError):
+        ingest(spark, inbox, store)
+    assert outcomes(spark, store) == ["SUCCESS", "FAILED"]
+    assert data_of(spark, store) == before
+
+
+def test_a_rollback_restores_an_earlier_state_and_its_files_are_pending_again(spark, loaded, first_day, tmp_path):
+    root = str(shutil.copytree(loaded[1].root, tmp_path / "store"))
+    stale = Store.open(spark, root)
+    for _ in range(2):
+        store = roll_back(spark, root, march(1))
+        assert data_of(spark, root) == data_of(spark, str(first_day / "store"))
+        undone = store.audit().where("load_id > 1").select("status", "rows_read", "error_message")
+        assert bag(undone) == bag([("FAILED", None, "rolled back to 2024-03-01")] * 2)
+        assert store.quality().count() == 36
+    with pytest.raises(ConcurrentLoadError):
+        stale.begin("late", "", march(4))
+    current = ingest(spark, str(loaded[0]), root).loads.current()
+    assert outcomes(spark, root) == ["SUCCESS", "FAILED", "FAILED", "SUCCESS", "SUCCESS"]
+    assert bag(current) == bag(loaded[1].loads.current())
+
+
+def test_recovered_records_are_those_of_the_daily_loads_however_often_it_runs(spark, loaded, tmp_path):
+    tables, root = loaded[1].tables(), str(tmp_path)
+    adopted = Store.create(root, tables.history, tables.audit.drop(*COUNT_COLUMNS))
+    recover_records(recover_records(adopted))
+    assert records_of(spark, root) == records_of(spark, loaded[1].root)
+    assert bag(Store.open(spark, root).audit()) == bag(tables.audit)
+
+
+def test_after_a_migration_a_change_of_case_is_no_change(spark, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "store")
+    spec = replace(MOVEMENTS, refinements={"product": F.lower})
+
+    def deliver_day(day, *products):
+        rows = [*(movement("A", 1, product=name) for name in products), *(movement("B", 1, n + 1) for n in range(day))]
+        deliver(inbox, day, rows)
+
+    deliver_day(1, "Ágil", "ÁGIL")
+    deliver_day(2, "Ágil", "ágil")
+    assert ingest(spark, inbox, root).audit().where("rows_deleted = 1").count() == 1
+    migrate(spark, root, spec)
+    deliver_day(3, "ÁGIL", "ÁGIL")
+    tables = ingest(spark, inbox, root, spec).tables()
+    traced = tables.history.where("client_id = 'A'").select("product", "operation", "valid_from", "valid_to")
+    assert bag(traced) == bag([("ágil", "INSERT", march(1), None)] * 2)
+    assert bag(tables.audit.select(*COUNT_COLUMNS)) == bag([(3, 3, 0, 0, 0), (4, 1, 0, 0, 3), (5, 1, 0, 0, 4)])
+
+
+def test_a_compacted_store_reads_the_same_from_fewer_files_and_takes_further_loads(spark, site, monkeypatch):
+    inbox, root = site
+    deliver(inbox, 2, [*snapshot(2), movement(None, 1)])
+    old = ingest(spark, inbox, root, quarantine=True)
+
+    def content(store):
+        return [bag(rows) for rows in (*store.tables().by_name().values(), store.quarantine())]
+
+    opening = loads.Loads.opening
+    with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
+        patch.setattr(loads.Loads, "opening", lambda history, *args: opening(history.limit(5), *args))
+        compact(spark, root)
+    assert Store.open(spark, root).folder == old.folder
+
+    new = compact(spark, root)
+    assert content(new) == content(old)
+    assert len(list(Path(new.folder).rglob("*.parquet"))) < len(list(Path(old.folder).rglob("*.parquet"))) / 2
+    assert old.folder in new.spent_folders()
+    deliver(inbox, 3, snapshot(3))
+    assert ingest(spark, inbox, root).loads.history().count() == 28
+
+
 def test_of_two_overlapping_jobs_only_one_commits(spark, site):
     inbox, slow = Inbox(spark, deliver(site[0], 2, snapshot(2)).parent.as_posix()), Store.open(spark, site[1])
     view = slow.tables()
