@@ -18,8 +18,7 @@ from snapledger.streaming.snapshots import StreamedStore
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table of a store that is fed with snapshot rows as a stream."""
     store = StreamedStore(spark, scratch_folder(spark, "store"))
-    store.start(stream_table(spark, data_dir, "snapshot_rows")).awaitTermination()
-    return store.loads().current()
+    return store.run(stream_table(spark, data_dir, "snapshot_rows")).current()
 
 
 def stream_clean_and_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,14 +48,19 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """Follow a named table as a stream with its declared schema; new files are new rows."""
+    """Follow a named table as a stream with its declared schema; new files are new rows.
+
+    A batch takes at most ``files_per_batch`` files or, without that, ``bytes_per_batch``; the rest waits for the next.
+    """
     reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
     # By default a file is ignored when its timestamp is a week behind the newest, as on a copied resend.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # As a glob, the path may name a single file as well as a folder.
     return reader.parquet(table_path(literal(data_dir), "{" + name + "}"))
 

@@ -1,4 +1,8 @@
-"""Watching loads as they run, on a change feed whose records come late, out of order and more than once."""
+"""Watching loads as they run, on a change feed whose records come late, out of order and more than once.
+
+A repeat may come at any distance, so no watermark could end Spark's state. Instead the keys seen are appended to a
+table partitioned by load, and a batch reads only the partitions of the loads that it has records of.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.operators.frames import add_up
 from snapledger.operators.history import operation_counts
-from snapledger.schema import CLOCK, COUNT, OPERATIONS, table
+from snapledger.schema import CLOCK, COUNT, OPERATIONS, TEXT, table
 from snapledger.sources import filesystem
+from snapledger.sources.scratch import checkpointed
+from snapledger.sources.tables import read_parquet
 from snapledger.sources.versions import Versions
 from snapledger.streaming.sinks import start
 
 _COUNTS = table(window_start=CLOCK, load_id=COUNT, inserted=COUNT, corrected=COUNT, deleted=COUNT, invalid=COUNT)
+_SEEN = table(row_hash=TEXT, load_id=COUNT, batch_id=COUNT)
 
 
 def start_change_windows(
@@ -22,21 +29,20 @@ def start_change_windows(
     """Publish the distinct records that each attempt wrote per window of ``logged_at``, by operation."""
     spark, versions = feed.sparkSession, Versions(feed.sparkSession, folder)
 
-    def count(records: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
         if (latest := versions.latest()) and filesystem.exists(spark, f"{latest}/_BATCH_{batch_id}"):
-            # The batch was counted before a stop, but it has to be read for Spark to save its state.
-            records.write.format("noop").mode("append").save()
             return
         window_start = F.window("logged_at", length)["start"].alias("window_start")
         invalid = F.count_if(~F.col("operation").isin(*OPERATIONS) | F.isnull("operation")).alias("invalid")
+        records = _first_sightings(batch, batch_id, f"{folder}/seen")
         added = records.groupBy(window_start, "load_id").agg(*operation_counts(), invalid)
         totals = add_up([read_change_windows(spark, folder), added], ["window_start", "load_id"])
         with versions.publishing() as version:
             totals.write.parquet(f"{version}/counts")
             filesystem.create_marker(spark, f"{version}/_BATCH_{batch_id}")
 
-    records = _first_sightings(feed.select("row_hash", "load_id", "operation", "logged_at"))
-    return start(records.writeStream.outputMode("update").foreachBatch(count), folder, every)
+    keys = feed.select("row_hash", "load_id", "operation", "logged_at")
+    return start(keys.writeStream.foreachBatch(count), folder, every)
 
 
 def read_change_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,13 +50,17 @@ def read_change_windows(spark: SparkSession, folder: str) -> DataFrame:
     return Versions(spark, folder).read("counts", _COUNTS)
 
 
-def _first_sightings(records: DataFrame) -> DataFrame:
-    """In update mode: each distinct record once, in the batch in which it first occurs.
+def _first_sightings(batch: DataFrame, batch_id: int, seen_folder: str) -> DataFrame:
+    """The batch's distinct records that no earlier batch had; they are noted as seen.
 
-    Unlike ``dropDuplicates``, an aggregate merges repeats before the shuffle. A repeat may come at any distance,
-    so there is no watermark; the state has one small entry per record, and ``build_session`` keeps it on disk.
+    What an interrupted run of this same batch has noted does not count.
     """
-    # In a stream the current time is that of the batch, and stays the same when the batch is run again.
-    sightings = records.withColumn("batch_time", F.current_timestamp())
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    return sightings.groupBy(*records.columns).agg(is_new).where("is_new").drop("is_new")
+    spark = batch.sparkSession
+    partitions = (f"{seen_folder}/load={row.load_id}" for row in batch.select("load_id").distinct().collect())
+    seen = read_parquet(spark, *(path for path in partitions if filesystem.exists(spark, path)), schema=_SEEN)
+    earlier = seen.where(F.col("batch_id") < batch_id)
+    # Spark would move an anti join below the distinct, where a much repeated record is still many rows.
+    fresh = checkpointed(batch.distinct().join(earlier, ["load_id", "row_hash"], "left").where(F.isnull("batch_id")))
+    noted = fresh.select("row_hash", "load_id", F.lit(batch_id).cast("long").alias("batch_id"))
+    noted.withColumn("load", F.col("load_id")).write.partitionBy("load").mode("append").parquet(seen_folder)
+    return fresh

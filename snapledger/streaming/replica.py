@@ -6,7 +6,8 @@ that is delivered again after a stop changes nothing.
 
 A batch writes only the hashes that it touches, ended ones included so that a late record cannot revive them,
 and moves the report by the difference. Every so often all hashes are written again as one table, and the
-versions before that one are no longer needed.
+versions before that one are no longer needed. That table is partitioned by hash prefix, and a batch reads only the
+partitions that its own hashes fall into.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from snapledger.functions.columns import sum_or_zero
 from snapledger.functions.money import net_amount
 from snapledger.operators.frames import stack
 from snapledger.operators.history import ended_hash, loads_with_status, usable_records, versions
-from snapledger.schema import CHANGE_LOG, COUNT, CURRENT, DAY, FAILED, FLAG, MONEY_TOTAL, SUCCESS, table
+from snapledger.schema import CHANGE_LOG, COUNT, CURRENT, DAY, FAILED, FLAG, MONEY_TOTAL, SUCCESS, TEXT, table
 from snapledger.sources import filesystem
 from snapledger.sources.scratch import checkpointed
 from snapledger.sources.tables import read_parquet, write_parquet
@@ -38,16 +39,23 @@ _DAILY_FLOW = table(date=DAY, row_count=COUNT, net=MONEY_TOTAL)
 class Replica:
     """The table and the report in one output folder; each batch publishes both together.
 
-    ``columns`` may be narrowed to ``FLOW_COLUMNS`` when only the report is wanted.
+    ``columns`` may be narrowed to ``FLOW_COLUMNS`` when only the report is wanted. With hexadecimal hashes, a
+    ``prefix_length`` of 2 makes 256 partitions; it must stay the same for the life of the folder.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: Sequence[str] = LIVE_COLUMNS, rewrite_after: int = 30
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Sequence[str] = LIVE_COLUMNS,
+        rewrite_after: int = 30,
+        prefix_length: int = 2,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.columns = list(columns)
         self.rewrite_after = rewrite_after
+        self._prefix = F.substring("row_hash", 1, prefix_length).alias("prefix")
         self._versions = Versions(spark, folder)
 
     def start(self, feed: DataFrame, read_audit: Callable[[], DataFrame], every: str | None = None) -> StreamingQuery:
@@ -71,15 +79,17 @@ class Replica:
         """Apply the records of successful loads. Those of loads without an outcome wait for a later batch."""
         records = batch.unionByName(self._versions.read("waiting", CHANGE_LOG))
         waiting = records.join(loads_with_status(audit, SUCCESS, FAILED), "load_id", "left_anti")
-        events, paths = self._events(usable_records(records, audit)), self._paths()
-        before = checkpointed(_deciding(self._read(paths).join(events, "row_hash", "left_semi")))
+        events, paths = checkpointed(self._events(usable_records(records, audit))), self._paths()
+        nearby = self._read(paths, prefixes=events.agg(F.collect_set(self._prefix)).first()[0])
+        before = checkpointed(_deciding(nearby.join(events, "row_hash", "left_semi")))
 
         with self._versions.publishing() as folder:
             waiting.write.parquet(f"{folder}/waiting")
             after = write_parquet(_deciding(before, events), f"{folder}/touched_hashes")
             _restated(self.daily_flow(), before, after).write.parquet(f"{folder}/daily_flow")
             if len(paths) >= self.rewrite_after:
-                _deciding(self._read(paths), after).write.parquet(f"{folder}/all_hashes")
+                everything = _deciding(self._read(paths), after).select("*", self._prefix).hint("rebalance", "prefix")
+                everything.write.partitionBy("prefix").parquet(f"{folder}/all_hashes")
 
     def _events(self, records: DataFrame) -> DataFrame:
         """Distinct starts and ends, so a hash has at most two per load however often they were sent."""
@@ -96,8 +106,12 @@ class Replica:
             paths.insert(0, f"{folder}/touched_hashes")
         return paths
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, *paths, schema=_HASHES)
+    def _read(self, paths: Sequence[str], prefixes: Sequence[str] | None = None) -> DataFrame:
+        if not paths or not paths[0].endswith("/all_hashes"):
+            return read_parquet(self.spark, *paths, schema=_HASHES)
+        whole = read_parquet(self.spark, paths[0], schema=table(_HASHES, prefix=TEXT))
+        wanted = whole if prefixes is None else whole.where(F.col("prefix").isin(prefixes))
+        return stack([wanted.drop("prefix"), self._read(paths[1:])])
 
 
 def _deciding(*events: DataFrame) -> DataFrame:

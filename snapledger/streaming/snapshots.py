@@ -1,98 +1,124 @@
 """Current and history tables kept up to date from snapshot rows that arrive as a stream.
 
-A stream never says that a file is complete, and a file may turn up after later ones. So rows are kept, and
-after each batch the tables are made equal to a backfill of everything received, redoing only the loads from
-the first affected snapshot on. While a delivery trickles in, that is its own load alone; the deletes that a
-partial file implies disappear with the load that is redone.
+A stream never says that a file is complete, and a file may turn up after later ones. So a batch only appends its
+rows. A file is merged once it has gone quiet and a later one has begun, or when the run ends; readers thus never
+see the deletes that half a file implies. If a merged file does grow, the loads from it on are done again.
+
+    <folder>/rows      all rows received, by file
+             loads     a folder per merge
+             state     per batch, a small version that says what was received and merged; only the latest is read
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from hashlib import md5
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapledger.operators.frames import look_up
 from snapledger.operators.history import history_of_series
 from snapledger.operators.normalize import normalize
 from snapledger.operators.series import SeriesFile, series_of
 from snapledger.plans.backfill import last_snapshot
-from snapledger.schema import COUNT, DATA, DAY, FLAG, TEXT, table
+from snapledger.schema import COUNT, DATA, DATA_COLUMNS, DAY, FLAG, TEXT, table
+from snapledger.sources import filesystem
 from snapledger.sources.loads import Loads
 from snapledger.sources.tables import read_parquet, write_parquet, write_records
 from snapledger.sources.versions import Versions
 from snapledger.spec import MOVEMENTS, FeedSpec
 from snapledger.streaming.sinks import start
 
-_ROWS = table(table(file_name=TEXT), DATA, amount_unfit=FLAG)
-# What each batch brought of each file, and the folder that holds those rows.
-_RECEIVED = table(batch_id=COUNT, folder=TEXT, file_name=TEXT, row_count=COUNT, snapshot_date=DAY)
-# Each file as it was when it was applied, and the folder of its load.
-_APPLIED = table(series_no=COUNT, snapshot_date=DAY, file_name=TEXT, row_count=COUNT, folder=TEXT)
+# Rows carry the state version that wrote them, and count only if that version was published.
+_ROWS = table(table(file_name=TEXT), DATA, amount_unfit=FLAG, version=COUNT)
+# What each batch brought of each file.
+_RECEIVED = table(batch_id=COUNT, version=COUNT, file_name=TEXT, row_count=COUNT, snapshot_date=DAY)
+# Each file as it was when it was merged, and the folder of its load.
+_APPLIED = table(series_no=COUNT, snapshot_date=DAY, file_name=TEXT, row_count=COUNT, load=TEXT)
 
 
 class StreamedStore:
-    """The tables in one output folder.
-
-    Each batch publishes its rows and its loads in one step. Later batches build on them, so no version of this
-    folder may be expired.
-    """
+    """The tables in one output folder."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeedSpec = MOVEMENTS) -> None:
         self.spark = spark
         self.folder = folder
         self.spec = spec
-        self._versions = Versions(spark, folder)
+        self._state = Versions(spark, f"{folder}/state")
+
+    def run(self, raw: DataFrame) -> Loads:
+        """Work through what has arrived, take every file as complete, and return the tables."""
+        self.start(raw).awaitTermination()
+        return self.settle()
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw rows with a ``file_name``."""
+        """Follow a stream of raw rows with a ``file_name``. Call ``settle`` after it has stopped."""
         return start(raw.writeStream.foreachBatch(self.absorb), self.folder, every)
 
     def loads(self) -> Loads:
-        """The tables after the last completed batch."""
+        """The tables with the files that have been merged."""
         return self._loads(self._applied())
 
     def absorb(self, raw: DataFrame, batch_id: int) -> None:
-        """Keep a batch's rows and bring the tables up to date. A batch that was absorbed before is skipped."""
-        earlier = self._versions.read("received", _RECEIVED)
+        """Keep a batch's rows and merge the files that it shows to be complete. A repeated batch is skipped."""
+        earlier = self._state.read("received", _RECEIVED)
         if not earlier.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        with self._versions.publishing() as folder:
-            normalize(raw, self.spec, ["file_name"]).write.parquet(f"{folder}/rows")
-            brought = (
-                read_parquet(self.spark, f"{folder}/rows", schema=_ROWS)
-                .groupBy("file_name")
-                .agg(F.count("*").alias("row_count"), F.max("date").alias("snapshot_date"))
-                .withColumns({"batch_id": F.lit(batch_id), "folder": F.lit(f"{folder}/rows")})
+        with self._state.publishing() as state:
+            clean = normalize(raw, self.spec, ["file_name"]).withColumn("version", F.xxhash64(F.lit(state)))
+            by_file = clean.withColumn("file", F.md5("file_name")).write.partitionBy("file")
+            by_file.mode("append").parquet(f"{self.folder}/rows")
+            brought = clean.groupBy("version", "file_name").agg(
+                F.lit(batch_id).alias("batch_id"), F.count("*").alias("row_count"), F.max("date").alias("snapshot_date")
             )
-            received = write_parquet(earlier.unionByName(brought), f"{folder}/received")
-            applied = [{**file._asdict(), "folder": load} for file, load in self._catch_up(received, folder).items()]
-            write_records(self.spark, applied, _APPLIED, f"{folder}/applied")
-
-    def _catch_up(self, received: DataFrame, folder: str) -> dict[SeriesFile, str]:
-        """Apply the series from its first new or grown file on; return the load folder of every file."""
-        totals = [F.sum("row_count").alias("row_count"), F.max("snapshot_date").alias("snapshot_date")]
-        series = series_of(received.groupBy("file_name").agg(*totals))
-        before = self._applied()
+            received = write_parquet(earlier.unionByName(brought), f"{state}/received")
+            growing = received.where(F.col("batch_id") == batch_id).agg(F.collect_set("file_name")).first()[0]
+            complete = list(takewhile(lambda file: file.file_name not in growing, _series(received)[:-1]))
+            applied = self._applied()
+            if any(file not in applied for file in complete):
+                applied = self._catch_up(received, complete, applied)
+            self._write_applied(applied, state)
+
+    def settle(self) -> Loads:
+        """Make the tables equal to a backfill of everything received, and return them."""
+        received, applied = self._state.read("received", _RECEIVED), self._applied()
+        if (series := _series(received)) != list(applied):
+            with self._state.publishing() as state:
+                received.write.parquet(f"{state}/received")
+                applied = self._catch_up(received, series, applied)
+                self._write_applied(applied, state)
+        return self._loads(applied)
+
+    def spent_folders(self) -> list[str]:
+        """Folders that nothing reads any more, as long as no batch is running: old states and redone loads."""
+        written = {f"{self.folder}/loads/{name}" for name in filesystem.names_in(self.spark, f"{self.folder}/loads")}
+        return self._state.superseded() + sorted(written - set(self.loads().folders))
+
+    def _catch_up(
+        self, received: DataFrame, series: Sequence[SeriesFile], before: dict[SeriesFile, str]
+    ) -> dict[SeriesFile, str]:
+        """Merge the series from its first new or grown file on; return the load of every file."""
         applied = {file: before[file] for file in takewhile(before.__contains__, series)}
         undone = {load for file, load in before.items() if file not in applied}
 
         # The files of the opening share one folder, so they can only be redone together. When that happens the
         # newest file stays out of it, being the likeliest to grow again.
         if not applied or undone & set(applied.values()):
-            opening = series[:-1] if before and len(series) > 1 else series
+            opening, load = series[:-1] if before and len(series) > 1 else series, uuid.uuid4().hex
             clean = self._rows(received, opening)
             history = history_of_series(clean, opening, self.spec.business_key)
-            Loads.opening(history, f"{folder}/opening", last_snapshot(clean, opening))
-            applied = dict.fromkeys(opening, f"{folder}/opening")
+            Loads.opening(history, f"{self.folder}/loads/{load}", last_snapshot(clean, opening))
+            applied = dict.fromkeys(opening, load)
 
         for file in series[len(applied) :]:
-            load = f"{folder}/load-{file.series_no}"
+            load = uuid.uuid4().hex
             self._loads(applied).merge(
                 last_snapshot(self._rows(received, [file]), [file]),
-                load,
+                f"{self.folder}/loads/{load}",
                 snapshot_date=file.snapshot_date,
                 load_id=file.series_no,
                 row_count=file.row_count,
@@ -102,13 +128,23 @@ class StreamedStore:
         return applied
 
     def _rows(self, received: DataFrame, files: Sequence[SeriesFile]) -> DataFrame:
-        """The kept rows of the batches that brought any of the files."""
-        holding = received.where(F.col("file_name").isin([file.file_name for file in files]))
-        return read_parquet(self.spark, *holding.agg(F.collect_set("folder")).first()[0], schema=_ROWS)
+        """The rows of some files, without what an interrupted batch left behind."""
+        paths = (f"{self.folder}/rows/file={md5(file.file_name.encode()).hexdigest()}" for file in files)
+        rows, published = read_parquet(self.spark, *paths, schema=_ROWS), received.select("version").distinct()
+        return look_up(rows, published, ["version"], F.struct(*DATA_COLUMNS), "left_semi")
 
     def _applied(self) -> dict[SeriesFile, str]:
-        rows = sorted(self._versions.read("applied", _APPLIED).collect())
-        return {SeriesFile(*row[:-1]): row.folder for row in rows}
+        rows = sorted(self._state.read("applied", _APPLIED).collect())
+        return {SeriesFile(*row[:-1]): row.load for row in rows}
+
+    def _write_applied(self, applied: dict[SeriesFile, str], state: str) -> None:
+        rows = [{**file._asdict(), "load": load} for file, load in applied.items()]
+        write_records(self.spark, rows, _APPLIED, f"{state}/applied")
 
     def _loads(self, applied: dict[SeriesFile, str]) -> Loads:
-        return Loads(self.spark, list(dict.fromkeys(applied.values())))
+        return Loads(self.spark, [f"{self.folder}/loads/{load}" for load in dict.fromkeys(applied.values())])
+
+
+def _series(received: DataFrame) -> list[SeriesFile]:
+    totals = [F.sum("row_count").alias("row_count"), F.max("snapshot_date").alias("snapshot_date")]
+    return series_of(received.groupBy("file_name").agg(*totals))

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from snapledger.queries import loading_sql, streams_sql
@@ -144,6 +145,31 @@ def test_a_streamed_store_always_equals_a_backfill_of_what_has_arrived(spark, tm
             fail_once_after(monkeypatch, StreamedStore, "absorb")
             with pytest.raises(StreamingQueryException):
                 store.start(raw).awaitTermination()
-            assert store.loads().folders[:-1] == before[:-1]
-        store.start(raw).awaitTermination()
-        assert bag(store.loads().history()) == expected(tmp_path, loading_sql.REBUILT_HISTORY), event
+            assert store.loads().folders == before
+        assert bag(store.run(raw).history()) == expected(tmp_path, loading_sql.REBUILT_HISTORY), event
+
+
+def test_a_file_that_trickles_in_is_merged_once_and_never_seen_in_part(spark, tmp_path, monkeypatch):
+    def rows(name, day, numbers):
+        return [movement(f"client {number}", number, day) | {"file_name": name} for number in numbers]
+
+    batches = [rows("a", 1, range(200)), *(rows("b", 2, range(part, 200, 20)) for part in range(20))]
+    store, seen = StreamedStore(spark, str(tmp_path / "out")), set()
+    for number, batch in enumerate(batches):
+        write_rows(tmp_path / "snapshot_rows.parquet" / f"{number}.parquet", batch, SNAPSHOT_ROWS)
+        if number == 5:
+            fail_once_after(monkeypatch, StreamedStore, "_write_applied")
+            with pytest.raises(OSError):
+                store.absorb(local_table(spark, batch, SNAPSHOT_ROWS), number)
+        store.absorb(local_table(spark, batch, SNAPSHOT_ROWS), number)
+        seen.add(store.loads().folders)
+    assert sorted(map(len, seen)) == [0, 1]
+    assert bag(store.settle().history()) == expected(tmp_path, loading_sql.REBUILT_HISTORY)
+
+    # The opening's 200 rows; then 200 closed and 200 appeared, and a record for each of those.
+    assert sum(parquet.read_metadata(file).num_rows for file in tmp_path.glob("out/loads/**/*.parquet")) == 1000
+    spent = set(store.spent_folders())
+    assert len(spent) == 22
+    lean = tmp_path / "lean"
+    shutil.copytree(store.folder, lean, ignore=lambda at, names: [name for name in names if f"{at}/{name}" in spent])
+    assert bag(StreamedStore(spark, str(lean)).settle().history()) == bag(store.loads().history())
