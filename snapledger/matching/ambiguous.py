@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import none_null
+from snapledger.functions.columns import none_null, record
 from snapledger.functions.money import from_cents, to_cents
-from snapledger.matching.nearest import UNKNOWN_GAP, match_blocks
+from snapledger.matching.nearest import FIELDS, UNKNOWN_GAP, match_blocks
 from snapledger.matching.thinning import thin_out
 from snapledger.matching.unpaired import contested_rows
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import look_up, stack
 from snapledger.operators.history import is_operation
 from snapledger.schema import BUSINESS_KEY, DELETE
 from snapledger.sources.scratch import checkpointed, stored
@@ -37,14 +37,13 @@ def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     )
     rows, fitting, certain = checkpointed(compact), [], []
     while not (oversized := _oversized_groups(rows, rows_per_task)).isEmpty():
-        fitting.append(rows.join(oversized, "group", "left_anti"))
-        pairs, rows = thin_out(rows.join(oversized, "group", "left_semi"), rows_per_task, len(certain))
+        fitting.append(look_up(rows, oversized, ["group"], "row_hash", "left_anti"))
+        crowded = look_up(rows, oversized, ["group"], "row_hash", "left_semi")
+        pairs, rows = thin_out(crowded, rows_per_task, len(certain))
         certain.append(pairs)
 
-    whole_group = {"block": F.lit(0), "min_equal": F.lit(1), "reach": F.lit(UNKNOWN_GAP)}
-    matched = match_blocks(stack([*fitting, rows]).withColumns(whole_group))
     group = F.from_json("group", "valid_from date, client_id string")
-    return stack([matched, *certain]).select(
+    return stack([_match_groups(stack([*fitting, rows])), *certain]).select(
         group["valid_from"].alias("load_date"),
         "old_row_hash",
         "new_row_hash",
@@ -54,5 +53,25 @@ def link_ambiguous(history: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     )
 
 
+def _match_groups(rows: DataFrame) -> DataFrame:
+    """Match groups that fit in a task. Most have a single row on one side, whose best partner is a plain minimum."""
+    group, is_old = Window.partitionBy("group"), F.col("is_old")
+    row, sides = F.struct("is_old", "row_hash", *FIELDS), (is_old, ~is_old)
+    alone = (F.when(F.count_if(side).over(group) == 1, F.max(F.when(side, row)).over(group)) for side in sides)
+    marked, single = rows.withColumn("single", F.coalesce(*alone)), F.col("single")
+    equal = sum(F.col(name).eqNullSafe(single[name]).cast("long") for name in FIELDS)
+    candidate = record(
+        unequal=-equal,
+        gap=F.coalesce(F.abs(F.col("cents") - single["cents"]), F.lit(UNKNOWN_GAP)),
+        old_row_hash=F.when(is_old, F.col("row_hash")).otherwise(single["row_hash"]),
+        new_row_hash=F.when(is_old, single["row_hash"]).otherwise(F.col("row_hash")),
+        equal_fields=equal,
+    )
+    best = marked.where((is_old != single["is_old"]) & (equal > 0)).groupBy("group").agg(F.min(candidate).alias("pair"))
+    whole_group = {"block": F.lit(0), "min_equal": F.lit(1), "reach": F.lit(UNKNOWN_GAP)}
+    several_each = marked.where(single.isNull()).withColumns(whole_group)
+    return stack([best.select("group", "pair.*").drop("unequal"), match_blocks(several_each)])
+
+
 def _oversized_groups(rows: DataFrame, limit: int) -> DataFrame:
     return stored(rows.groupBy("group").count().where(F.col("count") > limit))

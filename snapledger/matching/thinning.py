@@ -1,24 +1,28 @@
 """Best-first matching of groups too large for a task, one distributed pass at a time.
 
 A pass takes only pairs that are certain to be in the result, which leaves the outcome for all other rows as it
-was. It finds them in three ways:
+was. It finds them in four ways:
 
 - Contents that are each other's first choice. This pairs off any number of copies at once, and always includes
   the best remaining pair, so every pass makes progress.
 - Blocks of neighbouring amounts, each matched in a task as far as its edges allow. This settles most rows
   whose amounts are spread out.
-- The first rows by hash among those that tie for the best score, matched in a task. This works through ties.
+- Rows that tie for the best score on one shelf and on no other. Any of them may pair with any, so they pair off by
+  rank, however many they are.
+- The first rows by hash among those that tie for the best score, matched in a task. This works through ties
+  that interlock.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import prefixed, record
+from snapledger.functions.columns import fan_out, prefixed, record
+from snapledger.functions.digests import content_digest
 from snapledger.matching.first_choices import first_choices
-from snapledger.matching.nearest import FIELDS, UNKNOWN_GAP, match_blocks
-from snapledger.operators.frames import join_null_safe, stack
+from snapledger.matching.nearest import AGREEMENTS, FIELDS, UNKNOWN_GAP, match_blocks
+from snapledger.operators.frames import look_up, salted_join, stack
 from snapledger.operators.ranges import number_rows
 from snapledger.sources.scratch import checkpointed, stored
 
@@ -33,17 +37,17 @@ def thin_out(rows: DataFrame, block_rows: int, pass_no: int) -> tuple[DataFrame,
     choices = stored(contents.join(first_choices(contents), "head"))
     score = record(unequal=-F.col("equal_fields"), gap=F.col("gap"))
     best_scores = checkpointed(choices.groupBy("group").agg(F.min(score).alias("best")))
-    scored = checkpointed(join_null_safe(rows, choices, _CONTENT).join(best_scores, "group"))
+    scored = checkpointed(salted_join(look_up(rows, best_scores, ["group"], "row_hash"), choices, _CONTENT, "row_hash"))
 
     # Only rows with a candidate of the group's highest agreement compete for such pairs.
     leading = scored.where(score["unequal"] == F.col("best.unequal")).withColumnRenamed("equal_fields", "min_equal")
     blocks = stack([_amount_blocks(leading, block_rows, pass_no), _front_of_ties(leading, block_rows)])
-    pairs = stored(stack([_mutual_contents(scored, choices), match_blocks(blocks)]).distinct())
+    pairs = stored(stack([_mutual_contents(scored, choices), _lone_shelves(leading), match_blocks(blocks)]).distinct())
 
     taken = pairs.select("group", F.explode(F.array("old_row_hash", "new_row_hash")).alias("row_hash"))
     unpaired = stored(scored.join(taken, ["group", "row_hash"], "left_anti").select(*rows.columns))
     contested = unpaired.groupBy("group").agg((F.min("is_old") != F.max("is_old")).alias("both")).where("both")
-    return pairs, unpaired.join(checkpointed(contested), "group", "left_semi")
+    return pairs, look_up(unpaired, checkpointed(contested), ["group"], "row_hash", "left_semi")
 
 
 def _mutual_contents(scored: DataFrame, choices: DataFrame) -> DataFrame:
@@ -72,6 +76,40 @@ def _amount_blocks(leading: DataFrame, block_rows: int, pass_no: int) -> DataFra
     return ordered.withColumn("block", F.floor((F.col("place") - 1 + shift) / block_rows)).withColumn("reach", reach)
 
 
+def _lone_shelves(leading: DataFrame) -> DataFrame:
+    """A shelf holds the rows that agree in the same fields and, for a known gap, have the same two amounts."""
+    cents, gap, is_old = F.col("cents"), F.col("gap"), F.col("is_old")
+    partners = F.when(gap < UNKNOWN_GAP, F.array_distinct(F.array(cents - gap, cents + gap)))
+    amounts = F.when(is_old, F.array(cents, "partner")).otherwise(F.array("partner", cents))
+    sides = {"old_row_hash": is_old, "new_row_hash": ~is_old}
+    shelves = (
+        record(size=size, shelf=content_digest(["group", "amounts", *fields]))
+        for size, agreements in AGREEMENTS.items()
+        for fields in agreements
+    )
+    placed = (
+        leading.where(gap == F.col("best.gap"))
+        .withColumn("partner", F.explode_outer(partners))
+        .withColumn("amounts", F.when(gap < UNKNOWN_GAP, amounts))
+        .select("group", "is_old", "row_hash", F.col("min_equal").alias("equal_fields"), "gap", fan_out(shelves))
+        .where("size = equal_fields")
+    )
+
+    def on_shelves(rows: DataFrame, wanted: Column) -> DataFrame:
+        chosen = stored(rows.groupBy("shelf").agg(wanted.alias("wanted")).where("wanted"))
+        return look_up(rows, chosen, ["shelf"], "row_hash", "left_semi")
+
+    two_sided = on_shelves(placed, F.min(is_old) != F.max(is_old))
+    counted = stored(two_sided.withColumn("shelves", F.count("*").over(Window.partitionBy("group", "row_hash"))))
+    return (
+        number_rows(on_shelves(counted, F.max("shelves") == 1), by=["shelf", "is_old"], order=["row_hash"])
+        .groupBy("group", "shelf", "place", "equal_fields", "gap")
+        .agg(*(F.max(F.when(side, F.col("row_hash"))).alias(name) for name, side in sides.items()))
+        .dropna()
+        .select("group", *sides, "equal_fields", "gap")
+    )
+
+
 def _front_of_ties(leading: DataFrame, block_rows: int) -> DataFrame:
     """One more block: each side's first rows by hash among those with the best score. No later row can outrank them."""
     tied = number_rows(leading.where(F.col("gap") == F.col("best.gap")), by=["group", "is_old"], order=["row_hash"])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapledger.operators.frames import look_up
 from snapledger.operators.history import is_operation
 from snapledger.schema import DELETE, INSERT
 from snapledger.sources.scratch import stored
@@ -18,8 +19,7 @@ def contested_rows(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     This discards most rows cheaply. It goes by a 64-bit hash, so a few other rows may slip through.
     """
     unpaired = history.where(F.col("operation").isin(INSERT, DELETE))
-    lead = F.xxhash64("valid_from", *columns)
+    unpaired = unpaired.withColumn("lead", F.xxhash64("valid_from", *columns))
     both = F.bool_or(is_operation(DELETE)) & F.bool_or(is_operation(INSERT))
-    # Stored, the leads are broadcast if they turn out small; otherwise adaptive execution splits a hot one.
-    leads = stored(unpaired.groupBy(lead.alias("lead")).agg(both.alias("both")).where("both"))
-    return unpaired.join(leads, lead == F.col("lead"), "left_semi")
+    leads = stored(unpaired.groupBy("lead").agg(both.alias("both")).where("both").select("lead"))
+    return look_up(unpaired, leads, ["lead"], "row_hash", "left_semi").drop("lead")

@@ -94,8 +94,10 @@ def test_groups_too_large_for_a_task_get_the_same_pairs(spark, rows_per_task, la
     [
         ([("DELETE", Decimal("1.50"), "a", "b")] * 500 + [("INSERT", 2, "a", "b")] * 300, 1),
         ([(("DELETE", "INSERT")[n % 2], n**3 % 7919, "a", "b") for n in range(800)], 3),
+        ([(("DELETE", "INSERT")[n % 2], None, f"text {n}", "b") for n in range(800)], 1),
+        ([(("DELETE", "INSERT")[n % 2], 5 + n % 2, f"text {n}", "ab"[n % 4 // 2]) for n in range(800)], 1),
     ],
-    ids=["copies", "spread amounts"],
+    ids=["copies", "spread amounts", "ties without amounts", "ties at one gap"],
 )
 def test_a_hot_key_takes_few_passes(spark, monkeypatch, details, most_passes):
     passes, thin_out = [], ambiguous.thin_out
