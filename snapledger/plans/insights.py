@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snapledger.operators.frames import stack
 from snapledger.operators.history import corrections
 from snapledger.operators.timeline import Timeline
 from snapledger.plans.sections import Section
 from snapledger.reports import churn, flows, restatements
 from snapledger.reports.corrections import corrected_fields, correction_sizes
 from snapledger.schema import DETAIL_COLUMNS
+from snapledger.session import side_by_side
 from snapledger.sources.scratch import checkpointed
 from snapledger.sources.store import Tables
 
@@ -17,22 +22,34 @@ def insight_sections(tables: Tables) -> list[Section]:
 
     The view is fixed, so every section sees the same loads even while an ingest is running.
     """
-    current, timeline = tables.current, Timeline(tables.history)
     details = [age + name for name in DETAIL_COLUMNS for age in ("", "old_")]
-    corrected = checkpointed(corrections(tables.history).select(*details))
+
+    def correction_reports() -> tuple[DataFrame, DataFrame]:
+        corrected = checkpointed(corrections(tables.history).select(*details))
+        return correction_sizes(corrected), corrected_fields(corrected)
+
+    timeline, (sizes, fields), by = side_by_side(
+        tables.history.sparkSession,
+        lambda: Timeline(tables.history),
+        correction_reports,
+        lambda: flows.condensed(tables.current),
+    )
+    copies = F.col("copies")
+    # The clients' rows carry the figures of the overview; the dates only add its period.
+    headline = stack([by["client_id"], by["date"].select("date")])
     return [
         Section("changes_by_movement_date", churn.changes_by_date(timeline), ["load_date", "date"]),
         Section("late_arrivals", churn.late_arrivals(timeline), ["load_date"]),
         Section("change_rates_by_product", churn.change_rates(timeline, "product"), ["load_date", "product"]),
         Section("snapshot_totals", restatements.snapshot_totals(timeline), ["load_date"]),
-        Section("correction_sizes", correction_sizes(corrected)),
-        Section("corrected_fields", corrected_fields(corrected)),
-        Section("current_overview", flows.overview(current)),
-        Section("flow_by_product", flows.flow_by(current, "product"), ["product"], "net"),
-        Section("flow_by_fund", flows.net_by(current, "fund"), ["fund"], "net"),
-        Section("volume_by_entity", flows.volume_by_entity(current), ["entity"], "volume"),
-        Section("client_net_positions", flows.net_positions(current)),
-        Section("daily_flow", flows.daily_flow(current), ["date"]),
-        Section("quality_impact", flows.quality_impact(current)),
-        Section("amount_histogram", flows.amount_histogram(current), ["from_millions"]),
+        Section("correction_sizes", sizes),
+        Section("corrected_fields", fields),
+        Section("current_overview", flows.overview(headline, copies)),
+        Section("flow_by_product", flows.flow_by(by["product"], "product", copies), ["product"], "net"),
+        Section("flow_by_fund", flows.net_by(by["fund"], "fund", copies), ["fund"], "net"),
+        Section("volume_by_entity", flows.volume_by_entity(by["commercial_name"], copies=copies), ["entity"], "volume"),
+        Section("client_net_positions", flows.net_positions(by["client_id"])),
+        Section("daily_flow", flows.daily_flow(by["date"], copies), ["date"]),
+        Section("quality_impact", flows.quality_impact(by["commercial_name"], copies)),
+        Section("amount_histogram", flows.amount_histogram(by["bin"], copies=copies), ["from_millions"]),
     ]

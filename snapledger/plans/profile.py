@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from snapledger.operators.frames import stack
 from snapledger.plans.sections import Section
 from snapledger.profiling import keys, values
 
 
 def profile_sections(raw: DataFrame) -> list[Section]:
     """All profiles of raw rows with a ``file_name``, such as ``Inbox(spark, folder).rows()``."""
+    by, copies = values.condensed(raw), F.col("copies")
+    spellings = stack(values.value_counts(by[name], [name], copies) for name in values.CATEGORY_COLUMNS)
+    entity_gaps = values.entity_null_rate(by["gaps"], copies=copies)
+    descriptions = values.cross_with_type(by["description"], copies=copies)
     return [
         Section("profile_row_summary", keys.row_summary(raw), ["file_name"]),
         Section("profile_candidate_keys", keys.candidate_keys(raw), ["file_name", "key_columns"]),
-        Section("profile_value_counts", values.value_counts(raw), ["column_name", "raw_value"], "row_count"),
-        Section("profile_date_patterns", values.format_patterns(raw), ["pattern"], "row_count"),
-        Section("profile_date_coverage", values.date_coverage(raw)),
-        Section("profile_null_counts", values.null_counts(raw), ["file_name"]),
-        Section("profile_entity_null_rate", values.entity_null_rate(raw), ["file_name", "product"], "pct_null"),
-        Section("profile_amount_signs", values.amount_signs(raw), ["file_name", "type"]),
-        Section("profile_description_by_type", values.cross_with_type(raw), ["file_name", "description"]),
+        Section("profile_value_counts", spellings, ["column_name", "raw_value"], "row_count"),
+        Section("profile_date_patterns", values.format_patterns(by["date"], copies=copies), ["pattern"], "row_count"),
+        Section("profile_date_coverage", values.date_coverage(by["date"], copies)),
+        Section("profile_null_counts", values.null_counts(by["gaps"], copies=copies), ["file_name"]),
+        Section("profile_entity_null_rate", entity_gaps, ["file_name", "product"], "pct_null"),
+        Section("profile_amount_signs", values.amount_signs(by["type"], copies), ["file_name", "type"]),
+        Section("profile_description_by_type", descriptions, ["file_name", "description"]),
     ]

@@ -52,19 +52,22 @@ def estimated_overlap(clean: DataFrame) -> DataFrame:
 
     Rows are never compared: each file is reduced to one sketch, and the result is read off the sketches.
     """
-    files = checkpointed(
+    sketches = checkpointed(
         clean.select("file_name", short_digest(DATA_COLUMNS).alias("content"))
         .groupBy("file_name")
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg("content", _THETA_BITS).alias("sketch"))
     )
-    later = Window.orderBy("file_name").rowsBetween(1, Window.unboundedFollowing)
+    # The window that numbers the files sees their names alone; the pairs come about in parallel.
+    places = checkpointed(sketches.select("file_name", F.row_number().over(Window.orderBy("file_name")).alias("place")))
+    files = places.join(sketches, "file_name")
     names = (
-        files.select(F.col("file_name").alias("file_a"), F.collect_list("file_name").over(later).alias("later"))
+        places.where("place > 1")
         .repartition(task_count(clean.sparkSession))
-        .select("file_a", F.explode("later").alias("file_b"))
+        .select(F.col("place").alias("place_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place_a"))
     )
     for side in "ab":
-        names = names.join(files.toDF(f"file_{side}", f"rows_{side}", f"sketch_{side}"), f"file_{side}")
+        named_side = files.toDF(*(f"{name}_{side}" for name in ("file", "place", "rows", "sketch")))
+        names = names.join(named_side, f"place_{side}")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     only_a = F.theta_sketch_estimate(F.theta_difference("sketch_a", "sketch_b"))
     only_b = F.theta_sketch_estimate(F.theta_difference("sketch_b", "sketch_a"))

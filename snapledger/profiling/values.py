@@ -1,15 +1,19 @@
-"""Spellings, formats, nulls and signs as delivered. Raw values compare exactly, and null is a value."""
+"""Spellings, formats, nulls and signs as delivered. Raw values compare exactly, and null is a value.
+
+Every profile also works on a table of ``condensed``, given the column that says for how many ``copies`` a row stands.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import named, sum_or_zero
+from snapledger.functions.columns import named, rows_where
 from snapledger.functions.money import percent
 from snapledger.functions.text import digit_pattern
+from snapledger.operators.frames import condense
 from snapledger.operators.normalize import cleaned_columns
 from snapledger.schema import TYPES
 from snapledger.spec import MOVEMENTS
@@ -18,59 +22,81 @@ CATEGORY_COLUMNS = ("type", "fund", "product", "description", "commercial_name")
 OPTIONAL_COLUMNS = {"null_amounts": "amount", "null_descriptions": "description", "null_entities": "commercial_name"}
 
 
-def value_counts(raw: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+def condensed(raw: DataFrame) -> dict[str, DataFrame]:
+    """From one scan, a small table per column that holds what the profiles of that column look at.
+
+    Amounts shrink to their sign, and the table ``gaps`` tells of descriptions only whether they are missing.
+    """
+    sign = F.when(F.isnotnull("amount"), F.coalesce(F.signum(_as_number("amount")), F.lit(float("nan"))))
+    rows = raw.withColumns({"amount": sign, "described": F.when(F.isnotnull("description"), "")})
+    sets = {
+        "gaps": ["file_name", "product", "commercial_name", "amount", "described"],
+        "description": ["file_name", "type", "description", "amount"],
+        "fund": ["fund"],
+        "date": ["date"],
+    }
+    tables = condense(rows, sets)
+    gaps = tables["gaps"].withColumn("description", F.col("described"))
+    return tables | {"gaps": gaps, "product": gaps, "commercial_name": gaps, "type": tables["description"]}
+
+
+def value_counts(raw: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, copies: Column | int = 1) -> DataFrame:
     """Every ``raw_value`` of some text columns with its ``row_count``, which reveals variant spellings."""
-    cells = raw.unpivot([], list(columns), "column_name", "raw_value")
-    return cells.groupBy("column_name", "raw_value").agg(F.count("*").alias("row_count"))
+    cells = raw.unpivot([F.lit(copies).alias("copies")], list(columns), "column_name", "raw_value")
+    return cells.groupBy("column_name", "raw_value").agg(F.sum("copies").alias("row_count"))
 
 
-def format_patterns(raw: DataFrame, column: str = "date") -> DataFrame:
+def format_patterns(raw: DataFrame, column: str = "date", copies: Column | int = 1) -> DataFrame:
     """The shapes in which a column is written, each with its rows and its smallest example."""
-    spellings = raw.groupBy(column).count()
+    spellings = raw.groupBy(column).agg(rows_where(True, copies).alias("count"))
     return spellings.groupBy(digit_pattern(F.col(column)).alias("pattern")).agg(
         F.sum("count").alias("row_count"), F.min(column).alias("example")
     )
 
 
-def date_coverage(raw: DataFrame) -> DataFrame:
+def date_coverage(raw: DataFrame, copies: Column | int = 1) -> DataFrame:
     """How many dates the known formats cannot read, and the period that the others cover."""
-    days = raw.groupBy("date").count().withColumn("date", cleaned_columns(MOVEMENTS)["date"])
-    return days.agg(
-        sum_or_zero(F.when(F.isnull("date"), F.col("count"))).alias("unparsed_rows"),
+    spellings = raw.groupBy("date").agg(rows_where(True, copies).alias("count"))
+    return spellings.withColumn("date", cleaned_columns(MOVEMENTS)["date"]).agg(
+        rows_where(F.isnull("date"), F.col("count")).alias("unparsed_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
 
 
-def null_counts(raw: DataFrame, columns: Mapping[str, str] = OPTIONAL_COLUMNS) -> DataFrame:
+def null_counts(raw: DataFrame, columns: Mapping[str, str] = OPTIONAL_COLUMNS, copies: Column | int = 1) -> DataFrame:
     """Per file, the true nulls in some columns, each under its label. Blank text and NaN do not count."""
-    nulls = {label: F.count_if(F.isnull(column)) for label, column in columns.items()}
-    return raw.groupBy("file_name").agg(F.count("*").alias("row_count"), *named(**nulls))
+    nulls = {label: rows_where(F.isnull(column), copies) for label, column in columns.items()}
+    return raw.groupBy("file_name").agg(*named(row_count=rows_where(True, copies), **nulls))
 
 
-def entity_null_rate(raw: DataFrame, by: str = "product") -> DataFrame:
+def entity_null_rate(raw: DataFrame, by: str = "product", copies: Column | int = 1) -> DataFrame:
     """Per file and value of a column, the share of rows without an entity: whether the gaps cluster."""
-    rows, nulls = F.count("*"), F.count_if(F.isnull("commercial_name"))
+    rows, nulls = rows_where(True, copies), rows_where(F.isnull("commercial_name"), copies)
     figures = named(row_count=rows, null_entities=nulls, pct_null=percent(nulls, rows))
     return raw.groupBy("file_name", by).agg(*figures)
 
 
-def amount_signs(raw: DataFrame) -> DataFrame:
+def amount_signs(raw: DataFrame, copies: Column | int = 1) -> DataFrame:
     """Per file and cleaned type, unrounded amounts by sign: whether the sign is a convention. NaN is null."""
-    amount = F.nanvl(F.col("amount").try_cast("double"), F.lit(None))
+    amount = _as_number("amount")
     return _with_clean_type(raw).groupBy("file_name", "type").agg(
-        F.count_if(amount < 0).alias("negative_rows"),
-        F.count_if(amount == 0).alias("zero_rows"),
-        F.count_if(amount > 0).alias("positive_rows"),
-        F.count_if(amount.isNull()).alias("null_rows"),
+        rows_where(amount < 0, copies).alias("negative_rows"),
+        rows_where(amount == 0, copies).alias("zero_rows"),
+        rows_where(amount > 0, copies).alias("positive_rows"),
+        rows_where(amount.isNull(), copies).alias("null_rows"),
     )
 
 
-def cross_with_type(raw: DataFrame, column: str = "description") -> DataFrame:
+def cross_with_type(raw: DataFrame, column: str = "description", copies: Column | int = 1) -> DataFrame:
     """Per file and raw value of a column, the rows of each cleaned type: whether the two agree."""
-    cells = {kind: F.count_if(F.col("type") == kind) for kind in TYPES}
+    cells = {kind: rows_where(F.col("type") == kind, copies) for kind in TYPES}
     typed = _with_clean_type(raw)
-    return typed.groupBy("file_name", column).agg(*named(**cells, unmapped=F.count_if(F.isnull("type"))))
+    return typed.groupBy("file_name", column).agg(*named(**cells, unmapped=rows_where(F.isnull("type"), copies)))
+
+
+def _as_number(column: str) -> Column:
+    return F.nanvl(F.col(column).try_cast("double"), F.lit(None))
 
 
 def _with_clean_type(raw: DataFrame) -> DataFrame:

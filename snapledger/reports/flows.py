@@ -1,41 +1,57 @@
-"""Money flows in the current table. Sums skip missing amounts and are null when there is nothing to add."""
+"""Money flows in the current table. Sums skip missing amounts and are null when there is nothing to add.
+
+A report with a ``copies`` argument also works on a table of ``condensed``, whose rows stand for many movements.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.functions.columns import rows_where
 from snapledger.functions.dates import days_between
 from snapledger.functions.digests import sort_lead
 from snapledger.functions.money import amount_of, billions, in_units, money_sum, net_amount, percent
-from snapledger.operators.frames import group_by_each, join_null_safe, set_label, stack
+from snapledger.operators.frames import condense, group_by_each, salted_join, set_label, stack
 from snapledger.schema import INFLOW, OUTFLOW
 
 # How reports label movements without an entity.
 NO_ENTITY = "(no informado)"
 
 
-def overview(current: DataFrame) -> DataFrame:
+def condensed(current: DataFrame, width_millions: int = 5) -> dict[str, DataFrame]:
+    """From one scan, a small table with a count of ``copies`` for each column that the reports group by.
+
+    Movements of one type and sign merge into a row with their total amount. The table for ``bin`` instead has one
+    amount from each bin of the histogram.
+    """
+    rows = current.withColumns({"sign": F.signum("amount"), "bin": _bin(width_millions)})
+    sets = {name: [name, "type", "sign"] for name in ("product", "fund", "commercial_name", "client_id", "date")}
+    amount = F.when(F.grouping("bin") == 0, F.min("amount")).otherwise(F.sum("amount"))
+    return condense(rows, sets | {"bin": ["bin"]}, amount.alias("amount"))
+
+
+def overview(current: DataFrame, copies: Column | int = 1) -> DataFrame:
     """One row of headline figures: movements, clients, period, share of inflows and net flow."""
-    net = money_sum(net_amount())
+    net, inflows = money_sum(net_amount()), rows_where(F.col("type") == INFLOW, copies)
     return current.agg(
-        F.count("*").alias("row_count"),
+        rows_where(True, copies).alias("row_count"),
         F.count_distinct("client_id").alias("clients"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        percent(F.count_if(F.col("type") == INFLOW), F.count("type")).alias("pct_inflows"),
+        percent(inflows, rows_where(F.isnotnull("type"), copies)).alias("pct_inflows"),
         billions(net, 2).alias("net_bn"),
         net.alias("net"),
     )
 
 
-def flow_by(current: DataFrame, column: str) -> DataFrame:
+def flow_by(current: DataFrame, column: str, copies: Column | int = 1) -> DataFrame:
     """Movements, inflow, outflow and net flow per value of a column; null is a value of its own."""
     net = money_sum(net_amount())
     return current.groupBy(column).agg(
-        F.count("*").alias("row_count"),
+        rows_where(True, copies).alias("row_count"),
         billions(F.sum(amount_of(INFLOW)), 1).alias("inflow_bn"),
         billions(F.sum(amount_of(OUTFLOW)), 1).alias("outflow_bn"),
         billions(net, 1).alias("net_bn"),
@@ -43,22 +59,22 @@ def flow_by(current: DataFrame, column: str) -> DataFrame:
     )
 
 
-def net_by(current: DataFrame, column: str) -> DataFrame:
+def net_by(current: DataFrame, column: str, copies: Column | int = 1) -> DataFrame:
     """Movements and net flow per value of a column."""
-    return flow_by(current, column).drop("inflow_bn", "outflow_bn")
+    return flow_by(current, column, copies).drop("inflow_bn", "outflow_bn")
 
 
-def daily_flow(current: DataFrame) -> DataFrame:
+def daily_flow(current: DataFrame, copies: Column | int = 1) -> DataFrame:
     """Movements and net flow per day that has any, with its weekday."""
     weekday = F.date_format("date", "EEEE").alias("weekday")
-    return net_by(current, "date").select("date", weekday, "row_count", "net_bn", "net")
+    return net_by(current, "date", copies).select("date", weekday, "row_count", "net_bn", "net")
 
 
-def volume_by_entity(current: DataFrame, missing: str = NO_ENTITY) -> DataFrame:
+def volume_by_entity(current: DataFrame, missing: str = NO_ENTITY, copies: Column | int = 1) -> DataFrame:
     """Absolute volume and net flow per entity; movements without one are shown under ``missing``."""
     volume, net = money_sum(F.abs("amount")), money_sum(net_amount())
     return current.groupBy(F.coalesce("commercial_name", F.lit(missing)).alias("entity")).agg(
-        F.count("*").alias("row_count"),
+        rows_where(True, copies).alias("row_count"),
         billions(volume, 1).alias("volume_bn"),
         billions(net, 1).alias("net_bn"),
         volume.alias("volume"),
@@ -76,7 +92,7 @@ def net_positions(current: DataFrame) -> DataFrame:
     )
 
 
-def quality_impact(current: DataFrame) -> DataFrame:
+def quality_impact(current: DataFrame, copies: Column | int = 1) -> DataFrame:
     """What negative amounts, missing amounts and missing entities could mean in money.
 
     ``net_if_sign_error_bn`` takes every negative amount for an inflow with the wrong sign, while
@@ -84,29 +100,28 @@ def quality_impact(current: DataFrame) -> DataFrame:
     """
     amount = F.col("amount")
     negative, net = F.sum(F.when(amount < 0, amount)), F.sum(net_amount())
-    missing = F.count_if(amount.isNull())
+    missing, known = rows_where(amount.isNull(), copies), rows_where(amount.isNotNull(), copies)
     # Cut to whole millions by integer division, which cannot move the value across a rounding boundary.
-    known_millions = F.nullif(F.count(amount), F.lit(0)).cast("decimal(19,0)") * 1_000_000
+    known_millions = F.nullif(known, F.lit(0)).cast("decimal(19,0)") * 1_000_000
     missing_millions = F.call_function("div", F.sum(F.abs(amount)) * missing, known_millions)
     return current.agg(
-        F.count_if(amount < 0).alias("negative_rows"),
+        rows_where(amount < 0, copies).alias("negative_rows"),
         billions(negative, 2).alias("negative_bn"),
         billions(net, 2).alias("net_bn"),
         billions(net - 2 * negative, 2).alias("net_if_sign_error_bn"),
         money_sum(net_amount(F.abs(amount))).alias("net_if_unsigned"),
         missing.alias("missing_amounts"),
         in_units(missing_millions.cast("decimal(19,0)"), 3, 1).alias("missing_volume_bn"),
-        percent(F.count_if(F.isnull("commercial_name")), F.count("*")).alias("pct_no_entity"),
+        percent(rows_where(F.isnull("commercial_name"), copies), rows_where(True, copies)).alias("pct_no_entity"),
     )
 
 
-def amount_histogram(current: DataFrame, width_millions: int = 5) -> DataFrame:
+def amount_histogram(current: DataFrame, width_millions: int = 5, copies: Column | int = 1) -> DataFrame:
     """Rows per bin of amounts, labelled by the bin's lower edge in millions; empty bins are left out."""
-    lower_edge = F.floor(F.col("amount") / (width_millions * 1_000_000)) * width_millions
     return (
         current.where(F.col("amount").isNotNull())
-        .groupBy(lower_edge.cast("long").alias("from_millions"))
-        .agg(F.count("*").alias("row_count"))
+        .groupBy(_bin(width_millions).alias("from_millions"))
+        .agg(rows_where(True, copies).alias("row_count"))
     )
 
 
@@ -130,7 +145,7 @@ def negative_amount_reversals(current: DataFrame) -> DataFrame:
         )
         .where(F.col("asked") & (F.col("originals") > 0))
     )
-    return join_null_safe(negative, undone, [*key, "date"], "left").select(
+    return salted_join(negative, undone, [*key, "date"], "row_hash", "left").select(
         "row_hash",
         "valid_from",
         "client_id",
@@ -160,3 +175,7 @@ def closing_figures(
         {"dimension": set_label(dimensions), "value": F.coalesce(*dimensions)}
     )
     return stack([total, broken_down.select(*total.columns)])
+
+
+def _bin(width_millions: int) -> Column:
+    return (F.floor(F.col("amount") / (width_millions * 1_000_000)) * width_millions).cast("long")
