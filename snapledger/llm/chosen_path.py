@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from snapledger.llm.batches import binary_column, byte_view, list_column, numbers, text_portions, whole_groups
 from snapledger.llm.calibration import successes_assured, trials_needed
 from snapledger.llm.components import smallest_reachable
-from snapledger.llm.groups import look_up, sorted_by
+from snapledger.llm.groups import sorted_by
 from snapledger.llm.hashing import scramble
 from snapledger.llm.shingles import minwise_tokens, shingle_sets
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import look_up, stack
 from snapledger.sources.scratch import stored
 
 _TOKENS = 256
@@ -96,7 +96,7 @@ def suspect_clusters(sets: DataFrame, threshold: float, forest: Forest) -> DataF
         nodes = nodes.select("doc_id", "sketch", "path", F.xxhash64("node", F.col("path")[level]).alias("node"))
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
         large = stored(sizes.filter(F.col("size") > forest.leaf_size).select("node", "anchor"))
-        nodes = look_up(nodes, large, "node", "doc_id", "left")
+        nodes = look_up(nodes, large, ["node"], "doc_id", "left")
         leaves.append(nodes.filter("anchor is null").select("node", "doc_id", "sketch"))
         nodes = nodes.filter("anchor is not null")
         if large.isEmpty():

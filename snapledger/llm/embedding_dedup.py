@@ -26,7 +26,8 @@ from snapledger.llm.batches import list_column, numbers, run_bounds, whole_group
 from snapledger.llm.calibration import successes_assured, trials_needed
 from snapledger.llm.components import connected_components, smallest_reachable
 from snapledger.llm.corpus import first_per_id
-from snapledger.llm.groups import into_tiles, look_up, sorted_by, with_group_totals
+from snapledger.llm.groups import into_tiles, sorted_by, with_group_totals
+from snapledger.operators.frames import look_up
 from snapledger.sources.scratch import stored
 
 # Half a window's width, in standard deviations of the gap between two projections at the threshold.
@@ -92,7 +93,7 @@ def embedding_duplicates(
     linked = stored(neighbours.join(connected_components(found.select("vec_id", "anchor")), "member"))
     own_copies = F.when(F.col("usable"), F.col("copies") - 1).otherwise(0)
     component = F.coalesce("component", "member")
-    return look_up(folded, linked, "member", "vec_id", "left").select(
+    return look_up(folded, linked, ["member"], "vec_id", "left").select(
         "vec_id",
         (own_copies + F.coalesce("neighbours", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
@@ -140,7 +141,7 @@ def _tiles(distinct: DataFrame, threshold: float, search: CollisionSearch) -> Da
     placed = stored(distinct.mapInArrow(place, schema)).select("*", F.posexplode("cells").alias("turn", "code"))
     placed = placed.withColumn("cell", F.struct("domain", F.size("unit").alias("dimensions"), "turn", "code"))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
-    placed = look_up(placed, stored(sizes.filter("blocks > 1")), "cell", "vec_id", "left").fillna({"blocks": 1})
+    placed = look_up(placed, stored(sizes.filter("blocks > 1")), ["cell"], "vec_id", "left").fillna({"blocks": 1})
     dealt = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     return into_tiles(dealt, "cell", F.sequence(F.lit(0), F.col("blocks") - 1))
 

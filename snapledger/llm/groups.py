@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.operators.frames import BROADCAST_ROWS, join_null_safe
+from snapledger.operators.frames import join_null_safe, with_salt
 from snapledger.session import task_count
 from snapledger.sources.scratch import stored
 
@@ -24,22 +24,13 @@ def with_group_totals(
     Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and a value. Groups are salted by ``member``, summed
     per salt, and joined back per salt. ``rows`` is read twice, so it should be cheap or stored.
     """
-    salted = _salted(rows, member)
+    salted = with_salt(rows, member)
     parts = salted.groupBy(*keys, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = parts.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
     return join_null_safe(salted, whole, [*keys, "_salt"]).drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, member: Column | str, how: str = "inner") -> DataFrame:
-    """Join rows to a stored table with one short row per key: by broadcast if it counts few, else salted."""
-    if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, how)
-    salted = _salted(rows, member)
-    spread = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(spread, [key, "_salt"], how).drop("_salt")
-
-
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is wanted, and a few others, without a shuffle of rows. Use it before the exact join.
 
@@ -86,7 +77,3 @@ def sorted_by(rows: DataFrame, key: str, *order: str) -> DataFrame:
     The number of tasks is fixed, since Spark would judge the work by the rows' bytes and merge too many.
     """
     return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, *order)
-
-
-def _salted(rows: DataFrame, member: Column | str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(task_count(rows.sparkSession))))

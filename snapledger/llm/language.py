@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import list_column, text_portions
-from snapledger.llm.groups import look_up, with_group_totals
+from snapledger.llm.groups import with_group_totals
 from snapledger.llm.language_model import PORTION_BYTES, LanguageModel
 from snapledger.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
+from snapledger.operators.frames import look_up
 from snapledger.sources.scratch import stored
 
 # The main language of some country suffixes. It is the belief about a suffix until its own pages say otherwise.
@@ -60,7 +61,7 @@ def identify_languages(
         by_declaration[place] = counts
     crawl = (by_declaration.sum(axis=0) + 1) / (by_declaration.sum() + len(languages))
 
-    counted = look_up(read, stored(read.groupBy("suffix").agg(tally.alias("suffix_votes"))), "suffix", "page_id")
+    counted = look_up(read, stored(read.groupBy("suffix").agg(tally.alias("suffix_votes"))), ["suffix"], "page_id")
     for level in ("domain", "host"):
         totals = {f"{level}_{place}": (F.sum, vote) for place, vote in enumerate(votes)}
         known = F.when(F.col(level).isNotNull(), F.array(*totals)).otherwise(F.array(*votes))

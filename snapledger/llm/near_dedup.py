@@ -22,9 +22,9 @@ from snapledger.llm.batches import numbers, run_bounds, text_portions, whole_gro
 from snapledger.llm.chosen_path import Forest, signatures, suspect_clusters
 from snapledger.llm.components import connected_components, smallest_reachable
 from snapledger.llm.corpus import first_per_id, identified_texts
-from snapledger.llm.groups import into_tiles, look_up, probably_among, sorted_by, with_group_totals
+from snapledger.llm.groups import into_tiles, probably_among, sorted_by, with_group_totals
 from snapledger.llm.shingles import overlaps, shingle_sets
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import look_up, stack
 from snapledger.sources.scratch import stored
 
 _PORTION_BYTES = 4 << 20
@@ -55,7 +55,7 @@ def near_duplicates(
     distinct_sets = signed.join(documents.filter("doc_id = member and n_shingles > 0"), "doc_id", "left_semi")
     suspects = stored(suspect_clusters(stored(distinct_sets.select("doc_id", "sketch", "paths")), threshold, forest))
     check = _Check(shingle_words, Fraction(threshold).limit_denominator(10**6), block_size)
-    grouped = look_up(documents, _confirmed_components(suspects, rows, check), "member", "doc_id", "left")
+    grouped = look_up(documents, _confirmed_components(suspects, rows, check), ["member"], "doc_id", "left")
     component = F.coalesce("component", "member")
     return grouped.select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
@@ -88,7 +88,7 @@ def _confirmed_components(suspects: DataFrame, rows: DataFrame, check: _Check) -
     while True:
         sizes = delegates.groupBy("group").agg(check.blocks(F.sum(_places())).alias("blocks"))
         large = stored(sizes.filter("blocks > 1"))
-        dealt = look_up(delegates, large, "group", "doc_id", "left").withColumn("split", F.col("blocks").isNotNull())
+        dealt = look_up(delegates, large, ["group"], "doc_id", "left").withColumn("split", F.col("blocks").isNotNull())
         block = F.pmod(F.xxhash64("doc_id", F.lit(len(links))), F.col("blocks"))
         found = _links(dealt.withColumn("tile", F.xxhash64("group", block)), check)
         links.append(found.select("doc_id", "anchor"))
@@ -135,7 +135,7 @@ def _open_tiles(placed: DataFrame, suspects: DataFrame, check: _Check) -> DataFr
 
     in_main, lot, others = F.col("component") == F.col("main"), F.xxhash64("doc_id"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod(lot, F.col("main_blocks"))).otherwise(F.pmod(lot, others))
-    dealt = look_up(scoped, layout, "scope", "doc_id").withColumns({"block": block, "split": F.lit(False)})
+    dealt = look_up(scoped, layout, ["scope"], "doc_id").withColumns({"block": block, "split": F.lit(False)})
     partners = F.sequence(F.lit(0), others - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))
     return into_tiles(dealt, "scope", partners)
 

@@ -78,7 +78,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of 20 that occur earlier, and a digest of the other words."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=20)
     kept_words = F.trim(F.regexp_replace("text", _UNUSUAL_SPACING, " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "repeats")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
