@@ -29,8 +29,8 @@ class SubsequenceKernel:
     """
 
     length: int = 3
-    max_gaps: int = 2
-    decay: float = 0.8
+    max_gaps: int = 3
+    decay: float = 0.85
     degree: int = 4
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
