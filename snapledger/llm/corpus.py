@@ -26,10 +26,9 @@ def identified_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 def first_per_id(rows: DataFrame, *order: Column | str, key: str = "doc_id") -> DataFrame:
     """Of the rows that share an id, the first in the given order."""
-    packed = rows.select(
-        F.struct("*").alias("row"), F.row_number().over(Window.partitionBy(key).orderBy(*order)).alias("place")
-    )
-    return packed.filter("place = 1").select("row.*")
+    packed = rows.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.struct(*order).alias("order"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("order"))
+    return packed.withColumn("place", place).filter("place = 1").select("row.*")
 
 
 def with_documents(results: DataFrame, docs: DataFrame) -> DataFrame:
