@@ -6,11 +6,12 @@ by the offset at which the last one ends.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 
 
 class Words(NamedTuple):
@@ -21,6 +22,30 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def remembering(compute: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20) -> Callable[[pa.Array], pa.Array]:
+    """Wrap a function of distinct words so that it is given only those that it has not seen in earlier calls.
+
+    Once ``max_bytes`` are filled nothing more is remembered; the frequent words have turned up by then.
+    """
+    known_words: list[pa.Array] = []
+    known_values: list[pa.Array] = []
+
+    def values_of(words: pa.Array) -> pa.Array:
+        places = pc.index_in(pa.chunked_array(known_words, words.type), words)
+        recalled, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[recalled] = False
+        new_words = words.filter(is_new)
+        new_values = compute(new_words)
+        old_values = pa.chunked_array(known_values, new_values.type).filter(places.is_valid())
+        if sum(part.nbytes for part in (*known_words, *known_values, new_words, new_values)) <= max_bytes:
+            known_words.append(new_words)
+            known_values.append(new_values)
+        order = np.argsort(np.concatenate([recalled, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*old_values.chunks, new_values]).take(order)
+
+    return values_of
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of items with these lengths."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -104,6 +129,8 @@ def text_portions(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator
     """The same rows in batches with a bounded amount of ``text``, which bounds a task's working memory."""
     for batch in batches:
         yield from (batch[part] for part in portions(byte_view(batch["text"])[1], max_bytes))
+    # A worker outlives its task, and Arrow would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

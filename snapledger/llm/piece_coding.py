@@ -1,14 +1,14 @@
 """Encode texts as SentencePiece ids and decode them, with the ``tokenizers`` library as the backend.
 
 A batch of texts is cut into words wherever the vocabulary proves that no piece can cross. Each distinct word is
-encoded once, on several threads, and the result is checked against the ``sentencepiece`` library.
+encoded once per task, on several threads, and the result is checked against the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -17,15 +17,24 @@ from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-
-from snapledger.llm.batches import binary_column, bounds_of, byte_view, list_column, portions, sums, text_portions
+from tokenizers import Tokenizer
+
+from snapledger.llm.batches import (
+    binary_column,
+    bounds_of,
+    byte_view,
+    list_column,
+    portions,
+    remembering,
+    sums,
+    text_portions,
+)
 from snapledger.llm.corpus import texts
 from snapledger.llm.piece_model import CONTROL, MARKER, PieceModel, without_normalizer
 
-# A large portion has fewer distinct words per byte; this size needs about 200 MB while it is encoded.
-_PORTION_BYTES = 12 << 20
+_PORTION_BYTES = 2 << 20
 _WORDS_PER_CALL = 8192
-_IDS_PER_DECODE = 1 << 20
+_IDS_PER_DECODE = 1 << 18
 _BYTES_AS_REPLACEMENT = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -53,10 +62,10 @@ class PieceCodec:
         cuts[bounds] = True
         word_starts = np.flatnonzero(cuts)
         words = binary_column(data, word_starts).dictionary_encode()
-        word_ids, differs = self._encode_words(words.dictionary.cast(pa.string()))
-        spelled, text_bounds = word_ids.take(words.indices), np.searchsorted(word_starts, bounds)
+        spelled, differs = self._encode_words(words.dictionary.cast(pa.string())).take(words.indices).flatten()
+        text_bounds = np.searchsorted(word_starts, bounds)
         ids = list_column(spelled.values, spelled.offsets.to_numpy()[text_bounds])
-        return ids, same_text & (sums(differs[words.indices.to_numpy()], text_bounds) == 0)
+        return ids, same_text & (sums(differs.to_numpy(zero_copy_only=False), text_bounds) == 0)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids; null for a null list and for one with an id outside the vocabulary."""
@@ -65,17 +74,14 @@ class PieceCodec:
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
     @cached_property
-    def _backend(self):
-        return self._model.tokenizer()
+    def _encode_words(self) -> Callable[[pa.Array], pa.Array]:
+        original = SentencePieceProcessor(model_proto=without_normalizer(self._content))
+        return remembering(partial(_encode_checked, self._model.tokenizer(), original, self._threads))
 
     @cached_property
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
-    @cached_property
-    def _original_for_words(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=without_normalizer(self._content))
-
     def _prepare(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Normalised texts with their dummy prefix, and whether the original normaliser agrees."""
         prepared, agrees = column, np.ones(len(column), bool)
@@ -90,18 +96,6 @@ class PieceCodec:
             agrees = np.array([ours == theirs for ours, theirs in zip(prepared.to_pylist(), expected)], bool)
         return prepared, agrees
 
-    def _encode_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        encoded, differs = [], np.zeros(len(words), bool)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            ours = [encoding.ids for encoding in self._backend.encode_batch_fast(some, add_special_tokens=False)]
-            theirs = self._original_for_words.encode(some, num_threads=self._threads)
-            if ours != theirs:
-                differs[start : start + len(some)] = [left != right for left, right in zip(ours, theirs)]
-            ids = np.fromiter(chain.from_iterable(ours), np.int32)
-            encoded.append(list_column(ids, bounds_of(np.fromiter(map(len, ours), np.int64))))
-        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks(), differs
-
     def _decode_some(self, lists: pa.Array) -> pa.Array:
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -163,6 +157,21 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 
+def _encode_checked(backend: Tokenizer, original: SentencePieceProcessor, threads: int, words: pa.Array) -> pa.Array:
+    """Per word, a struct of the backend's ``ids`` and whether the original library ``differs``."""
+    encoded, differs = [], np.zeros(len(words), bool)
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        ours = [encoding.ids for encoding in backend.encode_batch_fast(some, add_special_tokens=False)]
+        theirs = original.encode(some, num_threads=threads)
+        if ours != theirs:
+            differs[start : start + len(some)] = [left != right for left, right in zip(ours, theirs)]
+        ids = np.fromiter(chain.from_iterable(ours), np.int32)
+        encoded.append(list_column(ids, bounds_of(np.fromiter(map(len, ours), np.int64))))
+    ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+    return pa.StructArray.from_arrays([ids, differs], ["ids", "differs"])
+
+
 def _as_text(content: bytes) -> str:
     try:
         return content.decode()

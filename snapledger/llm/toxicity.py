@@ -15,8 +15,7 @@ from snapledger.llm.toxicity_model import ToxicityModel, fit_model
 from snapledger.operators.frames import stack
 from snapledger.sources.scratch import stored
 
-# A large portion has fewer distinct words per byte; this size needs about 200 MB while it is scored.
-_PORTION_BYTES = 12 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def held_out(folds: int = 5) -> Column:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 
-from snapledger.llm.batches import owners, ranges, run_bounds
+from snapledger.llm.batches import owners, ranges, remembering, run_bounds
 from snapledger.llm.sentences import Sentences, split_sentences
 from snapledger.llm.string_kernel import Landmarks, SubsequenceKernel
 
@@ -47,10 +47,11 @@ class ToxicityModel:
         if not self.landmarks:
             return lambda column: np.zeros(len(column))
         index, weights = Landmarks(self.kernel, list(self.landmarks)), np.array(self.weights)
+        word_values = remembering(lambda words: pa.array(index.weighted_sums(words, weights)))
 
         def score(column: pa.Array) -> np.ndarray:
             sentences = split_sentences(column)
-            margins = _margins(sentences, index.weighted_sums(sentences.vocabulary, weights), self.bias)
+            margins = _margins(sentences, word_values(sentences.vocabulary).to_numpy(), self.bias)
             return _logistic(_evidence(sentences, margins) @ self.curve)
 
         return score
