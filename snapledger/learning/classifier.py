@@ -1,4 +1,4 @@
-"""Logistic regression on categorical features, trained on counts and applied as a plain expression."""
+"""Logistic regression on categorical features, trained on counts and applied by joining its weights."""
 
 from __future__ import annotations
 
@@ -11,62 +11,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from snapledger.operators.frames import look_up
 from snapledger.schema import COUNT, TEXT, table
 from snapledger.sources.scratch import checkpointed
 from snapledger.sources.tables import local_table
 from snapledger.sources.versions import publish_table, read_published
 
-# A model has a weight for at most this many feature values; rarer ones are treated like unseen ones.
-MAX_TERMS = 2000
-
 _INTERCEPT = "intercept"
+_EVERY_TERM = 2**31 - 1
 _EXAMPLES = table(terms=ArrayType(TEXT), label=COUNT, count=COUNT)
 _WEIGHTS = table(term=TEXT, weight=DoubleType())
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """The intercept and one weight per term, a term being ``<feature>=<value>``."""
+    """A table of ``term`` and ``weight``: the intercept, and every ``<feature>=<value>`` seen in training."""
 
-    weights: Mapping[str, float]
+    weights: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column) -> Classifier:
-        """Learn a true-or-false label.
+    def fit(
+        cls, rows: DataFrame, features: Mapping[str, Column], label: Column, copies: Column | int = 1
+    ) -> Classifier:
+        """Learn a true-or-false label from rows that each stand for ``copies`` examples.
 
         Rows with equal features and label become one weighted example, so the rows are scanned once and the
         optimiser iterates over a small table.
         """
-        counted = rows.groupBy(F.array(*_terms(features)).alias("terms"), label.cast("long").alias("label")).count()
+        alike = rows.groupBy(F.array(*_terms(features)).alias("terms"), label.cast("long").alias("label"))
+        counted = alike.agg(F.sum(F.lit(copies)).alias("count"))
         # One blank example of each label keeps the fit defined when a label, or all data, is absent.
         blank_rows = ({"terms": [""], "label": side, "count": 1} for side in (0, 1))
         blanks = local_table(rows.sparkSession, blank_rows, _EXAMPLES)
         # A fixed order makes the floating-point sums, and so the model, repeatable.
         examples = checkpointed(counted.unionByName(blanks).orderBy("terms", "label"))
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(examples)
+        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_EVERY_TERM).fit(examples)
         regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(vectorizer.transform(examples))
-        weights = dict(zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist()))
-        return cls({_INTERCEPT: regression.intercept, **weights})
+        weights = zip([_INTERCEPT, *vectorizer.vocabulary], [regression.intercept, *regression.coefficients.toArray()])
+        return cls(local_table(rows.sparkSession, (dict(zip(_WEIGHTS.names, entry)) for entry in weights), _WEIGHTS))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """The model that was saved last in a folder."""
-        return cls(dict(read_published(spark, folder).collect()))
+        return cls(read_published(spark, folder))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Publish the weights as a table that can also be inspected with SQL."""
-        rows = ({"term": term, "weight": weight} for term, weight in self.weights.items())
-        publish_table(local_table(spark, rows, _WEIGHTS).coalesce(1), folder)
-
-    def probability(self, features: Mapping[str, Column]) -> Column:
-        """The chance that the label is true."""
-        logit = F.lit(self.weights[_INTERCEPT])
-        for name, term in zip(features, _terms(features)):
-            known = {key: weight for key, weight in self.weights.items() if key.split("=")[0] == name}
-            if known:
-                weights = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-                logit += F.coalesce(F.try_element_at(weights, term), F.lit(0.0))
-        return 1 / (1 + F.exp(-logit))
+        publish_table(self.weights, folder)
+
+    def predict(self, rows: DataFrame, features: Mapping[str, Column], name: str, member: str) -> DataFrame:
+        """Add the chance that the label is true as ``name``. An unseen value has no effect.
+
+        ``member`` is a column with many values, by which the rows of a common term are spread.
+        """
+        # The suffix keeps the lookup's columns apart from those of the rows.
+        term, weight = f"{name}_term", f"{name}_weight"
+        weights = self.weights.select(F.xxhash64("term").alias(term), F.col("weight").alias(weight))
+        scored = rows.withColumn(name, F.lit(self.weights.where(F.col("term") == _INTERCEPT).first().weight))
+        for value in _terms(features):
+            found = look_up(scored.withColumn(term, F.xxhash64(value)), weights, [term], member, "left")
+            scored = found.withColumn(name, F.col(name) + F.coalesce(weight, F.lit(0.0))).drop(term, weight)
+        return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
 
 def _terms(features: Mapping[str, Column]) -> list[Column]:

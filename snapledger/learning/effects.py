@@ -1,80 +1,99 @@
 """An additive model over categorical columns with any number of values, such as the client.
 
-A prediction is the overall mean plus one effect per column. The effects are tables that are fitted by
-aggregation and applied by joins, so their size is not limited by the memory of any machine.
+A prediction is the sum of one effect per column. The effects are tables that are fitted by aggregation and
+applied by joins, so their size is not limited by the memory of any machine. Every row counts once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.columns import named
 from snapledger.functions.digests import short_digest
-from snapledger.operators.frames import broadcast_if_small
+from snapledger.operators.frames import look_up
 from snapledger.sources.scratch import checkpointed
 
-# However many rows share all their values, they weigh no more than this many, so that a pooled account or a run
-# of copies does not set the effects of everything it happens to be combined with.
-_MAX_CELL_WEIGHT = 25
+
+class Effects(NamedTuple):
+    """A column's effect for a typical value, and a table of each ``level``'s (a hashed value's) own ``effect``."""
+
+    typical: float
+    levels: DataFrame
 
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """The mean of the target and, per column, a table of ``level`` (a hashed value) and ``effect``."""
+    """A base value and the effects of each column."""
 
-    mean: float
-    effects: Mapping[str, DataFrame]
+    base: float
+    effects: Mapping[str, Effects]
 
     @classmethod
     def fit(cls, rows: DataFrame, target: Column, columns: Sequence[str], default: float) -> EffectsModel:
-        """Fit each column in turn to what the earlier ones leave unexplained. Without rows, predict ``default``."""
-        weight = F.least(F.count("*"), F.lit(_MAX_CELL_WEIGHT))
-        figures = named(weight=weight, mean=F.avg(target), spread=F.var_pop(target))
-        cells = checkpointed(rows.groupBy(*columns).agg(*figures))
-        model = cls(cells.agg(F.coalesce(_average(F.col("mean")), F.lit(default))).first()[0], {})
+        """Fit the columns in turn, twice, each to what the others leave unexplained. No rows predict ``default``.
 
+        The finest column comes last. It is also fitted first, so that a dominant value such as a pooled account
+        keeps its peculiarity to itself instead of lending it to whatever it is combined with.
+        """
+        figures = named(weight=F.count("*"), mean=F.avg(target), spread=F.var_pop(target))
+        cells = checkpointed(rows.groupBy(*columns).agg(*figures))
         residual = F.col("mean") - F.col("prediction")
         spread = _average(F.col("spread") + residual**2) - _average(residual) ** 2
-        for column in columns:
-            by_level = model.predict(cells).groupBy(short_digest([column]).alias("level"))
+        effects: dict[str, Effects] = {}
+        for column in [columns[-1], *columns, *columns]:
+            effects.pop(column, None)
+            by_level = cls(default, effects).predict(cells, short_digest(columns)).groupBy(_level(column))
             levels = by_level.agg(*named(weight=F.sum("weight"), mean=_average(residual), spread=spread))
-            model = cls(model.mean, {**model.effects, column: _shrunken(checkpointed(levels))})
-        return model
+            effects[column] = _shrunken(checkpointed(levels))
+        return cls(default, effects)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``. Null is a value like any other, and an unseen value has no effect."""
-        predicted = rows.withColumn("prediction", F.lit(self.mean))
-        for column, effects in self.effects.items():
+    def predict(self, rows: DataFrame, member: Column | str = "row_hash") -> DataFrame:
+        """Add ``prediction``. Null is a value like any other, and an unseen value is a typical one."""
+        predicted = rows.withColumn("prediction", F.lit(self.base))
+        for column, (typical, levels) in self.effects.items():
             predicted = (
-                predicted.join(effects, short_digest([column]) == F.col("level"), "left")
-                .withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(0.0)))
+                look_up(predicted.select("*", _level(column)), levels, ["level"], member, "left")
+                .withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(typical)))
                 .drop("level", "effect")
             )
         return predicted
 
 
-def _average(value: Column) -> Column:
-    return F.sum(F.col("weight") * value) / F.sum("weight")
+def _level(column: str) -> Column:
+    return short_digest([column]).alias("level")
+
+
+def _average(value: Column, weight: Column | None = None) -> Column:
+    weight = F.col("weight") if weight is None else weight
+    return F.sum(weight * value) / F.sum(weight)
 
 
-def _shrunken(levels: DataFrame) -> DataFrame:
-    """Pull each level's mean towards 0 by as much as it could be noise.
+def _shrunken(levels: DataFrame) -> Effects:
+    """Pull each level's mean towards the typical one by as much as it could be noise.
 
-    Noise and signal are the variances within and between levels, estimated as in a one-way analysis of
-    variance, so a column that tells nothing gets no effects and there is no setting to tune.
+    Noise and signal are the variances within and between levels, estimated as in a one-way analysis of variance
+    with random effects, so a column that tells nothing gets no effects and there is no setting to tune.
     """
     rows, mean = F.col("weight").cast("double"), F.col("mean")
-    count, total, squares, within, between = levels.agg(
-        F.count("*"), F.sum(rows), F.sum(rows * rows), F.sum(rows * F.col("spread")), F.sum(rows * mean * mean)
-    ).first()
-    trust = F.lit(0.0)
-    if 1 < count < total:
-        noise = max(within, 0) / (total - count)
-        signal = (between - (count - 1) * noise) / (total - squares / total)
-        if signal > 0:
-            trust = rows / (rows + noise / signal)
-    return broadcast_if_small(levels.select("level", (trust * mean).alias("effect")), count)
+    count, total, within = levels.agg(F.count("*"), F.sum(rows), F.sum(rows * F.col("spread"))).first()
+    if not 1 < count < total:
+        typical = levels.agg(_average(mean)).first()[0] or 0.0
+        return Effects(typical, levels.select("level", F.lit(typical).alias("effect")))
+
+    # The first estimate weighs levels by their rows. The second weighs them by how well their effect is known,
+    # which is nearly the same for a thousand rows as for a billion (DerSimonian and Kacker, 2007).
+    noise, weight = max(within, 0) / (total - count), rows
+    for _ in range(2):
+        figures = [_average(value, weight) for value in (mean, mean**2, noise / rows, weight * noise / rows, weight)]
+        mass, typical, square, error, own_error, own = levels.agg(F.sum(weight), *figures).first()
+        signal = (square - typical**2 - error + own_error / mass) / (1 - own / mass)
+        if signal <= 0:
+            weight = F.lit(0.0)
+            break
+        weight = rows / (rows + noise / signal)
+    return Effects(typical, levels.select("level", (typical + weight * (mean - typical)).alias("effect")))

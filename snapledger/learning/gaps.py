@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.columns import record
 from snapledger.functions.digests import short_digest
 from snapledger.learning.effects import EffectsModel
-from snapledger.operators.frames import broadcast_if_small
+from snapledger.operators.frames import look_up
 from snapledger.operators.history import current_rows
 from snapledger.schema import INFLOW, TYPES
 from snapledger.sources.scratch import checkpointed
@@ -49,11 +49,11 @@ def suggest_entities(history: DataFrame, clues: Sequence[str] = ("client_id", "p
     name = F.col("commercial_name")
     names = checkpointed(known.groupBy(name).count())
     entities, total, commonest = names.agg(F.count("*"), F.sum("count"), F.max(F.struct("count", name))).first()
-    shares = broadcast_if_small(names.select(name, (F.col("count") / total).alias("share")), entities)
+    shares = names.select(name, (F.col("count") / total).alias("share"))
 
     for clue in clues:
-        proposals = _proposals(known, clue, shares)
-        asked = asked.join(proposals, short_digest([clue]) == F.col("level"), "left").drop("level")
+        with_level = asked.withColumn("level", short_digest([clue]))
+        asked = look_up(with_level, _proposals(known, clue, shares), ["level"], "row_hash", "left").drop("level")
 
     confidence, fallback = (commonest[0] / total, commonest[1]) if entities else (None, None)
     overall = record(confidence=F.lit(confidence).cast("double"), suggested=F.lit(fallback).cast("string"))
@@ -82,8 +82,8 @@ def _proposals(known: DataFrame, clue: str, shares: DataFrame) -> DataFrame:
     counts = known.groupBy(short_digest([clue]).alias("level"), "commercial_name").count()
     best = F.max(record(weight=F.col("count") + _PRIOR_ROWS * F.col("share"), name=F.col("commercial_name")))
     proposal = record(confidence=best["weight"] / (F.sum("count") + _PRIOR_ROWS), suggested=best["name"])
-    levels = checkpointed(counts.join(shares, "commercial_name").groupBy("level").agg(proposal.alias(f"by_{clue}")))
-    return broadcast_if_small(levels, levels.count())
+    with_shares = look_up(counts, shares, ["commercial_name"], "level")
+    return checkpointed(with_shares.groupBy("level").agg(proposal.alias(f"by_{clue}")))
 
 
 def _split(history: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:

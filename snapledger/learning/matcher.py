@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import prefixed
 from snapledger.learning.classifier import Classifier
+from snapledger.operators.frames import salted_join
 from snapledger.schema import DETAIL_COLUMNS
 from snapledger.sources.scratch import checkpointed
 
@@ -17,7 +18,7 @@ def train_matcher(reviews: DataFrame, history: DataFrame, model_folder: str) ->
     held_out = F.col("snapshot_date") == F.lit(described.agg(F.max("snapshot_date")).first()[0])
     verdict = F.col("same_movement")
     model = Classifier.fit(described.where(~held_out & verdict.isNotNull()), _features(), verdict)
-    model.save(reviews.sparkSession, model_folder)
+    model.save(model_folder)
     scored = _score(model, described.where(held_out))
     return scored.select("review_id", "old_row_hash", "new_row_hash", "same_movement", "score", "predicted")
 
@@ -29,7 +30,7 @@ def score_pairs(pairs: DataFrame, history: DataFrame, model_folder: str) -> Data
 
 
 def _score(model: Classifier, described: DataFrame) -> DataFrame:
-    scored = described.withColumn("score", model.probability(_features()))
+    scored = model.predict(described, _features(), "score", member="old_row_hash")
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
@@ -37,7 +38,7 @@ def _with_both_rows(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """The pairs whose two rows the history has, with their details."""
     for age in ("old_", "new_"):
         rows = history.select(F.col("valid_from").alias("snapshot_date"), *prefixed(age, ["row_hash", *DETAIL_COLUMNS]))
-        pairs = pairs.join(rows, ["snapshot_date", f"{age}row_hash"])
+        pairs = salted_join(pairs, rows, ["snapshot_date", f"{age}row_hash"], F.struct(*pairs.columns))
     return pairs
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.dates import days_between
 from snapledger.functions.money import money_sum
 from snapledger.learning.classifier import Classifier
+from snapledger.operators.history import valid_on, versions
 from snapledger.operators.timeline import Timeline
 
 
@@ -18,9 +19,15 @@ def revision_risk(timeline: Timeline, loads_back: int = 1) -> DataFrame:
     earlier one the outcome is known, and ``revised`` shows how good the forecast would have been.
     """
     scored_load = len(timeline.dates) - loads_back
-    rows = timeline.exposures().withColumnRenamed("ended_by_next_load", "revised")
-    model = Classifier.fit(rows.where(F.col("load_no") < scored_load), _features(), F.col("revised"))
-    return rows.where(F.col("load_no") == scored_load).withColumn("risk", model.probability(_features()))
+    signed = timeline.with_column("amount", F.signum("amount"))
+    seen = signed.exposures(["product", "operation", "amount", "date"]).where(F.col("load_no") < scored_load)
+    model = Classifier.fit(seen, _features(), F.col("ended_by_next_load"), F.col("row_count"))
+
+    dates = dict(enumerate(timeline.dates, start=1))
+    day, next_day = (F.lit(dates.get(number)).cast("date") for number in (scored_load, scored_load + 1))
+    revised = (F.col("valid_to") <= next_day).eqNullSafe(True)
+    state = versions(timeline.history).where(valid_on(day)).withColumns({"load_date": day, "revised": revised})
+    return model.predict(state, _features(), "risk", member="row_hash")
 
 
 def unsettled_flows(timeline: Timeline, by: str = "product") -> DataFrame:

@@ -30,9 +30,9 @@ class Timeline:
     """
 
     def __init__(self, history: DataFrame) -> None:
-        starts = history.select(F.col("valid_from").alias("day"), F.lit(True).alias("loaded"))
-        ends = versions(history).select("valid_to", F.lit(False)).dropna()
-        days = starts.union(ends).groupBy("day").agg(F.max("loaded").alias("loaded")).collect()
+        end = F.when(~is_operation(DELETE), F.col("valid_to"))
+        edges = history.select(fan_out([record(day=F.col("valid_from"), loaded=True), record(day=end, loaded=False)]))
+        days = edges.dropna().groupBy("day").agg(F.max("loaded").alias("loaded")).collect()
 
         self.history = history
         self.dates = sorted(row.day for row in days if row.loaded)
@@ -113,10 +113,10 @@ class Timeline:
             .select("load_no", "load_date", *by, *names, *named(**before))
         )
 
-    def exposures(self) -> DataFrame:
-        """Each version once for every ``load_date`` on which it held, with ``ended_by_next_load``.
+    def exposures(self, by: Sequence[str]) -> DataFrame:
+        """The ``row_count`` of the versions that held on each ``load_date``, with ``ended_by_next_load``.
 
-        This has the rows of all snapshots together and involves no shuffle; aggregate it or pick one load.
+        Versions are counted by group and period first, and only those counts are repeated for every load.
         """
         after_last = len(self.dates) + 1
         first = self._effective_load.toDF("valid_from", "first_load_no")
@@ -124,13 +124,15 @@ class Timeline:
         last_held = F.coalesce("end_load_no", F.lit(after_last)) - 1
         return (
             versions(self.history)
+            .groupBy(*by, "valid_from", "valid_to")
+            .agg(F.count("*").alias("row_count"))
             .join(F.broadcast(first), "valid_from")
             .join(F.broadcast(end), "valid_to", "left")
             .where(F.col("first_load_no") <= last_held)
             .withColumn("load_no", F.explode(F.sequence("first_load_no", last_held)))
             .withColumn("ended_by_next_load", F.col("end_load_no").eqNullSafe(F.col("load_no") + 1))
             .join(F.broadcast(self.loads), "load_no")
-            .select(*self.history.columns, "load_no", "load_date", "ended_by_next_load")
+            .select(*by, "valid_from", "load_no", "load_date", "row_count", "ended_by_next_load")
         )
 
     def ended_versions(self) -> DataFrame:

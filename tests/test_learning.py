@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.learning import gaps
+from snapledger.learning.classifier import Classifier
 from snapledger.learning.matcher import score_pairs, train_matcher
 from snapledger.learning.revisions import revision_risk
 from snapledger.matching.ambiguous import link_ambiguous
@@ -13,8 +14,10 @@ from snapledger.operators.timeline import Timeline
 from snapledger.queries import estimates
 from snapledger.queries.inputs import stored_history
 from snapledger.queries.inputs_sql import HISTORY
-from snapledger.sources.tables import read_table
-from tests.support import bag, duck
+from snapledger.schema import HISTORY as HISTORY_TABLE
+from snapledger.schema import TYPES
+from snapledger.sources.tables import local_table, read_table
+from tests.support import bag, duck, version
 
 SPLIT = f"""{HISTORY},
 earlier AS (FROM live WHERE valid_from < (SELECT max(valid_from) FROM history)),
@@ -123,6 +126,25 @@ def test_an_account_with_a_third_of_the_rows_does_not_distort_the_others(history
     assert sum(abs(beside[row] - estimate) for row, estimate in alone.items()) < 0.1 * sum(alone.values())
 
 
+def test_an_account_that_uses_descriptions_the_other_way_round_counts_with_all_its_rows(spark):
+    def row(number):
+        pooled, deposit = number % 3 == 0, number % 2 == 0
+        client, kind = "pooled" if pooled else f"client {number}", TYPES[deposit == pooled]
+        return version(str(number), "INSERT", 1 + number // 3000, client_id=client, description=str(deposit), type=kind)
+
+    scored = gaps.flag_type_contradictions(local_table(spark, map(row, range(6000)), HISTORY_TABLE)).collect()
+    by_description = 2 / 9
+    assert sum((row.p_inflow - (row.type == "entrada")) ** 2 for row in scored) / 3000 < by_description + 0.001
+
+
+def test_every_one_of_thousands_of_values_gets_a_weight(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 2 = 0 AS revised")
+    features = {"product": F.col("id")}
+    model = Classifier.fit(rows, features, F.col("revised"), copies=5)
+    assert model.weights.where("term LIKE 'product=%'").count() == 3000
+    assert model.predict(rows, features, "risk", member="id").where("(risk > 0.5) != revised").isEmpty()
+
+
 def test_the_backtest_is_the_forecast_made_before_the_latest_load(history, latest):
     as_it_was = history.where(F.col("valid_from") < latest).withColumn("valid_to", F.nullif("valid_to", F.lit(latest)))
     forecast = revision_risk(Timeline(as_it_was), loads_back=0)
