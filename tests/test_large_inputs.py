@@ -13,15 +13,16 @@ import pytest
 
 from snapledger.learning.gaps import estimate_missing_amounts
 from snapledger.operators import frames
-from snapledger.operators.changes import compare_consecutive
+from snapledger.operators.changes import compare_consecutive, compare_with_current
 from snapledger.operators.history import as_of
-from snapledger.operators.identity import with_row_hash
+from snapledger.operators.identity import staged_by_hash
 from snapledger.operators.lineage import correction_chains
 from snapledger.operators.normalize import normalize
 from snapledger.operators.quantiles import exact_medians
 from snapledger.profiling.key_search import minimal_keys
-from snapledger.queries import deliveries, reports
-from snapledger.queries.inputs import RAW_TABLES, clean_rows, snapshot_series, stored_history
+from snapledger.queries import deliveries, profiles, reports
+from snapledger.queries.estimates import learned_revision_risk
+from snapledger.queries.inputs import RAW_TABLES, clean_rows, snapshot_series, stored_current, stored_history
 from snapledger.schema import COUNT, HISTORY, RAW, TEXT, table
 from snapledger.sources.checksums import data_files, with_checksums
 from snapledger.sources.loads import Loads
@@ -84,13 +85,36 @@ def test_checksums_are_those_of_the_bytes(spark, awkward_dir):
     )
 
 
-def test_large_files_are_streamed_and_hidden_ones_ignored(spark, tmp_path):
-    contents = {"small": b"ab", "large é %41.gz": b"abc" * 4_000_000}
+def test_files_of_any_size_and_content_are_hashed_through_the_sessions_file_system(spark, tmp_path):
+    contents = {
+        "empty": b"",
+        "small": b"ab",
+        "large é %41+": random.Random(0).randbytes(12_000_000),
+        "only separators": b"\x15\x15",
+        "line ends": b"a\r\n\x15b\n\x15",
+        "byte order mark": b"\xef\xbb\xbfab",
+        "not really packed.gz": b"abc",
+    }
     for name, content in {**contents, "_a=b": b"x", ".hidden": b"x"}.items():
         (tmp_path / name).write_bytes(content)
-    files = with_checksums(data_files(spark, [str(tmp_path)]), whole_file_bytes=100).collect()
-    expected = {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()}
-    assert {Path(file.path).name: file.file_checksum for file in files} == expected
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.checksums.link./inbox", tmp_path.as_uri())
+    for folder in (str(tmp_path), "viewfs://checksums/inbox"):
+        files = with_checksums(data_files(spark, [folder])).collect()
+        assert {Path(file.path).name: (file.size_bytes, file.file_checksum) for file in files} == {
+            name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items()
+        }
+
+
+@pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_beyond_the_broadcast_limits_is_salted_and_finds_the_same(spark, monkeypatch, limit, how):
+    rows = spark.range(60).selectExpr("id", "if(id % 2 = 0, 'hot', nullif(string(id % 5), '0')) AS key")
+    entries = local_table(spark, [{"key": key, "note": "x"} for key in ("hot", "1", None)], table(key=TEXT, note=TEXT))
+    broadcast = bag(frames.look_up(rows, entries, ["key"], "id", how))
+    monkeypatch.setattr(frames, limit, 2)
+    salted = frames.look_up(rows, entries, ["key"], "id", how)
+    assert "_salt" in physical_plan(salted)
+    assert bag(salted) == broadcast
 
 
 def test_a_model_too_large_to_broadcast_is_joined(spark, awkward_dir, monkeypatch):
@@ -103,15 +127,43 @@ def test_a_model_too_large_to_broadcast_is_joined(spark, awkward_dir, monkeypatc
     assert estimates() == pytest.approx(broadcast)
 
 
-def test_time_travel_on_a_store_is_a_filtered_scan(spark, tmp_path):
-    opening = local_table(spark, [version("a", "INSERT", 1), version("b", "DELETE", 1)], HISTORY)
-    staged = with_row_hash(normalize(local_table(spark, [movement("B", 2.0)], RAW)))
+def test_time_travel_on_a_store_is_a_pruned_scan(spark, tmp_path):
+    staged = staged_by_hash(normalize(local_table(spark, [movement("B", 2.0)], RAW)))
+    tombstone = version(staged.first().row_hash, "DELETE", 1)
+    opening = local_table(spark, [version("a", "INSERT", 1), version("c", "INSERT", 1, 2), tombstone], HISTORY)
     loads, _ = Loads.opening(opening, str(tmp_path / "0")).merge(
-        staged, str(tmp_path / "1"), snapshot_date=march(2), load_id=2, row_count=1
+        staged, str(tmp_path / "1"), snapshot_date=march(4), load_id=4, row_count=1
     )
-    plan = physical_plan(as_of(loads.history(), [march(1)]))
-    assert "Exchange" not in plan
-    assert "valid_from" in re.search(r"PushedFilters: \[.*", plan)[0]
+    assert "Window" not in physical_plan(loads.history())
+    assert loads.history().where("operation = 'DELETE' AND load_id = 1").first().valid_to == march(4)
+
+    # The partition that had ended by then is damaged on purpose, so reading it would fail.
+    for file in tmp_path.glob("0/*/valid_to=2024-03-02/*.parquet"):
+        file.write_bytes(b"made up, and no Parquet")
+    state = as_of(loads.history(), [march(3)])
+    assert "Exchange" not in physical_plan(state)
+    assert "valid_from" in re.search(r"PushedFilters: \[.*", physical_plan(state))[0]
+    assert [row.row_hash for row in state.collect()] == ["a"]
+
+
+def test_a_load_shuffles_the_whole_snapshot_once(spark, small_dir):
+    compared = compare_with_current(staged_by_hash(clean_rows(spark, small_dir)), stored_current(spark, small_dir))
+    compared.collect()
+    final_plan = physical_plan(compared).partition("Initial Plan")[0]
+    # One for the snapshot and one for the current table; further copies are moved by an explicit repartition.
+    assert len(re.findall(r"- Exchange .*ENSURE_REQUIREMENTS", final_plan)) == 2
+    assert final_plan.count("FileScan") == 2
+
+
+@pytest.mark.parametrize(("query", "most_scans"), [(profiles.profile_report, 2), (reports.insights_report, 7)])
+def test_the_sections_of_a_report_share_their_scans(spark, small_dir, query, most_scans):
+    assert physical_plan(query(spark, small_dir)).count("FileScan") <= most_scans
+
+
+def test_the_risk_forecast_scans_only_the_state_that_it_scores(spark, small_dir):
+    plan = physical_plan(learned_revision_risk(spark, small_dir))
+    assert "Generate" not in plan
+    assert re.search(r"Filter .*valid_from#\d+ <= 2024.*valid_to#\d+ > 2024.*\n.*FileScan", plan)
 
 
 def test_a_report_reads_only_its_columns_and_rows(spark, small_dir):
