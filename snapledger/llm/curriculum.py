@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.llm.corpus import WORD, first_per_id, identified_texts, with_documents
-from snapledger.llm.groups import with_rank
-from snapledger.operators.frames import join_null_safe
+from snapledger.llm.corpus import WORD, first_per_id, identified_texts, texts, with_documents
+from snapledger.operators.frames import join_null_safe, look_up
+from snapledger.operators.ranges import number_rows
 from snapledger.session import task_count
 from snapledger.sources.scratch import stored
 
@@ -27,8 +28,8 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]] = A
     """Deal schedules out in turn to the sources, taken in code point order with null last."""
     sources = docs.filter(F.col("doc_id").isNotNull()).select(F.col("source").cast("string")).distinct()
     choices = F.array(*(F.lit(list(schedule)).cast("array<double>") for schedule in schedules))
-    turn = (F.col("rank") % len(schedules)).cast("int")
-    return with_rank(sources, F.asc_nulls_last("source")).select("source", choices[turn].alias("schedule"))
+    ranked = number_rows(sources.withColumn("unnamed", F.isnull("source")), by=[], order=["unnamed", "source"])
+    return ranked.select("source", choices[((F.col("place") - 1) % len(schedules)).cast("int")].alias("schedule"))
 
 
 def plan_curriculum(
@@ -86,6 +87,22 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return training_order(with_documents(plan.select("doc_id", "positions"), docs)).select("document.*")
 
 
+def in_stored_order(mix: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``sequence``, a row's place from 0, for a sorted table that was written and read back.
+
+    Spark reads files in no particular order, so the place comes from their names and the rows' places within them.
+    It is null for rows that do not come straight from Parquet files.
+    """
+    try:
+        origin = mix.metadataColumn("_metadata")
+        rows = texts(mix, origin["file_path"].alias("file"), origin["row_index"].alias("row"))
+    except AnalysisException:
+        return texts(mix, F.lit(None).cast("long").alias("sequence"))
+    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = stored(rows.groupBy("file").count().select("file", earlier.alias("earlier")))
+    return texts(look_up(rows, files, ["file"], "row"), (F.col("earlier") + F.col("row")).alias("sequence"))
+
+
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     """Each document's size, the ``lot`` that places it within its source, and the lot's leading bits."""
     rows = identified_texts(docs, F.col("source").cast("string").alias("source"))

@@ -7,7 +7,7 @@ encoded once per task, on several threads, and the result is checked against the
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, partial
 from itertools import chain
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -31,6 +32,7 @@ from snapledger.llm.batches import (
 )
 from snapledger.llm.corpus import texts
 from snapledger.llm.piece_model import CONTROL, MARKER, PieceModel, without_normalizer
+from snapledger.schema import COUNT, FLAG, table
 
 _PORTION_BYTES = 2 << 20
 _WORDS_PER_CALL = 8192
@@ -111,13 +113,13 @@ class PieceCodec:
         return pa.array(decoded, pa.string(), mask=~usable)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2, keep: Sequence[str] = ()) -> DataFrame:
     """Encode whole texts with the bytes of a model file, on ``threads`` threads per task and without a shuffle.
 
     One row per input row: ``doc_id``, ``token_ids`` without start or end ids, ``n_tokens``, ``parity`` (the
     ``sentencepiece`` library normalises the text and encodes every word of it alike) and ``round_trip`` (the ids
     decode to the very text). Null and empty texts have no ids. Names of control pieces in a text are ordinary
-    text, and bytes that are not UTF-8 count as replacement characters.
+    text, and bytes that are not UTF-8 count as replacement characters. The ``keep`` columns follow unchanged.
     """
     PieceModel.parse(model)
 
@@ -132,12 +134,13 @@ def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
                     "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
                     "parity": parity,
                     "round_trip": pc.equal(codec.decode(ids), batch["text"]),
+                    **{name: batch[name] for name in keep},
                 }
             )
 
-    rows = texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    schema = "doc_id long, token_ids array<int>, n_tokens long, parity boolean, round_trip boolean"
-    return rows.mapInArrow(encode, schema)
+    rows = texts(docs, *keep).withColumn("text", F.make_valid_utf8("text"))
+    encoded = table(doc_id=COUNT, token_ids=ArrayType(IntegerType()), n_tokens=COUNT, parity=FLAG, round_trip=FLAG)
+    return rows.mapInArrow(encode, table(encoded, rows.select(*keep).schema))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

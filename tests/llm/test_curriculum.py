@@ -4,7 +4,13 @@ from collections import Counter
 
 import pytest
 
-from snapledger.llm.curriculum import mixed_documents, plan_curriculum, rotating_schedules, training_order
+from snapledger.llm.curriculum import (
+    in_stored_order,
+    mixed_documents,
+    plan_curriculum,
+    rotating_schedules,
+    training_order,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_texts, untidy
 from tests.support import bag, physical_plan
@@ -32,7 +38,7 @@ def test_what_a_small_source_cannot_supply_is_shared_out_again_and_again(spark):
     assert plan.where("taken > 3 * size OR taken != size * size(positions)").isEmpty()
 
 
-def test_the_order_follows_the_schedules(spark):
+def test_the_order_follows_the_schedules(spark, tmp_path):
     docs = corpus(spark, early=600, late=600, middle=600)
     plan = plan_curriculum(docs, schedules(spark, early=[2, 0], late=[0, 2], middle=[0, 0, 4, 0, 0]))
     rows = training_order(plan).collect()
@@ -40,16 +46,18 @@ def test_the_order_follows_the_schedules(spark):
     for time, middle in ((0.25, 0), (0.375, 1 / 8), (0.5, 1 / 2), (0.8, 1), (1, 1)):
         seen = Counter(row.source for row in rows if row.position <= time)
         demand = {"early": 1 - (1 - time) ** 2, "late": time**2, "middle": middle}
-        assert {source: seen[source] for source in demand} == pytest.approx({s: 600 * d for s, d in demand.items()}, abs=1)
+        assert all(abs(seen[source] - 600 * share) <= 1 for source, share in demand.items())
     assert "rangepartitioning(position" in physical_plan(training_order(plan))
-    assert [row.doc_id for row in mixed_documents(docs, plan).collect()] == [row.doc_id for row in rows]
+    mixed_documents(docs, plan).write.option("maxRecordsPerFile", 250).parquet(str(tmp_path / "mix"))
+    numbered = in_stored_order(spark.read.parquet(str(tmp_path / "mix"))).select("sequence", "doc_id")
+    assert bag(numbered) == bag(enumerate(row.doc_id for row in rows))
 
 
 def test_schedules_rotate_over_sources_by_code_point(spark):
     names = [None, "é", "b", "B", "a10", "a2", "", *(f"n{number:03d}" for number in range(200))]
     docs = documents(spark, dict.fromkeys(range(len(names)), "x"), source=names.__getitem__)
-    in_order = [*sorted(names[1:]), None]
-    assert by_id(rotating_schedules(docs, [[5], [2], [1]])) == {s: ([(5, 2, 1)[n % 3]],) for n, s in enumerate(in_order)}
+    expected = {source: ([(5, 2, 1)[place % 3]],) for place, source in enumerate([*sorted(names[1:]), None])}
+    assert by_id(rotating_schedules(docs, [[5], [2], [1]])) == expected
 
 
 def test_odd_rows_and_another_partitioning_give_the_same_plan(spark):

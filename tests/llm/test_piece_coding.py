@@ -14,7 +14,7 @@ from snapledger.llm.piece_coding import PieceCodec, decode_pieces, encode_pieces
 from snapledger.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel, read_model
 from tests.llm.corpora import by_id, documents, odd_texts, untidy
 
-AWKWARD = ["<s>", "</s>", "<unk>", "<0x41>", " ", "  ", " " * 15, "\n", "\t", "a", "b", "ab", "the", "7", "é", "ﬁ", "Ａ", "🦩"]
+AWKWARD = ["<s>", "</s>", "<unk>", "<0x41>", "  ", " " * 15, "ab", "the", *" \n\tab7éﬁＡ🦩"]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,8 @@ def small_model(algorithm, byte_fallback, normalizer):
     rng = random.Random(0)
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(text, -rng.uniform(1, 9), NORMAL) for text in [*"▁abthefi<>0x41", "ab", "ba", "▁a", "▁ab", "th", "the"]]
+    spellings = [*"▁abthefi<>0x41", "ab", "ba", "▁a", "▁ab", "th", "the"]
+    pieces += [(text, -rng.uniform(1, 9), NORMAL) for text in spellings]
     entries = [(1, message((1, text.encode()), (2, score), (3, kind))) for text, score, kind in pieces]
     return message(*entries, (2, message((3, algorithm), (35, byte_fallback))), (3, normalizer))
 
@@ -68,7 +69,8 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(codecs, texts):
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31999), max_size=12), max_size=6))
 def test_any_ids_are_decoded_as_the_library_does(codecs, lists):
     codec, library = codecs
-    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode([ids])[0] for ids in lists]
+    decoded = codec.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode([ids])[0] for ids in lists]
 
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])

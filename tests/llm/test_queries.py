@@ -79,8 +79,9 @@ def test_digests_of_spans_and_bytes_are_those_of_plain_python(spark, sample_dir)
 
 def test_toxicity_is_accurate_on_held_out_labels_and_blind_to_them(spark, sample_data, tmp_path):
     flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    data_dir = copy_tables(spark, sample_data / "sf0.1", tmp_path, labels=lambda rows: rows.withColumn("toxic", flipped))
-    truth = read_table(spark, sample_data / "sf0.1", "labels")
+    large_dir = sample_data / "sf0.1"
+    data_dir = copy_tables(spark, large_dir, tmp_path, labels=lambda rows: rows.withColumn("toxic", flipped))
+    truth = read_table(spark, large_dir, "labels")
     scored = queries.toxicity_scores(spark, data_dir).where("held_out").join(truth, "doc_id")
     outcomes = bag(scored.select("toxic", "predicted"))
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
