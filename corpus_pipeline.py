@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.llm.corpus import kept_documents
-from snapledger.llm.curriculum import mixed_documents, plan_curriculum, rotating_schedules
+from snapledger.llm.curriculum import in_stored_order, mixed_documents, plan_curriculum, rotating_schedules
 from snapledger.llm.exact_dedup import exact_duplicates
 from snapledger.llm.near_dedup import near_duplicates
 from snapledger.llm.piece_coding import encode_pieces
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again to check that nothing is lost."""
-    return encode_pieces(docs, read_model(spark))
+    """Encode every row of the mix and check that it decodes again. ``sequence`` is its place in training."""
+    return encode_pieces(in_stored_order(docs), read_model(spark), keep=["sequence"])
 
 
 STAGES = [
