@@ -5,8 +5,8 @@ smallest hash. Equal windows have the same anchor at the same offset, and neighb
 a text falls into stretches: consecutive windows with one anchor. A stretch whose anchor occurs nowhere else cannot
 hold a repeat and is never sent anywhere. This filter is exact; a hash collision only lets more through.
 
-Documents are shuffled once, into shards of a few megabytes, which are then read three times: to count anchors, to
-send out stretches, and to cut out what was found.
+Documents are compressed and shuffled once, into shards of a few megabytes, which are then read three times: to count
+anchors, to send out stretches, and to cut out what was found.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import zstandard
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from snapledger.llm.batches import (
     binary_column,
@@ -32,6 +33,7 @@ from snapledger.llm.batches import (
     portions,
     ranges,
     run_bounds,
+    text_portions,
     whole_groups,
 )
 from snapledger.llm.corpus import identified_texts
@@ -43,8 +45,13 @@ _BLOCK_UNITS = 1 << 15
 _PORTION_BYTES = 1 << 19
 _REMEMBERED_STRETCHES = 1 << 19
 _SPANS = "doc_id long, start int, end int"
-# A row without content reports windows that are known to be repeats already.
-_STRETCHES = "anchor long, doc_id long, start int, windows int, anchor_offset int, content binary"
+# A row without content reports windows that are known to be repeats already. One with ``singles`` is sent as just
+# those of its windows, each given by its number and its bytes.
+_STRETCHES = (
+    "anchor long, doc_id long, start int, windows int, anchor_offset int, content binary, "
+    "singles array<struct<step: int, first: int, size: int>>"
+)
+_SINGLES = pa.list_(pa.struct(dict.fromkeys(["step", "first", "size"], pa.int32())))
 
 
 class Units(NamedTuple):
@@ -149,27 +156,29 @@ def remove_repeats(
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     count = max(task_count(docs.sparkSession), math.ceil(size / winnowing.shard_bytes))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-    shards = rows.withColumn("shard", shard).repartition(task_count(docs.sparkSession), "shard")
+    packed = rows.mapInArrow(_pack, "doc_id long, text binary, text_hash long")
+    shards = packed.withColumn("shard", shard).repartition(task_count(docs.sparkSession), "shard")
 
-    def beside(others: DataFrame):
+    def beside(others: DataFrame) -> PandasCogroupedOps:
+        # Fresh column ids keep the two sides apart, although both descend from the shards.
         fresh = shards.toDF(*shards.columns)
         return fresh.groupBy("shard").cogroup(others.toDF(*others.columns).groupBy("shard"))
 
     def send(documents: pa.Table, wanted: pa.Table) -> pa.Table:
-        return _outgoing(_in_order(documents), wanted, winnowing)
+        return _outgoing(_unpacked(documents), wanted, winnowing)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor"):
-            known, open_ = batch.filter(batch["content"].is_null()), batch.filter(batch["content"].is_valid())
-            yield _spans(known, np.ones(numbers(known, "windows").sum(), bool))
-            if len(open_):
-                yield _spans(open_, find(open_))
+            settled, unsettled = batch.filter(batch["content"].is_null()), batch.filter(batch["content"].is_valid())
+            yield _spans(settled, np.ones(numbers(settled, "windows").sum(), bool))
+            if len(unsettled):
+                yield _spans(unsettled, find(unsettled))
 
     def finish(documents: pa.Table, spans: pa.Table) -> pa.Table:
-        documents = _in_order(documents)
+        documents = _unpacked(documents)
         return rewrite(documents, _merged(spans, numbers(documents, "doc_id"), winnowing.window))
 
-    stretches = beside(_repeated_anchors(shards, winnowing)).applyInArrow(send, _STRETCHES)
+    stretches = _cut_singles(beside(_repeated_anchors(shards, winnowing)).applyInArrow(send, _STRETCHES))
     spans = sorted_by(stretches, "anchor", "doc_id", "start").mapInArrow(compare, _SPANS)
     return beside(spans.withColumn("shard", shard)).applyInArrow(finish, schema)
 
@@ -186,18 +195,28 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & low_bits).view(np.int64)
 
 
-def _in_order(documents: pa.Table) -> pa.Table:
-    """One row per id, by id."""
-    ids = numbers(documents, "doc_id")
-    order = np.lexsort((numbers(documents, "text_hash"), ids))
-    return documents.take(order[run_bounds(ids[order])[:-1]])
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's usual shuffle codec has no entropy coding and leaves prose about half as large again."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in text_portions(batches, _PORTION_BYTES):
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        yield batch.set_column(1, "text", pa.array(map(compress, texts), pa.binary()))
+
+
+def _unpacked(shard: pa.Table) -> pa.Table:
+    """A shard's documents, one per id and in the order of ids."""
+    ids = numbers(shard, "doc_id")
+    order = np.lexsort((numbers(shard, "text_hash"), ids))
+    chosen = shard.take(order[run_bounds(ids[order])[:-1]])
+    texts = map(zstandard.ZstdDecompressor().decompress, chosen["text"].to_pylist())
+    return pa.table({"doc_id": chosen["doc_id"], "text": pa.array(texts, pa.binary())})
 
 
 def _repeated_anchors(shards: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Per shard, its anchors that occur more than once in the corpus. An anchor has one row per shard at most."""
 
     def tally(documents: pa.Table) -> pa.Table:
-        stretches = winnowing.stretches(winnowing.units(documents["text"]))
+        stretches = winnowing.stretches(winnowing.units(_unpacked(documents)["text"]))
         anchors, uses = np.unique(stretches.anchor, return_counts=True)
         return pa.table({"anchor": anchors, "uses": uses, "shard": pa.repeat(documents["shard"][0], len(anchors))})
 
@@ -212,37 +231,44 @@ def _outgoing(documents: pa.Table, wanted: pa.Table, winnowing: Winnowing) -> pa
     stretches, ids = winnowing.stretches(units), numbers(documents, "doc_id")
     answer = pc.index_in(stretches.anchor, wanted["anchor"].combine_chunks())
     crowded = wanted["crowded"].take(answer).cast(pa.int8()).fill_null(-1).to_numpy()
-    copies, windows = _thin_out(stretches.take(crowded == 1), units, winnowing.window)
+    copies, novel, singles = _thin_out(stretches.take(crowded == 1), units, winnowing.window)
 
-    def rows(some: Stretches, content: pa.Array) -> pa.Table:
+    def rows(some: Stretches, content: pa.Array, cut_into: pa.Array) -> pa.Table:
         text = np.searchsorted(units.text_bounds, some.start, "right") - 1
-        small = {"start": some.start - units.text_bounds[text], "windows": some.windows}
-        small["anchor_offset"] = some.anchor_at - some.start
-        narrowed = {name: values.astype(np.int32) for name, values in small.items()}
-        return pa.table({"anchor": some.anchor, "doc_id": ids[text], **narrowed, "content": content})
-
-    settled = rows(copies, pa.nulls(len(copies.start), pa.binary()))
-    # Settled runs need no company, so their document spreads them over the tasks.
-    tables = [settled.set_column(0, "anchor", settled["doc_id"])]
-    for some in (stretches.take(crowded == 0), windows):
+        return pa.table(
+            {
+                "anchor": some.anchor,
+                "doc_id": ids[text],
+                "start": (some.start - units.text_bounds[text]).astype(np.int32),
+                "windows": some.windows.astype(np.int32),
+                "anchor_offset": (some.anchor_at - some.start).astype(np.int32),
+                "content": content,
+                "singles": cut_into,
+            }
+        )
+
+    tables = [rows(copies, pa.nulls(len(copies.start), pa.binary()), pa.nulls(len(copies.start), _SINGLES))]
+    whole = stretches.take(crowded == 0)
+    for some, cut_into in ((whole, pa.nulls(len(whole.start), _SINGLES)), (novel, singles)):
         first = units.byte_offsets(some.start)
         sizes = units.byte_offsets(some.start + some.windows + winnowing.window - 1) - first
         for part in portions(bounds_of(sizes), _PORTION_BYTES):
             content = binary_column(units.data[ranges(first[part], sizes[part])], bounds_of(sizes[part]))
-            tables.append(rows(some.take(part), content))
+            tables.append(rows(some.take(part), content, cut_into[part]))
     return pa.concat_tables(tables)
 
 
-def _thin_out(crowded: Stretches, units: Units, window: int) -> tuple[Stretches, Stretches]:
-    """Split crowded stretches into runs that copy earlier ones of the shard, and windows under their own hash."""
+def _thin_out(crowded: Stretches, units: Units, window: int) -> tuple[Stretches, Stretches, pa.Array]:
+    """Of crowded stretches: the runs that copy earlier ones of the shard, those with new windows, and these windows."""
     data, seen = units.data.tobytes(), set()
-    # Both hold the four fields of one stretch after another.
-    copies, singles = array("q"), array("q")
+    # The fields of one run, or one window, follow those of the one before.
+    copies, singles, new_windows = array("q"), array("i"), np.zeros(len(crowded.start), np.int64)
 
     def is_copy(content: bytes, start: int, windows: int) -> bool:
         if content not in seen:
             seen.add(content)
             return False
+        # Windows of one unit also follow each other across the end of a text.
         if copies and copies[-3] + copies[-2] == start and window > 1:
             copies[-2] += windows
         else:
@@ -251,17 +277,34 @@ def _thin_out(crowded: Stretches, units: Units, window: int) -> tuple[Stretches,
 
     firsts = units.byte_offsets(crowded.start).tolist()
     lasts = units.byte_offsets(crowded.start + crowded.windows + window - 1).tolist()
-    for start, windows, anchor_at, first, last in zip(*(column.tolist() for column in crowded[1:]), firsts, lasts):
+    for number, (start, windows) in enumerate(zip(crowded.start.tolist(), crowded.windows.tolist())):
         if len(seen) > _REMEMBERED_STRETCHES:
             seen.clear()
-        if windows > 1 and is_copy(data[first:last], start, windows):
+        if windows > 1 and is_copy(data[firsts[number] : lasts[number]], start, windows):
             continue
-        offsets = units.byte_offsets(np.arange(start, start + windows + window)).tolist()
+        offsets, before = units.byte_offsets(np.arange(start, start + windows + window)).tolist(), len(singles)
         for step in range(windows):
             content = data[offsets[step] : offsets[step + window]]
             if not is_copy(content, start + step, 1):
-                singles.extend((xxhash.xxh3_64_intdigest(content) >> 1, start + step, 1, anchor_at))
-    return tuple(Stretches(*np.array(found, np.int64).reshape(-1, 4).T) for found in (copies, singles))
+                singles.extend((step, offsets[step] - offsets[0], len(content)))
+        new_windows[number] = (len(singles) - before) // 3
+    fields = pa.StructArray.from_arrays(list(np.array(singles).reshape(-1, 3).T), fields=list(_SINGLES.value_type))
+    listed = list_column(fields, bounds_of(new_windows[new_windows > 0]))
+    return Stretches(*np.array(copies).reshape(-1, 4).T), crowded.take(new_windows > 0), listed
+
+
+def _cut_singles(stretches: DataFrame) -> DataFrame:
+    """Give each single window a row, under its own hash. Settled runs need no company and go by their document."""
+    step, window = F.coalesce("step", F.lit(0)), F.substring("content", F.col("first") + 1, F.col("size"))
+    anchor = F.when(F.isnull("content"), F.col("doc_id")).when(window.isNotNull(), F.xxhash64(window))
+    return stretches.select("*", F.inline_outer("singles")).select(
+        anchor.otherwise(F.col("anchor")).alias("anchor"),
+        "doc_id",
+        (F.col("start") + step).alias("start"),
+        F.when(window.isNotNull(), 1).otherwise(F.col("windows")).alias("windows"),
+        (F.col("anchor_offset") - step).alias("anchor_offset"),
+        F.coalesce(window, "content").alias("content"),
+    )
 
 
 def _spans(stretches: pa.RecordBatch, repeated: np.ndarray) -> pa.RecordBatch:

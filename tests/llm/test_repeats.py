@@ -71,7 +71,8 @@ def test_suffixes_are_sorted_stably_even_after_a_colliding_hash(data, depth, cut
     starts, buckets = np.arange(len(data)), np.unique([0, min(cut, len(data)), len(data)])
     lengths = np.minimum(len(data) - starts, depth)
     # Under the base 1, all anagrams collide.
-    order, common = sort_suffixes(np.frombuffer(data, np.uint8), starts, lengths, buckets, bases=[1, 0x9E3779B97F4A7C15])
+    bases = [1, 0x9E3779B97F4A7C15]
+    order, common = sort_suffixes(np.frombuffer(data, np.uint8), starts, lengths, buckets, bases)
     suffixes = [data[start : start + depth] for start in starts]
     for first, last in pairwise(buckets):
         expected = sorted(range(first, last), key=suffixes.__getitem__)
