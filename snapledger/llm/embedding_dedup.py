@@ -7,6 +7,8 @@ locality-sensitive hashing", 2015).
 
 A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. It is therefore done
 within cells of random hyperplanes, repeated until a close pair shares a cell with the required probability.
+Copies are not searched pair by pair: identical vectors are folded into one, and those of a very large group that lie
+within half the threshold's angle of its centre are linked to each other by the triangle inequality.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ from snapledger.sources.scratch import stored
 
 # Half a window's width, in standard deviations of the gap between two projections at the threshold.
 _WINDOW_DEVIATIONS = 2.0
+# So many vectors are looked at to find very large groups. One that is overlooked is only slower to search.
+_SCOUTED_VECTORS = 1000
+_FEWEST_SIGHTINGS = 4
 
 
 @dataclass(frozen=True)
@@ -74,13 +79,12 @@ def embedding_duplicates(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    embedding = F.col("embedding").cast("array<double>")
     rows = vectors.filter(F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long"), embedding, (F.col(within) if within else F.lit(0)).alias("domain")
+        F.col("vec_id").cast("long"), "embedding", (F.col(within) if within else F.lit(0)).alias("domain")
     )
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("domain").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    rows = first_per_id(rows, "domain", "embedding", key="vec_id").withColumn("usable", usable.eqNullSafe(True))
+    rows = first_per_id(rows.withColumn("usable", usable.eqNullSafe(True)), F.xxhash64("*"), key="vec_id")
     counted = with_group_totals(
         stored(rows), ["domain", "embedding"], "vec_id", first=(F.min, "vec_id"), copies=(F.sum, F.lit(1))
     )
@@ -88,7 +92,8 @@ def embedding_duplicates(
     folded = stored(counted.withColumn("member", stand_in))
 
     distinct = folded.filter("usable and vec_id = member").select("vec_id", "domain", "copies", "embedding")
-    found = stored(_search_tiles(_tiles(distinct, threshold, search), threshold, search))
+    placed = _placed(distinct, threshold, search)
+    found = stored(_search_tiles(_tiles(placed, search), threshold, search).unionByName(_within_cores(placed)))
     neighbours = found.groupBy(F.col("vec_id").alias("member")).agg(F.sum("neighbours").alias("neighbours"))
     linked = stored(neighbours.join(connected_components(found.select("vec_id", "anchor")), "member"))
     own_copies = F.when(F.col("usable"), F.col("copies") - 1).otherwise(0)
@@ -118,32 +123,70 @@ def _matrix(rows: pa.RecordBatch, name: str) -> np.ndarray:
     return rows[name].flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _tiles(distinct: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
-    """Unit vectors, dealt to one cell per ``turn``. A cell with more than a block is cut into tiles."""
-    largest = distinct.groupBy("domain").count().agg(F.max("count")).first()[0] or 0
-    turns, planes = search.cell_layout(threshold, largest)
+def _unit_vectors(raw: np.ndarray) -> np.ndarray:
+    """Rows of length 1 in double precision. Scaling comes first, so that no square overflows or vanishes."""
+    scaled = raw.astype(np.float64) / np.abs(raw).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _centres(distinct: DataFrame, total: int, threshold: float, search: CollisionSearch) -> list[np.ndarray]:
+    """The centres of the groups that, going by a sample, would fill more than a block."""
+    sample = distinct.orderBy(F.xxhash64("vec_id")).select("embedding").take(_SCOUTED_VECTORS)
+    enough, centres = max(_FEWEST_SIGHTINGS, search.block_size * len(sample) / max(total, 1)), []
+    for _, alike in groupby(sorted((row.embedding for row in sample), key=len), len):
+        unit = _unit_vectors(np.array(list(alike)))
+        close = unit @ unit.T >= threshold
+        while (members := close[close.sum(axis=1).argmax()].copy()).sum() >= enough:
+            centres.append(_unit_vectors(unit[members].sum(axis=0, keepdims=True))[0])
+            close[:, members] = False
+    return centres
+
+
+def _placed(distinct: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
+    """Add to each vector its ``cells``, one per turn, and its ``core``: the centre that it is close to, or -1."""
+    largest, total = distinct.groupBy("domain").count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+    (turns, planes), centres = search.cell_layout(threshold, largest), _centres(distinct, total, threshold, search)
+    # The margin keeps rounding from linking a pair that is just too far apart.
+    within_half_the_angle = math.cos(math.acos(threshold) / 2) + 1e-12
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for dimensions in np.unique(lengths):
                 alike = batch.filter(lengths == dimensions)
-                raw = _matrix(alike, "embedding")
-                scaled = raw / np.abs(raw).max(axis=1, keepdims=True)
-                unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+                unit, core = _unit_vectors(_matrix(alike, "embedding")), np.full(len(alike), -1)
+                for number, centre in enumerate(centres):
+                    if len(centre) == dimensions:
+                        core[(core < 0) & (unit @ centre >= within_half_the_angle)] = number
                 sides = unit @ search.directions(0, dimensions, turns * planes) > 0
-                cells = sides.reshape(len(alike), turns, planes) @ (1 << np.arange(planes))
-                steps = np.arange(len(alike) + 1)
-                alike = alike.append_column("unit", list_column(unit.ravel(), steps * dimensions))
-                yield alike.append_column("cells", list_column(cells.ravel(), steps * turns)).drop_columns("embedding")
-
-    schema = distinct.drop("embedding").schema.toDDL() + ", unit array<double>, cells array<long>"
-    placed = stored(distinct.mapInArrow(place, schema)).select("*", F.posexplode("cells").alias("turn", "code"))
-    placed = placed.withColumn("cell", F.struct("domain", F.size("unit").alias("dimensions"), "turn", "code"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
-    placed = look_up(placed, stored(sizes.filter("blocks > 1")), ["cell"], "vec_id", "left").fillna({"blocks": 1})
-    dealt = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    return into_tiles(dealt, "cell", F.sequence(F.lit(0), F.col("blocks") - 1))
+                codes = sides.reshape(len(alike), turns, planes) @ (1 << np.arange(planes))
+                cells = list_column(codes.ravel(), np.arange(len(alike) + 1) * turns)
+                yield alike.append_column("cells", cells).append_column("core", pa.array(core))
+
+    return stored(distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, cells array<long>, core long"))
+
+
+def _within_cores(placed: DataFrame) -> DataFrame:
+    """Rows like those of ``_search_tiles`` for the links inside each core, which are counted and never listed."""
+    members = placed.filter("core >= 0").select("vec_id", "domain", "core", "copies")
+    cores = with_group_totals(members, ["domain", "core"], "vec_id", anchor=(F.min, "vec_id"), size=(F.sum, "copies"))
+    return cores.select("vec_id", "anchor", (F.col("size") - F.col("copies")).alias("neighbours"))
+
+
+def _tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Deal the vectors to one cell per ``turn``. A cell with more than a block is cut into tiles."""
+    dealt = placed.select("*", F.posexplode("cells").alias("turn", "code"))
+    dealt = dealt.withColumn("cell", F.struct("domain", F.size("embedding").alias("dimensions"), "turn", "code"))
+    main = F.max(F.when(F.col("core") >= 0, F.struct("count", "core")))
+    main_size = F.coalesce(main["count"], F.lit(0))
+    layout = dealt.groupBy("cell", "core").count().groupBy("cell").agg(
+        main["core"].alias("main"),
+        F.ceil(main_size / search.block_size).alias("main_blocks"),
+        F.ceil((F.sum("count") - main_size) / search.block_size).alias("other_blocks"),
+    )
+    unusual = stored(layout.filter("main_blocks > 0 or other_blocks > 1"))
+    laid_out = look_up(dealt, unusual, ["cell"], "vec_id", "left").fillna({"main_blocks": 0, "other_blocks": 1})
+    return into_tiles(laid_out, "cell", "vec_id", F.col("core") == F.col("main"))
 
 
 def _search_tiles(tiles: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
@@ -162,13 +205,13 @@ def _search_tiles(tiles: DataFrame, threshold: float, search: CollisionSearch) -
             found = {"vec_id": batch["vec_id"], "anchor": batch["vec_id"].take(root), "neighbours": neighbours}
             yield pa.record_batch(found).filter(neighbours > 0)
 
-    rows = sorted_by(tiles.select("tile", "side", "vec_id", "copies", "turn", "cells", "unit"), "tile", "vec_id")
-    return rows.mapInArrow(compare, "vec_id long, anchor long, neighbours long")
+    rows = tiles.select("tile", "side", "vec_id", "copies", "core", "turn", "cells", "embedding")
+    return sorted_by(rows, "tile", "vec_id").mapInArrow(compare, "vec_id long, anchor long, neighbours long")
 
 
 def _close_pairs(tile: pa.RecordBatch, threshold: float, search: CollisionSearch) -> tuple[np.ndarray, np.ndarray]:
     """The verified pairs that this tile answers for: a pair belongs to the first turn in which it shares a cell."""
-    unit, side = _matrix(tile, "unit"), numbers(tile, "side")
+    unit, side = _unit_vectors(_matrix(tile, "embedding")), numbers(tile, "side")
     queries, points = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     lines = unit @ search.directions(1, unit.shape[1], search.projections)
     passing = count_collisions(lines[queries], lines[points], search.half_window(threshold)) >= search.min_collisions()
@@ -178,5 +221,7 @@ def _close_pairs(tile: pa.RecordBatch, threshold: float, search: CollisionSearch
     passing, queries, points = passing[asking][:, asked], queries[asking], points[asked]
     for earlier in _matrix(tile, "cells").T[: tile["turn"][0].as_py()]:
         passing &= earlier[queries, None] != earlier[points]
+    core = numbers(tile, "core")
+    passing &= (core[queries, None] != core[points]) | (core[points] < 0)
     left, right = np.nonzero(passing & (unit[queries] @ unit[points].T >= threshold))
     return queries[left], points[right]

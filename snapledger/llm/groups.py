@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.frames import join_null_safe, with_salt
 from snapledger.session import task_count
-from snapledger.sources.scratch import stored
 
 Fold = Callable[[Column | str], Column]
 
@@ -48,27 +47,19 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), present, "left_semi")
 
 
-def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
-    """Add ``rank``, a row's place from 0 in a total order, by numbering ranges of rows side by side."""
-    dealt = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    offsets, before = [], 0
-    for number, size in sorted(dealt.groupBy("_range").count().collect()):
-        offsets += [before] * (number + 1 - len(offsets))
-        before += size
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    return dealt.withColumn("rank", F.lit(offsets).cast("array<long>")[F.col("_range")] + place).drop("_range")
+def into_tiles(members: DataFrame, scope: str, member: str, in_main: Column) -> DataFrame:
+    """Deal the members of each scope into blocks, and copy each block to a ``tile`` with every block it must meet.
 
-
-def into_tiles(members: DataFrame, group: str, partners: Column) -> DataFrame:
-    """Copy each member of a ``block`` into one ``tile`` per block in ``partners`` that it has to meet.
-
-    A tile holds one or two blocks of a group, so a task's share is bounded however large the group is. ``side``
-    is 0 where a block meets itself, else -1 for the lower block and 1 for the higher.
+    Members that are ``in_main`` fill the scope's ``main_blocks``, which need not meet each other; the rest fill its
+    ``other_blocks``. A tile holds one or two blocks, so a task's share is bounded however large the scope is.
+    ``side`` is 0 where a block meets itself, else -1 for the lower block and 1 for the higher.
     """
-    paired = members.withColumn("_partner", F.explode(partners))
-    tile = F.xxhash64(group, F.least("block", "_partner"), F.greatest("block", "_partner"))
-    side = F.signum(F.col("block") - F.col("_partner")).cast("int")
-    return paired.withColumns({"tile": tile, "side": side}).drop("_partner")
+    lot, others, mains = F.xxhash64(member), F.col("other_blocks"), F.col("main_blocks")
+    block = F.when(in_main, others + F.pmod(lot, mains)).otherwise(F.pmod(lot, others))
+    partners = F.sequence(F.lit(0), others - 1 + F.when(in_main, 0).otherwise(mains))
+    paired, partner = members.filter(others > 0).withColumn("_partner", F.explode(partners)), F.col("_partner")
+    tile = F.xxhash64(scope, F.least(block, partner), F.greatest(block, partner))
+    return paired.withColumns({"tile": tile, "side": F.signum(block - partner).cast("int")}).drop("_partner")
 
 
 def sorted_by(rows: DataFrame, key: str, *order: str) -> DataFrame:

@@ -132,12 +132,8 @@ def _open_tiles(placed: DataFrame, suspects: DataFrame, check: _Check) -> DataFr
     layout = stored(chosen.select("scope", "main", "main_blocks", "other_blocks"))
     if layout.isEmpty():
         return None
-
-    in_main, lot, others = F.col("component") == F.col("main"), F.xxhash64("doc_id"), F.col("other_blocks")
-    block = F.when(in_main, others + F.pmod(lot, F.col("main_blocks"))).otherwise(F.pmod(lot, others))
-    dealt = look_up(scoped, layout, ["scope"], "doc_id").withColumns({"block": block, "split": F.lit(False)})
-    partners = F.sequence(F.lit(0), others - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks")))
-    return into_tiles(dealt, "scope", partners)
+    laid_out = look_up(scoped, layout, ["scope"], "doc_id").withColumn("split", F.lit(False))
+    return into_tiles(laid_out, "scope", "doc_id", F.col("component") == F.col("main"))
 
 
 def _links(tiles: DataFrame, check: _Check) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from snapledger.llm import embedding_dedup
 from snapledger.llm.embedding_dedup import CollisionSearch, count_collisions, embedding_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, untidy
@@ -40,6 +41,16 @@ def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_it_is_linked
     assert max(dropped) < 4000
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    rng, sent, search_tiles = np.random.default_rng(3), [], embedding_dedup._search_tiles
+    monkeypatch.setattr(embedding_dedup, "_search_tiles", lambda *args: sent.append(args[0]) or search_tiles(*args))
+    centre = rng.standard_normal(16)
+    rows = [(n, (centre + rng.normal(0, 0.03 if n % 100 else 0.2, 16)).tolist(), n % 3 // 2) for n in range(900)]
+    found = embedding_duplicates(vectors(spark, rows), 0.98, "label", CollisionSearch(recall=0.999999, block_size=20))
+    assert by_id(found) == brute_force.vector_groups(rows, 0.98)
+    assert sent[0].where("turn = 0").count() < 2 * len(rows)
+
+
 def test_collisions_are_counted_in_windows_around_the_query():
     rng = np.random.default_rng(2)
     queries, points = rng.integers(0, 9, (40, 32)), rng.integers(0, 9, (256, 32))

@@ -33,8 +33,8 @@ def test_groups_are_those_of_all_pairs(spark, words, percent):
 
 def test_nodes_and_groups_too_large_for_a_task_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
-    texts = families(random.Random(0))
-    found = near_duplicates(documents(spark, texts), 3, 0.85, Forest(recall=0.99999, depth=2, leaf_size=6), block_size=3)
+    texts, forest = families(random.Random(0)), Forest(recall=0.99999, depth=2, leaf_size=6)
+    found = near_duplicates(documents(spark, texts), 3, 0.85, forest, block_size=3)
     assert by_id(found) == brute_force.near_groups(texts, 3, 85)
 
 
