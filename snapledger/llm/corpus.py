@@ -28,7 +28,9 @@ def first_per_id(rows: DataFrame, *order: Column | str, key: str = "doc_id") ->
     """Of the rows that share an id, the first in the given order."""
     packed = rows.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.struct(*order).alias("order"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("order"))
-    return packed.withColumn("place", place).filter("place = 1").select("row.*")
+    # The id is taken from outside the struct, so that Spark still knows the rows to be partitioned by it.
+    columns = [(F.col("id") if name == key else F.col("row")[name]).alias(name) for name in rows.columns]
+    return packed.withColumn("place", place).filter("place = 1").select(columns)
 
 
 def with_documents(results: DataFrame, docs: DataFrame) -> DataFrame:
