@@ -1,8 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Equal sets are folded into one. Chosen-path trees then name the clusters in which links may lie, and links are
-confirmed on full sets. Tasks report only enough links to connect what they found, so neither the comparisons that
-are needed nor the rows that are written grow with the square of a group of near copies.
+confirmed on full sets. Tasks report only enough links to connect what they found, and documents that are already
+connected do not meet again, so the work for a group of near copies grows with its size and not with its square.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import numbers, run_bounds, text_portions, whole_groups
@@ -126,12 +126,13 @@ def _open_tiles(placed: DataFrame, suspects: DataFrame, check: _Check) -> DataFr
         check.blocks(F.sum("places") - F.max("places")).alias("other_blocks"),
         F.sum("places").alias("places"),
     )
+    undecided = stored(scopes.filter("other_blocks > 0"))
+    if undecided.isEmpty():
+        return None
     moved = F.col("places") * F.col("other_blocks")
-    saving = F.sum(F.when(F.col("whole"), -moved).otherwise(moved)).over(Window.partitionBy("group"))
-    chosen = scopes.filter("other_blocks > 0").withColumn("saving", saving).filter("whole = (saving >= 0)")
+    saving = (F.sum, F.when(F.col("whole"), -moved).otherwise(moved))
+    chosen = with_group_totals(undecided, ["group"], "scope", saving=saving).filter("whole = (saving >= 0)")
     layout = stored(chosen.select("scope", "main", "main_blocks", "other_blocks"))
-    if layout.isEmpty():
-        return None
     laid_out = look_up(scoped, layout, ["scope"], "doc_id").withColumn("split", F.lit(False))
     return into_tiles(laid_out, "scope", "doc_id", F.col("component") == F.col("main"))
 
