@@ -10,8 +10,9 @@ those sentences, as in the multiple-instance machines of Andrews, Tsochantaridis
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from snapledger.llm.string_kernel import Landmarks, SubsequenceKernel
 
 _ROUNDS = 3
 _SENTENCES_PER_TEXT = 3
+_SENTENCES_PER_BLOCK = 400
 _SLACK_COST = 2.0
 # With each landmark that a toxic text contains, the text counts this much in the choice of the next.
 _EXPLAINED = 0.5
@@ -84,10 +86,11 @@ def fit_model(
         clean = np.union1d(clean, suspicious)
         insults = chosen[(word_values[chosen] + bias > 0) & (clean_uses[chosen] == 0)]
         disguised = _disguises(sentences.vocabulary.take(insults), toxic_uses[insults], len(offending) // 2)
-        rows = np.vstack([_kernel_rows(sentences, np.append(clean, offending), index), index.similarities(disguised)])
+        blocks = chain(_kernel_rows(sentences, np.append(clean, offending), index), [index.similarities(disguised)])
+        signs = np.repeat([-1, 1], [len(clean), len(offending) + len(disguised)])
 
         projection = _nystroem_map(index, landmarks)
-        normal, bias = _support_vector_machine(rows @ projection, np.where(np.arange(len(rows)) < len(clean), -1, 1))
+        normal, bias = _support_vector_machine(np.vstack([block @ projection for block in blocks]), signs)
         weights = projection @ normal
         word_values = index.weighted_sums(sentences.vocabulary, weights)
     curve = _logistic_curve(_evidence(sentences, _margins(sentences, word_values, bias)), toxic)
@@ -160,15 +163,17 @@ def _telling_words(sentences: Sentences, toxic: np.ndarray, count: int) -> np.nd
     return values
 
 
-def _kernel_rows(sentences: Sentences, chosen: np.ndarray, index: Landmarks) -> np.ndarray:
-    """The kernel between some sentences and the landmarks."""
-    rows = []
-    for some in np.array_split(chosen, len(chosen) // 1000 + 1):
-        lengths = np.diff(sentences.bounds)[some]
+def _kernel_rows(sentences: Sentences, chosen: np.ndarray, index: Landmarks) -> Iterator[np.ndarray]:
+    """The kernel between some sentences and the landmarks, in blocks."""
+    for some in _in_blocks(chosen):
+        lengths = sentences.bounds[some + 1] - sentences.bounds[some]
         distinct, word = np.unique(sentences.words[ranges(sentences.bounds[some], lengths)], return_inverse=True)
         similarities = index.similarities(sentences.vocabulary.take(distinct))
-        rows.append(np.add.reduceat(similarities[word], np.cumsum(lengths) - lengths))
-    return np.concatenate(rows)
+        yield np.add.reduceat(similarities[word], np.cumsum(lengths) - lengths)
+
+
+def _in_blocks(sentences: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(sentences, len(sentences) // _SENTENCES_PER_BLOCK + 1)
 
 
 def _support_vector_machine(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -183,9 +188,12 @@ def _support_vector_machine(features: np.ndarray, signs: np.ndarray) -> tuple[np
 
     solution = np.zeros(len(penalty))
     while True:
-        support = slack(solution) > 0
-        rows = np.pad(features[support], [(0, 0), (0, 1)], constant_values=1)
-        step = np.linalg.solve(rows.T @ rows + np.diag(penalty), rows.T @ signs[support].astype(np.float32)) - solution
+        curvature, pull = np.diag(penalty), np.zeros(len(penalty))
+        for support in _in_blocks(np.flatnonzero(slack(solution))):
+            rows = np.column_stack([features[support], np.ones(len(support))])
+            curvature += rows.T @ rows
+            pull += rows.T @ signs[support]
+        step = np.linalg.solve(curvature, pull) - solution
         improved = min((solution + step / 2**halvings for halvings in range(5)), key=cost)
         if cost(improved) >= cost(solution) * (1 - 1e-4):
             return solution[:-1], float(solution[-1])
