@@ -23,7 +23,7 @@ from snapledger.operators.changes import (
     compare_consecutive,
     series_table,
 )
-from snapledger.operators.frames import broadcast_if_small, stack
+from snapledger.operators.frames import broadcast_if_small, salted_join, stack
 from snapledger.operators.series import SeriesFile
 from snapledger.schema import (
     BUSINESS_KEY,
@@ -129,9 +129,9 @@ def corrections(history: DataFrame) -> DataFrame:
     """
     earlier = versions(history).select(prefixed("old_", CURRENT.names))
     latest_first = Window.partitionBy("row_hash", "valid_from").orderBy(F.desc("old_valid_from"))
+    updates = history.where(is_operation(UPDATE)).withColumn("old_row_hash", F.col("previous_row_hash"))
     return (
-        history.where(is_operation(UPDATE))
-        .join(earlier, F.col("previous_row_hash") == F.col("old_row_hash"))
+        salted_join(updates, earlier, ["old_row_hash"], "row_hash")
         .where(F.col("old_valid_from") < F.col("valid_from"))
         .withColumn("recency", F.row_number().over(latest_first))
         .where(F.col("recency") == 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import prefixed, record
 from snapledger.functions.dates import days_between
-from snapledger.operators.frames import stack
+from snapledger.operators.frames import salted_join, stack
 from snapledger.operators.history import corrections, is_operation, versions
 from snapledger.schema import DELETE, MONEY_GAP
 from snapledger.sources.scratch import stored
@@ -29,7 +29,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     }
     while not moving.isEmpty():
         onward = stack([moving, *arrived]).select(F.col("source").alias("target"), *prefixed("next_", step))
-        advanced = stored(moving.join(onward, "target", "left").withColumns(step).select(*moving.columns))
+        followed = salted_join(moving, onward, ["target"], "source", "left")
+        advanced = stored(followed.withColumns(step).select(*moving.columns))
         arrived.append(advanced.where("at_end"))
         moving = advanced.where(~F.col("at_end"))
     return stack([moving, *arrived]).drop("at_end")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import any_of, fan_out, record, sum_or_zero
+from snapledger.functions.columns import any_of, fan_out, record, rows_where, sum_or_zero
 from snapledger.functions.dates import DAY_FIRST, MONTH_FIRST, YEAR_FIRST, parse_date
 from snapledger.operators.frames import group_by_each
 from snapledger.operators.normalize import clean_value, normalize
@@ -67,9 +67,6 @@ def date_order_evidence(raw: DataFrame, column: str = "date") -> DataFrame:
         for part in (1, 2)
     )
 
-    def rows_where(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("count")))
-
     def in_period(date_format: str) -> Column:
         return parse_date(text, [date_format]).between(F.col("period.start"), F.col("period.end"))
 
@@ -81,11 +78,11 @@ def date_order_evidence(raw: DataFrame, column: str = "date") -> DataFrame:
         .agg(
             F.min("period.start").alias("range_start"),
             F.max("period.end").alias("range_end"),
-            rows_where(first.isNotNull()).alias("slash_rows"),
+            rows_where(first.isNotNull(), F.col("count")).alias("slash_rows"),
             F.max(first).alias("max_first"),
             F.max(second).alias("max_second"),
-            rows_where(in_period(DAY_FIRST)).alias("day_first_rows"),
-            rows_where(in_period(MONTH_FIRST)).alias("month_first_rows"),
+            rows_where(in_period(DAY_FIRST), F.col("count")).alias("day_first_rows"),
+            rows_where(in_period(MONTH_FIRST), F.col("count")).alias("month_first_rows"),
         )
         .withColumn("verdict", F.when(lead > 0, "day_first").when(lead < 0, "month_first").otherwise("undecided"))
     )

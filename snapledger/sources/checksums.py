@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,9 @@ def _streamed(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int,
     # A session of its own keeps files from being split without changing how the caller's jobs read.
     session = spark.newSession()
     for key, value in (spark.conf.getAll | _ONE_TASK_PER_FILE).items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     text = session.read.text([literal(path) for path in paths], lineSep=_SEPARATOR.decode(), recursiveFileLookup=True)
     pieces = text.select(F.col("_metadata.file_path").alias("uri"), F.col("value").cast("binary").alias("piece"))
     digests = pieces.mapInArrow(digest, "uri string, size long, sha string")

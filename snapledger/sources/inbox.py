@@ -172,10 +172,11 @@ def require_columns(raw: DataFrame, name: str, spec: FeedSpec = MOVEMENTS) -> Da
 def unpack_bundle(listing: DataFrame, rows: DataFrame, folder: str) -> None:
     """Make a new inbox from a bundle: many snapshots stacked in one table by ``file_name``, and their listing.
 
-    Each snapshot becomes a Parquet delivery of its own; one that is listed without rows is empty.
+    Each listed file becomes a Parquet delivery of its own, which is empty if it has no rows.
     """
+    listed = rows.join(broadcast_if_small(listing.select("file_name"), listing.count()), "file_name", "left_semi")
     # Folders are named by a hash, since a file name may hold characters that a path cannot.
-    writer = rows.withColumn("delivery", F.md5("file_name")).drop("file_name").write.partitionBy("delivery")
+    writer = listed.withColumn("delivery", F.md5("file_name")).drop("file_name").write.partitionBy("delivery")
     # A row group is cleaned by one task, and these rows compress so well that a default one holds millions.
     writer.option("parquet.block.row.count.limit", 50_000).parquet(folder)
     rows.drop("file_name").limit(0).write.parquet(f"{folder}/delivery=empty")

@@ -96,6 +96,24 @@ def test_moving_to_a_new_store_on_the_command_line(spark, tmp_path, caplog, caps
     assert "opening/part=current_kept" in capsys.readouterr().out
 
 
+def test_looking_after_a_store_on_the_command_line(spark, tmp_path, capsys):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    for day in (1, 2):
+        write_rows(tmp_path / "inbox" / f"movimientos_dia_{day}.parquet", [movement("A", 1.0), movement("B", 2.0, day)])
+    assert main(["ingest", inbox, store]) == 0
+    assert main(["rollback", store, "2024-03-01"]) == 0
+    assert main(["migrate", store, "--lower-case", "product"]) == 0
+    assert main(["ingest", inbox, store, "--lower-case", "product"]) == 0
+    assert main(["compact", store]) == 0
+    assert main(["recover", store]) == 0
+    assert main(["check", store]) == 0
+    tables = Store.open(spark, store).tables()
+    assert bag(tables.audit.select("load_id", "rows_unchanged")) == bag([(1, 0), (2, None), (3, 1)])
+    assert bag(tables.current.select("product")) == bag([("plazo",)] * 2)
+    assert main(["spent", store]) == 0
+    assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["v000001", "v000002", "v000003"]
+
+
 def test_a_ready_made_query_on_the_command_line(spark, small_dir, capsys):
     assert main(["query", small_dir, "volume_by_entity"]) == 0
     assert "(no informado)" in capsys.readouterr().out
