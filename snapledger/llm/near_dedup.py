@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import islice, pairwise
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -82,23 +82,8 @@ def _confirmed_components(suspects: DataFrame, rows: DataFrame, check: _Check) -
     groups = connected_components(suspects.select("doc_id", "anchor")).toDF("doc_id", "group")
     fetched = probably_among(rows, groups, "doc_id").join(groups, "doc_id")
     members = stored(first_per_id(fetched, "text_hash").select("doc_id", "group", "text"))
-
-    # A larger group is dealt into blocks. The hubs found there meet in the next round, which at least halves them.
-    links, delegates, in_large_groups = [], members, None
-    while True:
-        sizes = delegates.groupBy("group").agg(check.blocks(F.sum(_places())).alias("blocks"))
-        large = stored(sizes.filter("blocks > 1"))
-        dealt = look_up(delegates, large, ["group"], "doc_id", "left").withColumn("split", F.col("blocks").isNotNull())
-        block = F.pmod(F.xxhash64("doc_id", F.lit(len(links))), F.col("blocks"))
-        found = _links(dealt.withColumn("tile", F.xxhash64("group", block)), check)
-        links.append(found.select("doc_id", "anchor"))
-        if large.isEmpty():
-            break
-        if in_large_groups is None:
-            in_large_groups = dealt.filter("split").select("doc_id", "group", "text")
-        delegates = found.filter("text is not null")
-
-    components = connected_components(stack(links))
+    links, in_large_groups = _links_by_block(members, check)
+    components = connected_components(links)
     if in_large_groups is None:
         return components
     placed = in_large_groups.join(components.toDF("doc_id", "component"), "doc_id", "left")
@@ -109,6 +94,34 @@ def _confirmed_components(suspects: DataFrame, rows: DataFrame, check: _Check) -
     return connected_components(components.union(_links(tiles, check).select("doc_id", "anchor")))
 
 
+def _links_by_block(members: DataFrame, check: _Check) -> tuple[DataFrame, DataFrame | None]:
+    """Links that take linear work to find, and the members of the groups that needed more than one block, if any.
+
+    Of each component in a block, the best connected member is its delegate in the next round. In the second round
+    unlinked members take part once more, and every block also meets the group's best delegate, the likely original.
+    From then on each round at least halves the delegates.
+    """
+    links, delegates, in_large_groups = [], members, None
+    for round_no in count(1):
+        sizes = delegates.groupBy("group").agg(check.blocks(F.sum(_places())).alias("blocks"))
+        large = stored(sizes.filter("blocks > 1"))
+        block = F.pmod(F.xxhash64("doc_id", F.lit(round_no)), F.col("blocks"))
+        dealt = look_up(delegates, large, ["group"], "doc_id", "left").withColumn("block", block)
+        if round_no == 2:
+            best = delegates.groupBy("group").agg(F.max(F.struct("degree", "doc_id", "text")).alias("best"))
+            every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+            dealt = stack([dealt, best.join(large, "group").select("group", "best.*", every_block)])
+        found = _links(dealt.withColumns({"tile": F.xxhash64("group", "block"), "split": F.isnotnull("block")}), check)
+        links.append(found.select("doc_id", "anchor"))
+        if large.isEmpty():
+            return stack(links), in_large_groups
+        delegates = found.filter("text is not null")
+        if round_no == 1:
+            in_large_groups = dealt.filter("block is not null").select("doc_id", "group", "text")
+        else:
+            delegates = delegates.filter("degree > 0").select("doc_id", "group", "text").distinct()
+
+
 def _open_tiles(placed: DataFrame, suspects: DataFrame, check: _Check) -> DataFrame | None:
     """Tiles in which all suspects meet that are still in different components; none if there are no such.
 
@@ -140,7 +153,7 @@ def _open_tiles(placed: DataFrame, suspects: DataFrame, check: _Check) -> DataFr
 def _links(tiles: DataFrame, check: _Check) -> DataFrame:
     """Link the similar documents of each ``tile`` to the first of their component there, the ``anchor``.
 
-    Where a group is ``split`` over several tiles, the best connected member of each component keeps its text.
+    Where a group is ``split`` over several tiles, the member of highest ``degree`` in each component keeps its text.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,11 +168,11 @@ def _links(tiles: DataFrame, check: _Check) -> DataFrame:
             by_degree, is_hub = np.lexsort((-degree, root)), np.zeros(len(batch), bool)
             is_hub[by_degree[run_bounds(root[by_degree])[:-1]]] = True
             text = pc.if_else(is_hub & numbers(batch, "split"), batch["text"], None)
-            found = {"anchor": batch["doc_id"].take(root), "group": batch["group"], "text": text}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **found}).filter(degree > 0)
+            found = {"anchor": batch["doc_id"].take(root), "degree": degree, "group": batch["group"], "text": text}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
     rows = sorted_by(tiles.select("tile", "doc_id", "group", "split", "text"), "tile", "doc_id")
-    return stored(rows.mapInArrow(compare, "doc_id long, anchor long, group long, text string"))
+    return stored(rows.mapInArrow(compare, "doc_id long, anchor long, degree long, group long, text string"))
 
 
 def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:

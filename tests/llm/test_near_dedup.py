@@ -47,14 +47,15 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
     assert [n for n, (kept,) in sorted(found.items()) if not kept] == list(range(1, 1000, 2))
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize(("edits", "most_sent"), [(1, 2100), (3, 4500)], ids=["close to each other", "to the original"])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, edits, most_sent):
     rng, sent, links = random.Random(1), [], near_dedup._links
     monkeypatch.setattr(near_dedup, "_links", lambda tiles, check: sent.append(tiles.count()) or links(tiles, check))
     original = prose(rng, 120)
-    docs = documents(spark, {n: " ".join(edited(rng, original, 1)) for n in range(2000)})
+    docs = documents(spark, {n: " ".join(edited(rng, original, 0 if n == 777 else edits)) for n in range(2000)})
     found = near_duplicates(docs, 3, 0.85, Forest(leaf_size=50), block_size=50)
     assert set(by_id(found, "component_id").values()) == {(0,)}
-    assert sum(sent) < 2100
+    assert sum(sent) < most_sent
 
 
 def test_an_empty_corpus_has_no_groups(spark):
