@@ -20,9 +20,9 @@ from snapledger.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents outside the held-out fifth, and drop all that the model rejects."""
+    """Learn from the folder's labelled documents outside the held-out fifth, and drop what the model rejects."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out())
-    return without_toxic(docs, train_toxicity(docs, labels))
+    return without_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
