@@ -94,9 +94,9 @@ class PieceModel:
             model = models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
         else:
             ids = {name: number for number, name in enumerate(names)}
-            model = models.BPE(
-                ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback
-            )
+            unknowns = {"unk_token": names[unknown], "fuse_unk": True, "byte_fallback": self.byte_fallback}
+            # The library's word cache belongs to its threads, and would pile up there with every tokenizer built.
+            model = models.BPE(ids, self._merges(), cache_capacity=0, **unknowns)
         tokenizer = Tokenizer(model)
         tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         symbols = [text for text, _, kind in self.pieces if kind == USER_DEFINED]
