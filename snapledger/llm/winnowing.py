@@ -15,6 +15,7 @@ import math
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +34,8 @@ from snapledger.llm.batches import (
     portions,
     ranges,
     run_bounds,
+    sums,
     text_portions,
-    whole_groups,
 )
 from snapledger.llm.corpus import identified_texts
 from snapledger.llm.groups import sorted_by
@@ -148,8 +149,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Rewrite every document, given the runs of it that are covered by windows that also start earlier.
 
-    ``find`` gets all stretches of some anchors, sorted by anchor and then by place in the corpus, and says for each
-    of their windows whether an earlier one is equal. ``rewrite`` gets a shard's documents and returns ``schema``.
+    ``find`` gets some stretches, sorted by anchor and then by place in the corpus, and says for each of their windows
+    whether an earlier one among them is equal. ``rewrite`` gets a shard's documents and returns ``schema``.
     """
     rows = identified_texts(docs)
     # Every row counts for something, so that a flood of empty texts makes no large shard either.
@@ -167,22 +168,34 @@ def remove_repeats(
     def send(documents: pa.Table, wanted: pa.Table) -> pa.Table:
         return _outgoing(_unpacked(documents), wanted, winnowing)
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "anchor"):
-            settled, unsettled = batch.filter(batch["content"].is_null()), batch.filter(batch["content"].is_valid())
-            yield _spans(settled, np.ones(numbers(settled, "windows").sum(), bool))
-            if len(unsettled):
-                yield _spans(unsettled, find(unsettled))
-
     def finish(documents: pa.Table, spans: pa.Table) -> pa.Table:
         documents = _unpacked(documents)
         return rewrite(documents, _merged(spans, numbers(documents, "doc_id"), winnowing.window))
 
     stretches = _cut_singles(beside(_repeated_anchors(shards, winnowing)).applyInArrow(send, _STRETCHES))
-    spans = sorted_by(stretches, "anchor", "doc_id", "start").mapInArrow(compare, _SPANS)
+    spans = sorted_by(stretches, "anchor", "doc_id", "start").mapInArrow(partial(repeated_spans, find=find), _SPANS)
     return beside(spans.withColumn("shard", shard)).applyInArrow(finish, schema)
 
 
+def repeated_spans(
+    batches: Iterable[pa.RecordBatch], find: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The runs of repeated windows in sorted stretches, judged a batch at a time however many share an anchor.
+
+    Of a batch's last anchor, only the stretches that hold a first occurrence are carried into the next batch. These
+    are a crowd at most, or one for a window that occurs everywhere.
+    """
+    carried: list[pa.RecordBatch] = []
+    for batch in batches:
+        settled, unsettled = batch.filter(batch["content"].is_null()), batch.filter(batch["content"].is_valid())
+        yield _spans(settled, np.ones(numbers(settled, "windows").sum(), bool))
+        if len(unsettled):
+            judged = pa.concat_batches([*carried, unsettled])
+            repeated, bounds, anchors = find(judged), bounds_of(numbers(judged, "windows")), numbers(judged, "anchor")
+            yield _spans(unsettled, repeated[bounds[len(judged) - len(unsettled)] :])
+            carried = [judged.filter((anchors == anchors[-1]) & (sums(~repeated, bounds) > 0))]
+
+
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """The leftmost smallest of each ``width`` hashes. Their low bits make room for their places."""
     low_bits = np.uint64((1 << (_BLOCK_UNITS + width).bit_length()) - 1)

@@ -2,16 +2,19 @@
 
 import os
 import random
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapledger.llm.substring_dedup import remove_repeated_passages
-from snapledger.llm.suffix_dedup import remove_repeated_bytes
+from snapledger.llm.substring_dedup import extend_seeds, remove_repeated_passages
+from snapledger.llm.suffix_dedup import remove_repeated_bytes, repeated_suffixes
 from snapledger.llm.suffix_sort import sort_suffixes
+from snapledger.llm.winnowing import repeated_spans
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, odd_texts, prose, untidy
 
@@ -59,6 +62,29 @@ def test_byte_strings_that_occur_earlier_are_removed(spark, min_bytes, shape):
     assert by_id(remove_repeated_bytes(untidy(documents(spark, texts)), min_bytes, **shape)) == expected
 
 
+@SHAPES
+@pytest.mark.parametrize(("remove", "length"), [(remove_repeated_passages, 20), (remove_repeated_bytes, 100)])
+def test_the_same_is_removed_when_batches_cut_through_the_anchors(spark, remove, length, shape):
+    docs = documents(spark, dict(patchwork().items() - odd_texts().items()))
+    expected = by_id(remove(docs, length, **shape))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        assert by_id(remove(docs, length, **shape)) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("find", [partial(extend_seeds, min_words=3, reach=2), partial(repeated_suffixes, min_bytes=6)])
+def test_a_window_that_occurs_everywhere_is_never_held_at_once(find):
+    # Two different windows under one key, as after a hash collision.
+    place = {"anchor": 1, "start": 0, "windows": 1, "anchor_offset": 0}
+    rows = [{**place, "doc_id": n, "content": b"a b c " if n % 750 else b"a b d "} for n in range(1, 5001)]
+    batches, sizes = pa.Table.from_pylist(rows).to_batches(100), []
+    spans = repeated_spans(batches, lambda stretches: sizes.append(len(stretches)) or find(stretches))
+    assert [n for batch in spans for n in batch["doc_id"].to_pylist()] == [n for n in range(2, 5001) if n != 750]
+    assert max(sizes) == 102
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 @pytest.mark.parametrize("texts", [{}, {1: None}, {1: "short", 2: "short"}])
 def test_corpora_without_a_whole_window_lose_nothing(spark, remove, texts):
