@@ -8,6 +8,7 @@ feeds to the hash in constant memory.
 from __future__ import annotations
 
 import hashlib
+from codecs import BOM_UTF8
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
@@ -47,14 +48,16 @@ def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def with_checksums(files: DataFrame) -> DataFrame:
     """Add the ``file_checksum`` to rows of ``data_files``, computed on the executors for files of any size.
 
-    The exceptions are files that the text reader would alter, by unpacking them or dropping a byte order mark.
-    Those are read in one value, which Spark refuses beyond 2 GB.
+    The exceptions are files named like archives, which the text reader would unpack. Those are read in one value,
+    which Spark refuses beyond 2 GB.
     """
     spark = files.sparkSession
     sizes = dict(files.where("size_bytes > 0").select("path", "size_bytes").collect())
-    streamed = _streamed(spark, [path for path in sizes if not path.lower().endswith(_PACKED)])
-    # The reader does not say whether a file ends with the separator, but the size does.
-    checksums = {path: checksum for path, size, checksum in streamed if size == sizes[path]}
+    plain, checksums = [path for path in sizes if not path.lower().endswith(_PACKED)], {}
+    # The reader does not say whether it dropped a byte order mark or a final separator, but the size does.
+    for opening in (b"", BOM_UTF8):
+        streamed = _streamed(spark, [path for path in plain if path not in checksums], opening)
+        checksums |= {path: checksum for path, size, checksum in streamed if size == sizes[path]}
     if altered := [literal(path) for path in sizes if path not in checksums]:
         checksums.update(_binary_reader(spark).load(altered).select("path", F.sha2("content", 256)).collect())
     rows = ({"path": path, "file_checksum": checksum} for path, checksum in checksums.items())
@@ -78,8 +81,8 @@ def _decoded(uri: str) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^:/]+):///", "$1:/")
 
 
-def _streamed(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, str]]:
-    """For each file, its path, size and checksum twice: without and with a separator at the end."""
+def _streamed(spark: SparkSession, paths: Sequence[str], opening: bytes) -> list[tuple[str, int, str]]:
+    """For each file, with ``opening`` put first: its path, size and checksum, without and with a final separator."""
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sizes = defaultdict(hashlib.sha256), Counter()
@@ -87,7 +90,7 @@ def _streamed(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int,
             files = pc.run_end_encode(batch["uri"])
             pieces = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["piece"])
             for uri, joined in zip(files.values.to_pylist(), pc.binary_join(pieces, _SEPARATOR).to_pylist()):
-                content = _SEPARATOR + joined if uri in hashes else joined
+                content = (_SEPARATOR if uri in hashes else opening) + joined
                 hashes[uri].update(content)
                 sizes[uri] += len(content)
         for uri, running in hashes.items():

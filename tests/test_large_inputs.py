@@ -105,6 +105,18 @@ def test_files_of_any_size_and_content_are_hashed_through_the_sessions_file_syst
         }
 
 
+def test_a_file_with_a_byte_order_mark_is_not_read_in_one_value(spark, tmp_path):
+    contents = [b"\xef\xbb\xbf" + rest for rest in (b"a\x15b" * 50, b"\x15a" * 50 + b"\x15", b"\xef\xbb\xbf" * 50)]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    try:
+        files = with_checksums(data_files(spark, [str(tmp_path)])).orderBy("path").collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert [file.file_checksum for file in files] == [hashlib.sha256(content).hexdigest() for content in contents]
+
+
 @pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_beyond_the_broadcast_limits_is_salted_and_finds_the_same(spark, monkeypatch, limit, how):
