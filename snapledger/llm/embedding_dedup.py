@@ -6,7 +6,8 @@ only pairs that reach a calibrated count have their cosine computed (after Huang
 locality-sensitive hashing", 2015).
 
 A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. It is therefore done
-within cells of random hyperplanes, repeated until a close pair shares a cell with the required probability.
+within cells of random hyperplanes, repeated until a close pair shares a cell with the required probability. Only
+the projections travel to every cell, a byte each; a vector follows where one of its pairs has to be verified.
 Copies are not searched pair by pair: identical vectors are folded into one, and those of a very large group that lie
 within half the threshold's angle of its centre are linked to each other by the triangle inequality.
 """
@@ -21,19 +22,21 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapledger.llm.batches import list_column, numbers, run_bounds, whole_groups
+from snapledger.llm.batches import binary_column, byte_view, list_column, numbers, run_bounds, whole_groups
 from snapledger.llm.calibration import successes_assured, trials_needed
 from snapledger.llm.components import connected_components, smallest_reachable
 from snapledger.llm.corpus import first_per_id
-from snapledger.llm.groups import into_tiles, sorted_by, with_group_totals
+from snapledger.llm.groups import into_tiles, probably_among, sorted_by, with_group_totals
 from snapledger.operators.frames import look_up
 from snapledger.sources.scratch import stored
 
 # Half a window's width, in standard deviations of the gap between two projections at the threshold.
 _WINDOW_DEVIATIONS = 2.0
+# Projections are kept in steps of this size, so that a byte spans four standard deviations either way.
+_STEP = 1 / 32
 # So many vectors are looked at to find very large groups. One that is overlooked is only slower to search.
 _SCOUTED_VECTORS = 1000
 _FEWEST_SIGHTINGS = 4
@@ -48,9 +51,9 @@ class CollisionSearch:
     block_size: int = 1024
     seed: int = 0
 
-    def half_window(self, threshold: float) -> float:
-        """How far from the query's projection another may lie to collide with it."""
-        return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold)
+    def half_window(self, threshold: float) -> int:
+        """How many steps from the query's projection another may lie to collide. Rounding up loses no collision."""
+        return math.ceil(_WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold) / _STEP)
 
     def min_collisions(self) -> int:
         """The count that a close pair reaches, but for a tenth of the allowed misses."""
@@ -66,6 +69,11 @@ class CollisionSearch:
         """Gaussian columns that every task draws alike."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
+    def project(self, unit: np.ndarray) -> pa.Array:
+        """Each vector's step on every line, as bytes. Clipping only brings projections closer to each other."""
+        steps = np.floor(unit @ self.directions(1, unit.shape[1], self.projections) / _STEP).clip(-128, 127)
+        return binary_column(steps.astype(np.int8).ravel(), np.arange(len(unit) + 1) * self.projections)
+
 
 def embedding_duplicates(
     vectors: DataFrame, threshold: float = 0.98, within: str | None = None, search: CollisionSearch = CollisionSearch()
@@ -85,15 +93,13 @@ def embedding_duplicates(
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("domain").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     rows = first_per_id(rows.withColumn("usable", usable.eqNullSafe(True)), F.xxhash64("*"), key="vec_id")
-    counted = with_group_totals(
-        stored(rows), ["domain", "embedding"], "vec_id", first=(F.min, "vec_id"), copies=(F.sum, F.lit(1))
-    )
-    stand_in = F.when(F.col("usable"), F.col("first")).otherwise(F.col("vec_id"))
-    folded = stored(counted.withColumn("member", stand_in))
+    rows = stored(rows.withColumn("fingerprint", F.unhex(F.sha2(F.to_json("embedding"), 256))))
+    folded = _folded(rows)
 
-    distinct = folded.filter("usable and vec_id = member").select("vec_id", "domain", "copies", "embedding")
-    placed = _placed(distinct, threshold, search)
-    found = stored(_search_tiles(_tiles(placed, search), threshold, search).unionByName(_within_cores(placed)))
+    distinct = folded.filter("usable and vec_id = member").select("vec_id", "domain", "copies")
+    placed = _placed(distinct, rows.select("vec_id", "embedding"), threshold, search)
+    suspects = _suspects(_tiles(placed, search), threshold, search)
+    found = stored(_verified_links(suspects, placed, threshold, search).unionByName(_within_cores(placed)))
     neighbours = found.groupBy(F.col("vec_id").alias("member")).agg(F.sum("neighbours").alias("neighbours"))
     linked = stored(neighbours.join(connected_components(found.select("vec_id", "anchor")), "member"))
     own_copies = F.when(F.col("usable"), F.col("copies") - 1).otherwise(0)
@@ -129,9 +135,16 @@ def _unit_vectors(raw: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _centres(distinct: DataFrame, total: int, threshold: float, search: CollisionSearch) -> list[np.ndarray]:
+def _folded(rows: DataFrame) -> DataFrame:
+    """Per id, the ``copies`` of its vector in its domain and the ``member`` that stands for them all."""
+    totals = {"first": (F.min, "vec_id"), "copies": (F.sum, F.lit(1))}
+    counted = with_group_totals(rows.drop("embedding"), ["domain", "fingerprint"], "vec_id", **totals)
+    stand_in = F.when(F.col("usable"), F.col("first")).otherwise(F.col("vec_id"))
+    return stored(counted.select("vec_id", "domain", "usable", "copies", stand_in.alias("member")))
+
+
+def _centres(sample: list[Row], total: int, threshold: float, search: CollisionSearch) -> list[np.ndarray]:
     """The centres of the groups that, going by a sample, would fill more than a block."""
-    sample = distinct.orderBy(F.xxhash64("vec_id")).select("embedding").take(_SCOUTED_VECTORS)
     enough, centres = max(_FEWEST_SIGHTINGS, search.block_size * len(sample) / max(total, 1)), []
     for _, alike in groupby(sorted((row.embedding for row in sample), key=len), len):
         unit = _unit_vectors(np.array(list(alike)))
@@ -142,10 +155,12 @@ def _centres(distinct: DataFrame, total: int, threshold: float, search: Collisio
     return centres
 
 
-def _placed(distinct: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
-    """Add to each vector its ``cells``, one per turn, and its ``core``: the centre that it is close to, or -1."""
+def _placed(distinct: DataFrame, embeddings: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
+    """Each distinct vector with its ``cells``, one per turn, its ``core`` (a close centre, or -1) and its ``lines``."""
     largest, total = distinct.groupBy("domain").count().agg(F.max("count"), F.sum("count")).fillna(0).first()
-    (turns, planes), centres = search.cell_layout(threshold, largest), _centres(distinct, total, threshold, search)
+    scouted = distinct.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(_SCOUTED_VECTORS)
+    sample = sorted(embeddings.join(F.broadcast(scouted), "vec_id").collect())
+    (turns, planes), centres = search.cell_layout(threshold, largest), _centres(sample, total, threshold, search)
     # The margin keeps rounding from linking a pair that is just too far apart.
     within_half_the_angle = math.cos(math.acos(threshold) / 2) + 1e-12
 
@@ -161,13 +176,15 @@ def _placed(distinct: DataFrame, threshold: float, search: CollisionSearch) -> D
                 sides = unit @ search.directions(0, dimensions, turns * planes) > 0
                 codes = sides.reshape(len(alike), turns, planes) @ (1 << np.arange(planes))
                 cells = list_column(codes.ravel(), np.arange(len(alike) + 1) * turns)
-                yield alike.append_column("cells", cells).append_column("core", pa.array(core))
+                located = alike.append_column("cells", cells).append_column("core", pa.array(core))
+                yield located.append_column("lines", search.project(unit))
 
-    return stored(distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, cells array<long>, core long"))
+    rows = distinct.join(embeddings, "vec_id")
+    return stored(rows.mapInArrow(place, f"{rows.schema.toDDL()}, cells array<long>, core long, lines binary"))
 
 
 def _within_cores(placed: DataFrame) -> DataFrame:
-    """Rows like those of ``_search_tiles`` for the links inside each core, which are counted and never listed."""
+    """Rows like those of ``_verified_links`` for the links inside each core, which are counted and never listed."""
     members = placed.filter("core >= 0").select("vec_id", "domain", "core", "copies")
     cores = with_group_totals(members, ["domain", "core"], "vec_id", anchor=(F.min, "vec_id"), size=(F.sum, "copies"))
     return cores.select("vec_id", "anchor", (F.col("size") - F.col("copies")).alias("neighbours"))
@@ -189,39 +206,74 @@ def _tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
     return into_tiles(laid_out, "cell", "vec_id", F.col("core") == F.col("main"))
 
 
-def _search_tiles(tiles: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
+def _suspects(tiles: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
+    """The rows of each tile that belong to a pair with enough collisions. The vectors themselves are not sent."""
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            suspect = np.zeros(len(batch), bool)
+            for first, tile in _shared_tiles(batch):
+                queries, points, _ = _colliding_pairs(tile, threshold, search)
+                suspect[first + np.append(queries, points)] = True
+            yield batch.filter(suspect)
+
+    earlier = F.slice("cells", 1, F.col("turn")).alias("earlier_cells")
+    rows = tiles.select("tile", "side", "vec_id", "core", earlier, "lines")
+    return stored(sorted_by(rows, "tile", "vec_id").mapInArrow(screen, rows.schema))
+
+
+def _verified_links(suspects: DataFrame, placed: DataFrame, threshold: float, search: CollisionSearch) -> DataFrame:
     """Per tile and linked vector: its ``neighbours`` there, with their copies, and an ``anchor`` that it reaches."""
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             neighbours, root = np.zeros(len(batch), np.int64), np.arange(len(batch))
-            for first, last in pairwise(run_bounds(numbers(batch, "tile")).tolist()):
-                if last - first > 1:
-                    tile = batch[first:last]
-                    left, right = _close_pairs(tile, threshold, search)
-                    ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
-                    np.add.at(neighbours, first + ends, numbers(tile, "copies")[partners])
-                    root[first:last] = first + smallest_reachable(left, right, len(tile))
+            for first, tile in _shared_tiles(batch):
+                left, right = _close_pairs(tile, threshold, search)
+                ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
+                np.add.at(neighbours, first + ends, numbers(tile, "copies")[partners])
+                root[first : first + len(tile)] = first + smallest_reachable(left, right, len(tile))
             found = {"vec_id": batch["vec_id"], "anchor": batch["vec_id"].take(root), "neighbours": neighbours}
             yield pa.record_batch(found).filter(neighbours > 0)
 
-    rows = tiles.select("tile", "side", "vec_id", "copies", "core", "turn", "cells", "embedding")
-    return sorted_by(rows, "tile", "vec_id").mapInArrow(compare, "vec_id long, anchor long, neighbours long")
+    rows = probably_among(placed.select("vec_id", "copies", "embedding"), suspects, "vec_id").join(suspects, "vec_id")
+    return sorted_by(rows, "tile", "vec_id").mapInArrow(verify, "vec_id long, anchor long, neighbours long")
 
 
-def _close_pairs(tile: pa.RecordBatch, threshold: float, search: CollisionSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The verified pairs that this tile answers for: a pair belongs to the first turn in which it shares a cell."""
-    unit, side = _unit_vectors(_matrix(tile, "embedding")), numbers(tile, "side")
+def _shared_tiles(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The tiles with more than one row, each with its place in the batch."""
+    bounds = run_bounds(numbers(batch, "tile")).tolist()
+    return ((first, batch[first:last]) for first, last in pairwise(bounds) if last - first > 1)
+
+
+def _colliding_pairs(
+    tile: pa.RecordBatch, threshold: float, search: CollisionSearch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The queries and points of a tile that have a partner with enough collisions, and which goes with which.
+
+    A pair belongs to the first turn in which it shares a cell, and to none if it lies within one core.
+    """
+    lines = byte_view(tile["lines"])[0].view(np.int8).reshape(len(tile), -1).astype(np.int16)
+    side, core = numbers(tile, "side"), numbers(tile, "core")
     queries, points = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    lines = unit @ search.directions(1, unit.shape[1], search.projections)
     passing = count_collisions(lines[queries], lines[points], search.half_window(threshold)) >= search.min_collisions()
-    if side[0] == 0:
-        passing = np.triu(passing, 1)
-    asking, asked = passing.any(axis=1), passing.any(axis=0)
-    passing, queries, points = passing[asking][:, asked], queries[asking], points[asked]
-    for earlier in _matrix(tile, "cells").T[: tile["turn"][0].as_py()]:
+    queries, points, passing = _with_partners(queries, points, np.triu(passing, 1) if side[0] == 0 else passing)
+    for earlier in _matrix(tile, "earlier_cells").T:
         passing &= earlier[queries, None] != earlier[points]
-    core = numbers(tile, "core")
     passing &= (core[queries, None] != core[points]) | (core[points] < 0)
+    return _with_partners(queries, points, passing)
+
+
+def _with_partners(
+    queries: np.ndarray, points: np.ndarray, passing: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    asking, asked = passing.any(axis=1), passing.any(axis=0)
+    return queries[asking], points[asked], passing[asking][:, asked]
+
+
+def _close_pairs(tile: pa.RecordBatch, threshold: float, search: CollisionSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The colliding pairs of a tile whose cosine reaches the threshold."""
+    queries, points, passing = _colliding_pairs(tile, threshold, search)
+    unit = _unit_vectors(_matrix(tile, "embedding"))
     left, right = np.nonzero(passing & (unit[queries] @ unit[points].T >= threshold))
     return queries[left], points[right]

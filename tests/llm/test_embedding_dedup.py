@@ -15,6 +15,13 @@ def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
 
 
+def inputs_of(name, monkeypatch):
+    """A list that receives the rows given to a step of the search."""
+    sent, step = [], getattr(embedding_dedup, name)
+    monkeypatch.setattr(embedding_dedup, name, lambda *args: sent.append(args[0]) or step(*args))
+    return sent
+
+
 @pytest.mark.parametrize("block_size", [8, 1024])
 def test_links_and_groups_are_those_of_all_pairs(spark, block_size):
     rng = np.random.default_rng(0)
@@ -42,8 +49,7 @@ def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_it_is_linked
 
 
 def test_a_huge_group_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
-    rng, sent, search_tiles = np.random.default_rng(3), [], embedding_dedup._search_tiles
-    monkeypatch.setattr(embedding_dedup, "_search_tiles", lambda *args: sent.append(args[0]) or search_tiles(*args))
+    rng, sent = np.random.default_rng(3), inputs_of("_suspects", monkeypatch)
     centre = rng.standard_normal(16)
     rows = [(n, (centre + rng.normal(0, 0.03 if n % 100 else 0.2, 16)).tolist(), n % 3 // 2) for n in range(900)]
     found = embedding_duplicates(vectors(spark, rows), 0.98, "label", CollisionSearch(recall=0.999999, block_size=20))
@@ -51,6 +57,16 @@ def test_a_huge_group_of_near_copies_is_counted_without_meeting_itself(spark, mo
     assert sent[0].where("turn = 0").count() < 2 * len(rows)
 
 
+def test_a_vector_is_fetched_only_where_it_has_a_pair_to_verify(spark, monkeypatch):
+    rng, fetched = np.random.default_rng(4), inputs_of("_verified_links", monkeypatch)
+    apart = rng.standard_normal((600, 128))
+    cloud = np.vstack([apart, apart[:20] + rng.normal(0, 0.1, (20, 128))])
+    rows = [(n, vector, 0) for n, vector in enumerate(cloud.tolist())]
+    found = embedding_duplicates(vectors(spark, rows), search=CollisionSearch(block_size=64))
+    assert by_id(found.where("NOT kept"), "component_id") == {600 + n: (n,) for n in range(20)}
+    assert sorted(row.vec_id for row in fetched[0].collect()) == [*range(20), *range(600, 620)]
+
+
 def test_collisions_are_counted_in_windows_around_the_query():
     rng = np.random.default_rng(2)
     queries, points = rng.integers(0, 9, (40, 32)), rng.integers(0, 9, (256, 32))
