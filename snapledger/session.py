@@ -8,7 +8,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What reading and writing movements needs on any session; see ``with_task_settings``.
+TASK_SETTINGS = {
+    # A movement takes about 14 bytes in Parquet and 20 times that in a sort or a hash table.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # A load writes a few partitions at once; with a writer for each, the rows need not be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 SETTINGS = {
+    **TASK_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step its partitioning.
@@ -18,8 +27,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A load writes a few partitions at once; with a writer for each, the rows need not be sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Successive loads generate the same code, but more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -60,6 +67,18 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("snapledger").config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def with_task_settings(spark: SparkSession) -> SparkSession:
+    """The session, given those of ``TASK_SETTINGS`` that its owner has not chosen.
+
+    Spark sizes a task by compressed bytes, and by default hands it up to nine million movements. It has no such
+    option for a single read, and plans a frame only when it is used, so the settings stay on the session.
+    """
+    for key, value in TASK_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:

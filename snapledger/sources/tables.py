@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapledger.schema import AUDIT, CHANGE_LOG, HISTORY, PAIR_REVIEWS, SNAPSHOT_FILES, SNAPSHOT_ROWS
+from snapledger.session import with_task_settings
 from snapledger.sources.filesystem import literal, write_file
 
 DECLARED_SCHEMAS = {
@@ -30,6 +31,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table with its declared schema or, if it has none, with the one its files carry."""
+    if name in DECLARED_SCHEMAS:
+        spark = with_task_settings(spark)
     return read_parquet(spark, table_path(data_dir, name), schema=DECLARED_SCHEMAS.get(name))
 
 
@@ -54,7 +57,7 @@ def stream_table(
 
     A batch takes at most ``files_per_batch`` files or, without that, ``bytes_per_batch``; the rest waits for the next.
     """
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
+    reader = with_task_settings(spark).readStream.schema(DECLARED_SCHEMAS[name])
     # By default a file is ignored when its timestamp is a week behind the newest, as on a copied resend.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
