@@ -19,6 +19,17 @@ def copy_digest(content_hash: Column, copy_no: Column) -> Column:
     return F.when(copy_no == 1, content_hash).otherwise(numbered)
 
 
+def packed_hash(text: Column) -> Column:
+    """A row hash as 16 bytes. An imported one that is no MD5 keeps its text, behind 17 bytes that tell it apart."""
+    other = F.concat(F.lit(bytes(17)), text.cast("binary"))
+    return F.when(text.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(text)).otherwise(other)
+
+
+def unpacked_hash(packed: Column) -> Column:
+    """The text that ``packed_hash`` was given."""
+    return F.when(F.length(packed) == 16, F.lower(F.hex(packed))).otherwise(F.substr(packed, F.lit(18)).cast("string"))
+
+
 def short_digest(columns: Sequence[str], seed: int = 0) -> Column:
     """A fast 64-bit hash for sketches and sums. It is no identity: large tables have collisions."""
     # xxhash64 skips nulls, so without the flags (null, x) would hash like (x, null).

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.columns import all_of, fan_out, none_null, record
 from snapledger.functions.dates import date_array
-from snapledger.functions.digests import sort_lead
+from snapledger.functions.digests import packed_hash, sort_lead
 from snapledger.operators.frames import group_by_each, set_label, stack
 from snapledger.operators.identity import expand_copies
 from snapledger.operators.normalize import normalize
+from snapledger.operators.packing import pack_hashes, pack_texts, unpack_hashes, unpack_texts
 from snapledger.operators.series import SeriesFile
 from snapledger.schema import BUSINESS_KEY, COUNT, DATA_COLUMNS, DAY, DELETE, INSERT, TEXT, UPDATE, table
 from snapledger.sources.tables import local_table
@@ -41,16 +42,13 @@ def compare_with_current(staged: DataFrame, current: DataFrame) -> DataFrame:
     A single outer join gives appeared, vanished and unchanged rows. Rows that were current keep their
     stored values; on appeared rows, the columns that only ``current`` has are null.
     """
-    delivered = staged.select("row_hash", F.struct(*DATA_COLUMNS).alias("delivered"))
+    packed = F.col("packed_hash") if "packed_hash" in staged.columns else packed_hash(F.col("row_hash"))
+    delivered = staged.select(packed.alias("row_hash"), F.struct(*DATA_COLUMNS).alias("delivered"))
     is_new = F.col("stored").isNull()
     side = F.when(is_new, APPEARED).when(F.col("delivered").isNull(), VANISHED).otherwise(UNCHANGED)
     values = {name: F.when(is_new, F.col("delivered")[name]).otherwise(F.col(name)) for name in DATA_COLUMNS}
-    return (
-        current.withColumn("stored", F.lit(True))
-        .join(delivered, "row_hash", "full")
-        .withColumns({**values, "side": side})
-        .drop("stored", "delivered")
-    )
+    joined = pack_texts(pack_hashes(current)).withColumn("stored", F.lit(True)).join(delivered, "row_hash", "full")
+    return unpack_hashes(unpack_texts(joined)).withColumns({**values, "side": side}).drop("stored", "delivered")
 
 
 def compare_consecutive(
@@ -140,8 +138,8 @@ def classify_changes(
     appeared, paired = F.col("side") == APPEARED, F.col("partner").isNotNull()
     operation = F.when(appeared & paired, UPDATE).when(appeared, INSERT).when(~paired, DELETE)
     # Unlike a join, this leaves the rows partitioned by hash alone, ready for windows across snapshots.
-    return (
-        stack([changed, partners])
+    return unpack_texts(
+        stack([pack_texts(changed), partners])
         .repartition("row_hash")
         .withColumn("partner", F.max("partner").over(Window.partitionBy("row_hash", *by)))
         .where(F.col("side").isNotNull())

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.digests import content_digest, copy_digest
+from snapledger.functions.digests import content_digest, copy_digest, unpacked_hash
 from snapledger.operators.frames import stack
+from snapledger.operators.packing import pack_texts, unpack_texts
 from snapledger.schema import DATA_COLUMNS
 from snapledger.session import task_count
 
@@ -36,33 +37,42 @@ def with_row_hash(clean: DataFrame, by: Sequence[str] = (), max_copies: int | No
 
 
 def staged_by_hash(clean: DataFrame, max_copies: int | None = None) -> DataFrame:
-    """One snapshot's data columns with the ``row_hash`` of ``with_row_hash``, and partitioned by it.
+    """One snapshot's data columns with the ``row_hash`` of ``with_row_hash``, partitioned by its ``packed_hash``.
 
     A first copy's hash is that of its content, so the shuffle that counts the copies already puts it where a join
-    on ``row_hash`` needs it. Only further copies move again.
+    on the hash needs it. Only further copies move again.
     """
-    hashed = clean.select(content_digest(DATA_COLUMNS).alias("row_hash"), F.struct(*DATA_COLUMNS).alias("values"))
-    contents = hashed.groupBy("row_hash").agg(F.count("*").alias("copies"), F.any_value("values").alias("values"))
-    contents = contents.select("row_hash", F.col("row_hash").alias("content_hash"), "copies", "values.*")
-    further = expand_copies(contents.where("copies > 1"), F.lit(2), F.col("copies"), max_copies)
+    rows = pack_texts(clean.select(F.unhex(content_digest(DATA_COLUMNS)).alias("packed_hash"), *DATA_COLUMNS))
+    hashed = rows.select("packed_hash", F.struct(*rows.columns[1:]).alias("values"))
+    contents = hashed.groupBy("packed_hash").agg(F.count("*").alias("copies"), F.any_value("values").alias("values"))
+    hashes = dict.fromkeys(["row_hash", "content_hash"], unpacked_hash(F.col("packed_hash")))
+    contents = unpack_texts(contents.select("packed_hash", "copies", "values.*")).withColumns(hashes)
+    further = expand_copies(contents.where("copies > 1"), F.lit(2), F.col("copies"), max_copies, spread_all=True)
+    further = further.withColumn("packed_hash", F.unhex("row_hash"))
     # Both branches read the count, which keeps their shuffles equal, so that Spark runs only one.
-    parts = (contents.where("copies > 0"), further.repartition("row_hash"))
-    return stack(part.select("row_hash", *DATA_COLUMNS) for part in parts)
+    parts = (contents.where("copies > 0"), further.repartition("packed_hash"))
+    return stack(part.select("row_hash", *DATA_COLUMNS, "packed_hash") for part in parts)
 
 
 def expand_copies(
-    contents: DataFrame, first: Column, last: Column, max_copies: int | None = None, in_place: int = COPIES_IN_PLACE
+    contents: DataFrame,
+    first: Column,
+    last: Column,
+    max_copies: int | None = None,
+    in_place: int = COPIES_IN_PLACE,
+    spread_all: bool = False,
 ) -> DataFrame:
     """One identified row for each copy number from ``first`` to ``last`` of every content.
 
     A range longer than ``in_place`` is cut into blocks that are spread over the cluster first, unless
-    ``max_copies`` shows that there is none.
+    ``max_copies`` shows that there is none. That reads ``contents`` twice. Where they are few but costly to find,
+    ``spread_all`` moves the short ranges as well, and reads them once.
     """
     ranges = contents.withColumns({"start": first, "end": last})
     if "content_hash" not in ranges.columns:
         ranges = ranges.withColumn("content_hash", content_digest(DATA_COLUMNS))
     if max_copies is None or max_copies > in_place:
-        fits, block = last - first < in_place, max(in_place // 10, 1)
+        fits, block = F.lit(False) if spread_all else last - first < in_place, max(in_place // 10, 1)
         spread = (
             ranges.where(~fits)
             .withColumn("start", F.explode(F.sequence(first, last, F.lit(block))))

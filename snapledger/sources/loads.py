@@ -28,8 +28,9 @@ from snapledger.errors import ReconciliationError
 from snapledger.operators.changes import APPEARED, UNCHANGED, VANISHED, classify_changes, compare_with_current
 from snapledger.operators.frames import join_null_safe, stack
 from snapledger.operators.history import is_operation
+from snapledger.operators.packing import pack_hashes, unpack_hashes
 from snapledger.schema import BUSINESS_KEY, CURRENT, DELETE, HISTORY, INSERT, TEXT, UPDATE, table
-from snapledger.session import side_by_side
+from snapledger.session import side_by_side, with_task_settings
 from snapledger.sources import filesystem
 from snapledger.sources.tables import local_table, read_parquet
 
@@ -55,7 +56,7 @@ class Loads:
     """The folder of an opening history followed by those of later loads, oldest first."""
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]) -> None:
-        self.spark = spark
+        self.spark = with_task_settings(spark)
         self.folders = tuple(folders)
         self._names_in = cache(partial(filesystem.names_in, spark))
 
@@ -72,9 +73,11 @@ class Loads:
             "part", F.when(F.isnotnull("valid_to"), _CLOSED).when(is_operation(DELETE), _DELETED).otherwise(_KEPT)
         )
         if last_snapshot is None:
-            recency = F.row_number().over(Window.partitionBy("row_hash").orderBy(F.desc("valid_from")))
-            ranked = parts.where(part == _KEPT).withColumn("part", F.when(recency == 1, _KEPT).otherwise(_SHADOWED))
-            _writer(parts.where(part != _KEPT).unionByName(ranked)).parquet(folder)
+            if _may_repeat_a_hash(still_open := parts.where(part == _KEPT)):
+                recency = F.row_number().over(Window.partitionBy("row_hash").orderBy(F.desc("valid_from")))
+                ranked = pack_hashes(still_open).withColumn("part", F.when(recency == 1, _KEPT).otherwise(_SHADOWED))
+                parts = parts.where(part != _KEPT).unionByName(unpack_hashes(ranked))
+            _writer(parts).parquet(folder)
             return loads
 
         _, expected = side_by_side(spark, lambda: _writer(parts).parquet(folder), lambda: _census(last_snapshot))
@@ -133,7 +136,7 @@ class Loads:
         part = F.when(side == UNCHANGED, _KEPT).when(side == VANISHED, _CLOSED).otherwise(_UNPAIRED)
         _writer(compared.withColumns({"part": part, "valid_to": F.when(side == VANISHED, day)})).parquet(folder)
 
-        changed = self._read([folder], _UNPAIRED, _CLOSED).withColumn(
+        changed = pack_hashes(self._read([folder], _UNPAIRED, _CLOSED)).withColumn(
             "side", F.when(F.col("valid_to").isNull(), APPEARED).otherwise(VANISHED)
         )
         stamp = {
@@ -144,11 +147,11 @@ class Loads:
         }
         recorded = classify_changes(changed, key).where(F.col("operation").isNotNull()).withColumns(stamp)
         endings = self._dormant(changed).withColumns({"part": F.lit(_ENDINGS), "valid_to": day})
-        _writer(stack([recorded, endings])).mode("append").parquet(folder)
+        _writer(unpack_hashes(stack([recorded, endings]))).mode("append").parquet(folder)
 
     def _dormant(self, changed: DataFrame) -> DataFrame:
-        """The keys of the open rows outside the current table that have the hash of a changed row."""
-        marks = self._read(self.folders, _DELETED, _SHADOWED, _ENDINGS).select(*_ROW_KEY, "valid_to")
+        """The keys of the open rows outside the current table that have the hash of a changed row, both packed."""
+        marks = pack_hashes(self._read(self.folders, _DELETED, _SHADOWED, _ENDINGS).select(*_ROW_KEY, "valid_to"))
         touched = marks.join(changed.select("row_hash"), "row_hash", "left_semi")
         return touched.groupBy(*_ROW_KEY).agg(F.max("valid_to").alias("valid_to")).where(F.isnull("valid_to"))
 
@@ -195,7 +198,13 @@ class Loads:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.select(*HISTORY.names, "part").write.partitionBy("part", "valid_to")
+    # Hashes are most of a stored row. Zstandard halves their hex digits, which Snappy leaves as they are.
+    return rows.select(*HISTORY.names, "part").write.partitionBy("part", "valid_to").option("compression", "zstd")
+
+
+def _may_repeat_a_hash(rows: DataFrame) -> bool:
+    """False only if all hashes differ. Eight bytes of a row are shuffled, where ranking them moves whole rows."""
+    return not rows.groupBy(F.xxhash64("row_hash")).count().where("count > 1").isEmpty()
 
 
 def _census(rows: DataFrame) -> Row:
