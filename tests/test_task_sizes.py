@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from snapledger.queries.catalog import all_queries
 from snapledger.schema import AUDIT, HISTORY, SNAPSHOT_FILES, SNAPSHOT_ROWS
 from snapledger.sources.tables import read_table, stream_table
 from snapledger.streaming.deliveries import read_routed, start_routing
@@ -12,6 +13,9 @@ from tests.support import movement, write_rows
 SPLIT, WRITERS = "spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters"
 # Spark counts 4 MB for each file, so by default it would read these in three tasks.
 PARTS, TASKS = 80, 20
+QUERIES = [
+    "profile_report",
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +55,12 @@ def test_settings_that_the_owner_chose_stay(plain, many_parts):
     plain.conf.set(SPLIT, "64m")
     read_table(plain, many_parts, "snapshot_rows")
     assert plain.conf.get(SPLIT) == "64m"
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_query_reads_movements_in_small_shares(plain, many_parts, name):
+    plain.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    all_queries()[name](plain, many_parts).collect()
+    tracker = plain.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= TASKS
