@@ -16,6 +16,7 @@ from snapledger.functions.digests import bag_digest
 from snapledger.operators.changes import changed_rows
 from snapledger.operators.history import history_of_changes, operation_counts, totals_as_of
 from snapledger.operators.normalize import refined
+from snapledger.operators.packing import pack_hashes, pack_texts, unpack_hashes, unpack_texts
 from snapledger.operators.quality import load_checks, row_checks, with_outcomes
 from snapledger.operators.timeline import Timeline
 from snapledger.schema import DATA_COLUMNS, FAILED, SUCCESS
@@ -118,7 +119,8 @@ def compact(spark: SparkSession, store_folder: str) -> Store:
         if before != after:
             raise ReconciliationError("the compacted history differs from the one that it replaces")
 
-    return store.succeed(history.hint("rebalance", "valid_to"), store.audit(), verify=reconcile)
+    gathered = pack_texts(pack_hashes(history)).hint("rebalance", "valid_to")
+    return store.succeed(unpack_hashes(unpack_texts(gathered)), store.audit(), verify=reconcile)
 
 
 def _overwritten(rows: DataFrame, where: Column, values: dict[str, object]) -> DataFrame:

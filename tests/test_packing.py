@@ -5,7 +5,7 @@ from itertools import product
 from pyarrow import parquet
 
 from snapledger.operators.packing import pack_hashes, pack_texts, unpack_hashes, unpack_texts
-from snapledger.plans.upkeep import roll_back
+from snapledger.plans.upkeep import compact, roll_back
 from snapledger.schema import AUDIT, HISTORY
 from snapledger.sources.store import Store
 from snapledger.sources.tables import local_table
@@ -40,3 +40,9 @@ def test_a_rollback_keeps_odd_rows_and_compresses_their_hashes(spark, tmp_path):
     Store.create(str(tmp_path), odd_history(spark), local_table(spark, [], AUDIT))
     assert bag(roll_back(spark, str(tmp_path), march(1)).loads.history()) == bag(odd_history(spark))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_a_compaction_keeps_odd_rows_and_compresses_their_hashes(spark, tmp_path):
+    Store.create(str(tmp_path), odd_history(spark), local_table(spark, [], AUDIT))
+    assert bag(compact(spark, str(tmp_path)).loads.history()) == bag(odd_history(spark))
+    assert codecs(tmp_path) == {"ZSTD"}
