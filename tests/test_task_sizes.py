@@ -15,6 +15,7 @@ SPLIT, WRITERS = "spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOu
 PARTS, TASKS = 80, 20
 QUERIES = [
     "profile_report",
+    "snapshot_change_counts",
 ]
 
 
