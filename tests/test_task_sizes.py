@@ -16,6 +16,7 @@ PARTS, TASKS = 80, 20
 QUERIES = [
     "profile_report",
     "snapshot_change_counts",
+    "ingest_restart_after_stop",
 ]
 
 
