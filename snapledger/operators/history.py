@@ -13,10 +13,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.columns import fan_out, named, prefixed, record
+from snapledger.functions.columns import any_of, fan_out, named, prefixed, record
 from snapledger.functions.dates import date_array
 from snapledger.operators.changes import (
     APPEARED,
+    FILES_PER_SPAN,
     VANISHED,
     changed_rows,
     classify_changes,
@@ -226,26 +227,30 @@ def integrity_report(records: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_files(clean: DataFrame, files: DataFrame, history: DataFrame) -> DataFrame:
+def reconcile_files(clean: DataFrame, files: DataFrame, history: DataFrame, span: int = FILES_PER_SPAN) -> DataFrame:
     """Compare each file, as a bag of cleaned rows, with the history's state on its ``snapshot_date``.
 
-    Values are compared and stored hashes are not trusted. ``files`` has one row per ``file_name``.
+    Values are compared and stored hashes are not trusted. ``files`` has one row per ``file_name``. They are cut
+    into spans in which a content has counters for each file, so a version moves once per span and not per file.
     """
-    files = checkpointed(files.select("file_name", "snapshot_date"))
-    days = files.agg(F.collect_set("snapshot_date")).first()[0]
-    stored = as_of(history, days).join(
-        broadcast_if_small(files, files.count()), F.col("as_of_date") == F.col("snapshot_date")
-    )
-    sides = stack(
-        rows.select("file_name", *DATA_COLUMNS, F.lit(in_file).alias("in_file"))
-        for rows, in_file in ((clean, True), (stored, False))
-    )
-    contents = sides.groupBy("file_name", *DATA_COLUMNS).agg(
-        F.count_if("in_file").alias("file_rows"), F.count_if(~F.col("in_file")).alias("store_rows")
-    )
+    place = F.row_number().over(Window.orderBy("snapshot_date", "file_name")) - 1
+    files = checkpointed(files.dropna(subset="file_name").select("file_name", "snapshot_date", place.alias("place")))
+    file_count = files.count()
+    span = max(1, min(span, file_count))
+    seats, seat = range(span), F.col("seat")
+    seating = files.withColumns({"span_no": F.floor(F.col("place") / span), "seat": F.col("place") % span})
+    days = F.array(*(F.max(F.when(seat == n, F.col("snapshot_date"))) for n in seats))
+    spans = broadcast_if_small(seating.groupBy("span_no").agg(days.alias("days")), file_count // span)
+
+    delivered = clean.join(broadcast_if_small(seating, file_count), "file_name")
+    held = [valid_on(F.col("days")[n]) for n in seats]
+    stored = versions(history).join(spans, any_of(held)).withColumns({f"held_{n}": held[n] for n in seats})
+    counters = (record(seat=n, file_rows=F.count_if(seat == n), store_rows=F.count_if(f"held_{n}")) for n in seats)
+    contents = stack([delivered, stored]).groupBy("span_no", *DATA_COLUMNS).agg(F.array(*counters).alias("counters"))
+    counts = contents.select("span_no", F.inline("counters")).where(F.greatest("file_rows", "store_rows") > 0)
     in_file, in_store = F.sum("file_rows"), F.sum("store_rows")
     matched = F.sum(F.least("file_rows", "store_rows"))
-    totals = contents.groupBy("file_name").agg(
+    totals = counts.groupBy("span_no", "seat").agg(
         in_file.alias("file_rows"),
         in_store.alias("store_rows"),
         matched.alias("matched_rows"),
@@ -253,4 +258,4 @@ def reconcile_files(clean: DataFrame, files: DataFrame, history: DataFrame) -> D
         (in_store - matched).alias("only_in_store"),
         ((in_file == matched) & (in_store == matched)).alias("reconciled"),
     )
-    return files.join(totals, "file_name")
+    return seating.join(totals, ["span_no", "seat"]).drop("span_no", "seat", "place")

@@ -14,15 +14,16 @@ import pytest
 from snapledger.learning.gaps import estimate_missing_amounts
 from snapledger.operators import frames
 from snapledger.operators.changes import compare_consecutive, compare_with_current
-from snapledger.operators.history import as_of
+from snapledger.operators.history import as_of, reconcile_files
 from snapledger.operators.identity import staged_by_hash
 from snapledger.operators.lineage import correction_chains
 from snapledger.operators.normalize import normalize
 from snapledger.operators.quantiles import exact_medians
+from snapledger.operators.series import file_dates
 from snapledger.profiling.key_search import minimal_keys
 from snapledger.queries import deliveries, profiles, reports
 from snapledger.queries.estimates import learned_revision_risk
-from snapledger.queries.inputs import RAW_TABLES, clean_rows, snapshot_series, stored_current, stored_history
+from snapledger.queries.inputs import RAW_TABLES, clean_rows, raw_rows, snapshot_series, stored_current, stored_history
 from snapledger.schema import COUNT, HISTORY, RAW, TEXT, table
 from snapledger.sources.checksums import data_files, with_checksums
 from snapledger.sources.loads import Loads
@@ -37,6 +38,14 @@ def test_a_series_longer_than_a_span_compares_the_same(spark, awkward_dir, span)
     assert bag(compare_consecutive(clean, series, span=span)) == bag(compare_consecutive(clean, series))
 
 
+@pytest.mark.parametrize("span", [1, 4])
+def test_more_files_than_a_span_reconcile_the_same(spark, awkward_dir, span):
+    files = file_dates(raw_rows(spark, awkward_dir))
+    inputs = clean_rows(spark, awkward_dir), files, stored_history(spark, awkward_dir)
+    assert files.count() > span
+    assert bag(reconcile_files(*inputs, span=span)) == bag(reconcile_files(*inputs))
+
+
 def test_medians_are_exact_for_ties_gaps_and_extremes(spark):
     rng = random.Random(0)
     columns = {

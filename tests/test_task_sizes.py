@@ -17,6 +17,7 @@ QUERIES = [
     "profile_report",
     "snapshot_change_counts",
     "ingest_restart_after_stop",
+    "reconcile_files_with_store",
 ]
 
 
