@@ -19,6 +19,7 @@ QUERIES = [
     "ingest_restart_after_stop",
     "reconcile_files_with_store",
     "movement_row_hashes",
+    "correction_pairs",
 ]
 
 
