@@ -20,6 +20,7 @@ QUERIES = [
     "reconcile_files_with_store",
     "movement_row_hashes",
     "correction_pairs",
+    "snapshot_diff",
 ]
 
 
