@@ -24,7 +24,7 @@ from snapledger.operators.frames import broadcast_if_small, stack
 from snapledger.operators.quality import missing_columns
 from snapledger.operators.series import is_snapshot
 from snapledger.schema import TEXT, table
-from snapledger.session import side_by_side
+from snapledger.session import side_by_side, with_task_settings
 from snapledger.sources import filesystem
 from snapledger.sources.checksums import EMPTY_CHECKSUM, combined_checksum, data_files, with_checksums
 from snapledger.sources.tables import local_table, read_parquet
@@ -50,7 +50,7 @@ class Inbox:
     def __init__(self, spark: SparkSession, folder: str, spec: FeedSpec = MOVEMENTS) -> None:
         if not filesystem.exists(spark, folder):
             raise FileNotFoundError(f"there is no inbox at {folder}")
-        self.spark = spark
+        self.spark = with_task_settings(spark)
         self.folder = filesystem.full_path(spark, folder)
         self.spec = spec
         self._names = filesystem.names_in(spark, folder)
@@ -174,13 +174,14 @@ def unpack_bundle(listing: DataFrame, rows: DataFrame, folder: str) -> None:
 
     Each listed file becomes a Parquet delivery of its own, which is empty if it has no rows.
     """
+    spark = with_task_settings(rows.sparkSession)
     listed = rows.join(broadcast_if_small(listing.select("file_name"), listing.count()), "file_name", "left_semi")
     # Folders are named by a hash, since a file name may hold characters that a path cannot.
     writer = listed.withColumn("delivery", F.md5("file_name")).drop("file_name").write.partitionBy("delivery")
     # A row group is cleaned by one task, and these rows compress so well that a default one holds millions.
-    writer.option("parquet.block.row.count.limit", 50_000).parquet(folder)
+    writer.option("parquet.block.row.count.limit", 50_000).parquet(folder, compression="zstd")
     rows.drop("file_name").limit(0).write.parquet(f"{folder}/delivery=empty")
     location = F.concat(F.lit("delivery="), F.md5("file_name"))
-    written = location.isin(filesystem.names_in(rows.sparkSession, folder))
+    written = location.isin(filesystem.names_in(spark, folder))
     manifest = listing.withColumn("location", F.when(written, location).otherwise("delivery=empty"))
     manifest.select(*_LISTING.names).write.parquet(f"{folder}/{MANIFEST}")

@@ -21,6 +21,7 @@ QUERIES = [
     "movement_row_hashes",
     "correction_pairs",
     "snapshot_diff",
+    "ingest_with_quarantine",
 ]
 
 
