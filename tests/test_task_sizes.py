@@ -22,6 +22,7 @@ QUERIES = [
     "correction_pairs",
     "snapshot_diff",
     "ingest_with_quarantine",
+    "daily_close_report",
 ]
 
 
