@@ -24,6 +24,7 @@ QUERIES = [
     "ingest_with_quarantine",
     "daily_close_report",
     "ingest_pending_snapshots",
+    "ingest_rerun",
 ]
 
 
