@@ -26,6 +26,7 @@ QUERIES = [
     "ingest_pending_snapshots",
     "ingest_rerun",
     "ingest_run_log",
+    "load_monitoring_report",
 ]
 
 
