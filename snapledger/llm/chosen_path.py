@@ -91,18 +91,20 @@ def suspect_clusters(sets: DataFrame, threshold: float, forest: Forest) -> DataF
     level. Only members are listed, never pairs.
     """
     nodes = sets.select("doc_id", "sketch", F.posexplode("paths").alias("node", "path"))
-    leaves = []
+    leaves, unsplit = [], []
     for level in range(forest.depth):
         nodes = nodes.select("doc_id", "sketch", "path", F.xxhash64("node", F.col("path")[level]).alias("node"))
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
         large = stored(sizes.filter(F.col("size") > forest.leaf_size).select("node", "anchor"))
-        nodes = look_up(nodes, large, ["node"], "doc_id", "left")
-        leaves.append(nodes.filter("anchor is null").select("node", "doc_id", "sketch"))
-        nodes = nodes.filter("anchor is not null")
         if large.isEmpty():
+            leaves.append(nodes)
             break
-        nodes = stored(nodes)
-    clusters = stack([_compare_leaves(stack(leaves), forest.sketch_distance(threshold)), nodes])
+        leaves.append(look_up(nodes, large, ["node"], "doc_id", "left_anti"))
+        nodes = stored(look_up(nodes, large, ["node"], "doc_id", "left_semi"))
+    else:
+        unsplit.append(look_up(nodes, large, ["node"], "doc_id", "left"))
+    in_leaves = stack(leaves).select("node", "doc_id", "sketch")
+    clusters = stack([_compare_leaves(in_leaves, forest.sketch_distance(threshold)), *unsplit])
     return clusters.select("doc_id", F.xxhash64("node", "anchor").alias("cluster"), "anchor")
 
 

@@ -5,12 +5,14 @@ import random
 import pytest
 
 from snapledger.llm import near_dedup
-from snapledger.llm.chosen_path import Forest
+from snapledger.llm.chosen_path import Forest, signatures, suspect_clusters
 from snapledger.llm.components import connected_components
+from snapledger.llm.corpus import identified_texts
 from snapledger.llm.near_dedup import near_duplicates
 from snapledger.operators import frames
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, odd_texts, prose, untidy
+from tests.support import physical_plan
 
 
 def families(rng):
@@ -58,6 +60,15 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(sent) < most_sent
 
 
+def test_sets_in_small_nodes_reach_their_leaves_without_a_join(spark):
+    rng = random.Random(3)
+    texts = {n: " ".join(prose(rng, 100)) for n in range(20)}
+    sets = signatures(identified_texts(documents(spark, texts | {20: texts[0]})), 3, 0.85, Forest())
+    suspects = suspect_clusters(sets, 0.85, Forest())
+    assert "Join" not in physical_plan(suspects)
+    assert {(row.doc_id, row.anchor) for row in suspects.collect()} == {(0, 0), (20, 0)}
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicates(documents(spark, {})).collect() == []
 
