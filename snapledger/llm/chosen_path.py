@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.batches import binary_column, byte_view, list_column, numbers, text_portions, whole_groups
@@ -90,24 +90,47 @@ def suspect_clusters(sets: DataFrame, threshold: float, forest: Forest) -> DataF
     A cluster is a part of one leaf that similar sketches connect, or a whole node that is still large at the last
     level. Only members are listed, never pairs.
     """
-    nodes = sets.select("doc_id", "sketch", F.posexplode("paths").alias("node", "path"))
-    leaves, unsplit = [], []
-    for level in range(forest.depth):
-        nodes = nodes.select("doc_id", "sketch", "path", F.xxhash64("node", F.col("path")[level]).alias("node"))
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
-        large = stored(sizes.filter(F.col("size") > forest.leaf_size).select("node", "anchor"))
-        if large.isEmpty():
-            leaves.append(nodes)
-            break
-        leaves.append(look_up(nodes, large, ["node"], "doc_id", "left_anti"))
-        nodes = stored(look_up(nodes, large, ["node"], "doc_id", "left_semi"))
-    else:
-        unsplit.append(look_up(nodes, large, ["node"], "doc_id", "left"))
+    nodes = sets.select("doc_id", "sketch", F.posexplode("paths").alias("node", "path")).withColumn("node", _child(0))
+    members = [F.count("*").alias("size"), F.min("doc_id").alias("first")]
+    large = stored(nodes.groupBy("node").count().filter(F.col("count") > forest.leaf_size).select("node"))
+    leaves, unsplit = [nodes], []
+    if not large.isEmpty():
+        route = F.xxhash64("node", "path")
+        crowded = stored(look_up(nodes, large, ["node"], "doc_id", "left_semi").withColumn("route", route))
+        ends = _route_ends(stored(crowded.groupBy("route", "node", "path").agg(*members)), forest)
+        placed = stored(look_up(crowded.select("doc_id", "sketch", "route"), ends, ["route"], "doc_id"))
+        leaves = [look_up(nodes, large, ["node"], "doc_id", "left_anti"), placed.filter("anchor is null")]
+        unsplit = [placed.filter("anchor is not null")]
     in_leaves = stack(leaves).select("node", "doc_id", "sketch")
     clusters = stack([_compare_leaves(in_leaves, forest.sketch_distance(threshold)), *unsplit])
     return clusters.select("doc_id", F.xxhash64("node", "anchor").alias("cluster"), "anchor")
 
 
+def _child(level: int) -> Column:
+    return F.xxhash64("node", F.col("path")[level])
+
+
+def _route_ends(routes: DataFrame, forest: Forest) -> DataFrame:
+    """The ``node`` at which each route from a large first node ends, with an ``anchor`` if that is still large.
+
+    A route stands for the ``size`` sets that have the same whole path in one tree. Near copies mostly do, so they
+    descend as one row and without their sketches.
+    """
+    # In a tree of one level, a route is a whole node.
+    ends, routes = [], routes.withColumn("anchor", F.col("first"))
+    for level in range(1, forest.depth):
+        routes = routes.drop("anchor").withColumn("node", _child(level))
+        sizes = routes.groupBy("node").agg(F.sum("size").alias("size"), F.min("first").alias("anchor"))
+        large = stored(sizes.filter(F.col("size") > forest.leaf_size).select("node", "anchor"))
+        if large.isEmpty():
+            routes = routes.withColumn("anchor", F.lit(None).cast("long"))
+            break
+        marked = stored(look_up(routes, large, ["node"], "route", "left"))
+        ends.append(marked.filter("anchor is null"))
+        routes = marked.filter("anchor is not null")
+    return stored(stack([*ends, routes]).select("route", "node", "anchor"))
+
+
 def _compare_leaves(leaves: DataFrame, max_distance: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):

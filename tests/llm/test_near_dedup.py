@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from snapledger.llm import near_dedup
+from snapledger.llm import chosen_path, near_dedup
 from snapledger.llm.chosen_path import Forest, signatures, suspect_clusters
 from snapledger.llm.components import connected_components
 from snapledger.llm.corpus import identified_texts
@@ -69,6 +69,23 @@ def test_sets_in_small_nodes_reach_their_leaves_without_a_join(spark):
     assert {(row.doc_id, row.anchor) for row in suspects.collect()} == {(0, 0), (20, 0)}
 
 
+@pytest.mark.parametrize("depth", [1, 4])
+def test_sets_with_the_same_path_descend_a_tree_as_one_row(spark, monkeypatch, depth):
+    joined = []
+
+    def look_up(*args):
+        joined.append(frames.look_up(*args))
+        return joined[-1]
+
+    monkeypatch.setattr(chosen_path, "look_up", look_up)
+    # The last two sets leave the others at the last level.
+    rows = [(n, bytes(32), [[7] * (depth - 1) + [7 if n < 100 else 8]]) for n in range(102)]
+    sets = spark.createDataFrame(rows, "doc_id long, sketch binary, paths array<array<int>>")
+    suspects = suspect_clusters(sets, 0.85, Forest(depth=depth, leaf_size=10))
+    assert sorted(suspects.select("doc_id", "anchor").collect()) == [(n, 0 if n < 100 else 100) for n in range(102)]
+    assert sum(frame.count() for frame in joined) <= 2 * len(rows) + 2 * depth
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicates(documents(spark, {})).collect() == []
 
