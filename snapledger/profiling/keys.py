@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.digests import bag_digest
+from snapledger.functions.columns import any_of, fan_out, record
+from snapledger.functions.digests import bag_digest, sort_lead
 from snapledger.operators.frames import group_by_each, set_label
 from snapledger.schema import DATA_COLUMNS, RAW_COLUMNS
 
@@ -27,6 +29,8 @@ def row_summary(raw: DataFrame) -> DataFrame:
 
 def candidate_keys(rows: DataFrame, keys: Sequence[Sequence[str]] = CANDIDATE_KEYS) -> DataFrame:
     """Per file and key: its distinct values, with null as a value, and the rows that repeat one."""
+    if len(keys) > 1 and all(set(shorter) < set(longer) for shorter, longer in pairwise([(), *keys])):
+        return _nested_keys(rows, keys)
     values = group_by_each(rows, keys, F.count("*").alias("rows"), by=["file_name"])
     return values.groupBy("file_name", set_label(map(",".join, keys)).alias("key_columns")).agg(
         F.count("*").alias("distinct_keys"), F.sum(F.col("rows") - 1).alias("repeated_rows")
@@ -60,3 +64,27 @@ def content_fingerprints(clean: DataFrame) -> DataFrame:
     )
     with_first = files.withColumn("first_copy", F.min("file_name").over(Window.partitionBy("fingerprint")))
     return with_first.withColumn("is_resend", F.col("first_copy") != F.col("file_name"))
+
+
+def _nested_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """``candidate_keys`` where each key extends the one before, without a copy of every row for each key.
+
+    The longest key's values are counted first, so one is a single row however often it repeats. They are then sorted
+    within each value of the shortest key, and any key has a new value wherever one of its columns changes.
+    """
+    further = [name for name in dict.fromkeys(chain(*keys)) if name not in keys[0]]
+    order = Window.partitionBy("lead", "file_name", *keys[0]).orderBy(*further)
+    changes = {name: ~F.col(name).eqNullSafe(F.lag(name).over(order)) for name in further}
+    is_first = F.lag("rows").over(order).isNull()
+    starts = {
+        f"starts_{number}": any_of([is_first, *(changes[name] for name in key if name in changes)])
+        for number, key in enumerate(keys)
+    }
+    values = rows.groupBy("file_name", *keys[-1]).agg(F.count("*").alias("rows"))
+    values = values.withColumn("lead", sort_lead(["file_name", *keys[0]])).withColumns(starts)
+    files = values.groupBy("file_name").agg(F.sum("rows").alias("rows"), *(F.count_if(n).alias(n) for n in starts))
+    figures = (
+        record(key_columns=",".join(key), distinct_keys=F.col(name), repeated_rows=F.col("rows") - F.col(name))
+        for key, name in zip(keys, starts)
+    )
+    return files.select("file_name", fan_out(figures))
