@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,8 +15,17 @@ TASK_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     # A load writes a few partitions at once; with a writer for each, the rows need not be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # In a shuffle a movement takes about 60 bytes, so this merges partitions up to a quarter of a million.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# Parquet bytes per shuffle partition: again about a quarter of a million movements.
+BYTES_PER_PARTITION = 4 << 20
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The last number set here, which tells it from one that the session's owner chose.
+_OWN_PARTITIONS = "snapledger.shuffle.partitions"
+_SIZING = Lock()
+
 SETTINGS = {
     **TASK_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
@@ -79,6 +89,21 @@ def with_task_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for so many bytes of movements, unless the owner has chosen their initial number.
+
+    Adaptive execution merges small partitions but never splits those of an aggregate, a window or an outer join, so
+    with a fixed number a task's memory grows with the table until it spills. The number is only ever raised, since
+    frames that were read earlier may not have been planned yet.
+    """
+    with _SIZING:
+        current, needed = spark.conf.get(_PARTITIONS, None), input_bytes // BYTES_PER_PARTITION + 1
+        chosen_by_owner = current not in (None, spark.conf.get(_OWN_PARTITIONS, None))
+        if not chosen_by_owner and needed > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+            for key in (_PARTITIONS, _OWN_PARTITIONS):
+                spark.conf.set(key, needed)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:

@@ -22,6 +22,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark reports the paths of files."""
     system, location = _resolve(spark, path)

@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapledger.schema import AUDIT, CHANGE_LOG, HISTORY, PAIR_REVIEWS, SNAPSHOT_FILES, SNAPSHOT_ROWS
-from snapledger.session import with_task_settings
-from snapledger.sources.filesystem import literal, write_file
+from snapledger.session import size_shuffles, with_task_settings
+from snapledger.sources.filesystem import literal, size_of, write_file
 
 DECLARED_SCHEMAS = {
     "snapshot_rows": SNAPSHOT_ROWS,
@@ -31,9 +31,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table with its declared schema or, if it has none, with the one its files carry."""
+    path = table_path(data_dir, name)
+    rows = read_parquet(spark, path, schema=DECLARED_SCHEMAS.get(name))
     if name in DECLARED_SCHEMAS:
-        spark = with_task_settings(spark)
-    return read_parquet(spark, table_path(data_dir, name), schema=DECLARED_SCHEMAS.get(name))
+        size_shuffles(with_task_settings(spark), size_of(spark, path))
+    return rows
 
 
 def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
