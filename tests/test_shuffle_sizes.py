@@ -8,6 +8,8 @@ import pytest
 from snapledger.queries.catalog import all_queries
 from snapledger.schema import AUDIT, HISTORY, SNAPSHOT_FILES, SNAPSHOT_ROWS
 from snapledger.session import BYTES_PER_PARTITION, size_shuffles
+from snapledger.sources import loads
+from snapledger.sources.inbox import Inbox
 from tests.support import movement, physical_plan, version, write_rows
 
 FIXED, INITIAL = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -15,6 +17,9 @@ FILE = "movimientos_dia_1.parquet"
 COMPARING = [
     "snapshot_change_counts",
 ]
+LOADING = [
+    "ingest_restart_after_stop",
+]
 
 
 def long_texts():
@@ -65,3 +70,30 @@ def test_an_initial_number_that_the_owner_chose_stays(narrow):
 @pytest.mark.parametrize("name", COMPARING)
 def test_contents_are_counted_in_partitions_that_suit_the_table(narrow, heavy_dir, name):
     assert most_partitions(all_queries()[name](narrow, heavy_dir)) == 2
+
+
+@pytest.mark.parametrize("name", LOADING)
+def test_a_snapshot_meets_the_store_in_partitions_that_suit_it(narrow, heavy_dir, monkeypatch, name):
+    found, compare = [], loads.compare_with_current
+
+    def watched(*sides):
+        found.append(most_partitions(compare(*sides)))
+        return compare(*sides)
+
+    monkeypatch.setattr(loads, "compare_with_current", watched)
+    all_queries()[name](narrow, heavy_dir)
+    assert set(found) == {2}
+
+
+def test_a_store_sizes_the_shuffles_of_its_rows(narrow, tmp_path):
+    rows = [version(text[:32], "INSERT", 1, description=text) for text in long_texts()]
+    write_rows(tmp_path / "part=current_kept/0.parquet", rows, HISTORY)
+    assert most_partitions(loads.Loads(narrow, [str(tmp_path)]).current().distinct()) == 2
+
+
+@pytest.mark.parametrize("whole", [False, True], ids=["one delivery", "all deliveries"])
+def test_an_inbox_sizes_the_shuffles_of_its_rows(narrow, tmp_path, whole):
+    write_rows(tmp_path / FILE, [movement("A", 1.0, description=text) for text in long_texts()])
+    inbox = Inbox(narrow, str(tmp_path))
+    rows = inbox.rows() if whole else inbox.read(*inbox.deliveries())
+    assert most_partitions(rows.distinct()) == 2
