@@ -17,6 +17,7 @@ FILE = "movimientos_dia_1.parquet"
 COMPARING = [
     "snapshot_change_counts",
     "movement_row_hashes",
+    "correction_pairs",
 ]
 LOADING = [
     "ingest_restart_after_stop",
