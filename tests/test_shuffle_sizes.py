@@ -18,6 +18,7 @@ COMPARING = [
     "snapshot_change_counts",
     "movement_row_hashes",
     "correction_pairs",
+    "snapshot_diff",
 ]
 LOADING = [
     "ingest_restart_after_stop",
