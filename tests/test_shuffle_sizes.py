@@ -24,6 +24,7 @@ LOADING = [
     "ingest_restart_after_stop",
     "daily_close_report",
     "ingest_pending_snapshots",
+    "ingest_rerun",
 ]
 
 
