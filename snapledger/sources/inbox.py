@@ -181,9 +181,7 @@ def unpack_bundle(listing: DataFrame, rows: DataFrame, folder: str) -> None:
     Each listed file becomes a Parquet delivery of its own, which is empty if it has no rows.
     """
     spark = with_task_settings(rows.sparkSession)
-    listed = rows.join(broadcast_if_small(listing.select("file_name"), listing.count()), "file_name", "left_semi")
-    # Folders are named by a hash, since a file name may hold characters that a path cannot.
-    writer = listed.withColumn("delivery", F.md5("file_name")).drop("file_name").write.partitionBy("delivery")
+    writer = _by_delivery(listing, rows).write.partitionBy("delivery")
     # A row group is cleaned by one task, and these rows compress so well that a default one holds millions.
     writer.option("parquet.block.row.count.limit", 50_000).parquet(folder, compression="zstd")
     rows.drop("file_name").limit(0).write.parquet(f"{folder}/delivery=empty")
@@ -191,3 +189,10 @@ def unpack_bundle(listing: DataFrame, rows: DataFrame, folder: str) -> None:
     written = location.isin(filesystem.names_in(spark, folder))
     manifest = listing.withColumn("location", F.when(written, location).otherwise("delivery=empty"))
     manifest.select(*_LISTING.names).write.parquet(f"{folder}/{MANIFEST}")
+
+
+def _by_delivery(listing: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the listed files, with the name of their folder as ``delivery`` in place of ``file_name``."""
+    # Folders are named by a hash, since a file name may hold characters that a path cannot.
+    folders = listing.select("file_name", F.md5("file_name").alias("delivery")).distinct()
+    return rows.join(broadcast_if_small(folders, listing.count()), "file_name").drop("file_name")
