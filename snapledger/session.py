@@ -21,9 +21,10 @@ TASK_SETTINGS = {
 
 # Parquet bytes per shuffle partition: again about a quarter of a million movements.
 BYTES_PER_PARTITION = 4 << 20
+# Parquet bytes per task of a scan: about half a million movements.
+BYTES_PER_SPLIT = 8 << 20
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-# The last number set here, which tells it from one that the session's owner chose.
-_OWN_PARTITIONS = "snapledger.shuffle.partitions"
+_SPLITS = "spark.sql.files.minPartitionNum"
 _SIZING = Lock()
 
 SETTINGS = {
@@ -89,19 +90,31 @@ def with_task_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Keep a task's share of so many bytes of movements small, both before and after a shuffle."""
+    size_scans(spark, input_bytes)
+    size_shuffles(spark, input_bytes)
+
+
+def size_scans(spark: SparkSession, input_bytes: int) -> None:
+    """Give scans enough tasks for so many bytes of movements, unless the owner has chosen their least number.
+
+    A task holds all that it reads while it counts contents or sorts them for writing. On a session that allows large
+    splits, Spark makes one per core, so that memory grows with the table. Asking for more of them bounds it and
+    leaves the owner's largest size in force. A Parquet row group is still read by a single task.
+    """
+    cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    _raise_setting(spark, _SPLITS, input_bytes // BYTES_PER_SPLIT + 1, default=int(cores))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give shuffles enough partitions for so many bytes of movements, unless the owner has chosen their initial number.
 
     Adaptive execution merges small partitions but never splits those of an aggregate, a window or an outer join, so
-    with a fixed number a task's memory grows with the table until it spills. The number is only ever raised, since
-    frames that were read earlier may not have been planned yet.
+    with a fixed number a task's memory grows with the table until it spills.
     """
-    with _SIZING:
-        current, needed = spark.conf.get(_PARTITIONS, None), input_bytes // BYTES_PER_PARTITION + 1
-        chosen_by_owner = current not in (None, spark.conf.get(_OWN_PARTITIONS, None))
-        if not chosen_by_owner and needed > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
-            for key in (_PARTITIONS, _OWN_PARTITIONS):
-                spark.conf.set(key, needed)
+    fixed = spark.conf.get("spark.sql.shuffle.partitions")
+    _raise_setting(spark, _PARTITIONS, input_bytes // BYTES_PER_PARTITION + 1, default=int(fixed))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
@@ -114,3 +127,15 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose input is too small for Spark to see how much work it stands for."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _raise_setting(spark: SparkSession, key: str, needed: int, default: int) -> None:
+    """Raise a number that the owner has not chosen. It never falls, as frames read earlier may not be planned yet."""
+    # The last number set here, which tells it from one that the session's owner chose.
+    own_key = f"snapledger.raised.{key}"
+    with _SIZING:
+        current = spark.conf.get(key, None)
+        chosen_by_owner = current not in (None, spark.conf.get(own_key, None))
+        if not chosen_by_owner and needed > int(current or default):
+            for name in (key, own_key):
+                spark.conf.set(name, needed)

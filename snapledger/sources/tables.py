@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapledger.schema import AUDIT, CHANGE_LOG, HISTORY, PAIR_REVIEWS, SNAPSHOT_FILES, SNAPSHOT_ROWS
-from snapledger.session import size_shuffles, with_task_settings
+from snapledger.session import size_tasks, with_task_settings
 from snapledger.sources.filesystem import literal, size_of, write_file
 
 DECLARED_SCHEMAS = {
@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     rows = read_parquet(spark, path, schema=DECLARED_SCHEMAS.get(name))
     if name in DECLARED_SCHEMAS:
-        size_shuffles(with_task_settings(spark), size_of(spark, path))
+        size_tasks(with_task_settings(spark), size_of(spark, path))
     return rows
 
 
