@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from snapledger.operators import changes
 from snapledger.plans import staging
 from snapledger.queries import cleaning
 from snapledger.queries.catalog import all_queries
 from snapledger.schema import RAW, SNAPSHOT_ROWS, table
 from snapledger.sources.tables import read_table
-from tests.support import movement, write_rows
+from tests.support import bag, movement, write_rows
 
 SPLIT, LEAST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"
 CORES = "spark.sql.leafNodeDefaultParallelism"
@@ -53,6 +54,15 @@ def padded_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def corrected_dir(tmp_path_factory):
+    """Two snapshots, between which the amount of each of three clients goes from 1 to 2."""
+    folder = tmp_path_factory.mktemp("corrected")
+    rows = [movement(client, n, file_name=f"day {n}") for n in (1, 2) for client in "ABC"]
+    write_parts(folder / "snapshot_rows.parquet", [*rows, movement("D", 3.0, 2, file_name="day 2")], SNAPSHOT_ROWS)
+    return str(folder)
+
+
 @pytest.fixture
 def wide(spark):
     """The session with large splits, as if all input fell to one core."""
@@ -82,3 +92,10 @@ def test_a_snapshot_is_staged_in_small_shares(wide, tmp_path, monkeypatch):
     path = write_parts(tmp_path / FILE, MOVEMENTS, RAW)
     assert staging.stage_snapshot(wide, path, str(tmp_path / "out")).count() == PARTS
     assert max(shares) <= SHARE
+
+
+def test_corrections_are_paired_across_small_shares(wide, corrected_dir, monkeypatch):
+    shares = watch(monkeypatch, changes, "compare_consecutive")
+    pairs = all_queries()["correction_pairs"](wide, corrected_dir)
+    assert bag(pairs.select("client_id", "old_amount", "new_amount")) == bag((client, 1, 2) for client in "ABC")
+    assert max(shares) <= SHARE
