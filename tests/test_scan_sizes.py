@@ -99,3 +99,11 @@ def test_corrections_are_paired_across_small_shares(wide, corrected_dir, monkeyp
     pairs = all_queries()["correction_pairs"](wide, corrected_dir)
     assert bag(pairs.select("client_id", "old_amount", "new_amount")) == bag((client, 1, 2) for client in "ABC")
     assert max(shares) <= SHARE
+
+
+def test_snapshots_are_compared_in_small_shares(wide, corrected_dir, monkeypatch):
+    shares = watch(monkeypatch, changes, "compare_consecutive")
+    changed = all_queries()["snapshot_diff"](wide, corrected_dir)
+    corrected = [(side, client, n) for side, n in [("vanished", 1), ("appeared", 2)] for client in "ABC"]
+    assert bag(changed.select("side", "client_id", "amount")) == bag([*corrected, ("appeared", "D", 3)])
+    assert max(shares) <= SHARE
