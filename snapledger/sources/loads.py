@@ -30,7 +30,7 @@ from snapledger.operators.frames import join_null_safe, stack
 from snapledger.operators.history import is_operation
 from snapledger.operators.packing import pack_hashes, unpack_hashes
 from snapledger.schema import BUSINESS_KEY, CURRENT, DELETE, HISTORY, INSERT, TEXT, UPDATE, table
-from snapledger.session import side_by_side, size_shuffles, with_task_settings
+from snapledger.session import side_by_side, size_tasks, with_task_settings
 from snapledger.sources import filesystem
 from snapledger.sources.tables import local_table, read_parquet
 
@@ -185,7 +185,7 @@ class Loads:
         # The option lets one scan find partitions under several folders.
         reader = self.spark.read.schema(HISTORY).option("ignoreInvalidPartitionPaths", True)
         rows = reader.parquet(*map(filesystem.literal, paths)).select(*HISTORY.names)
-        size_shuffles(self.spark, sum(filesystem.size_of(self.spark, path) for path in paths))
+        size_tasks(self.spark, sum(filesystem.size_of(self.spark, path) for path in paths))
         return rows
 
     def _paths(self, folders: Sequence[str], parts: Sequence[str]) -> list[str]:

@@ -10,9 +10,10 @@ from snapledger.operators import changes
 from snapledger.plans import staging
 from snapledger.queries import cleaning
 from snapledger.queries.catalog import all_queries
-from snapledger.schema import RAW, SNAPSHOT_ROWS, table
+from snapledger.schema import HISTORY, RAW, SNAPSHOT_ROWS, table
+from snapledger.sources.loads import Loads
 from snapledger.sources.tables import read_table
-from tests.support import bag, movement, write_rows
+from tests.support import bag, movement, version, write_rows
 
 SPLIT, LEAST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"
 CORES = "spark.sql.leafNodeDefaultParallelism"
@@ -107,3 +108,10 @@ def test_snapshots_are_compared_in_small_shares(wide, corrected_dir, monkeypatch
     corrected = [(side, client, n) for side, n in [("vanished", 1), ("appeared", 2)] for client in "ABC"]
     assert bag(changed.select("side", "client_id", "amount")) == bag([*corrected, ("appeared", "D", 3)])
     assert max(shares) <= SHARE
+
+
+def test_a_store_is_read_in_small_shares(wide, tmp_path):
+    write_parts(tmp_path / "part=current_kept", [version(str(n), "INSERT", 1) for n in range(PARTS)], HISTORY)
+    current = Loads(wide, [str(tmp_path)]).current()
+    assert current.count() == PARTS
+    assert largest_share(current) <= SHARE
