@@ -24,7 +24,7 @@ from snapledger.operators.frames import broadcast_if_small, stack
 from snapledger.operators.quality import missing_columns
 from snapledger.operators.series import is_snapshot
 from snapledger.schema import TEXT, table
-from snapledger.session import side_by_side, size_shuffles, with_task_settings
+from snapledger.session import side_by_side, size_tasks, with_task_settings
 from snapledger.sources import filesystem
 from snapledger.sources.checksums import EMPTY_CHECKSUM, combined_checksum, data_files, with_checksums
 from snapledger.sources.tables import local_table, read_parquet
@@ -82,7 +82,7 @@ class Inbox:
     def read(self, delivery: Delivery) -> DataFrame:
         """One snapshot with the schema it carries. Raises ``DataQualityError`` if a column is missing."""
         raw = require_columns(self._opened(delivery), delivery.file_name, self.spec)
-        self._size_shuffles([delivery])
+        self._size_tasks([delivery])
         return raw
 
     def rows(self, deliveries: Sequence[Delivery] | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ class Inbox:
         """
         deliveries = self.deliveries() if deliveries is None else deliveries
         opened = side_by_side(self.spark, *(partial(self._opened, delivery) for delivery in deliveries))
-        self._size_shuffles(deliveries)
+        self._size_tasks(deliveries)
         by_layout = defaultdict(list)
         for delivery, raw in zip(deliveries, opened):
             by_layout[raw.schema].append(delivery)
@@ -150,8 +150,8 @@ class Inbox:
     def _path(self, delivery: Delivery) -> str:
         return f"{self.folder}/{delivery.location}"
 
-    def _size_shuffles(self, deliveries: Sequence[Delivery]) -> None:
-        size_shuffles(self.spark, sum(filesystem.size_of(self.spark, self._path(file)) for file in deliveries))
+    def _size_tasks(self, deliveries: Sequence[Delivery]) -> None:
+        size_tasks(self.spark, sum(filesystem.size_of(self.spark, self._path(file)) for file in deliveries))
 
     def _opened(self, delivery: Delivery) -> DataFrame:
         raw = self._open(self._path(delivery))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from snapledger.operators import changes
-from snapledger.plans import staging
+from snapledger.plans import ingest, staging
 from snapledger.queries import cleaning
 from snapledger.queries.catalog import all_queries
 from snapledger.schema import HISTORY, RAW, SNAPSHOT_ROWS, table
@@ -115,3 +115,11 @@ def test_a_store_is_read_in_small_shares(wide, tmp_path):
     current = Loads(wide, [str(tmp_path)]).current()
     assert current.count() == PARTS
     assert largest_share(current) <= SHARE
+
+
+def test_a_delivery_is_loaded_in_small_shares(wide, tmp_path, monkeypatch):
+    shares = watch(monkeypatch, ingest, "staged_by_hash")
+    write_parts(tmp_path / "inbox" / FILE, MOVEMENTS, RAW)
+    store = ingest.ingest(wide, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    assert store.loads.current().count() == PARTS
+    assert max(shares) <= SHARE
