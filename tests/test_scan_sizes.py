@@ -10,7 +10,8 @@ from snapledger.operators import changes
 from snapledger.plans import ingest, staging
 from snapledger.queries import cleaning
 from snapledger.queries.catalog import all_queries
-from snapledger.schema import HISTORY, RAW, SNAPSHOT_ROWS, table
+from snapledger.schema import AUDIT, HISTORY, RAW, SNAPSHOT_FILES, SNAPSHOT_ROWS, table
+from snapledger.sources import inbox
 from snapledger.sources.loads import Loads
 from snapledger.sources.tables import read_table
 from tests.support import bag, movement, version, write_rows
@@ -22,6 +23,11 @@ FILE = "movimientos_dia_1.parquet"
 # A part has one row and 4 MB, and a task may read 8 MB.
 PARTS, PART_BYTES, SHARE = 6, 4 << 20, 2
 MOVEMENTS = [movement("A", n + 1.0, file_name=FILE) for n in range(PARTS)]
+LOADING = [
+    "daily_close_report",
+    "ingest_pending_snapshots",
+    "ingest_rerun",
+]
 
 
 def write_parts(folder, rows, schema):
@@ -52,6 +58,9 @@ def watch(monkeypatch, module, name):
 def padded_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("padded")
     write_parts(folder / "snapshot_rows.parquet", MOVEMENTS, SNAPSHOT_ROWS)
+    write_rows(folder / "snapshot_files.parquet", [{"file_name": FILE, "file_checksum": "made up"}], SNAPSHOT_FILES)
+    write_rows(folder / "movement_history.parquet", [], HISTORY)
+    write_rows(folder / "load_audit.parquet", [], AUDIT)
     return str(folder)
 
 
@@ -123,3 +132,16 @@ def test_a_delivery_is_loaded_in_small_shares(wide, tmp_path, monkeypatch):
     store = ingest.ingest(wide, str(tmp_path / "inbox"), str(tmp_path / "store"))
     assert store.loads.current().count() == PARTS
     assert max(shares) <= SHARE
+
+
+@pytest.mark.parametrize("name", LOADING)
+def test_an_inbox_is_laid_out_in_small_shares(wide, padded_dir, monkeypatch, name):
+    shares, by_delivery = [], inbox._by_delivery
+
+    def watched(listing, rows):
+        shares.append(largest_share(by_delivery(listing, rows)))
+        return by_delivery(listing, rows)
+
+    monkeypatch.setattr(inbox, "_by_delivery", watched)
+    assert all_queries()[name](wide, padded_dir).collect()
+    assert max(shares) <= SHARE
