@@ -27,6 +27,7 @@ LOADING = [
     "daily_close_report",
     "ingest_pending_snapshots",
     "ingest_rerun",
+    "ingest_run_log",
 ]
 
 
