@@ -13,7 +13,7 @@ from snapledger.operators.normalize import normalize
 from snapledger.operators.quality import triage, unblocked
 from snapledger.schema import DATA_COLUMNS, STAGED
 from snapledger.session import size_tasks, with_task_settings
-from snapledger.sources.filesystem import size_of
+from snapledger.sources.filesystem import extent_of
 from snapledger.sources.inbox import require_columns
 from snapledger.sources.tables import read_parquet, write_parquet
 from snapledger.sources.versions import Versions, publish_table
@@ -28,7 +28,7 @@ def stage_snapshot(spark: SparkSession, path: str, output: str, spec: FeedSpec =
     Columns are found by name and extra ones are ignored; a missing one raises ``DataQualityError``.
     """
     clean = normalize(require_columns(read_parquet(spark, path), path, spec), spec)
-    size_tasks(with_task_settings(spark), size_of(spark, path))
+    size_tasks(with_task_settings(spark), *extent_of(spark, path))
     staged = with_row_hash(clean).withColumn("snapshot_date", clean.agg(F.max("date")).scalar())
     return publish_table(staged.to(STAGED), output)
 

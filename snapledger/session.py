@@ -90,21 +90,25 @@ def with_task_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+def size_tasks(spark: SparkSession, input_bytes: int, file_count: int = 0) -> None:
     """Keep a task's share of so many bytes of movements small, both before and after a shuffle."""
-    size_scans(spark, input_bytes)
+    size_scans(spark, input_bytes, file_count)
     size_shuffles(spark, input_bytes)
 
 
-def size_scans(spark: SparkSession, input_bytes: int) -> None:
+def size_scans(spark: SparkSession, input_bytes: int, file_count: int = 0) -> None:
     """Give scans enough tasks for so many bytes of movements, unless the owner has chosen their least number.
 
     A task holds all that it reads while it counts contents or sorts them for writing. On a session that allows large
     splits, Spark makes one per core, so that memory grows with the table. Asking for more of them bounds it and
     leaves the owner's largest size in force. A Parquet row group is still read by a single task.
+
+    Spark adds a cost for opening each file before it divides by that number. So the files count here too, or many
+    small ones would stretch the splits of the large ones beside them.
     """
     cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
-    _raise_setting(spark, _SPLITS, input_bytes // BYTES_PER_SPLIT + 1, default=int(cores))
+    cost = input_bytes + file_count * _bytes_setting(spark, "spark.sql.files.openCostInBytes")
+    _raise_setting(spark, _SPLITS, cost // BYTES_PER_SPLIT + 1, default=int(cores))
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
@@ -129,6 +133,10 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(key))
+
+
 def _raise_setting(spark: SparkSession, key: str, needed: int, default: int) -> None:
     """Raise a number that the owner has not chosen. It never falls, as frames read earlier may not be planned yet."""
     # The last number set here, which tells it from one that the session's owner chose.

@@ -28,6 +28,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def extent_of(spark: SparkSession, *paths: str) -> tuple[int, int]:
+    """The bytes and the number of all files at or under these paths."""
+    resolved = (_resolve(spark, path) for path in paths)
+    summaries = [system.getContentSummary(location) for system, location in resolved]
+    return sum(summary.getLength() for summary in summaries), sum(summary.getFileCount() for summary in summaries)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark reports the paths of files."""
     system, location = _resolve(spark, path)

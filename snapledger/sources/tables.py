@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from snapledger.schema import AUDIT, CHANGE_LOG, HISTORY, PAIR_REVIEWS, SNAPSHOT_FILES, SNAPSHOT_ROWS
 from snapledger.session import size_tasks, with_task_settings
-from snapledger.sources.filesystem import literal, size_of, write_file
+from snapledger.sources.filesystem import extent_of, literal, write_file
 
 DECLARED_SCHEMAS = {
     "snapshot_rows": SNAPSHOT_ROWS,
@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     rows = read_parquet(spark, path, schema=DECLARED_SCHEMAS.get(name))
     if name in DECLARED_SCHEMAS:
-        size_tasks(with_task_settings(spark), size_of(spark, path))
+        size_tasks(with_task_settings(spark), *extent_of(spark, path))
     return rows
 
 
