@@ -9,14 +9,16 @@ from threading import Lock
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# In a shuffle a movement takes about 60 bytes, so this merges partitions up to a quarter of a million.
+BYTES_PER_MERGE = 16 << 20
+
 # What reading and writing movements needs on any session; see ``with_task_settings``.
 TASK_SETTINGS = {
     # A movement takes about 14 bytes in Parquet and 20 times that in a sort or a hash table.
     "spark.sql.files.maxPartitionBytes": "16m",
     # A load writes a few partitions at once; with a writer for each, the rows need not be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # In a shuffle a movement takes about 60 bytes, so this merges partitions up to a quarter of a million.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{BYTES_PER_MERGE >> 20}m",
 }
 
 # Parquet bytes per shuffle partition: again about a quarter of a million movements.
@@ -25,6 +27,7 @@ BYTES_PER_PARTITION = 4 << 20
 BYTES_PER_SPLIT = 8 << 20
 _PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SPLITS = "spark.sql.files.minPartitionNum"
+_MERGED = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 _SIZING = Lock()
 
 SETTINGS = {
@@ -94,6 +97,7 @@ def size_tasks(spark: SparkSession, input_bytes: int, file_count: int = 0) -> No
     """Keep a task's share of so many bytes of movements small, both before and after a shuffle."""
     size_scans(spark, input_bytes, file_count)
     size_shuffles(spark, input_bytes)
+    size_merges(spark, input_bytes)
 
 
 def size_scans(spark: SparkSession, input_bytes: int, file_count: int = 0) -> None:
@@ -121,6 +125,20 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     _raise_setting(spark, _PARTITIONS, input_bytes // BYTES_PER_PARTITION + 1, default=int(fixed))
 
 
+def size_merges(spark: SparkSession, input_bytes: int) -> None:
+    """Keep the partitions of so many bytes of movements apart, unless the owner has chosen how many must remain.
+
+    Adaptive execution merges them up to the session's advisory size. Where that exceeds the one in ``TASK_SETTINGS``,
+    it undoes ``size_shuffles`` and leaves as few as one per core. A least number leaves the owner's size in force;
+    Spark logs that setting as deprecated, but has no other for it.
+    """
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if _bytes_setting(spark, advisory) > BYTES_PER_MERGE:
+        one_per_core = spark.conf.get("spark.sql.adaptive.coalescePartitions.parallelismFirst").lower() == "true"
+        least = spark.sparkContext.defaultParallelism if one_per_core else 1
+        _raise_setting(spark, _MERGED, input_bytes // BYTES_PER_PARTITION + 1, default=least)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> tuple:
     """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:
