@@ -151,7 +151,7 @@ class Inbox:
         return f"{self.folder}/{delivery.location}"
 
     def _size_tasks(self, deliveries: Sequence[Delivery]) -> None:
-        size_tasks(self.spark, sum(filesystem.size_of(self.spark, self._path(file)) for file in deliveries))
+        size_tasks(self.spark, *filesystem.extent_of(self.spark, *map(self._path, deliveries)))
 
     def _opened(self, delivery: Delivery) -> DataFrame:
         raw = self._open(self._path(delivery))

@@ -4,9 +4,10 @@ import pytest
 
 from snapledger.queries.catalog import all_queries
 from snapledger.schema import AUDIT, HISTORY, SNAPSHOT_FILES, SNAPSHOT_ROWS
+from snapledger.sources import loads
 from snapledger.sources.tables import read_table
 from tests.support import bag, movement, write_rows
-from tests.test_scan_sizes import INITIAL, LEAST, largest_share, write_parts
+from tests.test_scan_sizes import INITIAL, LEAST, largest_share, watch, write_parts
 
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 MERGED = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
@@ -64,3 +65,10 @@ def test_corrections_are_paired_in_small_shares(merging, corrected_dir):
     pairs = all_queries()["correction_pairs"](merging, corrected_dir)
     assert bag(pairs.select("client_id", "old_amount", "new_amount")) == bag((client, 1, 2) for client in CLIENTS)
     assert largest_share(pairs) < len(CLIENTS) / 2
+
+
+def test_a_repeated_ingest_writes_its_loads_in_small_shares(merging, corrected_dir, monkeypatch):
+    shares = watch(monkeypatch, loads, "_writer")
+    results = all_queries()["ingest_rerun"](merging, corrected_dir)
+    assert bag(results.select("load_id", "file_name").distinct()) == bag(enumerate(FILES, start=1))
+    assert max(filter(None, shares)) < len(CLIENTS) / 2

@@ -8,7 +8,7 @@ from pyarrow import parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from snapledger.operators import changes
-from snapledger.plans import staging
+from snapledger.plans import ingest, staging
 from snapledger.queries.catalog import all_queries
 from snapledger.schema import RAW, SNAPSHOT_ROWS
 from tests.support import bag, movement, write_rows
@@ -58,3 +58,11 @@ def test_a_snapshot_in_uneven_files_is_staged_in_small_shares(wide, tmp_path, mo
     path = write_unevenly(tmp_path / FILE, MOVEMENTS, RAW)
     assert staging.stage_snapshot(wide, path, str(tmp_path / "out")).count() == GROUPS
     assert max(shares) <= SHARE
+
+
+def test_a_delivery_in_uneven_files_is_loaded_in_small_shares(wide, tmp_path, monkeypatch):
+    shares = watch(monkeypatch, ingest, "staged_by_hash")
+    write_unevenly(tmp_path / "inbox" / FILE, MOVEMENTS, RAW)
+    store = ingest.ingest(wide, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    assert store.loads.current().count() == GROUPS
+    assert max(shares) <= SHARE
