@@ -22,12 +22,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files under a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def extent_of(spark: SparkSession, *paths: str) -> tuple[int, int]:
     """The bytes and the number of all files at or under these paths."""
     resolved = (_resolve(spark, path) for path in paths)

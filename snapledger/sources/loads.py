@@ -185,7 +185,7 @@ class Loads:
         # The option lets one scan find partitions under several folders.
         reader = self.spark.read.schema(HISTORY).option("ignoreInvalidPartitionPaths", True)
         rows = reader.parquet(*map(filesystem.literal, paths)).select(*HISTORY.names)
-        size_tasks(self.spark, sum(filesystem.size_of(self.spark, path) for path in paths))
+        size_tasks(self.spark, *filesystem.extent_of(self.spark, *paths))
         return rows
 
     def _paths(self, folders: Sequence[str], parts: Sequence[str]) -> list[str]:

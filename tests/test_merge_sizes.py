@@ -72,3 +72,10 @@ def test_a_repeated_ingest_writes_its_loads_in_small_shares(merging, corrected_d
     results = all_queries()["ingest_rerun"](merging, corrected_dir)
     assert bag(results.select("load_id", "file_name").distinct()) == bag(enumerate(FILES, start=1))
     assert max(filter(None, shares)) < len(CLIENTS) / 2
+
+
+def test_a_logged_ingest_writes_its_loads_in_small_shares(merging, corrected_dir, monkeypatch):
+    shares = watch(monkeypatch, loads, "_writer")
+    logged = all_queries()["ingest_run_log"](merging, corrected_dir)
+    assert bag(logged.select("file_name", "outcome")) == bag((name, "loaded") for name in FILES)
+    assert max(filter(None, shares)) < len(CLIENTS) / 2

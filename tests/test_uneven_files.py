@@ -10,9 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from snapledger.operators import changes
 from snapledger.plans import ingest, staging
 from snapledger.queries.catalog import all_queries
-from snapledger.schema import RAW, SNAPSHOT_ROWS
-from tests.support import bag, movement, write_rows
-from tests.test_scan_sizes import CORES, FILE, INITIAL, LEAST, SPLIT, watch
+from snapledger.schema import HISTORY, RAW, SNAPSHOT_ROWS
+from snapledger.sources.loads import Loads
+from tests.support import bag, movement, version, write_rows
+from tests.test_scan_sizes import CORES, FILE, INITIAL, LEAST, SPLIT, largest_share, watch
 
 # A row group has one row and 4 MB, and a task may read 8 MB.
 GROUPS, GROUP_BYTES, SHARE, SMALL_FILES = 6, 4 << 20, 2, 30
@@ -66,3 +67,10 @@ def test_a_delivery_in_uneven_files_is_loaded_in_small_shares(wide, tmp_path, mo
     store = ingest.ingest(wide, str(tmp_path / "inbox"), str(tmp_path / "store"))
     assert store.loads.current().count() == GROUPS
     assert max(shares) <= SHARE
+
+
+def test_a_store_in_uneven_files_is_read_in_small_shares(wide, tmp_path):
+    write_unevenly(tmp_path / "part=current_kept", [version(str(n), "INSERT", 1) for n in range(GROUPS)], HISTORY)
+    current = Loads(wide, [str(tmp_path)]).current()
+    assert current.count() == GROUPS
+    assert largest_share(current) <= SHARE
