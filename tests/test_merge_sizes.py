@@ -79,3 +79,10 @@ def test_a_logged_ingest_writes_its_loads_in_small_shares(merging, corrected_dir
     logged = all_queries()["ingest_run_log"](merging, corrected_dir)
     assert bag(logged.select("file_name", "outcome")) == bag((name, "loaded") for name in FILES)
     assert max(filter(None, shares)) < len(CLIENTS) / 2
+
+
+def test_a_monitored_ingest_writes_its_loads_in_small_shares(merging, corrected_dir, monkeypatch):
+    shares = watch(monkeypatch, loads, "_writer")
+    report = all_queries()["load_monitoring_report"](merging, corrected_dir)
+    assert {row.section for row in report.collect()} == {"load_churn", "rule_failures"}
+    assert max(filter(None, shares)) < len(CLIENTS) / 2
